@@ -23,7 +23,7 @@ from tessera.operators.profile import (
 )
 from tessera.operators.ranking import adaptive_bins_long, long_format
 from tessera.operators.sampling import stratified_split
-from tessera.session import output_dir
+from tessera.session import checkpointed, output_dir
 from tessera.sources.credit import (
     CREDIT_COLUMNS,
     CREDIT_FEATURES,
@@ -82,7 +82,9 @@ def clean_credit(parsed: DataFrame) -> DataFrame:
 
 
 def cleaned_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clean_credit(parsed_credit(spark, data_dir))
+    """The cleaned table, materialised once in the shared checkpoint folder: many jobs start
+    from it, and cutting the lineage keeps their plans small."""
+    return checkpointed(clean_credit(parsed_credit(spark, data_dir)))
 
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,7 +146,8 @@ def pruning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _binned(clean: DataFrame, columns: list[str]) -> DataFrame:
-    long = long_format(clean, ["source_order", CREDIT_TARGET], columns)
+    ids = ["source_order"] + ([CREDIT_TARGET] if CREDIT_TARGET not in columns else [])
+    long = long_format(clean, ids, columns)
     return adaptive_bins_long(long, "source_order", CREDIT_BINS)
 
 

@@ -141,3 +141,40 @@ def top_features(spark: SparkSession, data_dir: str, k: int) -> list[str]:
     """Names of the ``k`` best-ranked wine columns, best first."""
     ranked = feature_ranking(spark, data_dir, top_k=k).filter("selected").orderBy("rank").collect()
     return [r["feature"] for r in ranked]
+
+
+def split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Deduplicated rows with an exact 20% 'test' part, reproducible from the seed."""
+    from tessera.operators.sampling import random_split
+    return random_split(prepared_wine(spark, data_dir), ["color", "line_no"], 0.2, seed).select(
+        "color", "line_no", "split")
+
+
+def scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mean and population deviation (0 becomes 1) of each deduplicated column; written as a table."""
+    from tessera.operators.scaling import fit_scaler
+    fitted = fit_scaler(prepared_wine(spark, data_dir), [*WINE_MEASUREMENTS, "color", "quality"])
+    path = f"{output_dir(spark, 'fit_scaler', out_dir)}/scaler"
+    fitted.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def standardized(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated measurements as ``(x - mean) / std`` with their own statistics."""
+    from tessera.operators.scaling import fit_scaler, scaler_values, standardize
+    rows = prepared_wine(spark, data_dir).cache()
+    stats = scaler_values(fit_scaler(rows, WINE_MEASUREMENTS))
+    return standardize(rows, stats, WINE_MEASUREMENTS).select("color", "line_no", *WINE_MEASUREMENTS)
+
+
+def approx_quartile_bins(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Four near-equal-frequency bins per measurement from approximate quartile boundaries.
+
+    Boundaries come from one ``percentile_approx`` aggregation (rank error about n/accuracy).
+    Values strictly inside two boundaries get that bin outright. Rows whose value equals a
+    boundary are split between the two neighbouring bins by their order among equal values,
+    using the exact count of smaller values, so a run of ties is cut where the exact bins change.
+    """
+    from tessera.operators.approx import approx_rank_bins
+    long = long_format(wine_rows(spark, data_dir), ["color", "line_no", "row_order"], WINE_MEASUREMENTS)
+    return approx_rank_bins(long, "row_order", WINE_BINS, accuracy).select("column_name", "color", "line_no", "bin")
