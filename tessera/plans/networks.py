@@ -175,7 +175,7 @@ def resume_training_run(spark: SparkSession, data_dir: str, out_dir: str | None
 def wine_training_rows(spark: SparkSession, data_dir: str, out: str, scale_target: bool):
     features = wine.top_features(spark, data_dir, WINE_REGRESSION_FEATURES)
     rows = wine.prepared_wine(spark, data_dir).dropna(subset=[*features, "quality"])
-    split = random_split(rows, ["color", "line_no"], 0.2, SEED).cache()
+    split = random_split(rows, ["color", "line_no"], 0.2, SEED).withColumn("_color", F.col("color")).cache()
     train_rows = split.filter(F.col("split") == "train")
     scaler = fit_scaler(train_rows, [*features, "quality"])
     scaler.write.mode("overwrite").parquet(f"{out}/scaler")
@@ -183,9 +183,10 @@ def wine_training_rows(spark: SparkSession, data_dir: str, out: str, scale_targe
     scaled = standardize(split, stats, features)
     y = ((F.col("quality") - F.lit(stats["quality"][0])) / F.lit(stats["quality"][1])) if scale_target \
         else F.col("quality").cast("double")
-    key = F.col("color").cast("long") * F.lit(1 << 40) + F.col("line_no")
+    # Features may include colour itself, so the key uses the unscaled copy.
+    key = F.col("_color").cast("long") * F.lit(1 << 40) + F.col("line_no")
     data = scaled.select(key.alias("key"), F.array(*features).alias("x"), y.alias("y"), "split",
-                         "color", "line_no", F.col("quality").cast("double").alias("truth"))
+                         F.col("_color").alias("color"), "line_no", F.col("quality").cast("double").alias("truth"))
     return features, stats, data
 
 

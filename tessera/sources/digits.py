@@ -156,11 +156,12 @@ def decode_idx_files(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_decode_files, DECODED_SCHEMA)
 
 
-def assemble_shards(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
+def assemble_shards(decoded: DataFrame, hold_incomplete: bool = False) -> tuple[DataFrame, DataFrame]:
     """Images of good shards with their labels, and a quarantine of every file of a bad shard.
 
     A shard is good when its images file and its labels file both exist, are valid, and hold the
-    same number of items.
+    same number of items. With ``hold_incomplete`` a shard still missing one of its two files is
+    neither used nor quarantined: its partner may yet arrive.
     """
     status = decoded.filter(F.col("row_kind") == "file")
     per_shard = status.groupBy("shard").agg(
@@ -176,10 +177,13 @@ def assemble_shards(decoded: DataFrame) -> tuple[DataFrame, DataFrame]:
                .when(F.col("n_invalid") > 0, "a file of the shard is invalid")
                .when(F.col("img_count") != F.col("lbl_count"), "image and label counts differ"))
     shards = per_shard.withColumn("shard_reason", verdict)
+    if hold_incomplete:
+        shards = shards.filter((F.col("n_img_files") > 0) & (F.col("n_lbl_files") > 0) | F.col("shard").isNull())
     good = shards.filter(F.col("shard_reason").isNull()).select("shard")
     images = decoded.filter(F.col("row_kind") == "image").select("shard", "position", "height", "width", "pixels")
     labels = decoded.filter(F.col("row_kind") == "label").select("shard", "position", "label")
     paired = images.join(labels, ["shard", "position"], "inner").join(good, "shard", "left_semi")
+    # Shards decided in this call (used or quarantined); held shards appear in neither table.
     table = paired.select("shard", "position", "label", "height", "width", "pixels")
     quarantine = status.join(shards.filter(F.col("shard_reason").isNotNull()), "shard", "inner").select(
         "path", "shard", "kind", F.coalesce(F.col("reason"), F.col("shard_reason")).alias("reason"))

@@ -32,6 +32,11 @@ def _typed(df: DataFrame) -> DataFrame:
     )
 
 
+def typed_wine(df: DataFrame, code: int) -> DataFrame:
+    """One file's rows, tagged with its colour code and typed."""
+    return _typed(tag_source(df, "color", code))
+
+
 def union_wine(red: DataFrame, white: DataFrame) -> DataFrame:
     """Tag both tables with their colour and append them by column name, duplicates kept."""
     both = tag_source(red, "color", RED).unionByName(
