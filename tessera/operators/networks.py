@@ -77,7 +77,11 @@ def conv2d(x, w, b, pad=0):
 
 
 def conv2d_backward(dout, cols, x_shape, w, pad=0, need_dx=True):
-    """Gradients of :func:`conv2d` given the saved im2col matrix."""
+    """Gradients of :func:`conv2d` given the saved im2col matrix.
+
+    The input gradient scatters each kernel offset's contribution back onto the (padded) input,
+    one strided addition per offset, instead of building another im2col matrix.
+    """
     k, c, kh, kw = w.shape
     n, _, ho, wo = dout.shape
     d2 = dout.transpose(0, 2, 3, 1).reshape(n * ho * wo, k)
@@ -85,11 +89,13 @@ def conv2d_backward(dout, cols, x_shape, w, pad=0, need_dx=True):
     db = d2.sum(axis=0)
     dx = None
     if need_dx:
-        dpad = np.pad(dout, ((0, 0), (0, 0), (kh - 1, kh - 1), (kw - 1, kw - 1)))
-        flipped = w[:, :, ::-1, ::-1].transpose(1, 0, 2, 3)
-        dx, _ = conv2d(dpad, flipped, np.zeros(c, dtype=dout.dtype))
-        if pad:
-            dx = dx[:, :, pad:-pad, pad:-pad]
+        dcols = (d2 @ w.reshape(k, -1)).reshape(n, ho, wo, c, kh, kw)
+        hp, wp = ho + kh - 1, wo + kw - 1
+        dxp = np.zeros((n, c, hp, wp), dtype=dout.dtype)
+        for i in range(kh):
+            for j in range(kw):
+                dxp[:, :, i:i + ho, j:j + wo] += dcols[:, :, :, :, i, j].transpose(0, 3, 1, 2)
+        dx = dxp[:, :, pad:hp - pad, pad:wp - pad] if pad else dxp
     return dw, db, dx
 
 

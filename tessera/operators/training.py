@@ -171,7 +171,8 @@ def _history_rows(cfg: TrainConfig, evals: list[dict]) -> list[dict]:
 
 
 HISTORY_SCHEMA = "epoch int, split string, n bigint, loss double, accuracy double"
-CHECKPOINT_SCHEMA = "epoch int, params array<double>, opt_m array<double>, opt_v array<double>, t bigint"
+CHECKPOINT_SCHEMA = ("epoch int, params array<double>, opt_m array<double>, opt_v array<double>, t bigint, "
+                     f"history array<struct<{HISTORY_SCHEMA.replace(' ', ':').replace(',:', ', ')}>>")
 
 
 def _latest_checkpoint(spark: SparkSession, run_dir: str):
@@ -224,42 +225,50 @@ def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
 
         result = _average(sharded.mapInPandas(run, ROUND_SCHEMA), arch.n_params, n_shards)
         pl_bc.unpersist()
-        rows = _history_rows(cfg, result[4])
-        if rows:
-            spark.createDataFrame(rows, HISTORY_SCHEMA).write.mode("overwrite").parquet(
-                f"{run_dir}/history/round={epoch:05d}")
-        return result[:4]
+        return (*result[:4], _history_rows(cfg, result[4]))
 
+    def save(at: int, history: list[dict]) -> None:
+        # One row per completed round: weights, moments and the history recorded in it.
+        rows = [(at, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t),
+                 [(h["epoch"], h["split"], h["n"], h["loss"], h["accuracy"]) for h in history])]
+        spark.createDataFrame(rows, CHECKPOINT_SCHEMA).write.mode("overwrite").parquet(
+            f"{run_dir}/checkpoints/at={at:05d}")
+
+    last_history: list[dict] = []
     while epoch < end:
         k = min(cfg.epochs_per_round, end - epoch)
-        params, opt_m, opt_v, t = run_round(k, eval_incoming=(not single) and epoch > 0)
+        params, opt_m, opt_v, t, last_history = run_round(k, eval_incoming=(not single) and epoch > 0)
         epoch += k
-        spark.createDataFrame([(epoch, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t))],
-                              CHECKPOINT_SCHEMA).write.mode("overwrite").parquet(
-            f"{run_dir}/checkpoints/at={epoch:05d}")
+        save(epoch, last_history)
     if not single and epoch > 0 and not _has_final_eval(spark, run_dir, epoch):
         # Evaluate the averaged weights of the last round; they are returned unchanged.
-        params, opt_m, opt_v, t = run_round(0, eval_incoming=True)
+        params, opt_m, opt_v, t, final = run_round(0, eval_incoming=True)
+        save(epoch, last_history + final)
     cfg_bc.unpersist()
     return TrainResult(N.unflatten(params, arch), read_history(spark, run_dir, epoch), epoch, resumed)
 
 
-def _has_final_eval(spark: SparkSession, run_dir: str, epoch: int) -> bool:
+def _history_table(spark: SparkSession, run_dir: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(f"{run_dir}/history").filter(F.col("epoch") == epoch).limit(1).count() > 0
-    except Exception:  # no history yet
-        return False
+        ck = spark.read.parquet(f"{run_dir}/checkpoints")
+    except Exception:  # nothing recorded
+        return None
+    return ck.select("at", F.inline("history"))
+
+
+def _has_final_eval(spark: SparkSession, run_dir: str, epoch: int) -> bool:
+    h = _history_table(spark, run_dir)
+    return h is not None and h.filter(F.col("epoch") == epoch).limit(1).count() > 0
 
 
 def read_history(spark: SparkSession, run_dir: str, up_to: int | None = None) -> list[dict]:
-    """History rows up to a completed epoch, one per epoch and split (the latest write wins)."""
-    try:
-        h = spark.read.parquet(f"{run_dir}/history")
-    except Exception:  # nothing recorded
+    """History rows up to a completed epoch, one per epoch and split (the latest round wins)."""
+    h = _history_table(spark, run_dir)
+    if h is None:
         return []
     if up_to is not None:
-        h = h.filter(F.col("epoch") <= up_to)
-    rows = h.filter(F.col("epoch") > 0).orderBy("epoch", "split", F.desc("round")).collect()
+        h = h.filter((F.col("epoch") <= up_to) & (F.col("at") <= up_to))
+    rows = h.filter(F.col("epoch") > 0).orderBy("epoch", "split", F.desc("at")).collect()
     seen, out = set(), []
     for r in rows:
         if (r["epoch"], r["split"]) not in seen:

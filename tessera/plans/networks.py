@@ -32,6 +32,7 @@ SEED = 42
 WINE_REGRESSION_FEATURES = 7
 DIGIT_TEST_FRACTION = 1.0 / 7.0
 SMALL_CNN_TRAIN, SMALL_CNN_TEST = 15_000, 2_500
+REPORT_SCHEMA = "row_label string, precision double, recall double, f1 double, support bigint, run_id string"
 
 
 def credit_sgd(d: int) -> TrainConfig:
@@ -51,7 +52,7 @@ def credit_adam(d: int) -> TrainConfig:
 def wine_sgd(d: int) -> TrainConfig:
     """d -> 32 tanh -> 16 tanh -> 1; Glorot-normal; MSE on the standardised target; SGD 0.01, batch 64, 500 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "tanh", "linear"), "mse", "glorot_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=25)
+                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=100)
 
 
 def wine_adam(d: int) -> TrainConfig:
@@ -59,7 +60,7 @@ def wine_adam(d: int) -> TrainConfig:
     Adam 0.001, batch 200, 500 epochs, moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 16, 8, 1), "relu", "linear"), "half_mse", "glorot_uniform",
                        N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=500, seed=SEED,
-                       reset_moments_each_epoch=True, epochs_per_round=25)
+                       reset_moments_each_epoch=True, epochs_per_round=100)
 
 
 def small_cnn() -> TrainConfig:
@@ -333,7 +334,7 @@ def fit_lenet5_weights(spark: SparkSession, data_dir: str, out_dir: str | None =
 def digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train LeNet-5 and report held-out precision, recall and F1 per digit."""
     _, out, job = fit_image_network(spark, data_dir, lenet5(), "lenet5", "digit_classifier_job", out_dir)
-    return spark.read.parquet(f"{out}/report").filter(F.col("run_id") == job).select(
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
         "row_label", "precision", "recall", "f1", "support")
 
 
@@ -433,3 +434,45 @@ def full_batch_steps(spark: SparkSession, data_dir: str, model_id: str = "cr-mlp
 
 def pd_vector(v: np.ndarray):
     return pd.DataFrame({"g": [v.tolist()]})
+
+
+# ------------------------------------------------------------------ library-variant jobs
+
+def credit_default_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The credit default job with the Adam preset (L2 penalty, batch 200); held-out metrics."""
+    out = output_dir(spark, "credit_default_adam_job", out_dir)
+    result, rows, features = fit_credit_network(spark, data_dir, credit_adam, "credit_default_adam_job", out)
+    report = _binary_test_report(spark, rows, result, credit_adam(len(features)).arch)
+    report.write.mode("overwrite").parquet(f"{out}/test_report")
+    return spark.read.parquet(f"{out}/test_report")
+
+
+def wine_quality_regression_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The wine regression job with the ReLU/Adam preset trained on the raw score; held-out error."""
+    out = output_dir(spark, "wine_quality_regression_adam_job", out_dir)
+    result, data, _, _, cfg = fit_wine_network(spark, data_dir, wine_adam, False, "mlp_regression_relu",
+                                               "wine_quality_regression_adam_job", out)
+    ship_package(spark)
+    bc = spark.sparkContext.broadcast(result.params)
+    arch = cfg.arch
+
+    def apply(batches):
+        params = bc.value
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            s = N.forward(arch, params, np.stack(pdf["x"].to_numpy()))
+            yield pdf[["color", "line_no", "split", "truth"]].assign(prediction=s)
+
+    pairs = data.mapInPandas(apply, "color int, line_no long, split string, truth double, prediction double")
+    pairs.write.mode("overwrite").parquet(f"{out}/predictions")
+    test = spark.read.parquet(f"{out}/predictions").filter(F.col("split") == "test")
+    return M.regression_metrics(test, ["split"], "truth", "prediction").select(
+        "split", F.col("n").cast("long"), "mse", "rmse", "mae", "r2")
+
+
+def small_cnn_digit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Train the one-convolution network on exact-size samples; held-out report per digit."""
+    _, out, job = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "small_cnn_digit_job", out_dir)
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
+        "row_label", "precision", "recall", "f1", "support")
