@@ -212,3 +212,30 @@ def split_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     # One row per class and part: a tiny table.
     return counts.withColumn("share", F.col("n") / F.sum("n").over(Window.partitionBy("split"))).select(
         "class_value", "split", F.col("n").cast("long"), "share")
+
+
+# DuckDB statements for the order-independent profiles of the parsed table, over view credit_raw.
+_RAW = ["X" + str(i) for i in range(1, 24)] + ["Y"]
+_NUMBER_RE = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?"
+_PARSED_SQL = "WITH p AS (SELECT " + ", ".join(
+    f"CASE WHEN regexp_full_match(trim({x}, ' '), '{_NUMBER_RE}') THEN CAST(trim({x}, ' ') AS DOUBLE) END AS {c}"
+    for x, c in zip(_RAW, CREDIT_COLUMNS)) + " FROM credit_raw WHERE NOT (" + " OR ".join(
+    f"coalesce(lower({x}) IN ('limit_bal', 'default payment next month'), false)" for x in _RAW) + ")), " \
+    "l AS (SELECT * FROM p UNPIVOT INCLUDE NULLS (value FOR column_name IN (" + ", ".join(CREDIT_COLUMNS) + ")))"
+
+NULL_COUNTS_SQL = _PARSED_SQL + """
+SELECT column_name, CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS n_missing,
+       CAST(count(*) AS BIGINT) AS n_rows FROM l GROUP BY column_name
+"""
+
+DISTINCT_COUNTS_SQL = _PARSED_SQL + """
+SELECT column_name, CAST(count(DISTINCT value) AS BIGINT) AS n_distinct FROM l GROUP BY column_name
+"""
+
+COLUMN_MODE_SQL = _PARSED_SQL + """,
+c AS (SELECT column_name, value, count(*) AS k FROM l WHERE value IS NOT NULL GROUP BY ALL),
+names AS (SELECT DISTINCT column_name FROM l)
+SELECT names.column_name, first(value ORDER BY k DESC, value ASC) AS mode,
+       CAST(coalesce(max(k), 0) AS BIGINT) AS n
+FROM names LEFT JOIN c USING (column_name) GROUP BY names.column_name
+"""

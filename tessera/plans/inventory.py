@@ -27,8 +27,7 @@ def target_entropies(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_store_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every model's tensors partitioned by model, then read the store back unchanged."""
     store = f"{output_dir(spark, 'model_store', out_dir)}/models"
-    tensors = spark.read.parquet(f"{data_dir.rstrip('/')}/model_tensors.parquet").dropDuplicates(
-        ["model_id", "tensor"])
+    tensors = spark.read.parquet(f"{data_dir.rstrip('/')}/model_tensors.parquet")
     save_models(tensors, store)
     return read_store(spark, store)
 

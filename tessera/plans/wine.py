@@ -178,3 +178,67 @@ def approx_quartile_bins(spark: SparkSession, data_dir: str, accuracy: int = 100
     from tessera.operators.approx import approx_rank_bins
     long = long_format(wine_rows(spark, data_dir), ["color", "line_no", "row_order"], WINE_MEASUREMENTS)
     return approx_rank_bins(long, "row_order", WINE_BINS, accuracy).select("column_name", "color", "line_no", "bin")
+
+
+# DuckDB statements stating what several wine jobs return, over views wine_red and wine_white.
+_M = WINE_MEASUREMENTS
+_WINE_ROWS_SQL = "WITH w0 AS (" + " UNION ALL ".join(
+    f"SELECT {code} AS color, line_no, "
+    + ", ".join(f"CASE WHEN isnan({c}) THEN NULL ELSE CAST({c} AS DOUBLE) END AS {c}" for c in _M)
+    + f", quality FROM {table}" for code, table in ((0, "wine_red"), (1, "wine_white"))) + "), " \
+    "w AS (SELECT *, row_number() OVER (ORDER BY color, line_no) AS row_order FROM w0)"
+_DEDUP_SQL = _WINE_ROWS_SQL + ", d AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY color, " \
+    + ", ".join(_M) + ", quality ORDER BY row_order) AS _k FROM w) WHERE _k = 1)"
+
+BUCKET_LABEL_SQL = _WINE_ROWS_SQL + """
+SELECT color, line_no, quality,
+       CAST(CASE WHEN quality <= 4 THEN 0 WHEN quality <= 6 THEN 1 ELSE 2 END AS INT) AS quality_class FROM w
+"""
+
+DROP_DUPLICATE_ROWS_SQL = _DEDUP_SQL + f"""
+SELECT color, line_no, {", ".join(_M)}, quality, row_order FROM d
+"""
+
+_LONG_SQL = _WINE_ROWS_SQL + f""",
+l AS (SELECT * FROM (SELECT color, line_no, row_order, {", ".join(_M)} FROM w)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_M)}))),
+r AS (SELECT *, CASE WHEN value IS NOT NULL THEN
+        row_number() OVER (PARTITION BY column_name, value IS NULL ORDER BY value, row_order) END AS value_rank,
+        count(value) OVER (PARTITION BY column_name) AS n FROM l)"""
+
+RANK_FIRST_SQL = _LONG_SQL + """
+SELECT column_name, color, line_no, CAST(value_rank AS BIGINT) AS value_rank FROM r
+"""
+
+QUANTILE_BINS_SQL = _LONG_SQL + """
+SELECT column_name, color, line_no,
+       CAST(CASE WHEN value IS NOT NULL AND n > 1
+                 THEN greatest(0, ((value_rank - 1) * 4 + n - 2) // (n - 1) - 1) END AS INT) AS bin FROM r
+"""
+
+FIT_SCALER_SQL = _DEDUP_SQL + ", " + "s AS (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS feature, CAST(count({c}) AS BIGINT) AS n, avg({c}) AS mean, "
+    f"CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS std FROM d"
+    for c in [*_M, "color", "quality"]) + ") SELECT * FROM s"
+
+GAIN_RATIO_SQL = _DEDUP_SQL + f""",
+c AS (SELECT *, CASE WHEN quality <= 4 THEN 0 WHEN quality <= 6 THEN 1 ELSE 2 END AS cls FROM d),
+l AS (UNPIVOT (SELECT row_order, cls, {", ".join(_M)}, CAST(color AS DOUBLE) AS color FROM c)
+      ON {", ".join(_M)}, color INTO NAME feature VALUE value),
+r AS (SELECT *, row_number() OVER (PARTITION BY feature ORDER BY value, row_order) AS rk,
+             count(*) OVER (PARTITION BY feature) AS n FROM l),
+b AS (SELECT feature, cls, n, CASE WHEN n > 1 THEN greatest(0, ((rk - 1) * 4 + n - 2) // (n - 1) - 1) END AS bin
+      FROM r),
+cnt AS (SELECT feature, bin, cls, count(*) AS k FROM b WHERE bin IS NOT NULL GROUP BY ALL),
+tot AS (SELECT feature, sum(k) AS n FROM cnt GROUP BY ALL),
+bins AS (SELECT feature, bin, sum(k) AS nb FROM cnt GROUP BY ALL),
+classes AS (SELECT feature, cls, sum(k) AS ny FROM cnt GROUP BY ALL),
+hb AS (SELECT bins.feature, count(*) AS n_bins, -sum(nb / n * log2(nb / n + 1e-12)) AS split_info
+       FROM bins JOIN tot USING (feature) GROUP BY ALL),
+hy AS (SELECT classes.feature, -sum(ny / n * log2(ny / n + 1e-12)) AS h FROM classes JOIN tot USING (feature) GROUP BY ALL),
+hc AS (SELECT cnt.feature, -sum(k / n * log2(k / nb + 1e-12)) AS cond
+       FROM cnt JOIN bins USING (feature, bin) JOIN tot USING (feature) GROUP BY ALL)
+SELECT feature, CAST(n_bins AS INT) AS n_bins, split_info, h - cond AS info_gain,
+       CASE WHEN n_bins <= 1 THEN 0.0 ELSE (h - cond) / split_info END AS gain_ratio
+FROM hb JOIN hy USING (feature) JOIN hc USING (feature)
+"""

@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tessera.plans import digits, inventory, runs, trees
+from tessera.plans import credit, digits, inventory, runs, trees, wine
 
 CASES = [
     (runs.run_accuracy, runs.RUN_ACCURACY_SQL),
@@ -20,6 +20,15 @@ CASES = [
     (trees.saved_tree_importance, trees.TREE_IMPORTANCE_SQL),
     (inventory.shapes, inventory.TABLE_SHAPE_SQL),
     (digits.normalized, digits.NORMALIZED_PIXELS_SQL),
+    (wine.quality_classes, wine.BUCKET_LABEL_SQL),
+    (wine.drop_duplicates, wine.DROP_DUPLICATE_ROWS_SQL),
+    (wine.value_ranks, wine.RANK_FIRST_SQL),
+    (wine.quartile_bins, wine.QUANTILE_BINS_SQL),
+    (wine.scaler, wine.FIT_SCALER_SQL),
+    (wine.gain_ratios, wine.GAIN_RATIO_SQL),
+    (credit.missing_cells, credit.NULL_COUNTS_SQL),
+    (credit.distinct_values, credit.DISTINCT_COUNTS_SQL),
+    (credit.modes, credit.COLUMN_MODE_SQL),
 ]
 
 
