@@ -54,13 +54,15 @@ def tree_expression(nodes: dict[int, dict], missing: str = "null") -> Column:
 
 
 def predict_trees(nodes: DataFrame, rows: DataFrame, key_cols: list[str], missing: str = "null") -> DataFrame:
-    """One row per tree and input row: ``tree_id``, keys, ``prediction``."""
-    parts = [rows.select(F.lit(tid).alias("tree_id"), *key_cols, tree_expression(t, missing).alias("prediction"))
-             for tid, t in sorted(collect_trees(nodes).items())]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """One row per tree and input row: ``tree_id``, keys, ``prediction``.
+
+    All trees are scored in one pass over the rows: each row carries an array of
+    ``(tree_id, prediction)`` pairs, which is then exploded.
+    """
+    trees = sorted(collect_trees(nodes).items())
+    pairs = F.array(*[F.struct(F.lit(tid).alias("tree_id"), tree_expression(t, missing).alias("prediction"))
+                      for tid, t in trees])
+    return rows.select(*key_cols, F.inline(pairs)).select("tree_id", *key_cols, "prediction")
 
 
 def format_threshold(x: float) -> str:

@@ -29,6 +29,7 @@ from tessera.sources.credit import (
     CREDIT_FEATURES,
     CREDIT_TARGET,
     credit_ingest,
+    parse_cells,
     read_credit,
 )
 
@@ -52,6 +53,11 @@ def parsed_credit(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_credit(spark, credit_path(data_dir))
 
 
+def parsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric credit table without a row order, for jobs that do not depend on it."""
+    return parse_cells(spark.read.parquet(credit_path(data_dir)))
+
+
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the parsed credit table (a rerun replaces it) and return it."""
     table = f"{output_dir(spark, 'credit_ingest', out_dir)}/credit"
@@ -89,17 +95,17 @@ def cleaned_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null cells per parsed column (unparseable text counts as missing) and the row count."""
-    return null_counts(parsed_credit(spark, data_dir), CREDIT_COLUMNS)
+    return null_counts(parsed_cells(spark, data_dir), CREDIT_COLUMNS)
 
 
 def distinct_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct non-null values per parsed column."""
-    return distinct_counts(parsed_credit(spark, data_dir), CREDIT_COLUMNS)
+    return distinct_counts(parsed_cells(spark, data_dir), CREDIT_COLUMNS)
 
 
 def modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Most frequent value per parsed column, smallest on a tie."""
-    return mode_table(parsed_credit(spark, data_dir), CREDIT_COLUMNS)
+    return mode_table(parsed_cells(spark, data_dir), CREDIT_COLUMNS)
 
 
 def raw_distinct_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def saved_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prediction of every saved tree for every wine row (null when the path meets a null)."""
-    rows = wine.wine_rows(spark, data_dir)
+    rows = wine.wine_table(spark, data_dir)
     return predict_trees(tree_nodes(spark, data_dir), rows, ["color", "line_no"]).select(
         "tree_id", "color", "line_no", "prediction")
 

@@ -13,7 +13,7 @@ from tessera.operators.information import bin_class_counts, entropy, gain_ratio_
 from tessera.operators.profile import approx_quantiles, column_profile
 from tessera.operators.ranking import long_format, quantile_bins_long, rank_values
 from tessera.session import output_dir
-from tessera.sources.wine import WINE_COLUMNS, WINE_MEASUREMENTS, read_wine, wine_ingest
+from tessera.sources.wine import WINE_COLUMNS, WINE_MEASUREMENTS, read_wine, union_wine, wine_ingest
 
 # Candidate columns for pruning and ranking, in order; the order settles which of two
 # correlated columns survives.
@@ -34,6 +34,12 @@ def wine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_wine(spark, *wine_paths(data_dir))
 
 
+def wine_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both files, typed and colour-tagged, without a row order (for order-free jobs)."""
+    red, white = wine_paths(data_dir)
+    return union_wine(spark.read.parquet(red), spark.read.parquet(white))
+
+
 def distinct_wine_rows(wine: DataFrame) -> DataFrame:
     """Drop rows equal to an earlier row in colour, measurements and quality (nulls equal)."""
     return drop_duplicate_rows(wine, WINE_DEDUP_KEYS, "row_order")
@@ -53,7 +59,7 @@ def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Da
 
 def quality_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every wine row's quality score and its three-level class."""
-    wine = wine_rows(spark, data_dir)
+    wine = wine_table(spark, data_dir)
     return wine.select("color", "line_no", "quality", bucket_label("quality").alias("quality_class"))
 
 
@@ -64,7 +70,7 @@ def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, distinct values, range, mean, spread and mode of every wine column."""
-    return column_profile(wine_rows(spark, data_dir), WINE_CANDIDATES)
+    return column_profile(wine_table(spark, data_dir), WINE_CANDIDATES)
 
 
 def correlations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +93,7 @@ def quartile_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate quartiles of each measurement with rank error well under 1% of the rows."""
-    return approx_quantiles(wine_rows(spark, data_dir), WINE_MEASUREMENTS, [0.25, 0.5, 0.75])
+    return approx_quantiles(wine_table(spark, data_dir), WINE_MEASUREMENTS, [0.25, 0.5, 0.75])
 
 
 def _scores(prepared: DataFrame, columns: list[str]) -> DataFrame:

@@ -61,21 +61,27 @@ def with_stored_order(raw: DataFrame) -> DataFrame:
         "_row", F.col("_metadata.row_index"))
 
 
+def parse_cells(raw: DataFrame) -> DataFrame:
+    """Canonical numeric columns of the kept rows, with their stored positions ``_file``, ``_row``
+    when the input carries them. Row order plays no part here."""
+    positions = [c for c in ("_file", "_row") if c in raw.columns]
+    cells = drop_unnamed_columns(raw.drop(*positions))
+    kept = raw.select(*[F.col(f"`{c}`") for c in cells.columns], *positions)
+    kept = kept.filter(~is_header_row(cells.columns))
+    kept = rename_columns(kept)
+    missing = [c for c in CREDIT_COLUMNS if c not in kept.columns]
+    if missing:
+        raise ValueError(f"credit export lacks columns {missing}")
+    return kept.select(*positions, *[parse_number(F.col(c)).alias(c) for c in CREDIT_COLUMNS])
+
+
 def parse_credit(raw: DataFrame) -> DataFrame:
     """Raw export rows (with ``_file``/``_row`` positions) to the canonical numeric table.
 
     Drops the blank-named ID column and header rows, renames, parses every cell, and numbers the
     kept rows from 1 in stored order as ``source_order``.
     """
-    cells = drop_unnamed_columns(raw.drop("_file", "_row"))
-    kept = raw.select(*[F.col(f"`{c}`") for c in cells.columns], "_file", "_row")
-    kept = kept.filter(~is_header_row(cells.columns))
-    kept = rename_columns(kept)
-    missing = [c for c in CREDIT_COLUMNS if c not in kept.columns]
-    if missing:
-        raise ValueError(f"credit export lacks columns {missing}")
-    parsed = kept.select("_file", "_row", *[parse_number(F.col(c)).alias(c) for c in CREDIT_COLUMNS])
-    ordered = global_rank(parsed, ["_file", "_row"], rank_col="source_order")
+    ordered = global_rank(parse_cells(raw), ["_file", "_row"], rank_col="source_order")
     return ordered.select("source_order", *CREDIT_COLUMNS)
 
 
