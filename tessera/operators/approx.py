@@ -30,11 +30,13 @@ def approx_rank_bins(long_df: DataFrame, order_key: str, bins: int, accuracy: in
     plain = tagged.filter(v.isNull() | ~is_cut).withColumn(
         bin_col, F.when(v.isNotNull() & (F.col("_n") > 1), direct)).drop("_cuts", "_n")
     ties = tagged.filter(v.isNotNull() & is_cut)
-    smaller = (present.join(F.broadcast(cuts), group_col)
-               .select(group_col, F.explode("_cuts").alias("_cut"), value_col)
-               .groupBy(group_col, "_cut").agg(F.count_if(F.col(value_col) < F.col("_cut")).alias("_less")))
+    # Values below each cut, per column: one conditional count per cut, no row multiplication.
+    below = [F.count_if(F.col(value_col) < F.element_at("_cuts", k + 1)) for k in range(bins - 1)]
+    smaller = present.join(F.broadcast(cuts.select(group_col, "_cuts")), group_col).groupBy(group_col).agg(
+        F.array(*below).alias("_below"))
     ranked = global_rank(ties, [order_key], [group_col, value_col], "_in_run")
-    ranked = ranked.join(smaller.withColumnRenamed("_cut", value_col), [group_col, value_col], "left")
+    ranked = ranked.join(F.broadcast(smaller), group_col, "left").withColumn(
+        "_less", F.element_at("_below", F.array_position("_cuts", F.col(value_col)).cast("int")))
     exact = ranked.withColumn("_rank", F.col("_less") + F.col("_in_run")).withColumn(
-        bin_col, rank_bin("_rank", "_n", bins).cast("int")).drop("_cuts", "_n", "_less", "_in_run", "_rank")
+        bin_col, rank_bin("_rank", "_n", bins).cast("int")).drop("_cuts", "_n", "_less", "_in_run", "_rank", "_below")
     return plain.withColumn(bin_col, F.col(bin_col).cast("int")).unionByName(exact)

@@ -74,3 +74,22 @@ def test_saved_tree_importances_sum_to_one(spark, data_dir):
 def test_table_shapes(spark, data_dir):
     shapes = {r.table_name: r for r in inventory.shapes(spark, data_dir).collect()}
     assert shapes["credit_raw"].n_columns == 25 and len(shapes) == 8
+
+
+def test_wine_approx_bins_stay_close_to_exact(spark, data_dir):
+    import numpy as np
+    exact = wine.quartile_bins(spark, data_dir).withColumnRenamed("bin", "exact")
+    approx = wine.approx_quartile_bins(spark, data_dir).withColumnRenamed("bin", "approx")
+    ranks = wine.value_ranks(spark, data_dir)
+    got = exact.join(approx, ["column_name", "color", "line_no"]).join(
+        ranks, ["column_name", "color", "line_no"]).toPandas()
+    assert (got.exact.isna() == got.approx.isna()).all()
+    got = got.dropna(subset=["exact"])
+    for _, g in got.groupby("column_name"):
+        n = len(g)
+        g = g.sort_values("value_rank")
+        change = np.flatnonzero(np.diff(g.exact.to_numpy())) + 1
+        diff = (g.approx - g.exact).abs().to_numpy()
+        assert diff.max() <= 1
+        for pos in np.flatnonzero(diff):
+            assert np.min(np.abs(change - pos)) <= 0.01 * n
