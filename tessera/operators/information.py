@@ -47,15 +47,16 @@ def gain_ratio_from_counts(counts: DataFrame, feature_col: str = "column_name",
     c = (counts.withColumn("_n", F.sum("cnt").over(per_feature))
          .withColumn("_nb", F.sum("cnt").over(per_bin))
          .withColumn("_ny", F.sum("cnt").over(per_class)))
-    # H(class | bin) weighted by bin share: -sum over cells of n_bc/n * log2(n_bc/n_b + eps).
-    cond = -F.sum((F.col("cnt") / F.col("_n")) * F.log2(F.col("cnt") / F.col("_nb") + F.lit(LOG_EPSILON)))
-    cells = c.groupBy(feature_col).agg(cond.alias("_cond"))
-    bins = c.select(feature_col, bin_col, "_nb", "_n").distinct().groupBy(feature_col).agg(
-        F.count(F.lit(1)).alias("n_bins"),
-        (-F.sum(_plogp(F.col("_nb") / F.col("_n")))).alias("split_info"))
-    classes = c.select(feature_col, "_class", "_ny", "_n").distinct().groupBy(feature_col).agg(
-        (-F.sum(_plogp(F.col("_ny") / F.col("_n")))).alias("_h_class"))
-    out = bins.join(classes, feature_col).join(cells, feature_col)
+    # One aggregation over the (small) count table. A bin's term is spread over its classes with
+    # weights cnt/n_b, a class's term over its bins with weights cnt/n_y; both add up to one term.
+    bin_term = -(F.col("_nb") / F.col("_n")) * F.log2(F.col("_nb") / F.col("_n") + F.lit(LOG_EPSILON))
+    class_term = -(F.col("_ny") / F.col("_n")) * F.log2(F.col("_ny") / F.col("_n") + F.lit(LOG_EPSILON))
+    cell_term = -(F.col("cnt") / F.col("_n")) * F.log2(F.col("cnt") / F.col("_nb") + F.lit(LOG_EPSILON))
+    out = c.groupBy(feature_col).agg(
+        F.count_distinct(bin_col).alias("n_bins"),
+        F.sum(F.col("cnt") / F.col("_nb") * bin_term).alias("split_info"),
+        F.sum(F.col("cnt") / F.col("_ny") * class_term).alias("_h_class"),
+        F.sum(cell_term).alias("_cond"))
     gain = F.col("_h_class") - F.col("_cond")
     return out.select(
         feature_col, F.col("n_bins").cast("int"), "split_info", gain.alias("info_gain"),

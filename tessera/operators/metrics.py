@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.session import checkpointed
+
 PROB_CLIP = 1e-12
 LOG_EPSILON = 1e-12
 
@@ -42,8 +44,8 @@ def confusion_matrix(df: DataFrame, groups: Sequence[str], label: str, predictio
     ``n_classes^2`` cells per group.
     """
     class_groups = list(class_groups or groups)
-    counts = pair_counts(df, groups, label, prediction)
-    present = df.select(*groups).distinct()
+    counts = checkpointed(pair_counts(df, groups, label, prediction))
+    present = counts.select(*groups).distinct()
     grid = (present.join(classes, class_groups)
             .withColumn("label", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)))
             .withColumn("prediction", F.explode(F.sequence(F.lit(0), F.col("n_classes") - 1)))
@@ -107,8 +109,11 @@ def report_from_pairs(pairs: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 
 def classification_report(df: DataFrame, groups: Sequence[str], label: str, prediction: str) -> DataFrame:
-    """Per-class precision, recall, F1 and support, then accuracy and macro and weighted means."""
-    return report_from_pairs(pair_counts(df, groups, label, prediction), groups)
+    """Per-class precision, recall, F1 and support, then accuracy and macro and weighted means.
+
+    The pair counts (groups x classes^2 rows) are materialised once, so the rows are read once.
+    """
+    return report_from_pairs(checkpointed(pair_counts(df, groups, label, prediction)), groups)
 
 
 def binary_log_loss(df: DataFrame, groups: Sequence[str], label: str, prob: str,

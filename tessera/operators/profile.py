@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.operators.ranking import long_format
+from tessera.session import checkpointed
 
 
 def table_shape(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
@@ -90,7 +91,8 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     and a per-column mean joined back by broadcast (one row per column).
     """
     long = long_format(df, [], columns)
-    vc = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    # Materialised once: every figure below reads this table, not the rows.
+    vc = checkpointed(long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt")))
     present = vc.filter(F.col("value").isNotNull())
     totals = vc.groupBy("column_name").agg(
         F.sum("cnt").alias("n_rows"),
