@@ -44,3 +44,18 @@ def impute_invalid_with_mode(df: DataFrame, column: str, allowed: Iterable[float
     ok = F.coalesce(F.col(column).isin(*list(allowed)), F.lit(False))
     return df.withColumn(
         column, F.when(ok, F.col(column)).otherwise(F.lit(mode)).cast(df.schema[column].dataType))
+
+
+def project_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = ()) -> DataFrame:
+    """Keep the chosen columns (in that order) and drop others such as targets, pruned columns or
+    an identifier; names absent from the table are ignored when dropping."""
+    out = df.select(*[F.col(f"`{c}`") for c in keep]) if keep is not None else df
+    return out.drop(*[c for c in drop if c in out.columns])
+
+
+def assemble_features(df: DataFrame, columns: Sequence[str], out_col: str = "features",
+                      target: str | None = None, target_type: str = "double") -> DataFrame:
+    """Put the chosen columns, in order and as doubles, into one array column (and cast the target)."""
+    cols = [F.col(f"`{c}`").cast("double") for c in columns]
+    out = df.withColumn(out_col, F.array(*cols))
+    return out.withColumn(target, F.col(target).cast(target_type)) if target else out

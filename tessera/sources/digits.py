@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import struct
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -156,6 +157,20 @@ def decode_idx_files(files: DataFrame) -> DataFrame:
     return files.select("path", "content").mapInArrow(_decode_files, DECODED_SCHEMA)
 
 
+def attach_labels(images: DataFrame, labels: DataFrame, keys: Sequence[str] = ("shard", "position")) -> DataFrame:
+    """Pair the i-th image of each shard with the i-th label by joining on ``(shard, position)``.
+
+    Raises when the two sides hold different numbers of rows per shard (they must pair one to one).
+    """
+    per_img = images.groupBy(keys[0]).agg(F.count(F.lit(1)).alias("_ni"))
+    per_lbl = labels.groupBy(keys[0]).agg(F.count(F.lit(1)).alias("_nl"))
+    bad = per_img.join(per_lbl, keys[0], "full").filter(
+        F.coalesce(F.col("_ni"), F.lit(-1)) != F.coalesce(F.col("_nl"), F.lit(-1))).limit(5).collect()
+    if bad:
+        raise ValueError(f"image and label counts differ for {[(r[keys[0]], r['_ni'], r['_nl']) for r in bad]}")
+    return images.join(labels, list(keys), "inner")
+
+
 def assemble_shards(decoded: DataFrame, hold_incomplete: bool = False) -> tuple[DataFrame, DataFrame]:
     """Images of good shards with their labels, and a quarantine of every file of a bad shard.
 
