@@ -21,22 +21,31 @@ def _other_batches(df: DataFrame | None, batch_id: int) -> DataFrame | None:
 
 
 def settle_batch(spark: SparkSession, files: DataFrame, batch_id: int, out: str) -> None:
-    """Process one micro-batch of file rows ``(path, content, ...)`` into the tables under ``out``."""
+    """Process one micro-batch of file rows ``(path, content, ...)`` into the tables under ``out``.
+
+    Only shards that receive a file in this batch can become complete, so only their rows are
+    read back: the per-file status rows (one per file) name the landed batches holding them.
+    """
     landed_path, images_path, quarantine_path = f"{out}/landed", f"{out}/images", f"{out}/quarantine"
     earlier = _other_batches(read_if_exists(spark, landed_path), batch_id)
     new = files.dropDuplicates(["path"])
     if earlier is not None:
-        new = new.join(earlier.select("path").distinct(), "path", "left_anti")
+        seen = earlier.filter(F.col("row_kind") == "file").select("path")
+        new = new.join(seen, "path", "left_anti")
     decode_idx_files(new).write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
     landed = spark.read.parquet(landed_path)
-    settled = []
+    status = landed.filter(F.col("row_kind") == "file").select("batch", "shard")
+    touched = [r["shard"] for r in status.filter(F.col("batch") == batch_id).select("shard").distinct().collect()]
+    if not touched:
+        return
+    batches = [r["batch"] for r in status.filter(F.col("shard").isin(touched)).select("batch").distinct().collect()]
+    # Files whose names name no shard are settled (quarantined) in the batch that brought them.
+    pending = landed.filter((F.col("batch").isin(batches) & F.col("shard").isin([t for t in touched if t]))
+                            | ((F.col("batch") == batch_id) & F.col("shard").isNull()))
     for path in (images_path, quarantine_path):
         prior = _other_batches(read_if_exists(spark, path), batch_id)
         if prior is not None:
-            settled.append(prior.select("shard").distinct())
-    pending = landed
-    for done in settled:
-        pending = pending.join(done, "shard", "left_anti")
+            pending = pending.join(prior.select("shard").distinct(), "shard", "left_anti")
     table, quarantine = assemble_shards(pending.drop("batch"), hold_incomplete=True)
     table.write.mode("overwrite").parquet(f"{images_path}/batch={batch_id}")
     quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
