@@ -130,7 +130,7 @@ def softmax_row_loss(logits: str, label: str, eps: float = LOG_EPSILON) -> Colum
     z = F.transform(F.col(logits), lambda v: v.cast("double"))
     top = F.array_max(z)
     denom = F.aggregate(z, F.lit(0.0), lambda acc, v: acc + F.exp(v - top))
-    z_y = F.element_at(z, F.col(label).cast("int") + 1)
+    z_y = F.try_element_at(z, F.col(label).cast("int") + 1)
     return -F.log(F.exp(z_y - top) / denom + F.lit(eps))
 
 

@@ -116,3 +116,23 @@ def adaptive_bins_long(long_df: DataFrame, order_key: str, bins: int,
     many = tagged.filter((F.col("_n_distinct") > bins) | F.col("_n_distinct").isNull())
     many = quantile_bins_long(many.drop("_n_distinct"), order_key, bins, group_col, value_col, bin_col)
     return few.drop("_n_distinct").unionByName(many.withColumn(bin_col, F.col(bin_col).cast("long")))
+
+
+def stored_order_rank(df: DataFrame, file_col: str, start_col: str, rank_col: str = "row_id") -> DataFrame:
+    """Number rows 1..n in stored order (file, then position in the file) without a shuffle.
+
+    A file scan hands each task contiguous runs of one file's rows in file order. Each run
+    (partition, file) becomes one row of a small segment table (its first position in the file,
+    its first row id within the task, its size); ordering segments by (file, first position) gives
+    every segment its offset. ``start_col`` is any column that increases along the file (a row
+    index, or a split's byte offset). Must be applied directly on a scan, before any shuffle.
+    """
+    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    segments = tagged.groupBy("_part", file_col).agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"), F.min(start_col).alias("_start"))
+    before = Window.orderBy(file_col, "_start", "_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n", "_start")
+    # One row per (partition, file) pair: bounded by the number of file splits.
+    ranked = tagged.join(F.broadcast(offsets), ["_part", file_col], "inner")
+    return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("long")).drop(
+        "_part", "_mono", "_first", "_offset")

@@ -83,14 +83,18 @@ def repair_codes(df: DataFrame) -> DataFrame:
 
 
 def clean_credit(parsed: DataFrame) -> DataFrame:
-    """Deduplicate, drop incomplete rows, then repair category codes (no second deduplication)."""
-    return repair_codes(complete_distinct_rows(parsed))
+    """Deduplicate, drop incomplete rows, then repair category codes (no second deduplication).
+
+    The deduplicated complete rows are materialised once in the shared checkpoint folder: the
+    mode lookup and every later step read them instead of re-parsing, and the short lineage
+    keeps downstream plans small.
+    """
+    return repair_codes(checkpointed(complete_distinct_rows(parsed)))
 
 
 def cleaned_credit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned table, materialised once in the shared checkpoint folder: many jobs start
-    from it, and cutting the lineage keeps their plans small."""
-    return checkpointed(clean_credit(parsed_credit(spark, data_dir)))
+    """The cleaned credit table with ``source_order``."""
+    return clean_credit(parsed_credit(spark, data_dir))
 
 
 def missing_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +133,7 @@ def folded_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def imputed_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """SEX codes other than 1 or 2 replaced by the mode of deduplicated complete rows."""
-    df = complete_distinct_rows(parsed_credit(spark, data_dir))
+    df = checkpointed(complete_distinct_rows(parsed_credit(spark, data_dir)))
     return impute_invalid_with_mode(df, "SEX", SEX_CODES).select("source_order", "SEX")
 
 

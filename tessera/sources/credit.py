@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.numeric import parse_number
-from tessera.operators.ranking import global_rank
+from tessera.operators.ranking import stored_order_rank
 
 # Canonical names of the export's positional columns X1..X23 and Y.
 CREDIT_FEATURES = [
@@ -81,7 +81,7 @@ def parse_credit(raw: DataFrame) -> DataFrame:
     Drops the blank-named ID column and header rows, renames, parses every cell, and numbers the
     kept rows from 1 in stored order as ``source_order``.
     """
-    ordered = global_rank(parse_cells(raw), ["_file", "_row"], rank_col="source_order")
+    ordered = stored_order_rank(parse_cells(raw), "_file", "_row", rank_col="source_order")
     return ordered.select("source_order", *CREDIT_COLUMNS)
 
 

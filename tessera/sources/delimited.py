@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.ranking import global_rank
+from tessera.operators.ranking import stored_order_rank
 
 
 def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = ",", header: bool = True,
@@ -15,7 +15,8 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
     """Read delimited files and number their rows from 1 in stored order as ``order_col``.
 
     Stored order is file path, then the byte offset of the split, then the position inside the
-    split, so the numbering does not depend on how Spark partitions the scan. Blank header names
+    split, so the numbering does not depend on how Spark partitions the scan; it is computed from
+    a small table of scan segments, without a shuffle. Blank header names
     come back as ``_c<N>``; with ``infer_types=False`` every cell stays a string (as for exports
     whose cells must be parsed strictly).
     """
@@ -26,6 +27,5 @@ def read_delimited(spark: SparkSession, paths: str | Sequence[str], sep: str = "
         reader = reader.option("inferSchema", infer_types)
     df = reader.csv(list(paths) if not isinstance(paths, str) else paths)
     positioned = df.select("*", F.col("_metadata.file_path").alias("_file"),
-                           F.col("_metadata.file_block_start").alias("_block"),
-                           F.monotonically_increasing_id().alias("_pos"))
-    return global_rank(positioned, ["_file", "_block", "_pos"], rank_col=order_col).drop("_file", "_block", "_pos")
+                           F.col("_metadata.file_block_start").alias("_block"))
+    return stored_order_rank(positioned, "_file", "_block", rank_col=order_col).drop("_file", "_block")

@@ -76,3 +76,24 @@ def test_bin_formula_against_ceiling(spark, n):
     ranks = pd.Series([float(i % 3) for i in range(n)]).rank(method="first").astype(int).tolist()
     want = {i: max(0, int(np.ceil((r - 1) * 4 / (n - 1))) - 1) for i, r in enumerate(ranks)}
     assert {int(a): int(b) for a, b in zip(got.row_order, got["bin"])} == want
+
+
+def test_stored_order_rank_counts_across_files_and_splits(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    from tessera.operators.ranking import stored_order_rank
+    # Three made-up files of different sizes, several row groups each; read with small splits.
+    sizes = {"a.parquet": 5000, "b.parquet": 3, "c.parquet": 12000}
+    start = 0
+    for name, n in sizes.items():
+        pq.write_table(pa.table({"v": list(range(start, start + n))}), tmp_path / name, row_group_size=700)
+        start += n
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        df = spark.read.parquet(str(tmp_path)).select(
+            "v", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+        got = stored_order_rank(df.filter(F.col("v") % 7 != 3), "_file", "_row", "rank").toPandas()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    got = got.sort_values("v")
+    assert got["rank"].tolist() == list(range(1, len(got) + 1))
