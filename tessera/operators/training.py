@@ -55,6 +55,7 @@ class TrainConfig:
     rows_per_shard: int = 100_000
     epochs_per_round: int = 1
     eval_batch: int = 1024
+    dtype: str = "float64"  # arithmetic inside tasks; weights travel and are stored as float64
 
 
 @dataclass
@@ -65,8 +66,8 @@ class TrainResult:
     resumed_from: int | None = None
 
 
-def _stack(series: pd.Series) -> np.ndarray:
-    return np.stack(series.to_numpy()).astype(np.float64) if len(series) else np.zeros((0, 0))
+def _stack(series: pd.Series, dtype: str = "float64") -> np.ndarray:
+    return np.stack(series.to_numpy()).astype(dtype) if len(series) else np.zeros((0, 0), dtype=dtype)
 
 
 def _evaluate(cfg: TrainConfig, params, x, y) -> tuple[float, int]:
@@ -85,14 +86,15 @@ def _train_shard(cfg: TrainConfig, shard: int, pdf: pd.DataFrame, payload: dict)
     pdf = pdf.sort_values("key", kind="stable")
     train = pdf[pdf["split"] == "train"]
     test = pdf[pdf["split"] == "test"]
-    xtr, ytr = _stack(train["x"]), train["y"].to_numpy(dtype=np.float64)
-    xte, yte = _stack(test["x"]), test["y"].to_numpy(dtype=np.float64)
-    params = N.unflatten(payload["params"], arch)
+    dt = cfg.dtype
+    xtr, ytr = _stack(train["x"], dt), train["y"].to_numpy(dtype=dt)
+    xte, yte = _stack(test["x"], dt), test["y"].to_numpy(dtype=dt)
+    params = {k: v.astype(dt) for k, v in N.unflatten(payload["params"], arch).items()}
     state: dict = {"t": payload["t"]}
     if payload["opt_m"] is not None:
         m, v = N.unflatten(payload["opt_m"], arch), N.unflatten(payload["opt_v"], arch)
-        state.update({"m_" + k: m[k] for k in m})
-        state.update({"v_" + k: v[k] for k in v})
+        state.update({"m_" + k: m[k].astype(dt) for k in m})
+        state.update({"v_" + k: v[k].astype(dt) for k in v})
     evals = []
 
     def record(epoch):

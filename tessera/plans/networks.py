@@ -66,13 +66,14 @@ def wine_adam(d: int) -> TrainConfig:
 def small_cnn() -> TrainConfig:
     """Conv 1->4 3x3, ReLU, pool, 676 -> 32 ReLU -> 10; normal(0.05); softmax CE; SGD 0.001, batch 32, 5 epochs."""
     return TrainConfig(N.Architecture("small_cnn"), "softmax_ce", "normal_0.05", N.Optimizer("sgd", 0.001),
-                       batch_size=32, epochs=5, seed=SEED)
+                       batch_size=32, epochs=5, seed=SEED, dtype="float32")
 
 
 def lenet5() -> TrainConfig:
-    """LeNet-5 (tanh, average pooling); fan-in uniform; cross-entropy; Adam 0.001, batch 64, 5 epochs."""
+    """LeNet-5 (tanh, average pooling); fan-in uniform; cross-entropy; Adam 0.001, batch 64, 5 epochs;
+    float32 arithmetic, as image networks are usually trained."""
     return TrainConfig(N.Architecture("lenet5"), "softmax_ce", "fan_in_uniform", N.Optimizer("adam", 0.001),
-                       batch_size=64, epochs=5, seed=SEED)
+                       batch_size=64, epochs=5, seed=SEED, dtype="float32")
 
 
 def _tensor_rows(spark: SparkSession, result: TrainResult, extra: dict | None = None) -> DataFrame:
