@@ -249,3 +249,39 @@ SELECT names.column_name, first(value ORDER BY k DESC, value ASC) AS mode,
        CAST(coalesce(max(k), 0) AS BIGINT) AS n
 FROM names LEFT JOIN c USING (column_name) GROUP BY names.column_name
 """
+
+# The cleaned table as a multiset does not depend on row order: which copy of a repeated row is
+# kept changes only its position. These statements state the order-free credit figures.
+_CLEAN_SQL = _PARSED_SQL.replace("WITH p AS", "WITH p0 AS").replace(
+    "l AS (SELECT * FROM p UNPIVOT", "p AS (SELECT DISTINCT * FROM p0 WHERE " + " AND ".join(
+        f"{c} IS NOT NULL" for c in CREDIT_COLUMNS) + "), l AS (SELECT * FROM p UNPIVOT") + f""",
+sex AS (SELECT SEX AS m FROM p GROUP BY SEX ORDER BY count(*) DESC, SEX ASC LIMIT 1),
+clean AS (SELECT * REPLACE (
+            CASE WHEN SEX IN (1, 2) THEN SEX ELSE (SELECT m FROM sex) END AS SEX,
+            CASE WHEN EDUCATION IN (1, 2, 3, 4) THEN EDUCATION ELSE 4 END AS EDUCATION,
+            CASE WHEN MARRIAGE IN (1, 2, 3) THEN MARRIAGE ELSE 3 END AS MARRIAGE) FROM p)"""
+
+CLASS_DISTRIBUTION_SQL = _CLEAN_SQL + """
+SELECT CAST(DEFAULT_NEXT_MONTH AS INT) AS class_value, CAST(count(*) AS BIGINT) AS n,
+       count(*) / sum(count(*)) OVER () AS share
+FROM clean GROUP BY 1
+"""
+
+SPLIT_CLASS_BALANCE_SQL = _CLEAN_SQL + """,
+k AS (SELECT CAST(DEFAULT_NEXT_MONTH AS INT) AS class_value, count(*) AS n_c FROM clean GROUP BY 1),
+s AS (SELECT class_value, 'test' AS split, CAST(floor(0.2 * n_c + 1e-9) AS BIGINT) AS n FROM k
+      UNION ALL SELECT class_value, 'train', CAST(n_c - floor(0.2 * n_c + 1e-9) AS BIGINT) FROM k)
+SELECT class_value, split, n, n / sum(n) OVER (PARTITION BY split) AS share FROM s
+"""
+
+_FEATURE_PAIRS = [(a, b, j + 1) for j, b in enumerate(CREDIT_FEATURES) for a in CREDIT_FEATURES[:j]]
+PRUNE_CORRELATED_SQL = _CLEAN_SQL + ", r AS (" + " UNION ALL ".join(
+    f"SELECT '{b}' AS column_name, {j} AS position, "
+    f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN abs(corr({b}, {a})) END AS a "
+    f"FROM clean" for a, b, j in _FEATURE_PAIRS) + """),
+names AS (SELECT * FROM (VALUES """ + ", ".join(f"('{c}', {i + 1})" for i, c in enumerate(CREDIT_FEATURES)) + """)
+          t(column_name, position))
+SELECT names.column_name, CAST(names.position AS INT) AS position, max(a) AS max_abs_r,
+       coalesce(max(a) > 0.90, false) AS dropped
+FROM names LEFT JOIN r USING (column_name) GROUP BY names.column_name, names.position
+"""

@@ -255,3 +255,52 @@ c AS (SELECT run_id, split, CAST(truth AS INT) AS label, prediction, count(*) AS
 SELECT grid.run_id, grid.split, grid.label, grid.prediction, CAST(coalesce(c.n, 0) AS BIGINT) AS n
 FROM grid LEFT JOIN c USING (run_id, split, label, prediction)
 """
+
+RUN_CLASS_REPORT_SQL = f"""
+WITH p AS (SELECT *, {_PRED_SQL} AS prediction FROM scored_rows
+           WHERE task IN ('binary', 'multiclass') AND truth IS NOT NULL),
+pairs AS (SELECT run_id, split, CAST(truth AS INT) AS label, prediction, count(*) AS n
+          FROM p WHERE prediction IS NOT NULL GROUP BY ALL),
+t AS (SELECT run_id, split, label AS cls, sum(n) AS support,
+             sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS tp FROM pairs GROUP BY ALL),
+q AS (SELECT run_id, split, prediction AS cls, sum(n) AS predicted FROM pairs GROUP BY ALL),
+per AS (SELECT coalesce(t.run_id, q.run_id) AS run_id, coalesce(t.split, q.split) AS split,
+               coalesce(t.cls, q.cls) AS cls, coalesce(support, 0) AS support, coalesce(tp, 0) AS tp,
+               coalesce(predicted, 0) AS predicted
+        FROM t FULL JOIN q ON t.run_id = q.run_id AND t.split = q.split AND t.cls = q.cls),
+m AS (SELECT *, CASE WHEN predicted = 0 THEN 0.0 ELSE tp / predicted END AS precision,
+                CASE WHEN support = 0 THEN 0.0 ELSE tp / support END AS recall FROM per),
+f AS (SELECT *, CASE WHEN precision + recall = 0 THEN 0.0
+                     ELSE 2 * precision * recall / (precision + recall) END AS f1 FROM m),
+tot AS (SELECT run_id, split, sum(n) AS total, sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS correct
+        FROM pairs GROUP BY ALL)
+SELECT run_id, split, CAST(cls AS VARCHAR) AS row_label, precision, recall, f1, CAST(support AS BIGINT) AS support
+FROM f
+UNION ALL
+SELECT run_id, split, 'accuracy', NULL, NULL, correct / total, CAST(total AS BIGINT) FROM tot
+UNION ALL
+SELECT f.run_id, f.split, 'macro avg', avg(precision), avg(recall), avg(f1), CAST(any_value(total) AS BIGINT)
+FROM f JOIN tot USING (run_id, split) GROUP BY f.run_id, f.split
+UNION ALL
+SELECT f.run_id, f.split, 'weighted avg', sum(precision * support) / any_value(total),
+       sum(recall * support) / any_value(total), sum(f1 * support) / any_value(total), CAST(any_value(total) AS BIGINT)
+FROM f JOIN tot USING (run_id, split) GROUP BY f.run_id, f.split
+"""
+
+RUN_LEADERBOARD_SQL = f"""
+WITH p AS (SELECT *, {_PRED_SQL} AS prediction FROM scored_rows WHERE split = 'test'),
+acc AS (SELECT task, run_id, 'accuracy' AS metric_name,
+               sum(CASE WHEN CAST(truth AS INT) = prediction THEN 1 ELSE 0 END) / count(*) AS metric_value,
+               count(*) AS n
+        FROM p WHERE task IN ('binary', 'multiclass') AND truth IS NOT NULL AND prediction IS NOT NULL
+        GROUP BY ALL),
+reg AS (SELECT task, run_id, 'mse' AS metric_name, avg((score - truth) * (score - truth)) AS metric_value,
+               count(*) AS n
+        FROM p WHERE task = 'regression' AND truth IS NOT NULL AND score IS NOT NULL AND NOT isnan(score)
+        GROUP BY ALL),
+b AS (SELECT * FROM acc UNION ALL SELECT * FROM reg)
+SELECT task, run_id, metric_name, metric_value, CAST(n AS BIGINT) AS n,
+       CAST(row_number() OVER (PARTITION BY task ORDER BY
+            CASE WHEN metric_name = 'mse' THEN metric_value ELSE -metric_value END, run_id) AS INT) AS rank
+FROM b
+"""

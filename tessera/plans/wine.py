@@ -248,3 +248,25 @@ SELECT feature, CAST(n_bins AS INT) AS n_bins, split_info, h - cond AS info_gain
        CASE WHEN n_bins <= 1 THEN 0.0 ELSE (h - cond) / split_info END AS gain_ratio
 FROM hb JOIN hy USING (feature) JOIN hc USING (feature)
 """
+
+COLUMN_PROFILE_SQL = _WINE_ROWS_SQL + f""",
+l AS (SELECT * FROM (SELECT {", ".join(_M)}, CAST(quality AS DOUBLE) AS quality, CAST(color AS DOUBLE) AS color
+                     FROM w)
+      UNPIVOT INCLUDE NULLS (value FOR column_name IN ({", ".join(_M)}, quality, color))),
+c AS (SELECT column_name, value, count(*) AS k FROM l WHERE value IS NOT NULL GROUP BY ALL),
+mo AS (SELECT column_name, first(value ORDER BY k DESC, value ASC) AS mode FROM c GROUP BY ALL)
+SELECT column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) FILTER (WHERE value IS NULL) AS BIGINT) AS n_null,
+       CAST(count(DISTINCT value) AS BIGINT) AS n_distinct, min(value) AS min_value, max(value) AS max_value,
+       avg(value) AS mean, stddev_pop(value) AS std_pop, any_value(mode) AS mode
+FROM l LEFT JOIN mo USING (column_name) GROUP BY column_name
+"""
+
+_CANDIDATE_PAIRS = [(a, b, i + 1, j + 1) for i, a in enumerate(WINE_CANDIDATES)
+                    for j, b in enumerate(WINE_CANDIDATES) if i < j]
+CORRELATION_MATRIX_SQL = _DEDUP_SQL + ", x AS (SELECT " + ", ".join(
+    f"CAST({c} AS DOUBLE) AS {c}" for c in WINE_CANDIDATES) + " FROM d) " + " UNION ALL ".join(
+    f"SELECT '{a}' AS col_a, '{b}' AS col_b, {i} AS pos_a, {j} AS pos_b, "
+    f"CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({b}, {a}) END AS r, "
+    f"abs(CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({b}, {a}) END) AS abs_r, "
+    f"CAST(count(*) AS BIGINT) AS n_pairs FROM x WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
+    for a, b, i, j in _CANDIDATE_PAIRS)

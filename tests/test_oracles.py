@@ -29,6 +29,12 @@ CASES = [
     (credit.missing_cells, credit.NULL_COUNTS_SQL),
     (credit.distinct_values, credit.DISTINCT_COUNTS_SQL),
     (credit.modes, credit.COLUMN_MODE_SQL),
+    (runs.run_class_report, runs.RUN_CLASS_REPORT_SQL),
+    (runs.run_leaderboard, runs.RUN_LEADERBOARD_SQL),
+    (wine.correlations, wine.CORRELATION_MATRIX_SQL),
+    (credit.default_distribution, credit.CLASS_DISTRIBUTION_SQL),
+    (credit.split_balance, credit.SPLIT_CLASS_BALANCE_SQL),
+    (credit.pruning, credit.PRUNE_CORRELATED_SQL),
 ]
 
 
@@ -59,3 +65,16 @@ def test_job_matches_sql(spark, views, job, sql):
     got = _rows(tuple(r) for r in job(spark, data_dir).collect())
     want = _rows(con.execute(sql).fetchall())
     assert got == want
+
+
+def test_column_profile_matches_sql_within_rounding(spark, views):
+    # Means of short decimals can sit exactly half-way at the sixth decimal, so compare with a tolerance.
+    data_dir, con = views
+    got = {r.column_name: r for r in wine.profile(spark, data_dir).collect()}
+    want = {r[0]: r for r in con.execute(wine.COLUMN_PROFILE_SQL).fetchall()}
+    assert set(got) == set(want)
+    for name, w in want.items():
+        g = got[name]
+        assert (g.n_rows, g.n_null, g.n_distinct) == tuple(w[1:4])
+        for a, b in zip((g.min_value, g.max_value, g.mean, g.std_pop, g.mode), w[4:]):
+            assert (a is None and b is None) or a == pytest.approx(b, rel=1e-9, abs=1e-12)
