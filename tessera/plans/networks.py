@@ -20,8 +20,8 @@ from tessera.operators import networks as N
 from tessera.operators.sampling import random_split, sample_exact, stratified_split
 from tessera.operators.scaling import fit_scaler, scaler_values, standardize
 from tessera.operators.scoring import feature_maps, mlp_architecture, score_images, score_mlp
-from tessera.operators.vectors import tree_sum
 from tessera.operators.training import TrainConfig, TrainResult, history_frame, train
+from tessera.operators.vectors import tree_sum
 from tessera.plans import credit, wine
 from tessera.session import output_dir, scratch_dir, ship_package
 from tessera.sources.credit import CREDIT_TARGET
@@ -260,7 +260,8 @@ def _normalised(images: DataFrame) -> F.Column:
     return F.transform("pixels", lambda p: (p.cast("double") / 255.0 - PIXEL_MEAN) / PIXEL_STD)
 
 
-def _class_report(spark: SparkSession, rows: DataFrame, result: TrainResult, arch) -> DataFrame:
+def _test_predictions(spark: SparkSession, rows: DataFrame, result: TrainResult, arch) -> DataFrame:
+    """Predicted class of every held-out image with the trained weights."""
     ship_package(spark)
     bc = spark.sparkContext.broadcast(result.params)
 
@@ -271,16 +272,13 @@ def _class_report(spark: SparkSession, rows: DataFrame, result: TrainResult, arc
                 continue
             x = np.stack(pdf["x"].to_numpy())
             z = np.concatenate([N.forward(arch, params, x[i:i + 512]) for i in range(0, len(x), 512)])
-            yield pd_frame(pdf["key"].to_numpy(), pdf["y"].to_numpy(), N.first_argmax(z))
+            yield pd.DataFrame({"key": pdf["key"].to_numpy(), "y": pdf["y"].to_numpy(),
+                                "prediction": N.first_argmax(z).astype(np.int32)})
 
     preds = rows.filter(F.col("split") == "test").mapInPandas(apply, "key long, y double, prediction int")
     return preds.withColumn("label", F.col("y").cast("int"))
 
 
-def pd_frame(keys, ys, preds):
-    return pd.DataFrame({"key": keys, "y": ys, "prediction": preds.astype(np.int32)})
-
-
 def _digit_rows(images: DataFrame, split: DataFrame) -> DataFrame:
     return split.select(F.col("image_id").alias("key"), _normalised(images).alias("x"),
                         F.col("label").cast("double").alias("y"), "split")
@@ -309,7 +307,7 @@ def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, k
     result = train(spark, rows, preset, scratch_dir(spark, job))
     save_models(tensors_frame(spark, job, kind, result.params), f"{out}/model_store")
     history_frame(spark, result.history).write.mode("overwrite").parquet(f"{out}/history")
-    report = _class_report(spark, rows, result, preset.arch)
+    report = _test_predictions(spark, rows, result, preset.arch)
     confusion = M.confusion_matrix(report.withColumn("run_id", F.lit(job)), ["run_id"], "label", "prediction",
                                    spark.createDataFrame([(job, 10)], "run_id string, n_classes int"))
     confusion.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
@@ -424,7 +422,7 @@ def full_batch_steps(spark: SparkSession, data_dir: str, model_id: str = "cr-mlp
                 g = N.backward(arch, p, cache, N.sigmoid(s) - y)
                 for k in total:
                     total[k] += g[k]
-            yield pd_vector(N.flatten(total, arch))
+            yield pd.DataFrame({"g": [N.flatten(total, arch).tolist()]})
 
         g = N.unflatten(tree_sum(rows.mapInPandas(grads, "g array<double>"), "g") / m, arch)
         params = {k: params[k] - lr * g[k] for k in params}
@@ -433,10 +431,6 @@ def full_batch_steps(spark: SparkSession, data_dir: str, model_id: str = "cr-mlp
     return tensors_frame(spark, model_id, model.kind, params, model.features, extra).select("tensor", "shape", "vals")
 
 
-def pd_vector(v: np.ndarray):
-    return pd.DataFrame({"g": [v.tolist()]})
-
-
 # ------------------------------------------------------------------ library-variant jobs
 
 def credit_default_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
