@@ -75,15 +75,16 @@ _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in Python tasks (once per application).
+    """Make this package importable in Python tasks of a local-mode session (once per application).
 
-    Operators that run NumPy or pandas inside tasks call this; it zips the installed package on
-    the driver and hands it to ``SparkContext.addPyFile``, as ``--py-files`` would.
+    Operators that run NumPy or pandas inside tasks call this. In local mode it zips the package
+    and hands it to ``SparkContext.addPyFile``. On a cluster the package is expected on the
+    executors already (installed, or passed with ``--py-files``), so nothing is done there.
     """
     import zipfile
 
     sc = spark.sparkContext
-    if sc.applicationId in _SHIPPED:
+    if sc.applicationId in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(package_dir)

@@ -21,6 +21,7 @@ def test_round_trip_and_quarantine(spark):
     rng = np.random.default_rng(0)
     img = rng.integers(0, 256, size=(5, 28, 28), dtype=np.uint8)
     lab = rng.integers(0, 10, size=5, dtype=np.uint8)
+    # Made-up shards for the test, two of them deliberately corrupted.
     bad_magic = bytearray(encode_idx_images(img))
     bad_magic[3] = 0x99
     truncated = encode_idx_labels(lab)[:-2]
