@@ -50,8 +50,13 @@ def global_rank(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (partition, group) that holds rows: bounded by partitions + groups.
-    ranked = laid_out.join(F.broadcast(offsets), ["_part", *group_cols], "inner")
+    # One row per (partition, group) that holds rows: bounded by partitions + groups. Group
+    # values are matched null-safely, so a null group is ranked like any other.
+    right = offsets.select(*[F.col(c).alias(f"_o_{i}") for i, c in enumerate(["_part", *group_cols])],
+                           "_first", "_offset")
+    cond = [laid_out[c].eqNullSafe(right[f"_o_{i}"]) for i, c in enumerate(["_part", *group_cols])]
+    ranked = laid_out.join(F.broadcast(right), cond, "inner").drop(
+        *[f"_o_{i}" for i in range(len(group_cols) + 1)])
     return ranked.withColumn(
         rank_col, (F.col("_offset") + F.col("_pos") - F.col("_first") + 1).cast("long")
     ).drop("_part", "_mono", "_pos", "_first", "_offset")

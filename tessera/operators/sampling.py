@@ -42,9 +42,10 @@ def stratified_split(df: DataFrame, class_col: str, key_cols: Sequence[str],
         "_quota", F.floor(F.col("_n") * F.lit(test_fraction) + F.lit(1e-9)).cast("long"))
     ordered = global_rank(df.withColumn("_h", seeded_hash(seed, key_cols)), ["_h", *key_cols],
                           [class_col], rank_col="_r")
-    joined = ordered.join(F.broadcast(quotas), class_col, "left")
+    quotas = quotas.withColumnRenamed(class_col, "_class")
+    joined = ordered.join(F.broadcast(quotas), ordered[class_col].eqNullSafe(quotas["_class"]), "left")
     return joined.withColumn(split_col, F.when(F.col("_r") <= F.col("_quota"), "test").otherwise("train")
-                             ).drop("_h", "_r", "_n", "_quota")
+                             ).drop("_h", "_r", "_n", "_quota", "_class")
 
 
 def sample_exact(df: DataFrame, k: int, key_cols: Sequence[str], seed: int = 42) -> DataFrame:

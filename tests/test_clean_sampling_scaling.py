@@ -76,3 +76,11 @@ def test_scaler_uses_population_deviation(spark):
     assert [(r.a, r.b) for r in z] == [(-1.0, 0.0), (1.0, 0.0), (None, None)]
     back = unstandardize(standardize(df, stats), "a", *stats["a"]).collect()
     assert [r.a for r in back] == [1.0, 3.0, None]
+
+
+def test_stratified_split_treats_null_as_a_class(spark):
+    df = spark.createDataFrame([(i, None if i < 10 else 1) for i in range(30)], "k long, c int")
+    got = stratified_split(df, "c", ["k"], 0.2, 42)
+    assert got.count() == 30
+    tests = {r.c: r["count"] for r in got.filter("split = 'test'").groupBy("c").count().collect()}
+    assert tests == {None: 2, 1: 4}

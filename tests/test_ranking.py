@@ -97,3 +97,13 @@ def test_stored_order_rank_counts_across_files_and_splits(spark, tmp_path):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     got = got.sort_values("v")
     assert got["rank"].tolist() == list(range(1, len(got) + 1))
+
+
+def test_null_group_is_ranked_too(spark):
+    rows = [(i, None if i % 3 == 0 else i % 2, float(i % 5)) for i in range(60)]
+    df = spark.createDataFrame(rows, "k long, g int, v double")
+    got = global_rank(df, ["v", "k"], ["g"], "r").toPandas()
+    assert len(got) == 60
+    for _, grp in got.groupby(got.g.fillna(-1)):
+        assert sorted(grp.r) == list(range(1, len(grp) + 1))
+        assert grp.sort_values(["v", "k"]).r.tolist() == list(range(1, len(grp) + 1))
