@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions.pixels import PIXEL_MEAN, PIXEL_STD
 from tessera.operators import metrics as M
 from tessera.operators import networks as N
+from tessera.operators.ranking import global_rank
 from tessera.operators.sampling import random_split, sample_exact, stratified_split
 from tessera.operators.scaling import fit_scaler, scaler_values, standardize
 from tessera.operators.scoring import feature_maps, mlp_architecture, score_images, score_mlp
@@ -25,7 +26,7 @@ from tessera.operators.vectors import tree_sum
 from tessera.plans import credit, wine
 from tessera.session import output_dir, scratch_dir, ship_package
 from tessera.sources.credit import CREDIT_TARGET
-from tessera.sources.digits import flat_digit_ingest, shape_flat_images
+from tessera.sources.digits import flat_digit_ingest, idx_digit_ingest, shape_flat_images
 from tessera.sources.models import load_models, save_models, tensors_frame
 
 SEED = 42
@@ -250,8 +251,16 @@ def wine_quality_regression_job(spark: SparkSession, data_dir: str, out_dir: str
 
 # ------------------------------------------------------------------ digit images
 
-def digit_images(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
-    """Shaped digit images (via the flat ingest), with a label."""
+def digit_images(spark: SparkSession, data_dir: str, out: str, source: str = "flat") -> DataFrame:
+    """Labelled digit images ``(image_id, label, pixels)`` from the flat rows or from the IDX files.
+
+    IDX images are numbered by (shard, position) so that every image has a unique id.
+    """
+    if source == "idx":
+        files = spark.read.parquet(f"{data_dir.rstrip('/')}/digit_files.parquet")
+        table = idx_digit_ingest(spark, files, f"{out}/idx_ingest")
+        numbered = global_rank(table, ["shard", "position"], rank_col="image_id")
+        return numbered.select("image_id", "label", F.col("pixels").cast("array<float>").alias("pixels"))
     images = flat_digit_ingest(spark, f"{data_dir.rstrip('/')}/digit_images.parquet", f"{out}/ingest")
     return images.filter(F.col("label").isNotNull())
 
@@ -285,9 +294,9 @@ def _digit_rows(images: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, kind: str, job: str,
-                      out_dir: str | None = None):
+                      out_dir: str | None = None, source: str = "flat"):
     out = output_dir(spark, job, out_dir)
-    images = digit_images(spark, data_dir, out)
+    images = digit_images(spark, data_dir, out, source)
     if kind == "lenet5":
         split = stratified_split(images, "label", ["image_id"], DIGIT_TEST_FRACTION, SEED)
     else:
@@ -471,3 +480,12 @@ def small_cnn_digit_job(spark: SparkSession, data_dir: str, out_dir: str | None
     _, out, job = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "small_cnn_digit_job", out_dir)
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
         "row_label", "precision", "recall", "f1", "support")
+
+
+def idx_digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """LeNet-5 trained on images decoded from the raw IDX files (labels paired by position);
+    held-out report per digit."""
+    _, out, job = fit_image_network(spark, data_dir, lenet5(), "lenet5", "idx_digit_classifier_job", out_dir,
+                                    source="idx")
+    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
+        "row_label", "precision", "recall", "f1", "support")
