@@ -392,7 +392,7 @@ def evaluate_image_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean softmax loss and accuracy of each saved image network on all labelled images."""
     images = _flat_images(spark, data_dir).filter(F.col("label").isNotNull())
     models = load_models(model_tensors(spark, data_dir), ["cnn_small", "lenet5"])
-    scored = score_images(images, models).join(images.select("image_id", "label"), "image_id")
+    scored = score_images(images, models, keep=("label",))
     return scored.groupBy("model_id").agg(
         F.count(F.lit(1)).alias("n"), F.avg(M.softmax_row_loss("logits", "label")).alias("loss"),
         F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"))
