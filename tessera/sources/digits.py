@@ -185,13 +185,13 @@ def assemble_shards(decoded: DataFrame, hold_incomplete: bool = False) -> tuple[
         F.count_if(F.col("reason").isNotNull()).alias("n_invalid"),
         F.max(F.when(F.col("kind") == "images", F.col("n_items"))).alias("img_count"),
         F.max(F.when(F.col("kind") == "labels", F.col("n_items"))).alias("lbl_count"))
-    verdict = (F.when(F.col("shard").isNull(), "file name is not an IDX image or label file")
+    problem = (F.when(F.col("shard").isNull(), "file name is not an IDX image or label file")
                .when(F.col("n_img_files") == 0, "shard has no images file")
                .when(F.col("n_lbl_files") == 0, "shard has no labels file")
                .when((F.col("n_img_files") > 1) | (F.col("n_lbl_files") > 1), "shard has more than one file of a kind")
                .when(F.col("n_invalid") > 0, "a file of the shard is invalid")
                .when(F.col("img_count") != F.col("lbl_count"), "image and label counts differ"))
-    shards = per_shard.withColumn("shard_reason", verdict)
+    shards = per_shard.withColumn("shard_reason", problem)
     if hold_incomplete:
         shards = shards.filter((F.col("n_img_files") > 0) & (F.col("n_lbl_files") > 0) | F.col("shard").isNull())
     good = shards.filter(F.col("shard_reason").isNull()).select("shard")
