@@ -43,26 +43,32 @@ def run_classes(rows: DataFrame) -> DataFrame:
 
 
 def run_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of labelled rows predicted correctly, per classification run and split."""
     return M.accuracy(classified(scored_rows(spark, data_dir)), RUN_GROUPS, "truth", "prediction").select(
         *RUN_GROUPS, "n", "n_correct", "accuracy")
 
 
 def run_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per true and predicted class for every classification run and split, zeros included."""
     rows = scored_rows(spark, data_dir)
     return M.confusion_matrix(classified(rows), RUN_GROUPS, "truth", "prediction", run_classes(rows), ["run_id"])
 
 
 def run_precision_recall_f1(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary counts and precision, recall and F1 of class 1 per binary run and split."""
     rows = classified(scored_rows(spark, data_dir)).filter(F.col("task") == "binary")
     return M.precision_recall_f1(rows, RUN_GROUPS, "truth", "prediction").select(
         *RUN_GROUPS, "tn", "fp", "fn", "tp", "precision", "recall", "f1")
 
 
 def run_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-class precision, recall, F1 and support, with accuracy and macro and weighted means,
+    per classification run and split."""
     return M.classification_report(classified(scored_rows(spark, data_dir)), RUN_GROUPS, "truth", "prediction")
 
 
 def run_binary_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-entropy of the class-1 probabilities (clipped) per binary run and split."""
     rows = scored_rows(spark, data_dir).filter(
         (F.col("task") == "binary") & F.col("truth").isNotNull() & F.col("score").isNotNull()
         & ~F.isnan("score"))
@@ -70,6 +76,7 @@ def run_binary_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_softmax_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean softmax cross-entropy of the raw class scores per multiclass run and split."""
     rows = scored_rows(spark, data_dir).filter(
         (F.col("task") == "multiclass") & F.col("truth").isNotNull() & F.col("logits").isNotNull())
     return M.softmax_log_loss(rows, RUN_GROUPS, "truth", "logits")
@@ -81,10 +88,12 @@ def _regression_rows(rows: DataFrame) -> DataFrame:
 
 
 def run_regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """MSE, RMSE, MAE and R^2 of the predicted scores per regression run and split."""
     return M.regression_metrics(_regression_rows(scored_rows(spark, data_dir)), RUN_GROUPS, "truth", "score")
 
 
 def run_predicted_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Truth and prediction pairs of every regression row with the common axis range of its run and split."""
     return M.predicted_vs_actual(_regression_rows(scored_rows(spark, data_dir)), RUN_GROUPS, "truth", "score",
                                  "row_id")
 
@@ -115,12 +124,14 @@ def run_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_threshold_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every binary row: 1 when its probability reaches 0.5, 0 below, null when missing."""
     rows = scored_rows(spark, data_dir).filter(F.col("task") == "binary")
     return rows.select("run_id", "split", "row_id", "truth",
                        threshold_label(F.nanvl("score", F.lit(None)), THRESHOLD).alias("prediction"))
 
 
 def run_argmax_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class of every multiclass row: the first largest raw score."""
     rows = scored_rows(spark, data_dir).filter(F.col("task") == "multiclass")
     return rows.select("run_id", "split", "row_id", "truth", argmax_index("logits").alias("prediction"))
 

@@ -21,21 +21,25 @@ def _folders(spark: SparkSession, job: str, out_dir: str | None) -> str:
 
 
 def credit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse landed credit export files into the canonical numeric table, exactly once."""
     out = _folders(spark, "stream_credit_ingest", out_dir)
     return sc.stream_credit_ingest(spark, data_dir, f"{out}/credit", f"{out}/checkpoint")
 
 
 def run_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running accuracy or MSE per model run and split over streamed prediction rows."""
     out = _folders(spark, "stream_run_metrics", out_dir)
     return sr.stream_run_metrics(spark, data_dir, f"{out}/metrics", f"{out}/checkpoint")
 
 
 def daily_volume_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Prediction rows per run and UTC day of scoring, late rows counted in their own day."""
     out = _folders(spark, "stream_daily_run_volume", out_dir)
     return sr.stream_daily_run_volume(spark, data_dir, f"{out}/volume", f"{out}/checkpoint")
 
 
 def idx_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Image rows of every complete, readable IDX shard among the landed files, exactly once."""
     out = _folders(spark, "stream_idx_ingest", out_dir)
     return sd.stream_idx_ingest(spark, data_dir, f"{out}/tables", f"{out}/checkpoint")
 

@@ -37,10 +37,12 @@ def saved_tree_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def saved_tree_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every node of each saved tree with the readable conditions on its path, prediction and size."""
     return tree_rules(tree_nodes(spark, data_dir))
 
 
 def saved_tree_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features of each saved tree ranked by their normalised impurity decrease."""
     return feature_importance(tree_nodes(spark, data_dir))
 
 
