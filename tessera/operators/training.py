@@ -33,6 +33,10 @@ ROUND_SCHEMA = T.StructType([
     T.StructField("opt_m", T.ArrayType(T.DoubleType())),
     T.StructField("opt_v", T.ArrayType(T.DoubleType())),
     T.StructField("t", T.LongType()),
+    T.StructField("snapshots", T.ArrayType(T.StructType([
+        T.StructField("epoch", T.IntegerType()), T.StructField("params", T.ArrayType(T.DoubleType())),
+        T.StructField("opt_m", T.ArrayType(T.DoubleType())), T.StructField("opt_v", T.ArrayType(T.DoubleType())),
+        T.StructField("t", T.LongType())]))),
     T.StructField("evals", T.ArrayType(T.StructType([
         T.StructField("epoch", T.IntegerType()), T.StructField("split", T.StringType()),
         T.StructField("n", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
@@ -54,6 +58,7 @@ class TrainConfig:
     reset_moments_each_epoch: bool = False
     rows_per_shard: int = 100_000
     epochs_per_round: int = 1
+    checkpoint_each_epoch: bool = True  # one checkpoint per epoch even when a round spans several
     eval_batch: int = 1024
     dtype: str = "float64"  # arithmetic inside tasks; weights travel and are stored as float64
 
@@ -104,6 +109,13 @@ def _train_shard(cfg: TrainConfig, shard: int, pdf: pd.DataFrame, payload: dict)
                 evals.append({"epoch": epoch, "split": name, "n": len(y), "loss_sum": loss_sum,
                               "n_correct": correct})
 
+    def flat_state():
+        zeros = {k2: np.zeros_like(v2) for k2, v2 in params.items()}
+        return (N.flatten(params, arch).tolist(),
+                N.flatten({k2: state.get("m_" + k2, zeros[k2]) for k2 in params}, arch).tolist(),
+                N.flatten({k2: state.get("v_" + k2, zeros[k2]) for k2 in params}, arch).tolist())
+
+    snapshots = []
     start, k = payload["epoch"], payload["k"]
     if payload["eval_incoming"]:
         record(start)
@@ -120,11 +132,12 @@ def _train_shard(cfg: TrainConfig, shard: int, pdf: pd.DataFrame, payload: dict)
                 cfg.optimizer.step(params, grads, state, len(idx))
         if payload["eval_each_epoch"]:
             record(e + 1)
-    zeros = {k2: np.zeros_like(v2) for k2, v2 in params.items()}
-    return {"shard": shard, "n_train": len(ytr), "params": N.flatten(params, arch).tolist(),
-            "opt_m": N.flatten({k2: state.get("m_" + k2, zeros[k2]) for k2 in params}, arch).tolist(),
-            "opt_v": N.flatten({k2: state.get("v_" + k2, zeros[k2]) for k2 in params}, arch).tolist(),
-            "t": int(state.get("t", 0)), "evals": evals}
+        if payload["snapshots"] and e + 1 < start + k:
+            p_, m_, v_ = flat_state()
+            snapshots.append({"epoch": e + 1, "params": p_, "opt_m": m_, "opt_v": v_, "t": int(state.get("t", 0))})
+    p_, m_, v_ = flat_state()
+    return {"shard": shard, "n_train": len(ytr), "params": p_, "opt_m": m_, "opt_v": v_,
+            "t": int(state.get("t", 0)), "snapshots": snapshots, "evals": evals}
 
 
 def prepare_shards(data: DataFrame, cfg: TrainConfig) -> tuple[DataFrame, int]:
@@ -147,8 +160,9 @@ def _average(rounds: DataFrame, n_params: int, n_shards: int, collect_limit: int
         def mean(col):
             return sum(wi * np.asarray(r[col]) for wi, r in zip(w, rows))
 
+        snapshots = [sn.asDict() for sn in rows[0]["snapshots"]] if len(rows) == 1 else []
         return mean("params"), mean("opt_m"), mean("opt_v"), max(r["t"] for r in rows), \
-            [e.asDict() for r in rows for e in r["evals"]]
+            [e.asDict() for r in rows for e in r["evals"]], snapshots
     # Materialise the round once: the sums below read it three times.
     rounds = checkpointed(rounds)
     scaled = [F.transform(c, lambda v: v * F.col("n_train")) for c in ("params", "opt_m", "opt_v")]
@@ -156,7 +170,7 @@ def _average(rounds: DataFrame, n_params: int, n_shards: int, collect_limit: int
     meta = rounds.agg(F.sum("n_train").alias("n"), F.max("t").alias("t")).first()
     total = summed / max(meta["n"], 1)
     evals = [e.asDict() for r in rounds.select("evals").collect() for e in r["evals"]]
-    return total[:n_params], total[n_params:2 * n_params], total[2 * n_params:], meta["t"], evals
+    return total[:n_params], total[n_params:2 * n_params], total[2 * n_params:], meta["t"], evals, []
 
 
 def _history_rows(cfg: TrainConfig, evals: list[dict]) -> list[dict]:
@@ -212,7 +226,8 @@ def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
 
     def run_round(k: int, eval_incoming: bool):
         payload = {"params": params, "opt_m": opt_m, "opt_v": opt_v, "t": t, "epoch": epoch, "k": k,
-                   "eval_each_epoch": single, "eval_incoming": eval_incoming}
+                   "eval_each_epoch": single, "eval_incoming": eval_incoming,
+                   "snapshots": single and cfg.checkpoint_each_epoch}
         pl_bc = spark.sparkContext.broadcast(payload)
 
         def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -227,25 +242,33 @@ def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
 
         result = _average(sharded.mapInPandas(run, ROUND_SCHEMA), arch.n_params, n_shards)
         pl_bc.unpersist()
-        return (*result[:4], _history_rows(cfg, result[4]))
-
-    def save(at: int, history: list[dict]) -> None:
-        # One row per completed round: weights, moments and the history recorded in it.
-        rows = [(at, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t),
-                 [(h["epoch"], h["split"], h["n"], h["loss"], h["accuracy"]) for h in history])]
-        spark.createDataFrame(rows, CHECKPOINT_SCHEMA).write.mode("overwrite").parquet(
-            f"{run_dir}/checkpoints/at={at:05d}")
+        return (*result[:4], _history_rows(cfg, result[4]), result[5])
+
+    def save(points: list[tuple]) -> None:
+        # One row per completed epoch (or round): weights, moments and the history recorded up
+        # to it, written in one job as partitions of the checkpoint table.
+        rows = [(at, list(p), list(m), list(v), int(tt),
+                 [(h["epoch"], h["split"], h["n"], h["loss"], h["accuracy"]) for h in hist])
+                for at, p, m, v, tt, hist in points]
+        (spark.createDataFrame(rows, CHECKPOINT_SCHEMA).withColumn("at", F.col("epoch"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("at")
+         .parquet(f"{run_dir}/checkpoints"))
 
     last_history: list[dict] = []
     while epoch < end:
         k = min(cfg.epochs_per_round, end - epoch)
-        params, opt_m, opt_v, t, last_history = run_round(k, eval_incoming=(not single) and epoch > 0)
+        params, opt_m, opt_v, t, last_history, snaps = run_round(k, eval_incoming=(not single) and epoch > 0)
+        points = [(sn["epoch"], sn["params"], sn["opt_m"], sn["opt_v"], sn["t"],
+                   [h for h in last_history if h["epoch"] == sn["epoch"]]) for sn in snaps]
         epoch += k
-        save(epoch, last_history)
+        done = {pt[0] for pt in points}
+        points.append((epoch, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t),
+                       [h for h in last_history if h["epoch"] not in done]))
+        save(points)
     if not single and epoch > 0 and not _has_final_eval(spark, run_dir, epoch):
         # Evaluate the averaged weights of the last round; they are returned unchanged.
-        params, opt_m, opt_v, t, final = run_round(0, eval_incoming=True)
-        save(epoch, last_history + final)
+        params, opt_m, opt_v, t, final, _ = run_round(0, eval_incoming=True)
+        save([(epoch, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t), last_history + final)])
     cfg_bc.unpersist()
     return TrainResult(N.unflatten(params, arch), read_history(spark, run_dir, epoch), epoch, resumed)
 

@@ -39,7 +39,7 @@ REPORT_SCHEMA = "row_label string, precision double, recall double, f1 double, s
 def credit_sgd(d: int) -> TrainConfig:
     """d -> 32 ReLU -> 16 ReLU -> 1 sigmoid; He-normal weights; cross-entropy; SGD 0.01, batch 128, 50 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "relu", "sigmoid"), "bce", "he_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=128, epochs=50, seed=SEED)
+                       N.Optimizer("sgd", 0.01), batch_size=128, epochs=50, seed=SEED, epochs_per_round=10)
 
 
 def credit_adam(d: int) -> TrainConfig:
@@ -47,13 +47,14 @@ def credit_adam(d: int) -> TrainConfig:
     moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "relu", "sigmoid"), "bce", "glorot_uniform",
                        N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=50, seed=SEED,
-                       reset_moments_each_epoch=True)
+                       reset_moments_each_epoch=True, epochs_per_round=10)
 
 
 def wine_sgd(d: int) -> TrainConfig:
     """d -> 32 tanh -> 16 tanh -> 1; Glorot-normal; MSE on the standardised target; SGD 0.01, batch 64, 500 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "tanh", "linear"), "mse", "glorot_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=100)
+                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=100,
+                       checkpoint_each_epoch=False)
 
 
 def wine_adam(d: int) -> TrainConfig:
@@ -61,20 +62,20 @@ def wine_adam(d: int) -> TrainConfig:
     Adam 0.001, batch 200, 500 epochs, moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 16, 8, 1), "relu", "linear"), "half_mse", "glorot_uniform",
                        N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=500, seed=SEED,
-                       reset_moments_each_epoch=True, epochs_per_round=100)
+                       reset_moments_each_epoch=True, epochs_per_round=100, checkpoint_each_epoch=False)
 
 
 def small_cnn() -> TrainConfig:
     """Conv 1->4 3x3, ReLU, pool, 676 -> 32 ReLU -> 10; normal(0.05); softmax CE; SGD 0.001, batch 32, 5 epochs."""
     return TrainConfig(N.Architecture("small_cnn"), "softmax_ce", "normal_0.05", N.Optimizer("sgd", 0.001),
-                       batch_size=32, epochs=5, seed=SEED, dtype="float32")
+                       batch_size=32, epochs=5, seed=SEED, dtype="float32", epochs_per_round=5)
 
 
 def lenet5() -> TrainConfig:
     """LeNet-5 (tanh, average pooling); fan-in uniform; cross-entropy; Adam 0.001, batch 64, 5 epochs;
     float32 arithmetic, as image networks are usually trained."""
     return TrainConfig(N.Architecture("lenet5"), "softmax_ce", "fan_in_uniform", N.Optimizer("adam", 0.001),
-                       batch_size=64, epochs=5, seed=SEED, dtype="float32")
+                       batch_size=64, epochs=5, seed=SEED, dtype="float32", epochs_per_round=5)
 
 
 def _tensor_rows(spark: SparkSession, result: TrainResult, extra: dict | None = None) -> DataFrame:

@@ -55,3 +55,20 @@ def test_learns_on_many_shards_and_resumes(spark, tmp_path):
     test = [h for h in hist if h["split"] == "test"]
     assert [h["epoch"] for h in test] == [1, 2, 3, 4, 5, 6]
     assert test[-1]["accuracy"] > 0.85 and test[-1]["loss"] < test[0]["loss"]
+
+
+def test_multi_epoch_rounds_still_checkpoint_every_epoch(spark, tmp_path):
+    df, *_ = _rows(spark, 300, 2)
+    run = str(tmp_path / "run")
+    cfg = _cfg(epochs=5, epochs_per_round=3)
+    whole = train(spark, df, cfg, run)
+    points = sorted(r.at for r in spark.read.parquet(f"{run}/checkpoints").select("at").distinct().collect())
+    assert points == [1, 2, 3, 4, 5]
+    assert [h["epoch"] for h in whole.history if h["split"] == "train"] == [1, 2, 3, 4, 5]
+    # Resuming from the epoch-2 checkpoint reproduces the uninterrupted run exactly.
+    stopped = str(tmp_path / "stopped")
+    train(spark, df, cfg, stopped, stop_after=2)
+    resumed = train(spark, df, cfg, stopped)
+    assert resumed.resumed_from == 2
+    for k in whole.params:
+        assert np.allclose(whole.params[k], resumed.params[k])
