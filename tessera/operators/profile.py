@@ -118,14 +118,18 @@ def column_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_distinct_counts(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct non-null cells per column, as stored (exact strings)."""
-    aggs = [F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(c) for c in columns]
-    wide = df.agg(*aggs)
-    renamed = wide.toDF(*[f"c{i}" for i in range(len(columns))])
-    stacked = renamed.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").cast("long").alias("approx_distinct"))
-        for i, c in enumerate(columns)])).alias("s"))
-    return stacked.select("s.*")
+    """HyperLogLog++ estimate of distinct non-null cells per column, as stored (exact strings).
+
+    Cells are unpivoted to ``(column_name, value)`` and sketched per column; each task builds its
+    sketches before the shuffle, so only one sketch per column and task is exchanged.
+    """
+    cells = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("value"))
+        for c in columns])).alias("s")).select("s.*")
+    counts = cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("approx_distinct"))
+    names = _column_names(df.sparkSession, columns)
+    return names.join(F.broadcast(counts), "column_name", "left").select(
+        "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("long").alias("approx_distinct"))
 
 
 def approx_quantiles(df: DataFrame, columns: Sequence[str], probabilities: Sequence[float],
