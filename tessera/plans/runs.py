@@ -315,3 +315,23 @@ SELECT task, run_id, metric_name, metric_value, CAST(n AS BIGINT) AS n,
             CASE WHEN metric_name = 'mse' THEN metric_value ELSE -metric_value END, run_id) AS INT) AS rank
 FROM b
 """
+
+RUN_SAMPLE_PREDICTIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM scored_rows
+           WHERE task = 'multiclass' AND split = 'test' AND logits IS NOT NULL),
+r AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY row_id NULLS FIRST, scored_at NULLS FIRST,
+                                   truth NULLS LAST, score NULLS FIRST, logits NULLS FIRST, task, split) AS k
+      FROM d)
+SELECT run_id, row_id, truth, CAST(list_position(logits, list_max(logits)) - 1 AS INT) AS prediction
+FROM r WHERE k <= 16
+"""
+
+RUN_PROBABILITIES_SQL = """
+SELECT run_id, split, row_id,
+       CASE WHEN task = 'binary' THEN
+              CASE WHEN score IS NULL OR isnan(score) THEN NULL ELSE [1 - score, score] END
+            ELSE list_transform(logits, lambda z: exp(CAST(z AS DOUBLE) - CAST(list_max(logits) AS DOUBLE))
+                 / list_sum(list_transform(logits, lambda y: exp(CAST(y AS DOUBLE) - CAST(list_max(logits) AS DOUBLE)))))
+       END AS probs
+FROM scored_rows WHERE task IN ('binary', 'multiclass')
+"""
