@@ -9,6 +9,8 @@ applies to children, not to the node being split.
 
 from __future__ import annotations
 
+import math
+
 import pandas as pd
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -33,22 +35,36 @@ def tree_expression(nodes: dict[int, dict], missing: str = "null") -> Column:
     """One column expression giving the tree's prediction for a row.
 
     ``missing='null'`` gives null when the path meets a null value; ``missing='larger'`` sends
-    such a row to the child that held more training rows.
+    such a row to the child that held more training rows. A comparison with a NaN or missing
+    threshold is false, so the row goes right. A child pointer that leads to no node ends the
+    path at the split node, which then predicts its own majority class.
     """
 
+    def child(node: dict, key: str) -> int | None:
+        cid = node.get(key)
+        return int(cid) if cid is not None and int(cid) in nodes else None
+
     def build(node_id: int) -> Column:
         node = nodes[node_id]
-        if node.get("feature") is None or node.get("left_child") is None:
-            return F.lit(int(node["prediction"]))
+        own = F.lit(int(node["prediction"]))
+        if node.get("feature") is None:
+            return own
+        left, right = child(node, "left_child"), child(node, "right_child")
+        if left is None and right is None:
+            return own
         value = F.col(f"`{node['feature']}`")
-        left, right = int(node["left_child"]), int(node["right_child"])
-        go_left = value <= F.lit(float(node["threshold"]))
+        threshold = node.get("threshold")
+        usable = threshold is not None and not math.isnan(float(threshold))
+        go_left = (value <= F.lit(float(threshold))) if usable else F.lit(False)
+        left_expr = build(left) if left is not None else own
+        right_expr = build(right) if right is not None else own
         if missing == "null":
             on_null = F.lit(None).cast("int")
         else:
-            bigger = left if nodes[left]["n_rows"] >= nodes[right]["n_rows"] else right
-            on_null = build(bigger)
-        return F.when(value.isNull(), on_null).when(go_left, build(left)).otherwise(build(right))
+            sizes = {c: nodes[c]["n_rows"] for c in (left, right) if c is not None}
+            bigger = max(sizes, key=lambda c: (sizes[c], c == left))
+            on_null = left_expr if bigger == left else right_expr
+        return F.when(value.isNull(), on_null).when(go_left, left_expr).otherwise(right_expr)
 
     return build(0).cast("int")
 
@@ -77,13 +93,14 @@ def _rules(pdf: pd.DataFrame) -> pd.DataFrame:
     while stack:
         nid = stack.pop()
         r = by_id[nid]
-        if r.feature is None or pd.isna(r.left_child):
+        if r.feature is None:
             continue
         prefix = rule[nid] + (" and " if rule[nid] else "")
-        t = format_threshold(r.threshold)
-        rule[int(r.left_child)] = f"{prefix}{r.feature} <= {t}"
-        rule[int(r.right_child)] = f"{prefix}{r.feature} > {t}"
-        stack += [int(r.left_child), int(r.right_child)]
+        t = "null" if r.threshold_missing else format_threshold(r.threshold)
+        for child, op in ((r.left_child, "<="), (r.right_child, ">")):
+            if not pd.isna(child) and int(child) in by_id and int(child) not in rule:
+                rule[int(child)] = f"{prefix}{r.feature} {op} {t}"
+                stack.append(int(child))
     return pd.DataFrame({
         "tree_id": pdf["tree_id"].to_numpy(), "node_id": pdf["node_id"].astype("int32").to_numpy(),
         "depth": pdf["depth"].astype("int32").to_numpy(), "is_leaf": pdf["feature"].isna().to_numpy(),
@@ -94,11 +111,13 @@ def _rules(pdf: pd.DataFrame) -> pd.DataFrame:
 def tree_rules(nodes: DataFrame) -> DataFrame:
     """Every node with the conditions on its path from the root, joined by ' and '.
 
-    Each tree is one group; a tree of depth at most d has at most 2^(d+1) - 1 nodes.
+    Each tree is one group; a tree of depth at most d has at most 2^(d+1) - 1 nodes. A missing
+    threshold is written as ``null``; a node no path reaches gets a null rule.
     """
     ship_package(nodes.sparkSession)
     cols = nodes.select("tree_id", "node_id", "depth", "feature", "threshold", "left_child", "right_child",
-                        "n_rows", "prediction").dropDuplicates(["tree_id", "node_id"])
+                        "n_rows", "prediction").dropDuplicates(["tree_id", "node_id"]).withColumn(
+        "threshold_missing", F.col("threshold").isNull())
     schema = ("tree_id string, node_id int, depth int, is_leaf boolean, rule string, prediction int, "
               "n_rows bigint")
     return cols.groupBy("tree_id").applyInPandas(_rules, schema)

@@ -285,3 +285,9 @@ SELECT names.column_name, CAST(names.position AS INT) AS position, max(a) AS max
        coalesce(max(a) > 0.90, false) AS dropped
 FROM names LEFT JOIN r USING (column_name) GROUP BY names.column_name, names.position
 """
+
+DEFAULT_ENTROPY_SQL = _CLEAN_SQL + """,
+k AS (SELECT DEFAULT_NEXT_MONTH AS y, count(*) AS n FROM clean GROUP BY 1)
+SELECT 'DEFAULT_NEXT_MONTH' AS target_name, CAST(sum(n) AS BIGINT) AS n,
+       -sum(n / (SELECT count(*) FROM clean) * log2(n / (SELECT count(*) FROM clean) + 1e-12)) AS entropy FROM k
+"""

@@ -35,3 +35,6 @@ def model_store_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | Non
 TABLE_SHAPE_SQL = " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, CAST(count(*) AS BIGINT) AS n_rows, "
     f"CAST((SELECT count(*) FROM (DESCRIBE {t})) AS INT) AS n_columns FROM {t}" for t in INPUT_TABLES)
+
+TARGET_ENTROPY_SQL = "SELECT * FROM (" + wine.CLASS_ENTROPY_SQL + ") UNION ALL SELECT * FROM (" + \
+    credit.DEFAULT_ENTROPY_SQL + ")"

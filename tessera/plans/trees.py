@@ -107,3 +107,20 @@ SELECT tree_id, feature, importance,
        CAST(row_number() OVER (PARTITION BY tree_id ORDER BY importance DESC, feature) AS INT) AS rank
 FROM i
 """
+
+# DuckDB statement for the readable rules of saved trees, over a view named tree_nodes.
+TREE_RULES_SQL = """
+WITH RECURSIVE n AS (SELECT DISTINCT ON (tree_id, node_id) * FROM tree_nodes),
+p(tree_id, node_id, rule) AS (
+  SELECT tree_id, node_id, '' FROM n WHERE node_id = 0
+  UNION ALL
+  SELECT c.tree_id, c.node_id,
+         CASE WHEN p.rule = '' THEN '' ELSE p.rule || ' and ' END || par.feature
+         || CASE WHEN c.node_id = par.left_child THEN ' <= ' ELSE ' > ' END
+         || coalesce(CAST(par.threshold AS VARCHAR), 'null')
+  FROM p JOIN n par ON par.tree_id = p.tree_id AND par.node_id = p.node_id
+         JOIN n c ON c.tree_id = par.tree_id AND (c.node_id = par.left_child OR c.node_id = par.right_child)
+  WHERE par.feature IS NOT NULL)
+SELECT n.tree_id, n.node_id, n.depth, n.feature IS NULL AS is_leaf, p.rule, n.prediction, n.n_rows
+FROM n LEFT JOIN p USING (tree_id, node_id)
+"""

@@ -269,3 +269,14 @@ CORRELATION_MATRIX_SQL = _DEDUP_SQL + ", x AS (SELECT " + ", ".join(
     f"abs(CASE WHEN count(*) >= 2 AND var_pop({a}) > 0 AND var_pop({b}) > 0 THEN corr({b}, {a}) END) AS abs_r, "
     f"CAST(count(*) AS BIGINT) AS n_pairs FROM x WHERE {a} IS NOT NULL AND {b} IS NOT NULL"
     for a, b, i, j in _CANDIDATE_PAIRS)
+
+STANDARDIZE_SQL = _DEDUP_SQL + ", s AS (SELECT " + ", ".join(
+    f"avg({c}) AS m_{c}, CASE WHEN stddev_pop({c}) = 0 THEN 1.0 ELSE stddev_pop({c}) END AS s_{c}" for c in _M) + \
+    " FROM d) SELECT color, line_no, " + ", ".join(f"({c} - m_{c}) / s_{c} AS {c}" for c in _M) + " FROM d, s"
+
+CLASS_ENTROPY_SQL = _DEDUP_SQL + """,
+c AS (SELECT CASE WHEN quality <= 4 THEN 0 WHEN quality <= 6 THEN 1 ELSE 2 END AS cls FROM d),
+k AS (SELECT cls, count(*) AS n FROM c GROUP BY cls)
+SELECT 'quality_class' AS target_name, CAST(sum(n) AS BIGINT) AS n,
+       -sum(n / (SELECT count(*) FROM c) * log2(n / (SELECT count(*) FROM c) + 1e-12)) AS entropy FROM k
+"""

@@ -103,7 +103,9 @@ def test_image_scoring_matches_loop_convolutions(spark, data_dir):
     assert ids <= set(small.image_id)
 
 
-def test_saved_trees_score_like_a_traversal(spark, data_dir):
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_saved_trees_score_like_a_traversal(spark, data_root, scale):
+    data_dir = f"{data_root}/{scale}"
     nodes = pd.read_parquet(f"{data_dir}/tree_nodes.parquet").drop_duplicates(["tree_id", "node_id"])
     rows = B.wine_rows(data_dir)
     got = trees.saved_tree_predictions(spark, data_dir).toPandas().set_index(["tree_id", "color", "line_no"])
@@ -112,12 +114,16 @@ def test_saved_trees_score_like_a_traversal(spark, data_dir):
         for r in rows.head(200).itertuples():
             node, pred = by_id[0], None
             while True:
-                if node.feature is None or pd.isna(node.left_child):
+                if node.feature is None:
                     pred = int(node.prediction)
                     break
                 v = getattr(r, node.feature)
                 if pd.isna(v):
                     break
-                node = by_id[int(node.left_child) if v <= node.threshold else int(node.right_child)]
+                nxt = node.left_child if v <= node.threshold else node.right_child  # NaN threshold: right
+                if pd.isna(nxt) or int(nxt) not in by_id:
+                    pred = int(node.prediction)
+                    break
+                node = by_id[int(nxt)]
             g = got.loc[(tid, r.color, r.line_no), "prediction"]
             assert (pred is None and pd.isna(g)) or g == pred

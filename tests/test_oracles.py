@@ -37,6 +37,10 @@ CASES = [
     (credit.default_distribution, credit.CLASS_DISTRIBUTION_SQL),
     (credit.split_balance, credit.SPLIT_CLASS_BALANCE_SQL),
     (credit.pruning, credit.PRUNE_CORRELATED_SQL),
+    (digits.denormalized, digits.DENORMALIZED_PIXELS_SQL),
+    (trees.saved_tree_rules, trees.TREE_RULES_SQL),
+    (wine.standardized, wine.STANDARDIZE_SQL),
+    (inventory.target_entropies, inventory.TARGET_ENTROPY_SQL),
 ]
 
 
