@@ -34,8 +34,10 @@ def load_models(tensors: DataFrame, kinds: list[str] | None = None,
     rows = rows.dropDuplicates(["model_id", "tensor"])
     models: dict[str, SavedModel] = {}
     for r in rows.orderBy("model_id", "position").collect():
-        m = models.setdefault(r["model_id"], SavedModel(r["model_id"], r["model_kind"],
-                                                        list(r["features"]) if r["features"] else None, {}))
+        m = models.setdefault(r["model_id"], SavedModel(r["model_id"], r["model_kind"], None, {}))
+        if m.features is None and r["features"]:
+            # Every tensor row repeats the input columns; any row that carries them will do.
+            m.features = list(r["features"])
         m.tensors[r["tensor"]] = np.asarray(r["vals"], dtype=np.float64).reshape(tuple(r["shape"]))
     return models
 
