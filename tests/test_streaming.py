@@ -90,3 +90,27 @@ def test_wine_merge_counts_copies_once(spark, data_root, tmp_path):
         assert table.count() == distinct.count()
         assert table.agg(F.sum("copies")).first()[0] == total
     assert again.join(distinct.select("color", "line_no"), ["color", "line_no"], "left_anti").count() == 0
+
+
+def test_stateful_streams_resume_without_double_counting(spark, data_root, tmp_path):
+    data_dir = f"{data_root}/sf0.001"
+    rows = pq.read_table(f"{data_dir}/scored_rows.parquet")
+    landing = tmp_path / "landing"
+    _land(landing, "scored_rows-0.parquet", rows.slice(0, 700))
+    m_out, m_ck = str(tmp_path / "m"), str(tmp_path / "mck")
+    v_out, v_ck = str(tmp_path / "v"), str(tmp_path / "vck")
+    first = sr.stream_run_metrics(spark, str(landing), m_out, m_ck).agg(F.sum("n_rows")).first()[0]
+    sr.stream_daily_run_volume(spark, str(landing), v_out, v_ck)
+    assert first == 700
+    _land(landing, "scored_rows-1.parquet", rows.slice(700))
+    metrics = sr.stream_run_metrics(spark, str(landing), m_out, m_ck)
+    volume = sr.stream_daily_run_volume(spark, str(landing), v_out, v_ck)
+    # Running the caught-up streams again adds nothing.
+    again = sr.stream_run_metrics(spark, str(landing), m_out, m_ck)
+    assert metrics.agg(F.sum("n_rows")).first()[0] == rows.num_rows
+    assert again.agg(F.sum("n_rows")).first()[0] == rows.num_rows
+    assert volume.agg(F.sum("n_rows")).first()[0] == rows.num_rows
+    from tessera.plans import runs as batch_runs
+    acc = {(r.run_id, r.split): r.accuracy for r in batch_runs.run_accuracy(spark, data_dir).collect()}
+    for r in metrics.filter("accuracy IS NOT NULL").collect():
+        assert r.accuracy == pytest.approx(acc[(r.run_id, r.split)])
