@@ -3,8 +3,6 @@
 import math
 
 import numpy as np
-import pandas as pd
-import pytest
 
 from tessera.operators.approx import approx_rank_bins
 from tessera.operators.profile import approx_distinct_counts, approx_quantiles

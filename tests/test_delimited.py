@@ -1,14 +1,12 @@
 """Delimited text: header handling, stable row numbering, and the credit export path."""
 
-from pyspark.sql import functions as F
+import pytest
 
 from tessera.operators.clean import assemble_features, project_columns
 from tessera.sources.credit import CREDIT_COLUMNS, parse_cells
 from tessera.sources.delimited import read_delimited
 from tessera.sources.digits import attach_labels
 
-import pytest
-
 
 def test_semicolon_file_with_header(spark, tmp_path):
     # Made-up laboratory lines for the test.

@@ -1,7 +1,6 @@
 """Digit sources: IDX files decoded into labelled image rows, and flat rows shaped."""
 
 import numpy as np
-import pytest
 
 from tessera.sources.digits import (
     assemble_shards, decode_idx, decode_idx_files, encode_idx_images, encode_idx_labels, shape_flat_images,

@@ -1,7 +1,6 @@
 """Streaming jobs: exactly-once ingest across restarts, held IDX shards, idempotent merges."""
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest

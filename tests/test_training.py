@@ -1,8 +1,6 @@
 """Distributed training: exactness on one shard, learning a planted signal, resuming."""
 
 import numpy as np
-import pytest
-from pyspark.sql import functions as F
 
 from tessera.operators import networks as N
 from tessera.operators.training import TrainConfig, read_history, train
