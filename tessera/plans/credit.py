@@ -291,3 +291,20 @@ k AS (SELECT DEFAULT_NEXT_MONTH AS y, count(*) AS n FROM clean GROUP BY 1)
 SELECT 'DEFAULT_NEXT_MONTH' AS target_name, CAST(sum(n) AS BIGINT) AS n,
        -sum(n / (SELECT count(*) FROM clean) * log2(n / (SELECT count(*) FROM clean) + 1e-12)) AS entropy FROM k
 """
+
+
+def train_only_selection(spark: SparkSession, data_dir: str, top_k: int = CREDIT_TOP_K) -> DataFrame:
+    """The credit feature selection fitted on the training split only.
+
+    Selecting features on every cleaned row lets the held-out labels influence which features the
+    network sees. This job first takes the exact stratified split (seed 42), then prunes, bins and
+    ranks on the training rows alone; the held-out rows play no part.
+    """
+    split = stratified_split(cleaned_credit(spark, data_dir), CREDIT_TARGET, ["source_order"],
+                             CREDIT_TEST_FRACTION, SEED)
+    train = checkpointed(split.filter(F.col("split") == "train").drop("split"))
+    decisions = prune_decisions(correlation_matrix(train, CREDIT_FEATURES), CREDIT_FEATURES,
+                                CREDIT_PRUNE_THRESHOLD).collect()
+    kept = [r["column_name"] for r in decisions if not r["dropped"]]
+    order = {c: i for i, c in enumerate(CREDIT_FEATURES)}
+    return rank_scores(_scores(train, kept), order, top_k=top_k).select("feature", "gain_ratio", "rank", "selected")

@@ -93,3 +93,21 @@ def test_wine_approx_bins_stay_close_to_exact(spark, data_dir):
         assert diff.max() <= 1
         for pos in np.flatnonzero(diff):
             assert np.min(np.abs(change - pos)) <= 0.01 * n
+
+
+def test_train_only_selection_uses_training_rows(spark, data_dir):
+    import numpy as np
+    got = {r.feature: r for r in credit.train_only_selection(spark, data_dir).collect()}
+    split = credit.split_rows(spark, data_dir).toPandas()
+    clean = credit.cleaned_credit(spark, data_dir).toPandas().merge(split[["source_order", "split"]], on="source_order")
+    train = clean[clean.split == "train"].sort_values("source_order").reset_index(drop=True)
+    features = B.CREDIT_COLUMNS[:-1]
+    dropped = B.prune(train, features, 0.90)
+    y = train.DEFAULT_NEXT_MONTH
+    for f in features:
+        if f in dropped:
+            assert f not in got
+            continue
+        x = train[f]
+        bins = np.trunc(x) if x.nunique() <= 5 else B.rank_bins(x, 5)
+        assert got[f].gain_ratio == pytest.approx(B.gain_ratio(B.pd.Series(bins, index=x.index), y), abs=1e-9)
