@@ -290,7 +290,8 @@ def _test_predictions(spark: SparkSession, rows: DataFrame, result: TrainResult,
 
 
 def _digit_rows(images: DataFrame, split: DataFrame) -> DataFrame:
-    return split.select(F.col("image_id").alias("key"), _normalised(images).alias("x"),
+    # Floats suffice: image networks train in float32, and the shards are half the size.
+    return split.select(F.col("image_id").alias("key"), _normalised(images).cast("array<float>").alias("x"),
                         F.col("label").cast("double").alias("y"), "split")
 
 
