@@ -4,7 +4,7 @@ A window ``row_number() OVER (PARTITION BY column ORDER BY value)`` sends every
 one task. Here rows are range-partitioned on ``(group, value, tie_breaker)`` instead, numbered
 inside each partition, and shifted by the number of rows of the same group in earlier partitions.
 Those per-partition counts form a table of at most ``partitions + groups`` rows, which is the only
-thing broadcast (after a size check; a larger table is joined by shuffle).
+thing broadcast (by adaptive execution, once its measured size is known to be small).
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import broadcast_if_small, checkpointed, default_partitions
+from tessera.session import checkpointed, default_partitions
 
 
 def global_rank(
@@ -50,10 +50,11 @@ def global_rank(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (partition, group) that holds rows: partitions + groups rows, broadcast after a
-    # size check. Group values are matched null-safely, so a null group is ranked like any other.
-    right = broadcast_if_small(offsets.select(
-        *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(["_part", *group_cols])], "_first", "_offset"))
+    # One row per (partition, group) that holds rows: partitions + groups rows. Adaptive execution
+    # measures it once materialised and broadcasts it when small, else keeps the shuffle join.
+    # Group values are matched null-safely, so a null group is ranked like any other.
+    right = offsets.select(
+        *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(["_part", *group_cols])], "_first", "_offset")
     cond = [laid_out[c].eqNullSafe(right[f"_o_{i}"]) for i, c in enumerate(["_part", *group_cols])]
     ranked = laid_out.join(right, cond, "inner").drop(
         *[f"_o_{i}" for i in range(len(group_cols) + 1)])
@@ -137,7 +138,8 @@ def stored_order_rank(df: DataFrame, file_col: str, start_col: str, rank_col: st
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"), F.min(start_col).alias("_start"))
     before = Window.orderBy(file_col, "_start", "_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n", "_start")
-    # One row per (partition, file) pair, i.e. per file split; broadcast after a size check.
-    ranked = tagged.join(broadcast_if_small(offsets), ["_part", file_col], "inner")
+    # One row per (partition, file) pair, i.e. per file split; adaptive execution broadcasts it
+    # when its measured size is small.
+    ranked = tagged.join(offsets, ["_part", file_col], "inner")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("long")).drop(
         "_part", "_mono", "_first", "_offset")

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import global_rank
-from tessera.session import broadcast_if_small
 
 
 def seeded_hash(seed: int, key_cols: Sequence[str], salt: Column | None = None) -> Column:
@@ -37,13 +36,13 @@ def stratified_split(df: DataFrame, class_col: str, key_cols: Sequence[str],
                      test_fraction: float = 0.2, seed: int = 42, split_col: str = "split") -> DataFrame:
     """Mark exactly ``floor(test_fraction * n_c)`` rows of each class ``c`` as 'test'.
 
-    Class quotas form a table of one row per class, broadcast after a size check.
+    Class quotas form a table of one row per class; adaptive execution broadcasts it once measured.
     """
     quotas = df.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n")).withColumn(
         "_quota", F.floor(F.col("_n") * F.lit(test_fraction) + F.lit(1e-9)).cast("long"))
     ordered = global_rank(df.withColumn("_h", seeded_hash(seed, key_cols)), ["_h", *key_cols],
                           [class_col], rank_col="_r")
-    quotas = broadcast_if_small(quotas.withColumnRenamed(class_col, "_class"))
+    quotas = quotas.withColumnRenamed(class_col, "_class")
     joined = ordered.join(quotas, ordered[class_col].eqNullSafe(quotas["_class"]), "left")
     return joined.withColumn(split_col, F.when(F.col("_r") <= F.col("_quota"), "test").otherwise("train")
                              ).drop("_h", "_r", "_n", "_quota", "_class")

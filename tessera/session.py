@@ -99,16 +99,3 @@ def ship_package(spark: SparkSession) -> None:
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
 
-
-# Largest table, in rows, that a join broadcasts after checking its size.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a derived lookup table for broadcast when its checked size allows, else leave the join
-    to shuffle. The table is kept (memory and disk) so the check does not compute it twice."""
-    from pyspark import StorageLevel
-    from pyspark.sql import functions as F
-
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept

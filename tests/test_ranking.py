@@ -109,14 +109,14 @@ def test_null_group_is_ranked_too(spark):
         assert grp.sort_values(["v", "k"]).r.tolist() == list(range(1, len(grp) + 1))
 
 
-def test_rank_offsets_join_without_broadcast(spark, monkeypatch):
-    import tessera.operators.ranking as R
-    from tessera import session
-
-    # Force the shuffle-join path by allowing no rows to be broadcast.
-    monkeypatch.setattr(R, "broadcast_if_small", lambda df: session.broadcast_if_small(df, max_rows=0))
-    rows = [(i, i % 4, float(i % 7)) for i in range(200)]
-    df = spark.createDataFrame(rows, "k long, g int, v double")
-    got = R.global_rank(df, ["v", "k"], ["g"], "r", partitions=5).toPandas()
+def test_rank_offsets_join_without_broadcast(spark):
+    # Force the shuffle-join path by allowing no table to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = [(i, i % 4, float(i % 7)) for i in range(200)]
+        df = spark.createDataFrame(rows, "k long, g int, v double")
+        got = global_rank(df, ["v", "k"], ["g"], "r", partitions=5).toPandas()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for _, grp in got.groupby("g"):
         assert grp.sort_values(["v", "k"]).r.tolist() == list(range(1, len(grp) + 1))
