@@ -4,7 +4,7 @@ A window ``row_number() OVER (PARTITION BY column ORDER BY value)`` sends every
 one task. Here rows are range-partitioned on ``(group, value, tie_breaker)`` instead, numbered
 inside each partition, and shifted by the number of rows of the same group in earlier partitions.
 Those per-partition counts form a table of at most ``partitions + groups`` rows, which is the only
-thing broadcast (by adaptive execution, once its measured size is known to be small).
+thing broadcast, and only when its stored size is small.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpointed, default_partitions
+from tessera.session import default_partitions, stored
 
 
 def global_rank(
@@ -36,23 +36,23 @@ def global_rank(
     laid_out = (
         df.repartitionByRange(n_parts, *keys)
         .sortWithinPartitions(*keys)
-        .withColumn("_part", F.spark_partition_id())
         .withColumn("_mono", F.monotonically_increasing_id())
     )
     # Range bounds come from a sample, so pin one layout before counting and numbering.
-    laid_out = checkpointed(laid_out)
+    laid_out = stored(laid_out, "ranked")
     # monotonically_increasing_id = partition index << 33 | position within the partition.
-    laid_out = laid_out.withColumn(
-        "_pos", F.col("_mono") - F.shiftleft(F.col("_part").cast("long"), 33))
+    laid_out = laid_out.withColumn("_part", F.shiftright("_mono", 33)).withColumn(
+        "_pos", F.col("_mono") - F.shiftleft("_part", 33))
     counts = laid_out.groupBy("_part", *group_cols).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
         Window.unboundedPreceding, -1)
     offsets = counts.withColumn(
         "_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    # One row per (partition, group) that holds rows: partitions + groups rows. Adaptive execution
-    # measures it once materialised and broadcasts it when small, else keeps the shuffle join.
-    # Group values are matched null-safely, so a null group is ranked like any other.
+    # One row per (partition, group) that holds rows: at most partitions + groups rows. Once stored,
+    # its real size is known before the join is planned: a small one is broadcast and the ranked
+    # rows stay where they are. Group values are matched null-safely, so a null group is ranked too.
+    offsets = stored(offsets, "rank-offsets")
     right = offsets.select(
         *[F.col(c).alias(f"_o_{i}") for i, c in enumerate(["_part", *group_cols])], "_first", "_offset")
     cond = [laid_out[c].eqNullSafe(right[f"_o_{i}"]) for i, c in enumerate(["_part", *group_cols])]
