@@ -50,13 +50,15 @@ class FrequencyTable:
             scaled[scaled.argmax()] -= over
         self.frequency = scaled.astype(np.uint64)
         self.first = (np.cumsum(scaled) - scaled).astype(np.uint64)
+        self.number = np.zeros(int(self.tokens.max(initial=0)) + 1, np.int32)
+        self.number[self.tokens] = np.arange(len(self.tokens))
         self.by_slot = np.repeat(np.arange(len(scaled), dtype=np.uint32), scaled)
 
 
 def encode_block(ids: np.ndarray, table: FrequencyTable) -> bytes:
     """Compress token ids, all of which the table has counted."""
     bits = np.uint64(table.bits)
-    symbol = np.searchsorted(table.tokens, ids)
+    symbol = table.number[ids]
     lanes = int(np.clip(len(ids) // CHECKPOINT_STEPS, 1, LANES))
     steps = -(-len(ids) // lanes)
     state = np.full(lanes, _LOW, np.uint64)

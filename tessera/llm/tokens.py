@@ -23,7 +23,7 @@ _WORD_END = r"([\pL\pN])([.,!#$%&*;:?])"
 _PIECE_START = re.compile(r"(?<=\S)(?= )")
 
 #: Pieces that a worker keeps (about 200 MB); a full table starts anew.
-KEPT_PIECES = 800_000
+KEPT_PIECES = 1_000_000
 
 
 def _gather(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -40,6 +40,9 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self._tokenizer, self._kept = Tokenizer.from_file(path), kept
+        normalizer = self._tokenizer.normalizer
+        #: Whether the tokenizer lower-cases texts anyway, so that fewer pieces differ.
+        self._folds = normalizer is not None and normalizer.normalize_str("Az") == "az"
         self._clear()
 
     def _clear(self) -> None:
@@ -82,6 +85,8 @@ class PieceEncoder:
             self._clear()
         if not len(texts):
             return np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        if self._folds and not pc.any(pc.match_substring(texts, "<|")).as_py():  # names of special tokens keep their case
+            texts = pc.ascii_lower(texts)
         pieces = self._pieces(texts)
         coded = pc.list_flatten(pieces).dictionary_encode()
         number = self._number(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
