@@ -38,6 +38,10 @@ SLACK = 4.0
 BLOCK = 2_048
 
 
+#: Up to so many classes (about 50 MB), their texts are picked out of the corpus without moving it.
+BROADCAST_ROWS = 1_000_000
+
+
 def _multipliers(registers: int) -> np.ndarray:
     draw = np.random.RandomState(7).randint(0, 2**63 - 1, registers).astype(np.uint64)
     return draw * np.uint64(2) + np.uint64(1)
@@ -175,34 +179,41 @@ class _Cell:
                     yield at, other[like >= self.least], like[like >= self.least]
 
     def strongest(self) -> pd.DataFrame:
-        """``a, b``: for each bucket, the strongest likely links that hold it together."""
-        found = []
+        """``a, b``: for each bucket, the strongest likely links that hold it together; and ``a`` alone
+        for every class that has a likely partner."""
+        found, live = [], set()
         for begin, end in self.buckets():
             strength = np.zeros((end - begin, end - begin), np.float32)
             for at, other, like in self.likely(begin, end):
                 strength[at - begin, other - begin] = strength[other - begin, at - begin] = like
             if strength.any():
+                live.update(self.keys[begin + np.flatnonzero(strength.any(0))])
                 found += [sorted((self.keys[begin + i], self.keys[begin + j])) for i, j in _forest(strength)]
-        return pd.DataFrame(found, columns=["a", "b"])
+        return pd.DataFrame([*found, *((key, None) for key in live)], columns=["a", "b"])
+
+    def first_met(self, begin: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The likely pairs of a bucket that share no earlier band, so that each pair comes up once."""
+        number = self.rows["band"].to_numpy()
+        for at, other, _ in self.likely(begin, end):
+            same = (self.sketch[other] == self.sketch[at]).reshape(len(other), -1, self.band).all(2)
+            yield at, other[same.argmax(1) == number[at]]
 
     def open_members(self) -> pd.DataFrame:
         """``bucket, set_key`` of classes that have a likely partner in another component."""
         live = np.zeros(len(self.rows), bool)
         for begin, end in self.buckets():
-            for at, other, _ in self.likely(begin, end):
-                live[at] = live[other] = True
+            for at, other in self.first_met(begin, end):
+                live[at] |= len(other) > 0
+                live[other] = True
         return self.rows.loc[live, ["bucket", "set_key"]]
 
     def confirmed(self) -> pd.DataFrame:
         """``a, b``: similar classes of different components, compared on their full sets."""
         sets = [np.frombuffer(s, np.uint64) for s in self.rows["shingles"]]
-        number = self.rows["band"].to_numpy()
         found = []
         for begin, end in self.buckets():
-            for at, other, _ in self.likely(begin, end):
-                # A pair that shares several bands is compared in the first of them.
-                same = (self.sketch[other] == self.sketch[at]).reshape(len(other), -1, self.band).all(2)
-                for j in other[same.argmax(1) == number[at]]:
+            for at, other in self.first_met(begin, end):
+                for j in other:
                     if _similar(sets[at], sets[j], self.percent):
                         found.append(sorted((self.keys[at], self.keys[j])))
         return pd.DataFrame(found, columns=["a", "b"])
@@ -234,15 +245,16 @@ def _shingle_table(keys: DataFrame, classes: DataFrame, docs: DataFrame, width:
                      pa.array([s.tobytes() for s in sets], pa.binary())], ["set_key", "own_key", "shingles"])
 
     # Rows that share an id may hold different texts: the set's own key tells which one is meant.
+    if needed.count() <= BROADCAST_ROWS:  # else both sides are shuffled by id
+        needed = F.broadcast(needed)
     texts = docs.join(needed, F.col("id").eqNullSafe(F.col("needed_id"))).select("set_key", "text")
     sets = texts.mapInArrow(run, "set_key binary, own_key binary, shingles binary").filter(
         "set_key = own_key").select("set_key", "shingles")
     return stored(sets, "near-sets").dropDuplicates(["set_key"])
 
 
-def _confirmed(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets reach the similarity."""
-    sets = _shingle_table(pairs.select(F.explode(F.array("a", "b")).alias("set_key")), classes, docs, width)
 
     def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -295,16 +307,17 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.first("sketch").alias("sketch")), "near-classes")
     members = stored(_buckets(classes, registers, band), "near-buckets").join(classes.drop("id"), "set_key")
 
-    strong = stored(_cells(members.withColumn("part", F.col("set_key"))).applyInPandas(
+    likely = stored(_cells(members.withColumn("part", F.col("set_key"))).applyInPandas(
         lambda rows: _Cell(rows, percent, registers, band).strongest(), "a binary, b binary").distinct(), "near-pairs")
-    links = stored(_confirmed(strong, classes, docs, words, percent), "near-links")
+    # The full sets of all classes that any later step compares, from one pass over the texts.
+    sets = _shingle_table(likely.filter("b is null").select(F.col("a").alias("set_key")), classes, docs, words)
+    links = stored(_confirmed(likely.filter("b is not null"), sets, percent), "near-links")
     parts = components(links)
 
     # What is left to compare: classes with a likely partner outside their own component.
     members = members.join(parts, "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
     still_open = stored(_cells(members).applyInPandas(
         lambda rows: _Cell(rows, percent, registers, band).open_members(), "bucket bigint, set_key binary"), "near-open")
-    sets = _shingle_table(still_open.select("set_key"), classes, docs, words)
     more = stored(_cells(members.join(still_open, ["bucket", "set_key"], "left_semi").join(sets, "set_key"), "shingles")
                   .applyInPandas(lambda rows: _Cell(rows, percent, registers, band).confirmed(), "a binary, b binary"),
                   "near-links")

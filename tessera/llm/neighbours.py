@@ -22,13 +22,13 @@ from pyspark.sql import functions as F
 
 from tessera.session import ship_package, stored
 
-PROJECTIONS = 64
+PROJECTIONS = 48
 #: Share of the windows that a vector has to fall into before it is compared.
 COLLISIONS = 0.6
 #: Standard deviations of the collision count allowed for when a search ends.
-CAUTION = 2.5
+CAUTION = 1.5
 #: Windows start at this half-width and grow by this factor.
-FIRST_WIDTH, GROWTH = 0.25, 1.4
+FIRST_WIDTH, GROWTH = 0.6, 1.3
 BLOCK_VECTORS, BLOCK_QUERIES = 16_384, 8_192
 
 
@@ -45,38 +45,41 @@ class CollisionIndex:
     """Sorted projections of a block of vectors of length one."""
 
     def __init__(self, vectors: np.ndarray, projections: int = PROJECTIONS) -> None:
+        self.vectors = vectors.astype(np.float32)
         self.directions = np.random.RandomState(11).standard_normal((vectors.shape[1], projections))
-        placed = vectors @ self.directions
-        self.order = np.argsort(placed, axis=0, kind="stable").T
-        self.sorted = np.take_along_axis(placed.T, self.order, 1)
-        self.vectors = vectors
+        placed = (vectors @ self.directions).T
+        order = np.argsort(placed, axis=1, kind="stable")
+        #: Place of every vector in each sorted array.
+        self.place = np.empty(placed.shape, np.uint16 if len(vectors) <= 1 << 16 else np.uint32)
+        np.put_along_axis(self.place, order, np.arange(len(vectors), dtype=self.place.dtype)[None, :], 1)
+        # One array holds all sorted projections, each moved behind the one before it.
+        self.apart = np.arange(projections) * (4 * np.abs(placed).max(initial=1.0) + 4)
+        self.sorted = (np.take_along_axis(placed, order, 1) + self.apart[:, None]).ravel()
+        self.first = np.arange(projections) * len(vectors)
         self.needed = math.ceil(COLLISIONS * projections)
         share = min(0.99, COLLISIONS + CAUTION * math.sqrt(COLLISIONS * (1 - COLLISIONS) / projections))
         self.reach = _quantile(share)
 
     def search(self, query: np.ndarray, k: int, excluded: np.ndarray) -> np.ndarray:
-        """Rows of the vectors compared exactly, among them the ``k`` nearest found."""
-        n, at = len(self.vectors), query @ self.directions
-        hits = np.zeros(n, np.int64)
-        compared = excluded.copy()
+        """Rows of the ``k`` nearest vectors found and of all that rounding could put among them."""
+        query32 = query.astype(np.float32)
+        at = query @ self.directions + self.apart
+        n, compared = len(self.vectors), excluded.copy()
         distance = np.full(n, np.inf)
-        low = high = np.array([np.searchsorted(s, x) for s, x in zip(self.sorted, at)])
         width = FIRST_WIDTH
         while True:
-            wider_low = np.array([np.searchsorted(s, x - width) for s, x in zip(self.sorted, at)])
-            wider_high = np.array([np.searchsorted(s, x + width, "right") for s, x in zip(self.sorted, at)])
-            fresh = [part for o, a, b, c, d in zip(self.order, wider_low, low, high, wider_high) for part in (o[a:b], o[c:d])]
-            hits += np.bincount(np.concatenate(fresh), minlength=n)
-            low, high = wider_low, wider_high
+            low = np.clip(np.searchsorted(self.sorted, at - width) - self.first, 0, n)
+            high = np.clip(np.searchsorted(self.sorted, at + width, "right") - self.first, 0, n)
+            # A vector collides where its place lies inside the window; places below it wrap around.
+            inside = self.place - low.astype(self.place.dtype)[:, None] < (high - low).astype(self.place.dtype)[:, None]
+            hits = inside.view(np.uint8).sum(0, dtype=np.uint8)
             found = np.flatnonzero((hits >= self.needed) & ~compared)
             compared[found] = True
-            distance[found] = np.sqrt(np.maximum(2 - 2 * self.vectors[found] @ query, 0))
-            if compared.all():
-                break
-            if np.isfinite(distance).sum() >= k and np.partition(distance, k - 1)[k - 1] * self.reach <= width:
-                break
+            distance[found] = np.sqrt(np.maximum(2 - 2 * (self.vectors[found] @ query32), 0))
+            last = np.partition(distance, k - 1)[k - 1] if n > k else np.inf
+            if compared.all() or last * self.reach <= width:
+                return np.flatnonzero(distance <= last + 1e-3) if np.isfinite(last) else np.flatnonzero(np.isfinite(distance))
             width *= GROWTH
-        return np.flatnonzero(np.isfinite(distance))
 
 
 def _cosines(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:

@@ -101,7 +101,7 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 
 
 def encoded_blocks(column: pa.Array, path: str, end_id: int,
-                   limit: int = 1 << 23) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                   limit: int = 1 << 24) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, ids, limits)`` for blocks of a text column; a null text is empty."""
     if path not in _ENCODERS:
         _ENCODERS[path] = PieceEncoder(path)
