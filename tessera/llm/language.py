@@ -22,6 +22,7 @@ PIECE_LETTERS, WORD_LETTERS = 12, 32
 UNDETERMINED = "und"
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
+_POWERS = np.cumprod(np.array([1, *[int(_BASE)] * (PIECE_LETTERS - 1)], np.uint64))
 _RARE = 1e-7
 
 
@@ -49,10 +50,9 @@ class PieceLookup:
         lengths = (letters != 0).sum(1)
         found = np.full((width + 1, PIECE_LETTERS + 1, len(words)), -1, np.int32)
         for end in range(1, width + 1):
-            value, power = np.zeros(len(words), np.uint64), np.uint64(1)
+            value = np.zeros(len(words), np.uint64)
             for size in range(1, min(end, PIECE_LETTERS) + 1):
-                value = value + letters[:, end - size] * power
-                power = power * _BASE
+                value = value + letters[:, end - size] * _POWERS[size - 1]
                 at = np.minimum(np.searchsorted(self.hashes, value), self.size - 1)
                 found[end, size] = np.where((self.hashes[at] == value) & (end <= lengths), at, -1)
         return lengths, found

@@ -92,7 +92,7 @@ def _search_block(vectors: pd.DataFrame, queries: pd.DataFrame, k: int) -> Itera
     original = np.array(vectors["vector"].tolist(), np.float64)
     index = CollisionIndex(original / np.sqrt((original**2).sum(1, keepdims=True)))
     row, ids = vectors["row"].to_numpy(), vectors["id"].to_numpy()
-    for query_row, query_id, query in zip(queries["row"], queries["id"], queries["vector"]):
+    for query_row, query_id, query in zip(queries["query_row"], queries["query_id"], queries["query_vector"]):
         query = np.asarray(query, np.float64)
         found = index.search(query / math.sqrt((query**2).sum()), k, row == query_row)
         score = _cosines(original[found], query)
@@ -121,14 +121,16 @@ def nearest_vectors(table: DataFrame, is_query: F.Column, k: int = 5, id_col: st
     own = lambda n, seed: F.pmod(F.xxhash64("row", F.lit(seed)), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     left = rows.select("*", own(blocks, 1).alias("block"), every(query_blocks).alias("query_block"))
-    right = rows.filter("query").select("*", own(query_blocks, 2).alias("query_block"), every(blocks).alias("block"))
-    keys = ["width", "block", "query_block"]
+    right = rows.filter("query").select(
+        F.col("row").alias("query_row"), F.col("id").alias("query_id"), F.col("vector").alias("query_vector"),
+        F.col("width").alias("query_width"), own(query_blocks, 2).alias("for_query_block"), every(blocks).alias("for_block"))
     kind = rows.schema["id"].dataType.simpleString()
 
     def search(vectors: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame(_search_block(vectors, asked, k), columns=["query_row", "query_id", "id", "score"])
 
-    found = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInPandas(
+    found = left.groupBy("width", "block", "query_block").cogroup(
+        right.groupBy("query_width", "for_block", "for_query_block")).applyInPandas(
         search, f"query_row long, query_id {kind}, id {kind}, score double")
     # At most k rows for each query and block.
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "id")

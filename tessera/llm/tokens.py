@@ -28,8 +28,10 @@ KEPT_PIECES = 1_000_000
 
 def _gather(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
     """The runs ``values[first:first + length]``, end to end."""
-    until = np.cumsum(length)
-    return values[np.repeat(first - until + length, length) + np.arange(until[-1] if len(until) else 0)]
+    until = np.cumsum(length, dtype=np.int64)
+    at = np.repeat((first - until + length).astype(np.int32), length)
+    at += np.arange(len(at), dtype=np.int32)
+    return values.take(at)
 
 
 class PieceEncoder:
@@ -48,7 +50,7 @@ class PieceEncoder:
     def _clear(self) -> None:
         # Piece number k has the ids self._ids[self._starts[k]:self._starts[k + 1]].
         self._numbers: dict[str, int] = {}
-        self._starts, self._ids = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+        self._starts, self._ids = np.zeros(1, np.int32), np.zeros(0, np.uint32)
 
     def _number(self, pieces: Sequence[str]) -> np.ndarray:
         """Numbers of distinct pieces; new ones are encoded."""
@@ -58,12 +60,12 @@ class PieceEncoder:
             ids = [e.ids for e in self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
             first = len(self._numbers)
             self._numbers.update(zip(fresh, range(first, first + len(fresh))))
-            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths)])
+            lengths = np.fromiter(map(len, ids), np.int32, len(ids))
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int32)])
             self._ids = np.concatenate([self._ids, np.array([i for one in ids for i in one], np.uint32)])
             later = iter(range(first, first + len(fresh)))
             found = [next(later) if number is None else number for number in found]
-        return np.array(found, np.int64)
+        return np.array(found, np.int32)
 
     @staticmethod
     def _pieces(texts: pa.Array) -> pa.Array:
@@ -101,7 +103,7 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 
 
 def encoded_blocks(column: pa.Array, path: str, end_id: int,
-                   limit: int = 1 << 24) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                   limit: int = 1 << 23) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, ids, limits)`` for blocks of a text column; a null text is empty."""
     if path not in _ENCODERS:
         _ENCODERS[path] = PieceEncoder(path)
