@@ -6,8 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with at most one point (at least one digit),
-# optional exponent. ASCII only, so full-width digits, '1,204', '1d' and 'NaN' do not match.
-NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# optional exponent, and nothing behind it (not even a line break). ASCII only, so full-width digits, '1,204', '1d' and 'NaN' do not match.
+NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def parse_number(col: Column | str) -> Column:

@@ -60,7 +60,7 @@ def parsed_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the parsed credit table (a rerun replaces it) and return it."""
-    table = f"{output_dir(spark, 'credit_ingest', out_dir)}/credit"
+    table = f"{output_dir(spark, 'credit_ingest', out_dir, data_dir)}/credit"
     return credit_ingest(spark, credit_path(data_dir), table)
 
 
@@ -185,7 +185,7 @@ def clean_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``<out>/cleaned`` (the cleaned table with ``source_order``) and
     ``<out>/dropped_columns``. Returns ``(feature, gain_ratio, rank, selected)``.
     """
-    out = output_dir(spark, "credit_clean_and_select", out_dir)
+    out = output_dir(spark, "credit_clean_and_select", out_dir, data_dir)
     cleaned_credit(spark, data_dir).write.mode("overwrite").parquet(f"{out}/cleaned")
     clean = spark.read.parquet(f"{out}/cleaned")
     decisions = prune_decisions(correlation_matrix(clean, CREDIT_FEATURES), CREDIT_FEATURES,
@@ -202,7 +202,7 @@ def clean_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def selected_features(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                       top_k: int = CREDIT_TOP_K) -> tuple[list[str], DataFrame]:
     """Selected feature names in rank order, and the cleaned table they were chosen on."""
-    out = output_dir(spark, "credit_clean_and_select", out_dir)
+    out = output_dir(spark, "credit_clean_and_select", out_dir, data_dir)
     ranking = clean_and_select(spark, data_dir, out, top_k).filter("selected").orderBy("rank").collect()
     return [r["feature"] for r in ranking], spark.read.parquet(f"{out}/cleaned")
 

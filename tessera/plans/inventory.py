@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.profile import table_shape
 from tessera.plans import credit, wine
@@ -26,10 +27,11 @@ def target_entropies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_store_roundtrip(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save every model's tensors partitioned by model, then read the store back unchanged."""
-    store = f"{output_dir(spark, 'model_store', out_dir)}/models"
+    store = f"{output_dir(spark, 'model_store', out_dir, data_dir)}/models"
     tensors = spark.read.parquet(f"{data_dir.rstrip('/')}/model_tensors.parquet")
     save_models(tensors, store)
-    return read_store(spark, store)
+    written = tensors.select(F.col("model_id").alias("_written")).distinct()
+    return read_store(spark, store).join(written, F.col("model_id").eqNullSafe(F.col("_written")), "left_semi")
 
 
 TABLE_SHAPE_SQL = " UNION ALL ".join(

@@ -101,7 +101,7 @@ def credit_training_rows(spark: SparkSession, data_dir: str, out: str):
 
 def fit_credit_network(spark: SparkSession, data_dir: str, preset, job: str, out_dir: str | None = None,
                        run_dir: str | None = None, stop_after: int | None = None):
-    out = output_dir(spark, job, out_dir)
+    out = output_dir(spark, job, out_dir, data_dir)
     features, stats, rows = credit_training_rows(spark, data_dir, out)
     cfg = preset(len(features))
     result = train(spark, rows, cfg, run_dir or scratch_dir(spark, job), stop_after=stop_after)
@@ -153,7 +153,7 @@ def _binary_test_report(spark: SparkSession, rows: DataFrame, result: TrainResul
 
 def credit_default_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the SGD default network on the selected credit features; held-out metrics."""
-    out = output_dir(spark, "credit_default_job", out_dir)
+    out = output_dir(spark, "credit_default_job", out_dir, data_dir)
     result, rows, features = fit_credit_network(spark, data_dir, credit_sgd, "credit_default_job", out)
     report = _binary_test_report(spark, rows, result, credit_sgd(len(features)).arch)
     report.write.mode("overwrite").parquet(f"{out}/test_report")
@@ -164,7 +164,7 @@ def resume_training_run(spark: SparkSession, data_dir: str, out_dir: str | None
                         stop_at: int = 20) -> DataFrame:
     """Stop the SGD default network after ``stop_at`` epochs, restart it from its checkpoint and
     finish. Returns the full history with the epoch each row was resumed from."""
-    out = output_dir(spark, "resume_training_run", out_dir)
+    out = output_dir(spark, "resume_training_run", out_dir, data_dir)
     run_dir = scratch_dir(spark, "resume_training_run")
     first, _, _ = fit_credit_network(spark, data_dir, credit_sgd, "resume_training_run", out, run_dir, stop_at)
     second, _, _ = fit_credit_network(spark, data_dir, credit_sgd, "resume_training_run", out, run_dir)
@@ -196,7 +196,7 @@ def wine_training_rows(spark: SparkSession, data_dir: str, out: str, scale_targe
 
 def fit_wine_network(spark: SparkSession, data_dir: str, preset, scale_target: bool, kind: str, job: str,
                      out_dir: str | None = None):
-    out = output_dir(spark, job, out_dir)
+    out = output_dir(spark, job, out_dir, data_dir)
     features, stats, data = wine_training_rows(spark, data_dir, out, scale_target)
     cfg = preset(len(features))
     result = train(spark, data.select("key", "x", "y", "split"), cfg, scratch_dir(spark, job))
@@ -227,7 +227,7 @@ def fit_regressor_adam(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def wine_quality_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Train the tanh regressor on the seven best-ranked wine columns; held-out error in quality units."""
-    out = output_dir(spark, "wine_quality_regression_job", out_dir)
+    out = output_dir(spark, "wine_quality_regression_job", out_dir, data_dir)
     result, data, features, stats, cfg = fit_wine_network(spark, data_dir, wine_sgd, True, "mlp_regression_tanh",
                                                           "wine_quality_regression_job", out)
     ship_package(spark)
@@ -297,7 +297,7 @@ def _digit_rows(images: DataFrame, split: DataFrame) -> DataFrame:
 
 def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, kind: str, job: str,
                       out_dir: str | None = None, source: str = "flat"):
-    out = output_dir(spark, job, out_dir)
+    out = output_dir(spark, job, out_dir, data_dir)
     images = digit_images(spark, data_dir, out, source)
     if kind == "lenet5":
         split = stratified_split(images, "label", ["image_id"], DIGIT_TEST_FRACTION, SEED)
@@ -446,7 +446,7 @@ def full_batch_steps(spark: SparkSession, data_dir: str, model_id: str = "cr-mlp
 
 def credit_default_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The credit default job with the Adam preset (L2 penalty, batch 200); held-out metrics."""
-    out = output_dir(spark, "credit_default_adam_job", out_dir)
+    out = output_dir(spark, "credit_default_adam_job", out_dir, data_dir)
     result, rows, features = fit_credit_network(spark, data_dir, credit_adam, "credit_default_adam_job", out)
     report = _binary_test_report(spark, rows, result, credit_adam(len(features)).arch)
     report.write.mode("overwrite").parquet(f"{out}/test_report")
@@ -455,7 +455,7 @@ def credit_default_adam_job(spark: SparkSession, data_dir: str, out_dir: str | N
 
 def wine_quality_regression_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The wine regression job with the ReLU/Adam preset trained on the raw score; held-out error."""
-    out = output_dir(spark, "wine_quality_regression_adam_job", out_dir)
+    out = output_dir(spark, "wine_quality_regression_adam_job", out_dir, data_dir)
     result, data, _, _, cfg = fit_wine_network(spark, data_dir, wine_adam, False, "mlp_regression_relu",
                                                "wine_quality_regression_adam_job", out)
     ship_package(spark)

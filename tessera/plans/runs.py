@@ -155,9 +155,9 @@ def run_report_write(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Write each run's confusion matrix, class report and accuracy summary partitioned by run.
 
     Rewriting a run replaces only its partitions (dynamic partition overwrite). Returns the
-    confusion matrix.
+    confusion matrix of the runs written by this call, whatever else the folder holds.
     """
-    out = output_dir(spark, "run_reports", out_dir)
+    out = output_dir(spark, "run_reports", out_dir, data_dir)
     rows = scored_rows(spark, data_dir)
     preds = classified(rows)
     confusion = M.confusion_matrix(preds, RUN_GROUPS, "truth", "prediction", run_classes(rows), ["run_id"])
@@ -166,7 +166,10 @@ def run_report_write(spark: SparkSession, data_dir: str, out_dir: str | None = N
     for name, table in (("confusion", confusion), ("report", report), ("summary", summary)):
         (table.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("run_id").parquet(f"{out}/{name}"))
-    return spark.read.parquet(f"{out}/confusion").select(*RUN_GROUPS, "label", "prediction", "n")
+    written = rows.select(F.col("run_id").alias("_written")).distinct()
+    stored_runs = spark.read.parquet(f"{out}/confusion")
+    return stored_runs.join(written, F.col("run_id").eqNullSafe(F.col("_written")), "left_semi").select(
+        *RUN_GROUPS, "label", "prediction", "n")
 
 
 # DuckDB statements stating what several of these jobs return, over a view named scored_rows.

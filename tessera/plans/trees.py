@@ -58,7 +58,7 @@ def _tree_rows(spark: SparkSession, data_dir: str, out: str):
 
 def fit_wine_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the entropy tree on the training rows and save it as a node table."""
-    out = output_dir(spark, "fit_decision_tree", out_dir)
+    out = output_dir(spark, "fit_decision_tree", out_dir, data_dir)
     features, split = _tree_rows(spark, data_dir, out)
     train = split.filter(F.col("split") == "train")
     nodes = fit_tree(spark, train, features, "quality_class", 3, scratch_dir(spark, "tree_model"),
@@ -73,7 +73,7 @@ def wine_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     Test rows whose path meets a missing value follow the child that held more training rows,
     so every test row is scored.
     """
-    out = output_dir(spark, "wine_tree_job", out_dir)
+    out = output_dir(spark, "wine_tree_job", out_dir, data_dir)
     features, split = _tree_rows(spark, data_dir, out)
     train = split.filter(F.col("split") == "train")
     nodes = fit_tree(spark, train, features, "quality_class", 3, scratch_dir(spark, "tree_model"),

@@ -56,7 +56,7 @@ def prepared_wine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the combined, ordered wine table (a rerun replaces it) and return it."""
-    table = f"{output_dir(spark, 'wine_ingest', out_dir)}/wine"
+    table = f"{output_dir(spark, 'wine_ingest', out_dir, data_dir)}/wine"
     return wine_ingest(spark, *wine_paths(data_dir), table)
 
 
@@ -137,7 +137,7 @@ def feature_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """
     prepared = prepared_wine(spark, data_dir).cache()
     kept, dropped = pruned_candidates(prepared)
-    out = output_dir(spark, "wine_feature_ranking", out_dir)
+    out = output_dir(spark, "wine_feature_ranking", out_dir, data_dir)
     spark.createDataFrame([(c,) for c in dropped], "column_name string").write.mode(
         "overwrite").parquet(f"{out}/dropped_columns")
     binned = [c for c in kept if c != "quality"]
@@ -161,7 +161,7 @@ def split(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
 def scaler(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Mean and population deviation (0 becomes 1) of each deduplicated column; written as a table."""
     fitted = fit_scaler(prepared_wine(spark, data_dir), [*WINE_MEASUREMENTS, "color", "quality"])
-    path = f"{output_dir(spark, 'fit_scaler', out_dir)}/scaler"
+    path = f"{output_dir(spark, 'fit_scaler', out_dir, data_dir)}/scaler"
     fitted.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

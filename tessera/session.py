@@ -8,6 +8,7 @@ fresh temporary folder, because there the driver and the executors share one mac
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -39,11 +40,16 @@ def shared_dir(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[key]
 
 
-def output_dir(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
-    """Folder holding the tables a job writes: ``out_dir`` if given, else one under the shared root."""
+def output_dir(spark: SparkSession, job: str, out_dir: str | None, data_dir: str) -> str:
+    """Folder holding the tables a job writes: ``out_dir`` if given, else one under the shared root.
+
+    The default folder belongs to the job and its input folder, so that runs on other inputs leave
+    its tables alone.
+    """
     if out_dir:
         return out_dir.rstrip("/")
-    return f"{shared_dir(spark)}/tessera/{job}"
+    source = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/tessera/{job}/{source}"
 
 
 def scratch_dir(spark: SparkSession, job: str) -> str:

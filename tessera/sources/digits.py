@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import gzip
 import struct
+import zlib
 from collections.abc import Sequence
 
 import numpy as np
@@ -74,7 +75,7 @@ def decode_idx(path: str, content: bytes) -> dict:
         return info
     try:
         data = gzip.decompress(content) if path.endswith(".gz") else content
-    except (OSError, EOFError) as exc:
+    except (OSError, EOFError, zlib.error) as exc:
         info["reason"] = f"cannot decompress: {exc}"
         return info
     header = 16 if kind == "images" else 8
@@ -91,6 +92,8 @@ def decode_idx(path: str, content: bytes) -> dict:
     info["count"] = count
     if magic != expected_magic:
         info["reason"] = f"wrong magic number {magic}, expected {expected_magic}"
+    elif kind == "images" and rows * cols == 0:
+        info["reason"] = f"images of {rows} x {cols} pixels"
     elif len(data) - header != size:
         info["reason"] = f"body holds {len(data) - header} bytes, header promises {size}"
     else:
@@ -98,6 +101,9 @@ def decode_idx(path: str, content: bytes) -> dict:
     return info
 
 
+#: Images or labels of one file that leave a task as one batch.
+BATCH_ITEMS = 4_096
+
 DECODED_SCHEMA = ("row_kind string, path string, shard string, kind string, n_items int, height int, "
                   "width int, reason string, position int, label int, pixels array<smallint>")
 
@@ -139,16 +145,15 @@ def _decode_files(batches):
             body = info["body"]
             if body is None:
                 continue
-            count = info["count"]
-            positions = np.arange(count, dtype=np.int32)
-            if info["kind"] == "labels":
-                yield _batch(count, {"row_kind": "label", "path": path, "shard": info["shard"], "kind": "labels",
-                                     "position": positions, "label": body.astype(np.int32)})
-            else:
-                size = info["rows"] * info["cols"]
-                yield _batch(count, {"row_kind": "image", "path": path, "shard": info["shard"], "kind": "images",
-                                     "position": positions, "height": info["rows"], "width": info["cols"]},
-                             body.reshape(count, size))
+            items = body if info["kind"] == "labels" else body.reshape(info["count"], info["rows"] * info["cols"])
+            for first in range(0, info["count"], BATCH_ITEMS):
+                part = items[first:first + BATCH_ITEMS]
+                common = {"path": path, "shard": info["shard"], "kind": info["kind"],
+                          "position": np.arange(first, first + len(part), dtype=np.int32)}
+                if info["kind"] == "labels":
+                    yield _batch(len(part), common | {"row_kind": "label", "label": part.astype(np.int32)})
+                else:
+                    yield _batch(len(part), common | {"row_kind": "image", "height": info["rows"], "width": info["cols"]}, part)
 
 
 def decode_idx_files(files: DataFrame) -> DataFrame:

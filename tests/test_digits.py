@@ -1,5 +1,8 @@
 """Digit sources: IDX files decoded into labelled image rows, and flat rows shaped."""
 
+import gzip
+import struct
+
 import numpy as np
 
 from tessera.sources.digits import (
@@ -55,3 +58,11 @@ def test_flat_rows_are_shaped_or_quarantined(spark):
     g = {r.image_id: r for r in good.collect()}
     assert set(g) == {1, 4} and g[4].label is None and g[1].channels == 1 and len(g[1].pixels) == 784
     assert sorted((r.image_id, r.n_pixels) for r in bad.collect()) == [(2, 783), (3, 1568)]
+
+
+def test_unreadable_files_give_a_reason():
+    """A compressed file with a damaged body (made for the test) and images without pixels."""
+    packed = bytearray(gzip.compress(struct.pack(">II", 2049, 5000) + bytes(range(250)) * 20))
+    packed[20:40] = b"\xff" * 20
+    assert "decompress" in decode_idx("/x/s1-labels-idx1-ubyte.gz", bytes(packed))["reason"]
+    assert "pixels" in decode_idx("/x/s1-images-idx3-ubyte", struct.pack(">IIII", 2051, 3, 0, 0))["reason"]
