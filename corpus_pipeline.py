@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.exact_dedup import exact_groups
 from tessera.llm.mixing import mix_sources
-from tessera.llm.near_dedup import near_duplicate_groups
+from tessera.llm.near_dedup import BROADCAST_ROWS, near_duplicate_groups
 from tessera.llm.packing import pack_pieces, token_pieces
 from tessera.llm.quality import score_quality
 from tessera.llm.queries import END_ID, GOOD_QUALITY, SEQUENCE_TOKENS, tokenizer_file
@@ -30,7 +30,12 @@ def _numbered(docs: DataFrame) -> DataFrame:
 def _kept(docs: DataFrame, decisions: DataFrame, condition: Column) -> DataFrame:
     """The rows of ``docs`` whose decision meets the condition."""
     rows = stored(decisions.filter(condition).select(_ROW), "pipeline-kept")
-    return _numbered(docs).join(rows, _ROW, "left_semi").drop(_ROW)
+    return _numbered(docs).join(_beside(rows), _ROW, "left_semi").drop(_ROW)
+
+
+def _beside(rows: DataFrame) -> DataFrame:
+    """Broadcast decisions that are few enough; more of them are joined by shuffling the documents."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,7 +62,7 @@ def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     copies = stored(mix_sources(_numbered(docs), id_col=_ROW).filter("copies > 0").select(
         _ROW, F.col("copies").alias("_copies")), "pipeline-copies")
-    repeated = _numbered(docs).join(copies, _ROW)
+    repeated = _numbered(docs).join(_beside(copies), _ROW)
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
 
 

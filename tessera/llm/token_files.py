@@ -25,6 +25,8 @@ SCALE_BITS = 18
 LANES = 1024
 #: Tokens of a block (a longer document is a block of its own), and steps between checkpoints.
 BLOCK_TOKENS, CHECKPOINT_STEPS = 1 << 20, 256
+#: Distinct pieces of text that a worker keeps while it encodes (about 200 MB).
+KEPT_PIECES = 1_000_000
 _LOW = np.uint64(1 << 31)
 _WORD = np.uint64(32)
 _MAGIC = 0x534E4152
@@ -142,7 +144,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int, i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, block, before = TaskContext.get().partitionId(), 0, 0
         for batch in batches:
-            for row, ids, limits in encoded_blocks(batch.column("text"), tokenizer, end_id):
+            for row, ids, limits in encoded_blocks(
+                    batch.column("text"), tokenizer, end_id, limit=1 << 23, kept=KEPT_PIECES):
                 # Cut behind the document that reaches each multiple of the block size.
                 ends = np.searchsorted(limits, np.arange(BLOCK_TOKENS, limits[-1], BLOCK_TOKENS))
                 cuts = np.unique([0, *ends, len(limits) - 1])

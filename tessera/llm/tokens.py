@@ -22,8 +22,8 @@ _DOUBLE_SPACE = (r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x
 _WORD_END = r"([\pL\pN])([.,!#$%&*;:?])"
 _PIECE_START = re.compile(r"(?<=\S)(?= )")
 
-#: Pieces that a worker keeps (about 200 MB); a full table starts anew.
-KEPT_PIECES = 1_000_000
+#: Pieces that a worker keeps (about 80 MB); a full table starts anew.
+KEPT_PIECES = 400_000
 
 
 def _gather(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -103,10 +103,10 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 
 
 def encoded_blocks(column: pa.Array, path: str, end_id: int,
-                   limit: int = 1 << 23) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                   limit: int = 1 << 22, kept: int = KEPT_PIECES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, ids, limits)`` for blocks of a text column; a null text is empty."""
     if path not in _ENCODERS:
-        _ENCODERS[path] = PieceEncoder(path)
+        _ENCODERS[path] = PieceEncoder(path, kept)
     column = column.cast(pa.string()).fill_null("")
     sizes = np.cumsum(pc.binary_length(column).to_numpy(), dtype=np.int64)
     row = 0
@@ -115,3 +115,4 @@ def encoded_blocks(column: pa.Array, path: str, end_id: int,
         end = max(row + 1, int(np.searchsorted(sizes, base + limit, "right")))
         yield row, *_ENCODERS[path].encode(column.slice(row, end - row), end_id)
         row = end
+    pa.default_memory_pool().release_unused()  # workers stay alive between tasks
