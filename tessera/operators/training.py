@@ -1,52 +1,44 @@
 """Distributed training of the networks in :mod:`tessera.operators.networks`.
 
-Rows are hash-sharded by key once and checkpointed. Each round broadcasts the current weights
-(and optimiser moments); every shard trains on its own rows for ``epochs_per_round`` epochs in a
-seeded order inside one task; the driver averages the returned weights by training-row count
-(local SGD with model averaging). With a single shard this is exactly sequential mini-batch
-training. Only weights and per-epoch sums travel to the driver; with many shards the average is
-reduced on the cluster. After every round the weights, moments and history are written under the
-run folder, so a stopped run resumes from its last completed round.
+Training rows are dealt into ``shards`` by a hash of their key, one shard per partition. In a round
+every shard trains on its own rows, starting from the common weights, for ``epochs_per_round``
+epochs; the weights after each epoch are averaged over the shards by their row counts (local SGD
+with model averaging). A shard takes its share of each mini-batch, so an epoch has as many steps as
+sequential training, and one shard is exactly sequential training. The averaged weights of every
+epoch are scored on all training and test rows and appended, with their losses, to the run's
+checkpoints before the next round starts.
+
+Spark sorts a shard into each epoch's order and streams it to the task, so memory does not grow with
+the shard. The driver receives weights and sums only: ``shards * epochs_per_round`` sets a round.
 """
 
 from __future__ import annotations
 
-import math
-import os
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.operators import networks as N
-from tessera.operators.vectors import tree_sum
 from tessera.session import checkpointed, ship_package
 
-ROUND_SCHEMA = T.StructType([
-    T.StructField("shard", T.IntegerType()),
-    T.StructField("n_train", T.LongType()),
-    T.StructField("params", T.ArrayType(T.DoubleType())),
-    T.StructField("opt_m", T.ArrayType(T.DoubleType())),
-    T.StructField("opt_v", T.ArrayType(T.DoubleType())),
-    T.StructField("t", T.LongType()),
-    T.StructField("snapshots", T.ArrayType(T.StructType([
-        T.StructField("epoch", T.IntegerType()), T.StructField("params", T.ArrayType(T.DoubleType())),
-        T.StructField("opt_m", T.ArrayType(T.DoubleType())), T.StructField("opt_v", T.ArrayType(T.DoubleType())),
-        T.StructField("t", T.LongType())]))),
-    T.StructField("evals", T.ArrayType(T.StructType([
-        T.StructField("epoch", T.IntegerType()), T.StructField("split", T.StringType()),
-        T.StructField("n", T.LongType()), T.StructField("loss_sum", T.DoubleType()),
-        T.StructField("n_correct", T.LongType())]))),
-])
+HISTORY_SCHEMA = "epoch int, split string, n bigint, loss double, accuracy double"
+CHECKPOINT_SCHEMA = ("run int, epoch int, config string, params array<double>, opt_m array<double>, "
+                     "opt_v array<double>, t bigint, "
+                     "history array<struct<split: string, n: bigint, loss: double, accuracy: double>>")
 
 
 @dataclass
 class TrainConfig:
-    """What to train and how: architecture, loss, initialisation, optimiser and schedule."""
+    """What to train and how: architecture, loss, initialisation, optimiser and schedule.
+
+    ``shards`` is the number of tasks that train side by side. It is the same for every table, so
+    that a run does not change its course with the table's size; raise it for more parallel work.
+    """
 
     arch: N.Architecture
     loss: str
@@ -56,9 +48,8 @@ class TrainConfig:
     epochs: int
     seed: int = 42
     reset_moments_each_epoch: bool = False
-    rows_per_shard: int = 100_000
+    shards: int = 4
     epochs_per_round: int = 1
-    checkpoint_each_epoch: bool = True  # one checkpoint per epoch even when a round spans several
     eval_batch: int = 1024
     dtype: str = "float64"  # arithmetic inside tasks; weights travel and are stored as float64
 
@@ -71,235 +62,187 @@ class TrainResult:
     resumed_from: int | None = None
 
 
-def _stack(series: pd.Series, dtype: str = "float64") -> np.ndarray:
-    return np.stack(series.to_numpy()).astype(dtype) if len(series) else np.zeros((0, 0), dtype=dtype)
-
-
-def _evaluate(cfg: TrainConfig, params, x, y) -> tuple[float, int]:
-    loss_sum, correct = 0.0, 0
-    for i in range(0, len(x), cfg.eval_batch):
-        s = N.forward(cfg.arch, params, x[i:i + cfg.eval_batch])
-        yy = y[i:i + cfg.eval_batch]
-        loss_sum += float(N.row_losses(cfg.loss, s, yy).sum())
-        ok = N.row_correct(cfg.loss, s, yy)
-        correct += int(ok.sum()) if ok is not None else 0
-    return loss_sum, correct
-
-
-def _train_shard(cfg: TrainConfig, shard: int, pdf: pd.DataFrame, payload: dict) -> dict:
+@dataclass
+class _State:
+    """Flat weights, optimiser moments and step count after an epoch."""
+
+    params: np.ndarray
+    opt_m: np.ndarray
+    opt_v: np.ndarray
+    t: int = 0
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], part: str, size: int, dtype: str):
+    """``(part value, x, y)`` for blocks of ``size`` consecutive rows that share the part value."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        parts = batch.column(part).to_numpy(zero_copy_only=False)
+        y = batch.column("y").to_numpy(zero_copy_only=False).astype(dtype)
+        x = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(y), -1)
+        cuts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1), len(y)]
+        for lo, hi in zip(cuts, cuts[1:]):
+            rows = parts[lo], x[lo:hi], y[lo:hi]
+            if held is not None and held[0] == rows[0]:
+                rows = rows[0], np.concatenate([held[1], rows[1]]), np.concatenate([held[2], rows[2]])
+            elif held is not None:
+                yield held
+            whole = len(rows[2]) // size * size
+            for i in range(0, whole, size):
+                yield rows[0], rows[1][i:i + size], rows[2][i:i + size]
+            held = (rows[0], rows[1][whole:], rows[2][whole:]) if whole < len(rows[2]) else None
+    if held is not None:
+        yield held
+
+
+def _fit_epochs(cfg: TrainConfig, start: _State, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Train on one shard's rows, sorted by epoch; its weights and moments after each epoch."""
     arch = cfg.arch
-    pdf = pdf.sort_values("key", kind="stable")
-    train = pdf[pdf["split"] == "train"]
-    test = pdf[pdf["split"] == "test"]
-    dt = cfg.dtype
-    xtr, ytr = _stack(train["x"], dt), train["y"].to_numpy(dtype=dt)
-    xte, yte = _stack(test["x"], dt), test["y"].to_numpy(dtype=dt)
-    params = {k: v.astype(dt) for k, v in N.unflatten(payload["params"], arch).items()}
-    state: dict = {"t": payload["t"]}
-    if payload["opt_m"] is not None:
-        m, v = N.unflatten(payload["opt_m"], arch), N.unflatten(payload["opt_v"], arch)
-        state.update({"m_" + k: m[k].astype(dt) for k in m})
-        state.update({"v_" + k: v[k].astype(dt) for k in v})
-    evals = []
-
-    def record(epoch):
-        for name, x, y in (("train", xtr, ytr), ("test", xte, yte)):
-            if len(y):
-                loss_sum, correct = _evaluate(cfg, params, x, y)
-                evals.append({"epoch": epoch, "split": name, "n": len(y), "loss_sum": loss_sum,
-                              "n_correct": correct})
-
-    def flat_state():
-        zeros = {k2: np.zeros_like(v2) for k2, v2 in params.items()}
-        return (N.flatten(params, arch).tolist(),
-                N.flatten({k2: state.get("m_" + k2, zeros[k2]) for k2 in params}, arch).tolist(),
-                N.flatten({k2: state.get("v_" + k2, zeros[k2]) for k2 in params}, arch).tolist())
-
-    snapshots = []
-    start, k = payload["epoch"], payload["k"]
-    if payload["eval_incoming"]:
-        record(start)
-    for e in range(start, start + k):
-        if cfg.reset_moments_each_epoch:
-            state = {"t": 0}
-        if len(ytr):
-            order = np.random.default_rng([cfg.seed, e, shard]).permutation(len(ytr))
-            for i in range(0, len(order), cfg.batch_size):
-                idx = order[i:i + cfg.batch_size]
-                scores, cache = N.forward(arch, params, xtr[idx], keep=True)
-                _, dout = N.loss_and_grad(cfg.loss, scores, ytr[idx])
-                grads = N.backward(arch, params, cache, dout)
-                cfg.optimizer.step(params, grads, state, len(idx))
-        if payload["eval_each_epoch"]:
-            record(e + 1)
-        if payload["snapshots"] and e + 1 < start + k:
-            p_, m_, v_ = flat_state()
-            snapshots.append({"epoch": e + 1, "params": p_, "opt_m": m_, "opt_v": v_, "t": int(state.get("t", 0))})
-    p_, m_, v_ = flat_state()
-    return {"shard": shard, "n_train": len(ytr), "params": p_, "opt_m": m_, "opt_v": v_,
-            "t": int(state.get("t", 0)), "snapshots": snapshots, "evals": evals}
-
-
-def prepare_shards(data: DataFrame, cfg: TrainConfig) -> tuple[DataFrame, int]:
-    """Hash rows into shards of about ``rows_per_shard`` training rows, one shard group per
-    partition, and checkpoint them. ``data`` has ``key, x, y, split``."""
-    n_train = data.filter(F.col("split") == "train").count()
-    n_shards = max(1, math.ceil(n_train / cfg.rows_per_shard))
-    shard = F.pmod(F.xxhash64(F.lit(cfg.seed), F.col("key")), F.lit(n_shards)).cast("int")
-    sharded = data.select("key", "x", F.col("y").cast("double"), "split").withColumn("shard", shard)
-    return checkpointed(sharded.repartition(n_shards, "shard")), n_shards
-
-
-def _average(rounds: DataFrame, n_params: int, n_shards: int, collect_limit: int = 32):
-    """Row-count-weighted average of weights and moments; reduced on the cluster for many shards."""
-    if n_shards <= collect_limit:
-        rows = rounds.collect()
-        w = np.array([r["n_train"] for r in rows], dtype=np.float64)
-        w = w / w.sum() if w.sum() > 0 else np.full(len(rows), 1.0 / len(rows))
-
-        def mean(col):
-            return sum(wi * np.asarray(r[col]) for wi, r in zip(w, rows))
-
-        snapshots = [sn.asDict() for sn in rows[0]["snapshots"]] if len(rows) == 1 else []
-        return mean("params"), mean("opt_m"), mean("opt_v"), max(r["t"] for r in rows), \
-            [e.asDict() for r in rows for e in r["evals"]], snapshots
-    # Materialise the round once: the sums below read it three times.
-    rounds = checkpointed(rounds)
-    scaled = [F.transform(c, lambda v: v * F.col("n_train")) for c in ("params", "opt_m", "opt_v")]
-    summed = tree_sum(rounds.select(F.concat(*scaled).alias("w")), "w")
-    meta = rounds.agg(F.sum("n_train").alias("n"), F.max("t").alias("t")).first()
-    total = summed / max(meta["n"], 1)
-    evals = [e.asDict() for r in rounds.select("evals").collect() for e in r["evals"]]
-    return total[:n_params], total[n_params:2 * n_params], total[2 * n_params:], meta["t"], evals, []
-
-
-def _history_rows(cfg: TrainConfig, evals: list[dict]) -> list[dict]:
-    acc: dict[tuple[int, str], list[float]] = {}
-    for e in evals:
-        s = acc.setdefault((e["epoch"], e["split"]), [0, 0.0, 0])
-        s[0] += e["n"]
-        s[1] += e["loss_sum"]
-        s[2] += e["n_correct"]
-    classify = cfg.loss in ("bce", "softmax_ce")
-    return [{"epoch": ep, "split": sp, "n": int(n), "loss": ls / n if n else None,
-             "accuracy": (c / n if n else None) if classify else None}
-            for (ep, sp), (n, ls, c) in sorted(acc.items())]
+    params, m, v = ({k: a.astype(cfg.dtype) for k, a in N.unflatten(flat, arch).items()}
+                    for flat in (start.params, start.opt_m, start.opt_v))
+    state: dict = {"t": start.t} | {"m_" + k: a for k, a in m.items()} | {"v_" + k: a for k, a in v.items()}
+
+    def after(epoch, n):
+        moments = [{k: state.get(kind + k, np.zeros_like(a)) for k, a in params.items()} for kind in ("m_", "v_")]
+        flat = np.concatenate([N.flatten(p, arch) for p in (params, *moments)]).astype(np.float64)
+        return {"epoch": int(epoch), "n": n, "state": flat.tobytes(), "t": int(state.get("t", 0))}
+
+    current, n = None, 0
+    for epoch, x, y in _blocks(batches, "epoch", max(1, cfg.batch_size // cfg.shards), cfg.dtype):
+        if epoch != current:
+            if current is not None:
+                yield after(current, n)
+            current, n = epoch, 0
+            if cfg.reset_moments_each_epoch:
+                state = {"t": 0}
+        scores, cache = N.forward(arch, params, x, keep=True)
+        _, dout = N.loss_and_grad(cfg.loss, scores, y)
+        # The weight penalty is per row of the whole mini-batch, of which this is one shard's part.
+        cfg.optimizer.step(params, N.backward(arch, params, cache, dout), state, len(y) * cfg.shards)
+        n += len(y)
+    if current is not None:
+        yield after(current, n)
+
+
+def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for row in rows:
+        yield pa.RecordBatch.from_pylist([row], schema=schema)
+
+
+def deal_shards(rows: DataFrame, cfg: TrainConfig) -> DataFrame:
+    """Training rows dealt into ``cfg.shards`` partitions by a hash of their key, and checkpointed."""
+    shard = F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), F.lit(cfg.shards)).cast("int")
+    return checkpointed(rows.repartitionById(cfg.shards, shard))
+
+
+def epoch_order(seed: int, epoch) -> F.Column:
+    """Sort key that puts rows into the order in which an epoch visits them."""
+    return F.xxhash64(F.lit(seed), F.lit(epoch) if isinstance(epoch, int) else epoch, "key")
+
+
+def _fit_round(shards: DataFrame, cfg: TrainConfig, start: _State, first: int, last: int) -> list[_State]:
+    """Train the epochs ``first .. last`` on every shard; the averaged state after each of them."""
+    known = shards.sparkSession.sparkContext.broadcast((cfg, start))
+    schema = pa.schema({"epoch": pa.int32(), "n": pa.int64(), "state": pa.binary(), "t": pa.int64()})
+
+    def fit(batches):
+        return _as_batches(_fit_epochs(*known.value, batches), schema)
+
+    ordered = (shards.withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(last))))
+               .sortWithinPartitions("epoch", epoch_order(cfg.seed, F.col("epoch")), "key").select("epoch", "x", "y"))
+    rows = ordered.mapInArrow(fit, "epoch int, n long, state binary, t long").collect()
+    known.unpersist()
+    out = []
+    for epoch in range(first, last + 1):
+        here = [r for r in rows if r["epoch"] == epoch]
+        if here:
+            mean = np.average([np.frombuffer(r["state"]) for r in here], axis=0, weights=[r["n"] for r in here])
+            start = _State(*np.split(mean, 3), t=max(r["t"] for r in here))
+        out.append(start)
+    return out
 
 
-HISTORY_SCHEMA = "epoch int, split string, n bigint, loss double, accuracy double"
-CHECKPOINT_SCHEMA = ("epoch int, params array<double>, opt_m array<double>, opt_v array<double>, t bigint, "
-                     f"history array<struct<{HISTORY_SCHEMA.replace(' ', ':').replace(',:', ', ')}>>")
+def _evaluate(data: DataFrame, cfg: TrainConfig, states: list[_State]) -> list[list[dict]]:
+    """Loss and accuracy on all rows of each split for each of the states, in one pass over the rows."""
+    known = data.sparkSession.sparkContext.broadcast((cfg, [s.params for s in states]))
+    schema = pa.schema({"at": pa.int32(), "split": pa.string(), "n": pa.int64(), "loss": pa.float64(),
+                        "correct": pa.int64()})
+
+    def score(batches):
+        c, weights = known.value
+        nets = [{k: a.astype(c.dtype) for k, a in N.unflatten(w, c.arch).items()} for w in weights]
+        sums: dict[tuple[int, str], list] = {}
+        for split, x, y in _blocks(batches, "split", c.eval_batch, c.dtype):
+            for at, params in enumerate(nets):
+                scores = N.forward(c.arch, params, x)
+                right = N.row_correct(c.loss, scores, y)
+                s = sums.setdefault((at, split), [0, 0.0, 0])
+                s[0] += len(y)
+                s[1] += float(N.row_losses(c.loss, scores, y).sum())
+                s[2] += int(right.sum()) if right is not None else 0
+        return _as_batches(({"at": at, "split": split, "n": s[0], "loss": s[1], "correct": s[2]}
+                            for (at, split), s in sums.items()), schema)
+
+    sums = data.select("split", "x", "y").mapInArrow(score, "at int, split string, n long, loss double, correct long")
+    rows = sums.groupBy("at", "split").agg(*[F.sum(c).alias(c) for c in ("n", "loss", "correct")]).collect()
+    known.unpersist()
+    classify = cfg.loss in ("bce", "softmax_ce")
+    return [[{"split": r["split"], "n": r["n"], "loss": r["loss"] / r["n"],
+              "accuracy": r["correct"] / r["n"] if classify else None}
+             for r in sorted(rows, key=lambda r: r["split"]) if r["at"] == at] for at in range(len(states))]
 
 
-def _latest_checkpoint(spark: SparkSession, run_dir: str):
-    path = f"{run_dir}/checkpoints"
+def _checkpoints(spark: SparkSession, run_dir: str) -> DataFrame | None:
     try:
-        ck = spark.read.parquet(path)
-    except Exception:  # no checkpoint written yet
+        return spark.read.schema(CHECKPOINT_SCHEMA).parquet(f"{run_dir}/checkpoints")
+    except AnalysisException:  # no run has been started here
         return None
-    latest = ck.orderBy(F.desc("epoch")).limit(1).collect()
-    return latest[0] if latest else None
 
 
-def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str, resume: bool = True,
+def _latest(spark: SparkSession, run_dir: str) -> Row | None:
+    saved = _checkpoints(spark, run_dir)
+    return None if saved is None else saved.orderBy(F.desc("run"), F.desc("epoch")).first()
+
+
+def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
           stop_after: int | None = None) -> TrainResult:
-    """Train on rows ``(key, x array<double>, y, split)``; 'test' rows are only evaluated.
+    """Train on rows ``(key, x array, y, split)``; 'test' rows are only evaluated.
 
-    History rows (epoch, split, n, loss, accuracy) are written under ``<run_dir>/history`` per
-    round; weights and moments under ``<run_dir>/checkpoints``. ``stop_after`` ends the run
-    after that many epochs, as an interruption would; a later call resumes it.
+    ``run_dir`` holds the checkpoints of all runs of one job on one input. If its latest run stopped
+    before its last epoch and had the same configuration, this call resumes it from the last
+    completed epoch; otherwise a new run starts. ``stop_after`` ends the run after that many epochs,
+    as an interruption would.
     """
-    arch = cfg.arch
     ship_package(spark)
-    sharded, n_shards = prepare_shards(data, cfg)
-    params = N.flatten(N.initial_params(arch, cfg.init, cfg.seed), arch)
-    opt_m = opt_v = None
-    t, epoch, resumed = 0, 0, None
-    if resume:
-        ck = _latest_checkpoint(spark, run_dir)
-        if ck is not None:
-            params, opt_m, opt_v, t = np.array(ck["params"]), np.array(ck["opt_m"]), np.array(ck["opt_v"]), ck["t"]
-            epoch = resumed = int(ck["epoch"])
-    single = n_shards == 1
+    data = data.select("key", "x", F.col("y").cast("double"), "split")
+    shards = deal_shards(data.filter(F.col("split") == "train").select("key", "x", "y"), cfg)
+    start = N.flatten(N.initial_params(cfg.arch, cfg.init, cfg.seed), cfg.arch)
+    state, epoch, resumed = _State(start, np.zeros_like(start), np.zeros_like(start)), 0, None
+    last = _latest(spark, run_dir)
+    run = 1 if last is None else last["run"] + 1
+    if last is not None and last["epoch"] < cfg.epochs and last["config"] == repr(cfg):
+        state = _State(*(np.array(last[c]) for c in ("params", "opt_m", "opt_v")), t=last["t"])
+        run, epoch, resumed = last["run"], last["epoch"], last["epoch"]
     end = cfg.epochs if stop_after is None else min(cfg.epochs, stop_after)
-    cfg_bc = spark.sparkContext.broadcast(cfg)
-
-    def run_round(k: int, eval_incoming: bool):
-        payload = {"params": params, "opt_m": opt_m, "opt_v": opt_v, "t": t, "epoch": epoch, "k": k,
-                   "eval_each_epoch": single, "eval_incoming": eval_incoming,
-                   "snapshots": single and cfg.checkpoint_each_epoch}
-        pl_bc = spark.sparkContext.broadcast(payload)
-
-        def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            os.environ.setdefault("OMP_NUM_THREADS", "1")
-            parts = list(batches)
-            if not parts:
-                return
-            pdf = pd.concat(parts, ignore_index=True)
-            c, p = cfg_bc.value, pl_bc.value
-            for shard, group in pdf.groupby("shard", sort=True):
-                yield pd.DataFrame([_train_shard(c, int(shard), group, p)])
-
-        result = _average(sharded.mapInPandas(run, ROUND_SCHEMA), arch.n_params, n_shards)
-        pl_bc.unpersist()
-        return (*result[:4], _history_rows(cfg, result[4]), result[5])
-
-    def save(points: list[tuple]) -> None:
-        # One row per completed epoch (or round): weights, moments and the history recorded up
-        # to it, written in one job as partitions of the checkpoint table.
-        rows = [(at, list(p), list(m), list(v), int(tt),
-                 [(h["epoch"], h["split"], h["n"], h["loss"], h["accuracy"]) for h in hist])
-                for at, p, m, v, tt, hist in points]
-        (spark.createDataFrame(rows, CHECKPOINT_SCHEMA).withColumn("at", F.col("epoch"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("at")
-         .parquet(f"{run_dir}/checkpoints"))
-
-    last_history: list[dict] = []
     while epoch < end:
-        k = min(cfg.epochs_per_round, end - epoch)
-        params, opt_m, opt_v, t, last_history, snaps = run_round(k, eval_incoming=(not single) and epoch > 0)
-        points = [(sn["epoch"], sn["params"], sn["opt_m"], sn["opt_v"], sn["t"],
-                   [h for h in last_history if h["epoch"] == sn["epoch"]]) for sn in snaps]
-        epoch += k
-        done = {pt[0] for pt in points}
-        points.append((epoch, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t),
-                       [h for h in last_history if h["epoch"] not in done]))
-        save(points)
-    if not single and epoch > 0 and not _has_final_eval(spark, run_dir, epoch):
-        # Evaluate the averaged weights of the last round; they are returned unchanged.
-        params, opt_m, opt_v, t, final, _ = run_round(0, eval_incoming=True)
-        save([(epoch, params.tolist(), opt_m.tolist(), opt_v.tolist(), int(t), last_history + final)])
-    cfg_bc.unpersist()
-    return TrainResult(N.unflatten(params, arch), read_history(spark, run_dir, epoch), epoch, resumed)
-
-
-def _history_table(spark: SparkSession, run_dir: str) -> DataFrame | None:
-    try:
-        ck = spark.read.parquet(f"{run_dir}/checkpoints")
-    except Exception:  # nothing recorded
-        return None
-    return ck.select("at", F.inline("history"))
-
-
-def _has_final_eval(spark: SparkSession, run_dir: str, epoch: int) -> bool:
-    h = _history_table(spark, run_dir)
-    return h is not None and h.filter(F.col("epoch") == epoch).limit(1).count() > 0
-
-
-def read_history(spark: SparkSession, run_dir: str, up_to: int | None = None) -> list[dict]:
-    """History rows up to a completed epoch, one per epoch and split (the latest round wins)."""
-    h = _history_table(spark, run_dir)
-    if h is None:
+        states = _fit_round(shards, cfg, state, epoch + 1, min(epoch + cfg.epochs_per_round, end))
+        scores = _evaluate(data, cfg, states)
+        points = [(run, epoch + i, repr(cfg), s.params.tolist(), s.opt_m.tolist(), s.opt_v.tolist(), s.t, h)
+                  for i, (s, h) in enumerate(zip(states, scores), 1)]
+        spark.createDataFrame(points, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(
+            f"{run_dir}/checkpoints")
+        state, epoch = states[-1], epoch + len(states)
+    return TrainResult(N.unflatten(state.params, cfg.arch), read_history(spark, run_dir), epoch, resumed)
+
+
+def read_history(spark: SparkSession, run_dir: str) -> list[dict]:
+    """History rows of the latest run, one per completed epoch and split."""
+    last = _latest(spark, run_dir)
+    if last is None:
         return []
-    if up_to is not None:
-        h = h.filter((F.col("epoch") <= up_to) & (F.col("at") <= up_to))
-    rows = h.filter(F.col("epoch") > 0).orderBy("epoch", "split", F.desc("at")).collect()
-    seen, out = set(), []
-    for r in rows:
-        if (r["epoch"], r["split"]) not in seen:
-            seen.add((r["epoch"], r["split"]))
-            out.append({k: r[k] for k in ("epoch", "split", "n", "loss", "accuracy")})
-    return out
+    rows = _checkpoints(spark, run_dir).filter(F.col("run") == last["run"]).select("epoch", F.inline("history"))
+    return [r.asDict() for r in rows.orderBy("epoch", "split").collect()]
 
 
 def history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:

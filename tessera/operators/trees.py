@@ -34,9 +34,9 @@ def collect_trees(nodes: DataFrame) -> dict[str, dict[int, dict]]:
 def tree_expression(nodes: dict[int, dict], missing: str = "null") -> Column:
     """One column expression giving the tree's prediction for a row.
 
-    ``missing='null'`` gives null when the path meets a null value; ``missing='larger'`` sends
-    such a row to the child that held more training rows. A comparison with a NaN or missing
-    threshold is false, so the row goes right. A child pointer that leads to no node ends the
+    ``missing='null'`` gives null when the path meets a null value; ``missing='right'`` sends such
+    a row right, as :func:`fit_tree` does. A comparison with a NaN or missing threshold is false,
+    so the row goes right. A child pointer that leads to no node ends the
     path at the split node, which then predicts its own majority class.
     """
 
@@ -58,12 +58,7 @@ def tree_expression(nodes: dict[int, dict], missing: str = "null") -> Column:
         go_left = (value <= F.lit(float(threshold))) if usable else F.lit(False)
         left_expr = build(left) if left is not None else own
         right_expr = build(right) if right is not None else own
-        if missing == "null":
-            on_null = F.lit(None).cast("int")
-        else:
-            sizes = {c: nodes[c]["n_rows"] for c in (left, right) if c is not None}
-            bigger = max(sizes, key=lambda c: (sizes[c], c == left))
-            on_null = left_expr if bigger == left else right_expr
+        on_null = F.lit(None).cast("int") if missing == "null" else right_expr
         return F.when(value.isNull(), on_null).when(go_left, left_expr).otherwise(right_expr)
 
     return build(0).cast("int")
@@ -146,12 +141,15 @@ def fit_tree(spark: SparkSession, rows: DataFrame, features: list[str], label: s
              seed: int = 42) -> DataFrame:
     """Fit an entropy tree and return its node table (``NODE_SCHEMA``).
 
-    Rows with a null feature cannot enter MLlib and are left out of fitting. After fitting, any
-    node with fewer than ``min_split_rows`` rows becomes a leaf. Node ids are renumbered in
+    A missing value counts as larger than every known value of its column, so its row goes right at
+    every split. After fitting, any node with fewer than ``min_split_rows`` rows becomes a leaf. Node ids are renumbered in
     depth-first order from the root (0).
     """
-    vec = VectorAssembler(inputCols=features, outputCol="_features", handleInvalid="skip")
-    data = vec.transform(rows.select(*features, F.col(label).cast("double").alias("_label")))
+    known = {f: F.when(~F.isnan(F.col(f).cast("double")), F.col(f).cast("double")) for f in features}
+    largest = rows.agg(*[F.coalesce(F.max(c), F.lit(0.0)).alias(f) for f, c in known.items()]).first()
+    filled = [F.coalesce(c, F.lit(largest[f] + abs(largest[f]) + 1.0)).alias(f) for f, c in known.items()]
+    vec = VectorAssembler(inputCols=features, outputCol="_features")
+    data = vec.transform(rows.select(*filled, F.col(label).cast("double").alias("_label")))
     clf = DecisionTreeClassifier(featuresCol="_features", labelCol="_label", impurity="entropy",
                                  maxDepth=max_depth, maxBins=max_bins, minInstancesPerNode=1, seed=seed)
     model = clf.fit(data)

@@ -39,7 +39,7 @@ REPORT_SCHEMA = "row_label string, precision double, recall double, f1 double, s
 def credit_sgd(d: int) -> TrainConfig:
     """d -> 32 ReLU -> 16 ReLU -> 1 sigmoid; He-normal weights; cross-entropy; SGD 0.01, batch 128, 50 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "relu", "sigmoid"), "bce", "he_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=128, epochs=50, seed=SEED, epochs_per_round=10)
+                       N.Optimizer("sgd", 0.01), batch_size=128, epochs=50, seed=SEED)
 
 
 def credit_adam(d: int) -> TrainConfig:
@@ -47,14 +47,13 @@ def credit_adam(d: int) -> TrainConfig:
     moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "relu", "sigmoid"), "bce", "glorot_uniform",
                        N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=50, seed=SEED,
-                       reset_moments_each_epoch=True, epochs_per_round=10)
+                       reset_moments_each_epoch=True)
 
 
 def wine_sgd(d: int) -> TrainConfig:
     """d -> 32 tanh -> 16 tanh -> 1; Glorot-normal; MSE on the standardised target; SGD 0.01, batch 64, 500 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "tanh", "linear"), "mse", "glorot_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=100,
-                       checkpoint_each_epoch=False)
+                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=20)
 
 
 def wine_adam(d: int) -> TrainConfig:
@@ -62,20 +61,20 @@ def wine_adam(d: int) -> TrainConfig:
     Adam 0.001, batch 200, 500 epochs, moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 16, 8, 1), "relu", "linear"), "half_mse", "glorot_uniform",
                        N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=500, seed=SEED,
-                       reset_moments_each_epoch=True, epochs_per_round=100, checkpoint_each_epoch=False)
+                       reset_moments_each_epoch=True, epochs_per_round=20)
 
 
 def small_cnn() -> TrainConfig:
     """Conv 1->4 3x3, ReLU, pool, 676 -> 32 ReLU -> 10; normal(0.05); softmax CE; SGD 0.001, batch 32, 5 epochs."""
     return TrainConfig(N.Architecture("small_cnn"), "softmax_ce", "normal_0.05", N.Optimizer("sgd", 0.001),
-                       batch_size=32, epochs=5, seed=SEED, dtype="float32", epochs_per_round=5)
+                       batch_size=32, epochs=5, seed=SEED, dtype="float32")
 
 
 def lenet5() -> TrainConfig:
     """LeNet-5 (tanh, average pooling); fan-in uniform; cross-entropy; Adam 0.001, batch 64, 5 epochs;
     float32 arithmetic, as image networks are usually trained."""
     return TrainConfig(N.Architecture("lenet5"), "softmax_ce", "fan_in_uniform", N.Optimizer("adam", 0.001),
-                       batch_size=64, epochs=5, seed=SEED, dtype="float32", epochs_per_round=5)
+                       batch_size=64, epochs=5, seed=SEED, dtype="float32")
 
 
 def _tensor_rows(spark: SparkSession, result: TrainResult, extra: dict | None = None) -> DataFrame:
@@ -104,7 +103,7 @@ def fit_credit_network(spark: SparkSession, data_dir: str, preset, job: str, out
     out = output_dir(spark, job, out_dir, data_dir)
     features, stats, rows = credit_training_rows(spark, data_dir, out)
     cfg = preset(len(features))
-    result = train(spark, rows, cfg, run_dir or scratch_dir(spark, job), stop_after=stop_after)
+    result = train(spark, rows, cfg, run_dir or f"{out}/run", stop_after=stop_after)
     extra = {"input_mean": np.array([stats[f][0] for f in features]),
              "input_std": np.array([stats[f][1] for f in features])}
     model = tensors_frame(spark, job, "mlp_binary", result.params, features, extra)
@@ -199,7 +198,7 @@ def fit_wine_network(spark: SparkSession, data_dir: str, preset, scale_target: b
     out = output_dir(spark, job, out_dir, data_dir)
     features, stats, data = wine_training_rows(spark, data_dir, out, scale_target)
     cfg = preset(len(features))
-    result = train(spark, data.select("key", "x", "y", "split"), cfg, scratch_dir(spark, job))
+    result = train(spark, data.select("key", "x", "y", "split"), cfg, f"{out}/run")
     extra = {"input_mean": np.array([stats[f][0] for f in features]),
              "input_std": np.array([stats[f][1] for f in features])}
     if scale_target:
@@ -296,10 +295,12 @@ def _digit_rows(images: DataFrame, split: DataFrame) -> DataFrame:
 
 
 def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, kind: str, job: str,
-                      out_dir: str | None = None, source: str = "flat"):
+                      out_dir: str | None = None, source: str = "flat", exact_samples: bool = False):
+    """Train on six of seven images of each digit, or on ``SMALL_CNN_TRAIN`` images and test on
+    ``SMALL_CNN_TEST`` others with ``exact_samples``; save weights, history and held-out reports."""
     out = output_dir(spark, job, out_dir, data_dir)
     images = digit_images(spark, data_dir, out, source)
-    if kind == "lenet5":
+    if not exact_samples:
         split = stratified_split(images, "label", ["image_id"], DIGIT_TEST_FRACTION, SEED)
     else:
         n = images.count()
@@ -315,7 +316,7 @@ def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, k
         split = split.filter(F.col("split").isNotNull())
     rows = _digit_rows(images, split)
     rows = rows.cache()
-    result = train(spark, rows, preset, scratch_dir(spark, job))
+    result = train(spark, rows, preset, f"{out}/run")
     save_models(tensors_frame(spark, job, kind, result.params), f"{out}/model_store")
     history_frame(spark, result.history).write.mode("overwrite").parquet(f"{out}/history")
     report = _test_predictions(spark, rows, result, preset.arch)
@@ -323,7 +324,7 @@ def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, k
                                    spark.createDataFrame([(job, 10)], "run_id string, n_classes int"))
     confusion.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
         f"{out}/confusion")
-    class_report = M.report_from_pairs(confusion.filter(F.col("n") > 0), ["run_id"])
+    class_report = M.report_from_pairs(confusion, ["run_id"])
     class_report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
         f"{out}/report")
     return result, out, job
@@ -331,7 +332,8 @@ def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, k
 
 def fit_small_cnn_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Weights of the one-convolution digit network (SGD on exact-size samples)."""
-    result, _, _ = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "fit_small_cnn", out_dir)
+    result, _, _ = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "fit_small_cnn", out_dir,
+                                     exact_samples=True)
     return _tensor_rows(spark, result)
 
 
@@ -478,7 +480,7 @@ def wine_quality_regression_adam_job(spark: SparkSession, data_dir: str, out_dir
 
 
 def small_cnn_digit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train the one-convolution network on exact-size samples; held-out report per digit."""
+    """Train the one-convolution network on six of seven images of each digit; held-out report per digit."""
     _, out, job = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "small_cnn_digit_job", out_dir)
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
         "row_label", "precision", "recall", "f1", "support")

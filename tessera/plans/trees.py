@@ -70,8 +70,7 @@ def fit_wine_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def wine_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Fit the tree, save it with its importances and rules, and report held-out quality per class.
 
-    Test rows whose path meets a missing value follow the child that held more training rows,
-    so every test row is scored.
+    A missing value goes right at a split, in fitting as in scoring, so every row takes part.
     """
     out = output_dir(spark, "wine_tree_job", out_dir, data_dir)
     features, split = _tree_rows(spark, data_dir, out)
@@ -84,8 +83,10 @@ def wine_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     tree_rules(saved).write.mode("overwrite").parquet(f"{out}/rules")
     node_map = {int(r["node_id"]): r.asDict() for r in saved.collect()}
     test = split.filter(F.col("split") == "test").withColumn(
-        "prediction", tree_expression(node_map, missing="larger"))
-    report = M.classification_report(test.withColumn("g", F.lit(1)), ["g"], "quality_class", "prediction")
+        "prediction", tree_expression(node_map, missing="right"))
+    confusion = M.confusion_matrix(test.withColumn("g", F.lit(1)), ["g"], "quality_class", "prediction",
+                                   spark.createDataFrame([(1, 3)], "g int, n_classes int"))
+    report = M.report_from_pairs(confusion, ["g"])
     report.drop("g").write.mode("overwrite").parquet(f"{out}/test_report")
     return spark.read.parquet(f"{out}/test_report")
 

@@ -1,9 +1,10 @@
 """Distributed training: exactness on one shard, learning a planted signal, resuming."""
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tessera.operators import networks as N
-from tessera.operators.training import TrainConfig, read_history, train
+from tessera.operators.training import TrainConfig, deal_shards, epoch_order, read_history, train
 
 
 def _rows(spark, n=600, seed=0):
@@ -24,26 +25,30 @@ def _cfg(**kw):
 
 def test_single_shard_equals_sequential_training(spark, tmp_path):
     df, x, y, split = _rows(spark)
-    cfg = _cfg()
+    cfg = _cfg(shards=1)
     result = train(spark, df, cfg, str(tmp_path / "run"))
     params = N.initial_params(cfg.arch, cfg.init, cfg.seed)
-    tr = np.where(split == "train")[0]
-    xt, yt = x[tr], y[tr]
-    for e in range(cfg.epochs):
-        order = np.random.default_rng([cfg.seed, e, 0]).permutation(len(yt))
+    for e in range(1, cfg.epochs + 1):
+        visits = df.filter("split = 'train'").orderBy(epoch_order(cfg.seed, e), "key").select("key").collect()
+        order = np.array([r.key for r in visits])
         for i in range(0, len(order), cfg.batch_size):
             idx = order[i:i + cfg.batch_size]
-            s, c = N.forward(cfg.arch, params, xt[idx], keep=True)
-            _, d = N.loss_and_grad("bce", s, yt[idx])
+            s, c = N.forward(cfg.arch, params, x[idx], keep=True)
+            _, d = N.loss_and_grad("bce", s, y[idx])
             cfg.optimizer.step(params, N.backward(cfg.arch, params, c, d), {}, len(idx))
     for k in params:
         assert np.allclose(params[k], result.params[k])
+    for name in ("train", "test"):
+        here = split == name
+        loss = N.row_losses("bce", N.forward(cfg.arch, params, x[here]), y[here]).mean()
+        last = next(h for h in result.history if h["epoch"] == 3 and h["split"] == name)
+        assert np.isclose(last["loss"], loss) and last["n"] == here.sum()
     assert len(result.history) == 6
 
 
 def test_learns_on_many_shards_and_resumes(spark, tmp_path):
     df, *_ = _rows(spark, 2000, 1)
-    cfg = _cfg(rows_per_shard=400, epochs=6, optimizer=N.Optimizer("adam", 0.01))
+    cfg = _cfg(shards=5, epochs=6, optimizer=N.Optimizer("adam", 0.01))
     run = str(tmp_path / "run")
     first = train(spark, df, cfg, run, stop_after=2)
     assert first.epochs_done == 2
@@ -55,18 +60,44 @@ def test_learns_on_many_shards_and_resumes(spark, tmp_path):
     assert test[-1]["accuracy"] > 0.85 and test[-1]["loss"] < test[0]["loss"]
 
 
-def test_multi_epoch_rounds_still_checkpoint_every_epoch(spark, tmp_path):
+def test_rounds_of_several_epochs_record_and_checkpoint_every_epoch(spark, tmp_path):
     df, *_ = _rows(spark, 300, 2)
     run = str(tmp_path / "run")
-    cfg = _cfg(epochs=5, epochs_per_round=3)
-    whole = train(spark, df, cfg, run)
-    points = sorted(r.at for r in spark.read.parquet(f"{run}/checkpoints").select("at").distinct().collect())
+    whole = train(spark, df, _cfg(shards=3, epochs=5, epochs_per_round=3), run)
+    points = [r.epoch for r in spark.read.parquet(f"{run}/checkpoints").orderBy("epoch").collect()]
     assert points == [1, 2, 3, 4, 5]
-    assert [h["epoch"] for h in whole.history if h["split"] == "train"] == [1, 2, 3, 4, 5]
-    # Resuming from the epoch-2 checkpoint reproduces the uninterrupted run exactly.
+    assert [(h["epoch"], h["split"], h["n"]) for h in whole.history] == [
+        (e, s, n) for e in range(1, 6) for s, n in (("test", 60), ("train", 240))]
+
+
+def test_stopped_run_ends_like_an_uninterrupted_one_and_a_finished_run_starts_afresh(spark, tmp_path):
+    df, *_ = _rows(spark, 300, 2)
+    cfg = _cfg(shards=3, epochs=4, optimizer=N.Optimizer("adam", 0.01))
+    whole = train(spark, df, cfg, str(tmp_path / "whole"))
     stopped = str(tmp_path / "stopped")
     train(spark, df, cfg, stopped, stop_after=2)
     resumed = train(spark, df, cfg, stopped)
     assert resumed.resumed_from == 2
+    again = train(spark, df, cfg, stopped)
+    assert again.resumed_from is None and len(again.history) == 8
     for k in whole.params:
-        assert np.allclose(whole.params[k], resumed.params[k])
+        assert np.allclose(whole.params[k], resumed.params[k]) and np.allclose(whole.params[k], again.params[k])
+
+
+def test_another_configuration_does_not_resume(spark, tmp_path):
+    df, *_ = _rows(spark, 100, 3)
+    run = str(tmp_path / "run")
+    train(spark, df, _cfg(), run, stop_after=1)
+    assert train(spark, df, _cfg(batch_size=16), run).resumed_from is None
+
+
+def test_every_shard_has_a_partition_of_its_own(spark):
+    df, *_ = _rows(spark, 2000, 4)
+    sizes = deal_shards(df, _cfg(shards=16)).groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) == 16 and max(r["count"] for r in sizes) < 200
+
+
+def test_more_shards_than_rows(spark, tmp_path):
+    df, *_ = _rows(spark, 6, 5)
+    result = train(spark, df, _cfg(shards=8), str(tmp_path / "run"))
+    assert [h["epoch"] for h in result.history if h["split"] == "train"] == [1, 2, 3]
