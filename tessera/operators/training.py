@@ -1,7 +1,7 @@
 """Distributed training of the networks in :mod:`tessera.operators.networks`.
 
-Training rows are dealt into ``shards`` by a hash of their key, one shard per partition. In a round
-every shard trains on its own rows, starting from the common weights, for ``epochs_per_round``
+Rows are dealt into ``shards`` by a hash of their key, one shard per partition. In a round
+every shard trains on its own training rows, starting from the common weights, for ``epochs_per_round``
 epochs; the weights after each epoch are averaged over the shards by their row counts (local SGD
 with model averaging). A shard takes its share of each mini-batch, so an epoch has as many steps as
 sequential training, and one shard is exactly sequential training. The averaged weights of every
@@ -131,9 +131,9 @@ def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBa
 
 
 def deal_shards(rows: DataFrame, cfg: TrainConfig) -> DataFrame:
-    """Training rows dealt into ``cfg.shards`` partitions by a hash of their key, and checkpointed."""
+    """Rows dealt into ``cfg.shards`` partitions by a hash of their key, split by split, and checkpointed."""
     shard = F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), F.lit(cfg.shards)).cast("int")
-    return checkpointed(rows.repartitionById(cfg.shards, shard))
+    return checkpointed(rows.repartitionById(cfg.shards, shard).sortWithinPartitions("split"))
 
 
 def epoch_order(seed: int, epoch) -> F.Column:
@@ -149,7 +149,7 @@ def _fit_round(shards: DataFrame, cfg: TrainConfig, start: _State, first: int, l
     def fit(batches):
         return _as_batches(_fit_epochs(*known.value, batches), schema)
 
-    ordered = (shards.withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    ordered = (shards.filter(F.col("split") == "train").withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(last))))
                .sortWithinPartitions("epoch", epoch_order(cfg.seed, F.col("epoch")), "key").select("epoch", "x", "y"))
     rows = ordered.mapInArrow(fit, "epoch int, n long, state binary, t long").collect()
     known.unpersist()
@@ -163,9 +163,9 @@ def _fit_round(shards: DataFrame, cfg: TrainConfig, start: _State, first: int, l
     return out
 
 
-def _evaluate(data: DataFrame, cfg: TrainConfig, states: list[_State]) -> list[list[dict]]:
+def _evaluate(shards: DataFrame, cfg: TrainConfig, states: list[_State]) -> list[list[dict]]:
     """Loss and accuracy on all rows of each split for each of the states, in one pass over the rows."""
-    known = data.sparkSession.sparkContext.broadcast((cfg, [s.params for s in states]))
+    known = shards.sparkSession.sparkContext.broadcast((cfg, [s.params for s in states]))
     schema = pa.schema({"at": pa.int32(), "split": pa.string(), "n": pa.int64(), "loss": pa.float64(),
                         "correct": pa.int64()})
 
@@ -184,13 +184,15 @@ def _evaluate(data: DataFrame, cfg: TrainConfig, states: list[_State]) -> list[l
         return _as_batches(({"at": at, "split": split, "n": s[0], "loss": s[1], "correct": s[2]}
                             for (at, split), s in sums.items()), schema)
 
-    sums = data.select("split", "x", "y").mapInArrow(score, "at int, split string, n long, loss double, correct long")
-    rows = sums.groupBy("at", "split").agg(*[F.sum(c).alias(c) for c in ("n", "loss", "correct")]).collect()
+    sums = shards.select("split", "x", "y").mapInArrow(
+        score, "at int, split string, n long, loss double, correct long").toPandas()
     known.unpersist()
     classify = cfg.loss in ("bce", "softmax_ce")
-    return [[{"split": r["split"], "n": r["n"], "loss": r["loss"] / r["n"],
-              "accuracy": r["correct"] / r["n"] if classify else None}
-             for r in sorted(rows, key=lambda r: r["split"]) if r["at"] == at] for at in range(len(states))]
+    history: list[list[dict]] = [[] for _ in states]
+    for (at, split), s in sums.groupby(["at", "split"])[["n", "loss", "correct"]].sum().iterrows():
+        history[at].append({"split": split, "n": int(s["n"]), "loss": float(s["loss"] / s["n"]),
+                            "accuracy": float(s["correct"] / s["n"]) if classify else None})
+    return history
 
 
 def _checkpoints(spark: SparkSession, run_dir: str) -> DataFrame | None:
@@ -215,8 +217,7 @@ def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
     as an interruption would.
     """
     ship_package(spark)
-    data = data.select("key", "x", F.col("y").cast("double"), "split")
-    shards = deal_shards(data.filter(F.col("split") == "train").select("key", "x", "y"), cfg)
+    shards = deal_shards(data.select("key", "x", F.col("y").cast("double"), "split"), cfg)
     start = N.flatten(N.initial_params(cfg.arch, cfg.init, cfg.seed), cfg.arch)
     state, epoch, resumed = _State(start, np.zeros_like(start), np.zeros_like(start)), 0, None
     last = _latest(spark, run_dir)
@@ -227,7 +228,7 @@ def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
     end = cfg.epochs if stop_after is None else min(cfg.epochs, stop_after)
     while epoch < end:
         states = _fit_round(shards, cfg, state, epoch + 1, min(epoch + cfg.epochs_per_round, end))
-        scores = _evaluate(data, cfg, states)
+        scores = _evaluate(shards, cfg, states)
         points = [(run, epoch + i, repr(cfg), s.params.tolist(), s.opt_m.tolist(), s.opt_v.tolist(), s.t, h)
                   for i, (s, h) in enumerate(zip(states, scores), 1)]
         spark.createDataFrame(points, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(
