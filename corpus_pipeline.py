@@ -16,6 +16,7 @@ from tessera.llm.near_dedup import BROADCAST_ROWS, near_duplicate_groups
 from tessera.llm.packing import pack_pieces, token_pieces
 from tessera.llm.quality import score_quality
 from tessera.llm.queries import END_ID, GOOD_QUALITY, SEQUENCE_TOKENS, tokenizer_file
+from tessera.operators.ranking import global_rank
 from tessera.session import read_table, stored
 
 #: Names a row within a stage; documents may repeat or lack their id.
@@ -23,14 +24,21 @@ _ROW = "_document_row"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """Number the rows of a stored table. A scan gives the same numbers every time it runs."""
-    return docs.withColumn(_ROW, F.monotonically_increasing_id())
+    """Number the rows of a stored table by their file and their place in it.
 
+    Every scan gives the same numbers, however it splits the files among tasks.
+    """
+    files = docs.select(F.col("_metadata.file_path").alias("_file")).distinct()
+    files = stored(global_rank(files, ["_file"]).select("_file", F.col("rank").alias("_file_number")), "pipeline-files")
+    placed = docs.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_place"))
+    return placed.join(_beside(files), "_file").select(
+        *docs.columns, (F.shiftleft("_file_number", 33) + F.col("_place")).alias(_ROW))
 
-def _kept(docs: DataFrame, decisions: DataFrame, condition: Column) -> DataFrame:
-    """The rows of ``docs`` whose decision meets the condition."""
+
+def _kept(numbered: DataFrame, decisions: DataFrame, condition: Column) -> DataFrame:
+    """The rows of ``numbered`` whose decision meets the condition."""
     rows = stored(decisions.filter(condition).select(_ROW), "pipeline-kept")
-    return _numbered(docs).join(_beside(rows), _ROW, "left_semi").drop(_ROW)
+    return numbered.join(_beside(rows), _ROW, "left_semi").drop(_ROW)
 
 
 def _beside(rows: DataFrame) -> DataFrame:
@@ -43,26 +51,28 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     numbered = _numbered(docs)
     labels = read_table(spark, sf_dir, "labels")
     named = numbered.select("doc_id", _ROW).join(labels, "doc_id").select(_ROW, "quality")
-    return _kept(docs, score_quality(numbered, named, id_col=_ROW), F.col("score") >= GOOD_QUALITY)
+    return _kept(numbered, score_quality(numbered, named, id_col=_ROW), F.col("score") >= GOOD_QUALITY)
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of equal texts: the one with the largest id."""
-    numbered = _numbered(docs).withColumn("_key", F.struct("doc_id", _ROW))
-    groups = exact_groups(numbered, id_col="_key").select(F.col(f"_key.{_ROW}").alias(_ROW), "kept")
-    return _kept(docs, groups, F.col("kept"))
+    numbered = _numbered(docs)
+    groups = exact_groups(numbered.withColumn("_key", F.struct("doc_id", _ROW)), id_col="_key")
+    return _kept(numbered, groups.select(F.col(f"_key.{_ROW}").alias(_ROW), "kept"), F.col("kept"))
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _kept(docs, near_duplicate_groups(_numbered(docs), id_col=_ROW), F.col("kept"))
+    numbered = _numbered(docs)
+    return _kept(numbered, near_duplicate_groups(numbered, id_col=_ROW), F.col("kept"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
-    copies = stored(mix_sources(_numbered(docs), id_col=_ROW).filter("copies > 0").select(
+    numbered = _numbered(docs)
+    copies = stored(mix_sources(numbered, id_col=_ROW).filter("copies > 0").select(
         _ROW, F.col("copies").alias("_copies")), "pipeline-copies")
-    repeated = _numbered(docs).join(_beside(copies), _ROW)
+    repeated = numbered.join(_beside(copies), _ROW)
     return repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).select(*docs.columns)
 
 

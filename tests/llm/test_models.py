@@ -120,3 +120,17 @@ def test_pipeline(spark, small_dir, table):
         rows = docs.count()
     packed = corpus_pipeline.packed(spark, docs, small_dir)
     assert packed.filter("piece = 0").count() == rows
+
+
+def test_copies_go_when_scans_split_anew(spark, tmp_path):
+    """Executors that come or go between two scans change how Spark deals files to tasks."""
+    setting = "spark.sql.files.minPartitionNum"
+    rows = spark.createDataFrame([(i, f"text {i % 20}") for i in range(40)], "doc_id long, text string")
+    rows.repartition(8).write.parquet(str(tmp_path / "docs"))
+    try:
+        spark.conf.set(setting, "1")
+        kept = corpus_pipeline.without_copies(spark, spark.read.parquet(str(tmp_path / "docs")), "")
+        spark.conf.set(setting, "8")
+        assert sorted(r.doc_id for r in kept.collect()) == list(range(20, 40))
+    finally:
+        spark.conf.unset(setting)
