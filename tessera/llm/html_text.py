@@ -32,6 +32,8 @@ _ASIDE_NAMES = frozenset(
     "sharing social related recommended pagination pager contentinfo masthead search skip toolbar widget".split())
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark output q "
                     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
+#: Elements that can stand in a head; the start of any other ends it.
+_IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element that the start of another one ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
@@ -65,7 +67,11 @@ class _Page(HTMLParser):
         self.silent = self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in ("html", "body"):
+        if self.open and self.open[0][0] == "head" and tag not in _IN_HEAD:
+            if tag != "body" and any(t in ("template", "noscript") for t, _ in self.open):
+                return
+            self._close({"head"}, frozenset())
+        if tag in ("html", "body") or tag == "head" and self.open:
             return
         if tag not in _INLINE and tag not in _SILENT:
             self._close({"p"}, _SCOPE)
@@ -127,6 +133,8 @@ class _Page(HTMLParser):
             self._close({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self._pop()
         if self.silent:
             return
         self.block.parts.append(data)

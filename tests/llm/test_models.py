@@ -102,6 +102,11 @@ def test_main_text():
     assert [main_text(t) for t in (None, "", "<div", "plain", "<p>a<p>b")] == ["", "", "<div", "plain", "a\nb"]
 
 
+@pytest.mark.parametrize("start", ["<body><p>", "<p>", "", "</head><p>", "<noscript><p>No scripts</p></noscript><body>"])
+def test_main_text_after_an_open_head(start):
+    assert main_text(f"<html><head><meta charset=utf-8><title>T</title>{start}Some text.") == "Some text."
+
+
 def test_extract_replaces_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, None, None)], "page_id long, html string, text string")
     got = extract_main_text(pages)
