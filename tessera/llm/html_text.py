@@ -163,18 +163,24 @@ def _measure(page: _Page) -> None:
             block.parent.total += block.density
 
 
-def _texts(block: _Block, kept: set[int] | None) -> Iterator[str]:
-    """Text between block limits, in page order; ``kept`` names the blocks to enter (None: all)."""
+def _texts(block: _Block, kept: set[int]) -> Iterator[str]:
+    """Text between block limits, in page order; ``kept`` names the blocks to enter."""
     run: list[str] = []
-    for part in block.parts:
-        if isinstance(part, str):
-            run.append(part)
+    entered = [iter(block.parts)]  # pages nest deeper than calls can
+    while entered:
+        for part in entered[-1]:
+            if isinstance(part, str):
+                run.append(part)
+                continue
+            yield "".join(run)
+            run = []
+            if id(part) in kept:
+                entered.append(iter(part.parts))
+                break
         else:
+            entered.pop()
             yield "".join(run)
             run = []
-            if kept is None or id(part) in kept:
-                yield from _texts(part, kept)
-    yield "".join(run)
 
 
 def main_text(html: str | None) -> str:

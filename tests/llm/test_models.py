@@ -107,6 +107,11 @@ def test_main_text_after_an_open_head(start):
     assert main_text(f"<html><head><meta charset=utf-8><title>T</title>{start}Some text.") == "Some text."
 
 
+def test_main_text_of_deeply_nested_blocks():
+    lines = [f"Line {i} of a long page." for i in range(5000)]
+    assert main_text("".join(f"<div>{line}" for line in lines)).split("\n") == lines
+
+
 def test_extract_replaces_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, None, None)], "page_id long, html string, text string")
     got = extract_main_text(pages)
