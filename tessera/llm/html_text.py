@@ -1,9 +1,10 @@
 """Main text of web pages by composite text density.
 
-Menus, adverts, forms and the like are taken out by tag and by the names in class, id and role.
-For every remaining block, density is characters per tag, lowered where links hold much of the
-text. A block that sums the densities of its children highest is the heart of the page; the lowest
-density on the way from the body to it is the bar that text elsewhere has to pass.
+Menus, adverts and the like are taken out by tag, and by the names in class, id and role unless these
+name much of the page. For every block, density is characters per tag, lowered where links hold much
+of the text. A block that sums the densities of its children highest is the heart of the page; the
+lowest density on the way from the body to it, with all that the page holds, is the bar for text
+elsewhere.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from tessera.session import ship_package
 _SILENT = frozenset("script style noscript template head title iframe object svg math canvas audio video select "
                     "datalist textarea".split())
 #: Elements for navigation, notices and input rather than the article.
-_ASIDE = frozenset("nav footer aside form button menu dialog".split())
-#: Words in class, id or role that mark such parts.
+_ASIDE = frozenset("nav footer aside button menu dialog".split())
+#: Words in class, id or role that hint at such parts; so does a form.
 _ASIDE_NAMES = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation "
     "menu breadcrumb breadcrumbs footer sidebar complementary aside comment comments disqus respond replies reply "
@@ -34,41 +35,62 @@ _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em f
                     "rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split())
 #: Elements that can stand in a head; the start of any other ends it.
 _IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: Elements whose id is no hint to their use: it often repeats a title or marks a place in the text.
+_ANCHORS = _INLINE | frozenset("h1 h2 h3 h4 h5 h6 p li dt dd tr td th figure pre blockquote".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: An open element that the start of another one ends.
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = frozenset("html body table ul ol dl div article section main td th".split())
+_WITHIN_LINE = _INLINE | {"button"}
 _NAME = re.compile(r"[a-z]+")
 
 
 class _Block:
-    """A block element: its text and child blocks in order, and what its density needs."""
+    """A block element: its text and child blocks in order, and what its density needs.
 
-    __slots__ = ("tag", "parent", "parts", "children", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    ``hints`` are names that speak against it, ``titled`` those from a section's id, and ``aside`` says
+    that it is left out. An inline element is a block of its own only if it may be left out.
+    """
+
+    __slots__ = ("tag", "parent", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total",
+                 "hints", "titled", "aside", "text", "articles")
 
     def __init__(self, tag: str, parent: _Block | None) -> None:
         self.tag, self.parent = tag, parent
         self.parts: list[str | _Block] = []
-        self.children: list[_Block] = []
+        self.hints: set[str] = set()
+        self.titled: set[str] = set()
+        self.aside = False
+        self.text = self.articles = 0
         self.chars = self.link_chars = self.link_tags = 0
         self.tags = 1
         self.density = self.total = 0.0
 
 
+def _hints(value: str) -> set[str]:
+    """The names in an attribute that contain a word for boilerplate, without their digits."""
+    value = value.lower()
+    if _ASIDE_NAMES.isdisjoint(_NAME.findall(value)):
+        return set()
+    names = (_NAME.findall(name) for name in value.split())
+    return {"-".join(words) for words in names if not _ASIDE_NAMES.isdisjoint(words)}
+
+
 class _Page(HTMLParser):
-    """Builds the tree of blocks; parts that are not the article's are left out."""
+    """Builds the tree of blocks, with what hints at parts that are not the article's."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.root = self.block = _Block("body", None)
         self.blocks = [self.root]
-        self.open: list[tuple[str, bool]] = []  # open elements: tag, and whether it silences what it holds
+        # Open elements: tag, whether it silences what it holds, and whether it is a block.
+        self.open: list[tuple[str, bool, bool]] = []
         self.silent = self.links = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open and self.open[0][0] == "head" and tag not in _IN_HEAD:
-            if tag != "body" and any(t in ("template", "noscript") for t, _ in self.open):
+            if tag != "body" and any(t in ("template", "noscript") for t, *_ in self.open):
                 return
             self._close({"head"}, frozenset())
         if tag in ("html", "body") or tag == "head" and self.open:
@@ -85,29 +107,38 @@ class _Page(HTMLParser):
                 if tag == "hr":
                     self.block.parts.append(_Block("hr", self.block))
             return
-        silent = tag in _SILENT or tag in _ASIDE or (
-            tag == "header" and not any(t in ("article", "main", "section") for t, _ in self.open))
-        if not silent and tag not in ("article", "main"):
-            for name, value in attrs:
-                if name in ("class", "id", "role") and value and not _ASIDE_NAMES.isdisjoint(_NAME.findall(value.lower())):
-                    silent = True
-                elif name == "hidden" or (name == "aria-hidden" and value == "true"):
-                    silent = True
-        self.open.append((tag, silent))
+        silent, hints, titled = tag in _SILENT, {f"form {len(self.blocks)}"} if tag == "form" else set(), set()
+        for name, value in attrs:
+            if name in ("class", "id", "role") and value:
+                found = _hints(value)
+                if name != "id" or tag not in _ANCHORS and tag != "section":
+                    hints |= found
+                elif found and tag == "section" and not any(t in ("article", "main") for t, *_ in self.open):
+                    titled |= found
+            elif tag not in ("article", "main") and (name == "hidden" or name == "aria-hidden" and value == "true"):
+                silent = True
+        aside = tag in _ASIDE or (
+            tag == "header" and not any(t in ("article", "main", "section") for t, *_ in self.open))
+        is_block = tag not in _INLINE or bool(hints)
+        self.open.append((tag, silent, is_block))
         self.silent += silent
         if self.silent:
             return
-        if tag in _INLINE:
-            self.block.tags += 1
-            if tag == "a":
-                self.links += 1
-                self.block.link_tags += 1
-        else:
+        if is_block:
             block = _Block(tag, self.block)
+            block.aside = aside
+            if tag in ("article", "main"):
+                block.articles = int(tag == "main" or not hints)  # comments can be articles, too
+            else:
+                block.hints, block.titled = hints, titled
             self.block.parts.append(block)
-            self.block.children.append(block)
             self.blocks.append(block)
             self.block = block
+        else:
+            self.block.tags += 1
+        if tag == "a":
+            self.links += 1
+            self.block.link_tags += 1
 
     def _close(self, tags: set[str], scope: frozenset[str]) -> None:
         """Close the innermost open element with one of ``tags``, unless one of ``scope`` is nearer."""
@@ -120,16 +151,16 @@ class _Page(HTMLParser):
                 return
 
     def _pop(self) -> None:
-        tag, silent = self.open.pop()
+        tag, silent, is_block = self.open.pop()
         if not self.silent:
             if tag == "a":
                 self.links -= 1
-            elif tag not in _INLINE:
+            if is_block:
                 self.block = self.block.parent or self.root
         self.silent -= silent
 
     def handle_endtag(self, tag: str) -> None:
-        if any(t == tag for t, _ in self.open):
+        if any(t == tag for t, *_ in self.open):
             self._close({tag}, frozenset())
 
     def handle_data(self, data: str) -> None:
@@ -144,8 +175,36 @@ class _Page(HTMLParser):
             self.block.link_chars += size
 
 
+def _set_aside(page: _Page) -> None:
+    """Mark the blocks that are not the article's.
+
+    Names are only hints: a block that holds an article stays, and a name whose blocks together hold
+    most of the page's text says nothing there. Text of links does not count. Forms are judged one by one.
+    """
+    for block in reversed(page.blocks):
+        block.text += block.chars - block.link_chars
+        if block.parent is not None and not block.aside:
+            block.parent.text += block.text
+            block.parent.articles += block.articles
+    most = page.root.text / 2
+    held: dict[str, int] = {}
+    above: dict[int, set[str]] = {id(page.root): set()}
+    for block in page.blocks[1:]:
+        if page.root.articles:
+            block.hints |= block.titled
+        outer = above[id(block.parent)]
+        for name in block.hints - outer:
+            held[name] = held.get(name, 0) + block.text
+        above[id(block)] = outer | block.hints if block.hints and block.tag != "form" else outer
+    for block in page.blocks[1:]:
+        block.aside |= block.parent.aside or not block.articles and any(held[name] <= most for name in block.hints)
+
+
 def _measure(page: _Page) -> None:
-    """Density of every block, and the sum over its children; children come after their parents."""
+    """Density of every block, and the sum over its children; children come after their parents.
+
+    Parts set aside count in the densities of the blocks around them, not in the sums.
+    """
     for block in reversed(page.blocks):
         if block.parent is not None:
             for name in ("chars", "tags", "link_chars", "link_tags"):
@@ -159,28 +218,29 @@ def _measure(page: _Page) -> None:
         base = math.log(block.chars / plain * block.link_chars + body_links * block.chars + math.e)
         ratio = block.chars / max(block.link_chars, 1) * block.tags / max(block.link_tags, 1)
         block.density = block.chars / block.tags * max(math.log(max(ratio, 1.0)) / math.log(max(base, 1.0 + 1e-9) + 1.0), 0.0)
-        if block.parent is not None:
+        if block.parent is not None and not block.aside:
             block.parent.total += block.density
 
 
 def _texts(block: _Block, kept: set[int]) -> Iterator[str]:
     """Text between block limits, in page order; ``kept`` names the blocks to enter."""
     run: list[str] = []
-    entered = [iter(block.parts)]  # pages nest deeper than calls can
+    entered = [(block, iter(block.parts))]  # pages nest deeper than calls can
     while entered:
-        for part in entered[-1]:
+        for part in entered[-1][1]:
             if isinstance(part, str):
                 run.append(part)
                 continue
-            yield "".join(run)
-            run = []
+            if part.tag not in _WITHIN_LINE:
+                yield "".join(run)
+                run = []
             if id(part) in kept:
-                entered.append(iter(part.parts))
+                entered.append((part, iter(part.parts)))
                 break
         else:
-            entered.pop()
-            yield "".join(run)
-            run = []
+            if entered.pop()[0].tag not in _WITHIN_LINE:
+                yield "".join(run)
+                run = []
 
 
 def main_text(html: str | None) -> str:
@@ -188,8 +248,9 @@ def main_text(html: str | None) -> str:
     page = _Page()
     page.feed(html or "")
     page.close()
+    _set_aside(page)
     _measure(page)
-    best = max(page.blocks, key=lambda b: b.total)
+    best = max((b for b in page.blocks if not b.aside), key=lambda b: b.total)
     bar, path = best.density, best
     while path is not None:
         bar = min(bar, path.density)
@@ -208,6 +269,8 @@ def main_text(html: str | None) -> str:
     before = True
     for block in page.blocks[1:]:
         before &= block is not whole
+        if block.aside:
+            continue
         if id(block.parent) in inside:
             inside.add(id(block))
             kept.add(id(block))

@@ -112,6 +112,22 @@ def test_main_text_of_deeply_nested_blocks():
     assert main_text("".join(f"<div>{line}" for line in lines)).split("\n") == lines
 
 
+SENTENCE = "This sentence stands for the text of a long article, which goes on for a while."
+MENU = "<div class=menu><a href=a>One</a> <a href=b>Two</a></div>"
+
+
+@pytest.mark.parametrize("page", [
+    "<div class=content-sidebar-wrap><article>{0}{1}</article></div><div class=sidebar>Other</div>",
+    "<div class=has-sidebar><main>{0}{1}</main></div>",
+    "<span class=social><div>{0}{1}</div></span>",
+    "<form action=/>{0}{1}</form><form>Your name</form>",
+    "<article>{0}<section id=related-work>{1}</section></article><section id=comments>Other</section>"])
+def test_names_are_only_hints(page):
+    first, second = (f"<h2 id=search>{name}</h2>" + f"<p>{SENTENCE}</p>" * 3 for name in ("Search", "Related"))
+    want = ["Search", *[SENTENCE] * 3, "Related", *[SENTENCE] * 3]
+    assert main_text(MENU + page.format(first, second)).split("\n") == want
+
+
 def test_extract_replaces_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, None, None)], "page_id long, html string, text string")
     got = extract_main_text(pages)
