@@ -4,7 +4,7 @@ Menus, adverts and the like are taken out by tag, and by the names in class, id
 name much of the page. For every block, density is characters per tag, lowered where links hold much
 of the text. A block that sums the densities of its children highest is the heart of the page; the
 lowest density on the way from the body to it, with all that the page holds, is the bar for text
-elsewhere.
+elsewhere. Where no element marks the article, other blocks with few links belong to it as well.
 """
 
 from __future__ import annotations
@@ -42,6 +42,8 @@ _VOID = frozenset("area base br col embed hr img input link meta param source tr
 _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
              "th": {"td", "th"}, "option": {"option"}}
 _SCOPE = frozenset("html body table ul ol dl div article section main td th".split())
+#: Share of a block's text that links hold at most when it is part of an article.
+LINKED = 1 / 3
 _WITHIN_LINE = _INLINE | {"button"}
 _NAME = re.compile(r"[a-z]+")
 
@@ -260,18 +262,20 @@ def main_text(html: str | None) -> str:
     while path is not None:
         whole = path if path.tag in ("article", "main") else whole
         path = path.parent
-    # Enter the blocks on the way to it, all that it holds, and what is dense enough beside it. The
-    # page's title may stand outside, before the text.
+    # Enter the blocks on the way to it, all that it holds, and what is dense enough beside it. An
+    # article may come in several parts, some with shorter paragraphs than others: a part is known by
+    # its few links. The page's title may stand outside, before the text.
     kept, inside, path = {id(page.root)}, {id(whole)}, whole
     while path is not None:
         kept.add(id(path))
         path = path.parent
-    before = True
+    before, marked = True, whole.tag in ("article", "main")
     for block in page.blocks[1:]:
         before &= block is not whole
         if block.aside:
             continue
-        if id(block.parent) in inside:
+        part = block.chars and block.link_chars <= LINKED * block.chars and (block.articles or not marked)
+        if id(block.parent) in inside or id(block.parent) in kept and part:
             inside.add(id(block))
             kept.add(id(block))
         elif id(block.parent) in kept and (block.density >= bar > 0 or before and block.tag == "h1"):

@@ -121,13 +121,23 @@ MENU = "<div class=menu><a href=a>One</a> <a href=b>Two</a></div>"
     "<div class=has-sidebar><main>{0}{1}</main></div>",
     "<span class=social><div>{0}{1}</div></span>",
     "<form action=/>{0}{1}</form><form>Your name</form>",
-    "<article>{0}<section id=related-work>{1}</section></article><section id=comments>Other</section>"])
+    "<div class=elementor-widget-container>{0}</div><div class=elementor-widget-container>{1}</div>",
+    "<article>{0}<section id=related-work>{1}</section></article><section id=comments>Other</section>",
+    "<section id=intro>{0}</section><section id=search>{1}</section>"])
 def test_names_are_only_hints(page):
     first, second = (f"<h2 id=search>{name}</h2>" + f"<p>{SENTENCE}</p>" * 3 for name in ("Search", "Related"))
     want = ["Search", *[SENTENCE] * 3, "Related", *[SENTENCE] * 3]
     assert main_text(MENU + page.format(first, second)).split("\n") == want
 
 
+@pytest.mark.parametrize("tag", ["div", "section"])
+@pytest.mark.parametrize("menu", ["", "<nav><a href=a>One</a></nav>", "<div><a href=a>One</a> <a href=b>Two</a></div>"])
+def test_main_text_in_several_parts(tag, menu):
+    parts = [[f"{size} " + "word " * (size // 5)] * 10 for size in (300, 250, 250, 40)]
+    page = "".join(f"<{tag}>" + "".join(f"<p>{p}</p>" for p in part) + f"</{tag}>" for part in parts)
+    assert main_text(menu + page + menu).split("\n") == [p.strip() for part in parts for p in part]
+
+
 def test_extract_replaces_columns(spark):
     pages = spark.createDataFrame([(1, PAGE, "old"), (1, None, None)], "page_id long, html string, text string")
     got = extract_main_text(pages)
