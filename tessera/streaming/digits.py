@@ -35,13 +35,14 @@ def settle_batch(spark: SparkSession, files: DataFrame, batch_id: int, out: str)
     decode_idx_files(new).write.mode("overwrite").parquet(f"{landed_path}/batch={batch_id}")
     landed = spark.read.parquet(landed_path)
     status = landed.filter(F.col("row_kind") == "file").select("batch", "shard")
-    touched = [r["shard"] for r in status.filter(F.col("batch") == batch_id).select("shard").distinct().collect()]
-    if not touched:
+    touched = status.filter(F.col("batch") == batch_id).select("shard").distinct()
+    if touched.isEmpty():
         return
-    batches = [r["batch"] for r in status.filter(F.col("shard").isin(touched)).select("batch").distinct().collect()]
+    # Batches that hold a file of a touched shard: only their folders are read.
+    batches = status.join(touched, "shard", "left_semi").select("batch").distinct()
     # Files whose names name no shard are settled (quarantined) in the batch that brought them.
-    pending = landed.filter((F.col("batch").isin(batches) & F.col("shard").isin([t for t in touched if t]))
-                            | ((F.col("batch") == batch_id) & F.col("shard").isNull()))
+    pending = landed.join(batches, "batch", "left_semi").join(touched, "shard", "left_semi").unionByName(
+        landed.filter((F.col("batch") == batch_id) & F.col("shard").isNull()))
     for path in (images_path, quarantine_path):
         prior = _other_batches(read_if_exists(spark, path), batch_id)
         if prior is not None:

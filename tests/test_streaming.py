@@ -56,6 +56,20 @@ def test_idx_stream_holds_a_shard_until_its_partner_lands(spark, tmp_path):
     assert sd.stream_idx_ingest(spark, str(landing), out, ck).count() == 3
 
 
+def test_idx_batches_settle_without_collecting_shard_names(spark, tmp_path, monkeypatch):
+    images = encode_idx_images(np.zeros((2, 28, 28), np.uint8))
+    labels = encode_idx_labels(np.array([1, 2], np.uint8), True)
+    batches = [spark.createDataFrame(rows, "path string, content binary") for rows in (
+        [("s/a-images-idx3-ubyte", images), ("s/b-images-idx3-ubyte", images)],
+        [("s/a-labels-idx1-ubyte.gz", labels), ("unnamed", labels)])]
+    out = str(tmp_path / "out")
+    with monkeypatch.context() as patch:
+        patch.setattr(type(batches[0]), "collect", lambda self: pytest.fail("rows were collected"))
+        for number, batch in enumerate(batches):
+            sd.settle_batch(spark, batch, number, out)
+    assert {(r.shard, r.label) for r in spark.read.parquet(f"{out}/images").collect()} == {("s/a", 1), ("s/a", 2)}
+
+
 def test_run_metrics_and_volume_count_every_row(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     rows = pq.read_table(f"{data_dir}/scored_rows.parquet")
