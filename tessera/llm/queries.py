@@ -11,6 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.alignment import align_tokenizers
+from tessera.llm.divergence import audit_sources
 from tessera.llm.exact_dedup import exact_groups
 from tessera.llm.html_text import extract_main_text
 from tessera.llm.language import fit_language_model, predict_language, vocabulary_pieces
@@ -104,3 +106,14 @@ def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     write_token_files(read_table(spark, data_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"), END_ID)
     return read_token_files(spark, path).select(
         F.col("id").alias("doc_id"), "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the word use of every source lies from the other sources of its language, and in which terms."""
+    return audit_sources(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level and a word-piece tokenizer align in every document."""
+    return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                            tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
