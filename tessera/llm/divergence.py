@@ -13,11 +13,14 @@ a correction for every term that stands in either.
 from __future__ import annotations
 
 import heapq
+import itertools
 import re
 import zlib
+from bisect import bisect_left
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -50,16 +53,20 @@ _FINDING_SQL = "group int, other int, term string, value bigint"
 
 def _runs(index: dict[int, tuple[Counter, Counter]], shards: int) -> Iterator[pa.RecordBatch]:
     """An index as slices of term-sorted runs, one run for each shard."""
-    dealt = defaultdict(list)
-    for group, (counts, texts) in index.items():
-        for term, count in counts.items():
-            dealt[zlib.crc32(term) % shards].append((term, group, count, texts[term]))
-    for shard, postings in dealt.items():
-        postings.sort()
-        for at in range(0, len(postings), SLICE_TERMS):
-            terms, groups, counts, texts = zip(*postings[at:at + SLICE_TERMS])
-            yield pa.RecordBatch.from_pydict({"shard": [shard], "first": [terms[0]], "terms": [terms],
-                                              "groups": [groups], "counts": [counts], "texts": [texts]}, schema=_RUN)
+    terms = [term for counts, _ in index.values() for term in counts]
+    postings = pa.table({
+        "shard": np.fromiter(map(zlib.crc32, terms), np.int64, len(terms)) % shards,
+        "terms": pa.array(terms, pa.binary()),
+        "groups": np.repeat(np.array(list(index), np.int32), [len(counts) for counts, _ in index.values()]),
+        "counts": pa.array([n for counts, _ in index.values() for n in counts.values()], pa.int64()),
+        "texts": pa.array([texts[term] for counts, texts in index.values() for term in counts], pa.int64())})
+    postings = postings.take(pc.sort_indices(postings, [("shard", "ascending"), ("terms", "ascending")])).combine_chunks()
+    shard = postings.column("shard").to_numpy()
+    for lo, hi in zip(np.searchsorted(shard, np.arange(shards)).tolist(), np.searchsorted(shard, np.arange(shards), "right").tolist()):
+        for at in range(lo, hi, SLICE_TERMS):
+            part = [c.combine_chunks() for c in postings.slice(at, min(SLICE_TERMS, hi - at)).columns[1:]]
+            lists = [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in part]
+            yield pa.RecordBatch.from_arrays([pa.array([shard[at]], pa.int32()), part[0][:1], *lists], schema=_RUN)
 
 
 def _index(batches: Iterator[pa.RecordBatch], numbers: dict, shards: int, held: int) -> Iterator[pa.RecordBatch]:
@@ -82,33 +89,41 @@ def _index(batches: Iterator[pa.RecordBatch], numbers: dict, shards: int, held:
     yield from _runs(index, shards)
 
 
-def _merged(slices: Iterator[dict]) -> Iterator[tuple]:
-    """Postings ``(term, group, count, texts)`` of all runs in term order; slices come sorted by first term."""
-    heap: list[tuple] = []
-
-    def step():
-        posting, number, rest = heap[0]
-        following = next(rest, None)
-        if following is None:
-            heapq.heappop(heap)
-        else:
-            heapq.heapreplace(heap, (following, number, rest))
-        return posting
+def _merged(slices: Iterator[list[tuple]]) -> Iterator[list[tuple]]:
+    """Postings ``(term, group, count, texts)`` of all runs in term order, each term whole in one list.
 
-    for number, piece in enumerate(slices):
-        while heap and heap[0][0][0] < piece["first"]:
-            yield step()
-        rest = zip(piece["terms"], piece["groups"], piece["counts"], piece["texts"])
-        heapq.heappush(heap, (next(rest), number, rest))
-    while heap:
-        yield step()
+    The slices come sorted by their first term, and a heap holds the open ones by their next term. Up to
+    the first term of the coming slice, every open slice gives a stretch of postings at once.
+    """
+    heap: list[tuple] = []
+    for number, coming in enumerate(itertools.chain(slices, [None])):
+        merged = []
+        while heap and (coming is None or heap[0][0] < coming[0][0]):
+            _, opened, at, postings = heapq.heappop(heap)
+            end = len(postings) if coming is None else bisect_left(postings, coming[0][:1], at)
+            merged += postings[at:end]
+            if end < len(postings):
+                heapq.heappush(heap, (postings[end][0], opened, end, postings))
+        merged.sort()
+        yield merged
+        if coming is not None:
+            heapq.heappush(heap, (coming[0][0], number, 0, coming))
+
+
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
+    for batch in batches:
+        for at in range(batch.num_rows):
+            columns = [batch.column(name).slice(at, 1).flatten() for name in ("terms", "groups", "counts", "texts")]
+            yield list(zip(*[c.to_numpy(zero_copy_only=False).tolist() for c in columns]))
 
 
 def _frequencies(batches: Iterator[pa.RecordBatch], languages: np.ndarray, least: int) -> Iterator[pa.RecordBatch]:
     """For every language, the terms in at least ``least`` of its texts with their count in each group."""
     rows = []
-    slices = (row for batch in batches for at in range(batch.num_rows) for row in batch.slice(at, 1).to_pylist())
-    for term, postings in groupby(_merged(slices), key=lambda posting: posting[0]):
+    for term, found in (group for merged in _merged(_slices(batches)) for group in groupby(merged, key=itemgetter(0))):
+        postings = list(found)
+        if sum(n for *_, n in postings) < least:
+            continue
         texts, counts = Counter(), defaultdict(Counter)
         for _, group, count, n in postings:
             lang = int(languages[group])
