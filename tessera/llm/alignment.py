@@ -30,11 +30,13 @@ from pyspark.sql import functions as F
 from tessera.session import ship_package, stored
 
 #: Bytes of text in a block of documents; a longer text is a block of its own.
-BLOCK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 21
 #: Steps of the merge in one piece.
 PIECE_STEPS = 64
-#: Distinct pieces of text that a worker keeps (about 150 MB); a full table starts anew.
-KEPT_PIECES = 200_000
+#: Distinct pieces of text that a worker keeps (about 100 MB); a full table starts anew.
+KEPT_PIECES = 120_000
+#: Pieces encoded at once; encodings take far more memory than ids.
+ENCODED_PIECES = 10_000
 
 _PIECE_START = re.compile(r"(?<=\S)(?= )")
 _DOUBLE_SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}"
@@ -113,7 +115,8 @@ class AlignedPieces:
         fresh = [piece for piece in pieces if piece not in self._numbers]
         if fresh:
             self._numbers.update(zip(fresh, range(len(self._numbers), len(self._numbers) + len(fresh))))
-            self._add(fresh)
+            for at in range(0, len(fresh), ENCODED_PIECES):
+                self._add(fresh[at:at + ENCODED_PIECES])
         return np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
 
     def _add(self, pieces: list[str]) -> None:
