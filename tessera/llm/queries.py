@@ -21,6 +21,7 @@ from tessera.llm.near_dedup import near_duplicate_groups
 from tessera.llm.neighbours import nearest_vectors
 from tessera.llm.packing import pack_pieces, token_pieces
 from tessera.llm.quality import score_quality
+from tessera.llm.repeats import remove_repeats
 from tessera.llm.sharding import assign_shards
 from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.session import read_table, scratch_dir
@@ -117,3 +118,10 @@ def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the tokens of a byte-level and a word-piece tokenizer align in every document."""
     return align_tokenizers(read_table(spark, data_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
                             tokenizer_file("piece_bpe_32k.model")).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without strings of 50 bytes that an earlier document has."""
+    return remove_repeats(read_table(spark, data_dir, "documents"), length=50).select(
+        F.col("id").alias("doc_id"), "n_bytes", "n_removed", F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))
