@@ -9,14 +9,15 @@ consecutive positions only ``COVER`` is looked at, and any two positions have a
 ``PERIOD`` at which both lie in the cover. Two equal strings of ``length`` bytes therefore show equal
 strings of ``length - PERIOD + 1`` bytes at covered positions, and only suffixes near such a tie are sorted.
 
-Both steps first settle what a task sees in its own texts and send on one document for each string, so
-a passage that stands in a third of all texts does not fill a bucket.
+Both steps first settle what a task sees in its own texts and send on one text for each string, so a
+passage that stands in a third of all texts does not fill a bucket. Of equal texts only the first is
+sorted at all.
 """
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,15 +30,21 @@ from tessera.session import default_partitions, ship_package, stored
 
 #: A perfect difference cover: every difference modulo 31 is that of two of these six.
 PERIOD, COVER = 31, np.array([1, 5, 11, 24, 25, 27])
-#: Suffixes that a task holds before it deals them to buckets.
-HELD_SUFFIXES = 1 << 21
+#: Suffixes that a task holds before it deals them to buckets (about 100 MB).
+HELD_SUFFIXES = 1 << 20
+#: Buckets for each task; a task sorts one of its buckets at a time.
+TASK_BUCKETS = 4
+#: Bytes of a digest that tell the strings of a bucket apart. A false tie costs a little work, a false
+#: repetition would cost text.
+TIE_BYTES, REPEAT_BYTES = 5, 8
 
 _BYTE_VALUE = np.random.RandomState(7).randint(1, 2**63 - 1, 256).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
-_DEALT = pa.schema({"bucket": pa.int32(), "digests": pa.binary(), "documents": pa.binary(), "places": pa.binary()})
-_DEALT_SQL = "bucket int, digests binary, documents binary, places binary"
-_PLACES = pa.schema({"document": pa.int64(), "places": pa.list_(pa.int32())})
-_PLACES_SQL = "document bigint, places array<int>"
+_DEALT = pa.schema({"bucket": pa.int32(), "digests": pa.binary(), "documents": pa.binary(), "texts": pa.binary(),
+                    "places": pa.binary()})
+_DEALT_SQL = "bucket int, digests binary, documents binary, texts binary, places binary"
+_PLACES = pa.schema({"same": pa.int64(), "places": pa.list_(pa.int32())})
+_PLACES_SQL = "same bigint, places array<int>"
 
 
 def string_digests(data: np.ndarray, length: int) -> np.ndarray:
@@ -63,13 +70,11 @@ def _packed(values: np.ndarray, width: int) -> bytes:
 
 
 def _unpacked(column: pa.Array, width: int) -> np.ndarray:
-    out = []
-    for value in column:
-        planes = np.frombuffer(value.as_buffer(), np.uint8).reshape(width, -1)
-        wide = np.zeros((planes.shape[1], 8), np.uint8)
-        wide[:, :width] = planes.T
-        out.append(wide.view(np.int64).ravel())
-    return np.concatenate(out) if out else np.zeros(0, np.int64)
+    """The values of a column's only row."""
+    planes = np.frombuffer(column[0].as_buffer(), np.uint8).reshape(width, -1)
+    wide = np.zeros((planes.shape[1], 8), np.uint8)
+    wide[:, :width] = planes.T
+    return wide.view(np.int64).ravel()
 
 
 def _settled(digests: np.ndarray, documents: np.ndarray, earlier: bool) -> tuple[np.ndarray, np.ndarray]:
@@ -92,31 +97,35 @@ def _settled(digests: np.ndarray, documents: np.ndarray, earlier: bool) -> tuple
     return order[common], order[speaks]
 
 
-def _by_document(documents: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    order = np.lexsort((places, documents))
-    documents, places = documents[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], documents[1:] != documents[:-1]])[:len(order)])
+def _by_text(texts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
+    if not len(texts):
+        return
+    order = np.lexsort((places, texts))
+    texts, places = texts[order], places[order]
+    first = np.flatnonzero(np.concatenate([[True], texts[1:] != texts[:-1]]))
     lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(places, pa.int32()))
-    yield pa.RecordBatch.from_arrays([pa.array(documents[first], pa.int64()), lists], schema=_PLACES)
+    yield pa.RecordBatch.from_arrays([pa.array(texts[first], pa.int64()), lists], schema=_PLACES)
 
 
 def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) -> Iterator[pa.RecordBatch]:
-    """Deal ``(digests, documents, places)`` to buckets; what is settled here travels without a digest."""
+    """Deal ``(digests, documents, texts, places)`` to buckets; what is settled here travels without a digest."""
     parts, size = [], 0
 
     def deal():
-        digests, documents, places = (np.concatenate(c) for c in zip(*parts))
+        digests, documents, texts, places = (np.concatenate(c) for c in zip(*parts))
         known, asked = _settled(digests, documents, earlier)
-        for rows, bucket, width in ((asked, digests[asked] % np.uint64(buckets), 8), (known, documents[known] % buckets, 0)):
+        width = REPEAT_BYTES if earlier else TIE_BYTES
+        for rows, bucket, settled in ((asked, digests[asked] % np.uint64(buckets), False), (known, documents[known] % buckets, True)):
             order = np.lexsort((rows, bucket))
             rows, bucket = rows[order], bucket[order].astype(np.int64)
             limits = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
             for at, (lo, hi) in enumerate(zip(limits, limits[1:])):
                 if lo < hi:
                     r = rows[lo:hi]
+                    packed = None if settled else _packed(digests[r] >> np.uint64(64 - 8 * width), width)
                     yield pa.RecordBatch.from_pydict(
-                        {"bucket": [at], "digests": [_packed(digests[r], 8) if width else None],
-                         "documents": [_packed(documents[r], 8)], "places": [_packed(places[r], 4)]}, schema=_DEALT)
+                        {"bucket": [at], "digests": [packed],
+                         "documents": [_packed(documents[r], 8)], "texts": [_packed(texts[r], 8)], "places": [_packed(places[r], 4)]}, schema=_DEALT)
 
     for part in suffixes:
         parts.append(part)
@@ -129,39 +138,41 @@ def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) ->
 
 
 def _sorted_buckets(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.RecordBatch]:
-    """Places whose string counts, by document, of the buckets of a task."""
-    asked: list[tuple] = []
-    for batch in batches:
-        known = batch.filter(pc.is_null(batch.column("digests")))
-        if known.num_rows:
-            yield from _by_document(_unpacked(known.column("documents"), 8), _unpacked(known.column("places"), 4))
-        rest = batch.filter(pc.is_valid(batch.column("digests")))
-        asked.append([_unpacked(rest.column(name), width) for name, width in (("digests", 8), ("documents", 8), ("places", 4))])
-    if asked:
-        digests, documents, places = (np.concatenate(c) for c in zip(*asked))
-        known, _ = _settled(digests, documents, earlier)
-        if len(known):
-            yield from _by_document(documents[known], places[known])
+    """Places whose string counts, by text, of the buckets of a task; rows come bucket by bucket."""
+    width = REPEAT_BYTES if earlier else TIE_BYTES
+    rows = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
+    for _, bucket in groupby(rows, key=lambda row: row.column("bucket")[0].as_py()):
+        asked: list[tuple] = []
+        for row in bucket:
+            texts, places = _unpacked(row.column("texts"), 8), _unpacked(row.column("places"), 4)
+            if row.column("digests").null_count:
+                yield from _by_text(texts, places)
+            else:
+                asked.append((_unpacked(row.column("digests"), width), _unpacked(row.column("documents"), 8), texts, places))
+        if asked:
+            digests, documents, texts, places = (np.concatenate(c) for c in zip(*asked))
+            known, _ = _settled(digests, documents, earlier)
+            yield from _by_text(texts[known], places[known])
 
 
 def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
     """Strings at the covered positions of all texts. Positions may count from anywhere, here from a block's start."""
     short = length - PERIOD + 1
     for batch in batches:
-        documents = batch.column("document").to_numpy()
+        same = batch.column("same").to_numpy()
         for row, data, starts in text_blocks(batch.column("text")):
             places = (np.arange(0, len(data), PERIOD)[:, None] + COVER).ravel()
             places = places[places <= len(data) - short]
             owner = np.searchsorted(starts, places, "right") - 1
             inside = (places + short <= starts[owner + 1]) & (starts[owner + 1] - starts[owner] >= length)
             places, owner = places[inside], owner[inside]
-            yield string_digests(data, short)[places], documents[row + owner], places - starts[owner]
+            yield string_digests(data, short)[places], same[row + owner], same[row + owner], places - starts[owner]
 
 
 def _near_ties(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
     """All strings of ``length`` bytes that begin less than a period before a place with a tie."""
     for batch in batches:
-        documents, ties = batch.column("document").to_numpy(), batch.column("places")
+        numbers, same, ties = batch.column("number").to_numpy(), batch.column("same").to_numpy(), batch.column("places")
         for row, data, starts in text_blocks(batch.column("text")):
             here = ties.slice(row, len(starts) - 1)
             offset = np.repeat(starts[:-1], here.value_lengths().to_numpy())
@@ -172,12 +183,7 @@ def _near_ties(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple
             owner = np.searchsorted(starts, places, "right") - 1
             inside = places + length <= starts[owner + 1]
             places, owner = places[inside], owner[inside]
-            yield string_digests(data, length)[places], documents[row + owner], places - starts[owner]
-
-
-def _places(suffixes: DataFrame, job: str) -> DataFrame:
-    """One row for each document with the places found in any bucket."""
-    return stored(suffixes, job).groupBy("document").agg(F.sort_array(F.flatten(F.collect_list("places"))).alias("places"))
+            yield string_digests(data, length)[places], numbers[row + owner], same[row + owner], places - starts[owner]
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
@@ -185,8 +191,10 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
     names = ["id", "n_bytes", "n_removed", "spans", "kept"]
     for batch in batches:
         rows = []
-        for text, places in zip(batch.column("text").cast(pa.binary()), batch.column("places")):
+        for text, copy, places in zip(batch.column("text").cast(pa.binary()), batch.column("copy"), batch.column("places")):
             raw, starts = text.as_py(), places.values.to_numpy() if places.is_valid else np.zeros(0, np.int32)
+            if copy.as_py():
+                starts = np.arange(0, len(raw) - length + 1)
             fresh = np.flatnonzero(np.diff(starts, prepend=-length - 1) > length)
             begin, end = starts[fresh], np.append(starts[fresh[1:] - 1], starts[-1:])[:len(fresh)] + length
             spans = list(zip(begin.tolist(), end.tolist()))
@@ -205,27 +213,36 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     Texts are UTF-8 bytes (null: none), and strings are looked up in the texts as given, not in what is
     left of them. Returns, for each row, ``id``, ``n_bytes``, ``n_removed``, the removed ``spans`` (start
     and end, apart from each other) and the ``kept`` bytes, which a cut inside a character may leave
-    invalid. Ids are whole numbers; a null id counts as larger than all others. Repeated rows stay or go
-    together; different texts under one id lose the places found in either.
+    invalid. Ids are whole numbers; a null id counts as larger than all others. Rows that share an id do
+    not count as earlier than each other.
 
-    Strings are compared by 64-bit digests. ``length`` must exceed the period of the cover, 31.
+    Texts and strings are compared by 64-bit digests. ``length`` must exceed the period of the cover, 31.
     """
     if length <= PERIOD:
         raise ValueError(f"length must exceed {PERIOD}")
     ship_package(docs.sparkSession)
-    buckets = default_partitions(docs.sparkSession)
+    tasks = default_partitions(docs.sparkSession)
+    buckets = TASK_BUCKETS * tasks
     kind = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("document"),
-                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("number"),
+                       F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
 
     def equal(suffixes: DataFrame, earlier: bool, job: str) -> DataFrame:
-        return _places(suffixes.repartition(buckets, "bucket").mapInArrow(
-            lambda batches: _sorted_buckets(batches, earlier), _PLACES_SQL), job)
+        """One row for each text with the places found in any bucket."""
+        found = suffixes.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
+            lambda batches: _sorted_buckets(batches, earlier), _PLACES_SQL)
+        return stored(found, job).groupBy("same").agg(F.flatten(F.collect_list("places")).alias("places"))
 
-    ties = equal(rows.select("document", "text").mapInArrow(
+    # Ties are sought between different texts, repetitions between the first rows that hold them.
+    ties = equal(rows.select("same", "text").mapInArrow(
         lambda batches: _dealt(_covered(batches, length), buckets, False, held), _DEALT_SQL), False, "cover-ties")
-    found = equal(rows.select("document", "text").join(ties, "document").mapInArrow(
+    first = stored(rows.groupBy("same").agg(F.min("number").alias("first")), "first-texts")
+    near = rows.join(ties.join(first, "same").withColumnRenamed("first", "number"),
+                     ["same", "number"])
+    found = equal(near.select("number", "same", "text", "places").mapInArrow(
         lambda batches: _dealt(_near_ties(batches, length), buckets, True, held), _DEALT_SQL), True, "repeated-strings")
-    return rows.join(found, "document", "left").select("id", "text", "places").mapInArrow(
+    known = first.join(found, "same", "left")
+    return rows.join(known, "same").select(
+        "id", "text", (F.col("number") > F.col("first")).alias("copy"), F.sort_array("places").alias("places")).mapInArrow(
         lambda batches: _cut(batches, length),
         f"id {kind}, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")
