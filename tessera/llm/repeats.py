@@ -41,8 +41,8 @@ TIE_BYTES, REPEAT_BYTES = 5, 8
 _BYTE_VALUE = np.random.RandomState(7).randint(1, 2**63 - 1, 256).astype(np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _DEALT = pa.schema({"bucket": pa.int32(), "digests": pa.binary(), "documents": pa.binary(), "texts": pa.binary(),
-                    "places": pa.binary()})
-_DEALT_SQL = "bucket int, digests binary, documents binary, texts binary, places binary"
+                    "runs": pa.binary(), "places": pa.binary()})
+_DEALT_SQL = "bucket int, digests binary, documents binary, texts binary, runs binary, places binary"
 _PLACES = pa.schema({"same": pa.int64(), "places": pa.list_(pa.int32())})
 _PLACES_SQL = "same bigint, places array<int>"
 
@@ -108,7 +108,10 @@ def _by_text(texts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
 
 
 def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) -> Iterator[pa.RecordBatch]:
-    """Deal ``(digests, documents, texts, places)`` to buckets; what is settled here travels without a digest."""
+    """Deal ``(digests, documents, texts, places)`` to buckets; what is settled here travels without a digest.
+
+    A text's places in a bucket follow each other, so texts are sent as runs and places as steps.
+    """
     parts, size = [], 0
 
     def deal():
@@ -122,10 +125,13 @@ def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) ->
             for at, (lo, hi) in enumerate(zip(limits, limits[1:])):
                 if lo < hi:
                     r = rows[lo:hi]
-                    packed = None if settled else _packed(digests[r] >> np.uint64(64 - 8 * width), width)
+                    first = np.flatnonzero(np.concatenate([[True], (texts[r[1:]] != texts[r[:-1]]) | (documents[r[1:]] != documents[r[:-1]])]))
                     yield pa.RecordBatch.from_pydict(
-                        {"bucket": [at], "digests": [packed],
-                         "documents": [_packed(documents[r], 8)], "texts": [_packed(texts[r], 8)], "places": [_packed(places[r], 4)]}, schema=_DEALT)
+                        {"bucket": [at],
+                         "digests": [None if settled else _packed(digests[r] >> np.uint64(64 - 8 * width), width)],
+                         "documents": [_packed(documents[r[first]], 8) if earlier else None],
+                         "texts": [_packed(texts[r[first]], 8)], "runs": [_packed(np.diff(first, append=len(r)), 4)],
+                         "places": [_packed(np.diff(places[r], prepend=0), 4)]}, schema=_DEALT)
 
     for part in suffixes:
         parts.append(part)
@@ -144,11 +150,14 @@ def _sorted_buckets(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterato
     for _, bucket in groupby(rows, key=lambda row: row.column("bucket")[0].as_py()):
         asked: list[tuple] = []
         for row in bucket:
-            texts, places = _unpacked(row.column("texts"), 8), _unpacked(row.column("places"), 4)
+            runs = _unpacked(row.column("runs"), 4)
+            texts = np.repeat(_unpacked(row.column("texts"), 8), runs)
+            places = np.cumsum(_unpacked(row.column("places"), 4)) & 0xFFFFFFFF  # steps back count modulo 2^32
             if row.column("digests").null_count:
                 yield from _by_text(texts, places)
             else:
-                asked.append((_unpacked(row.column("digests"), width), _unpacked(row.column("documents"), 8), texts, places))
+                documents = np.repeat(_unpacked(row.column("documents"), 8), runs) if earlier else texts
+                asked.append((_unpacked(row.column("digests"), width), documents, texts, places))
         if asked:
             digests, documents, texts, places = (np.concatenate(c) for c in zip(*asked))
             known, _ = _settled(digests, documents, earlier)
