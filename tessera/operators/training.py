@@ -1,12 +1,15 @@
 """Distributed training of the networks in :mod:`tessera.operators.networks`.
 
-Rows are dealt into ``shards`` by a hash of their key, one shard per partition. In a round
-every shard trains on its own training rows, starting from the common weights, for ``epochs_per_round``
-epochs; the weights after each epoch are averaged over the shards by their row counts (local SGD
-with model averaging). A shard takes its share of each mini-batch, so an epoch has as many steps as
-sequential training, and one shard is exactly sequential training. The averaged weights of every
-epoch are scored on all training and test rows and appended, with their losses, to the run's
-checkpoints before the next round starts.
+Rows are dealt into ``shards`` by a hash of their key, one shard per partition. In a round every shard
+trains on its own training rows, starting from the common weights; then the weights are averaged over
+the shards by their row counts (local SGD with model averaging). A round is a part of an epoch where a
+configuration asks for several ``averages`` an epoch, or a few whole epochs. A shard takes its share of
+each mini-batch, so an epoch has as many steps as sequential training, and one shard is exactly
+sequential training. Several networks, each with rows of its own, can train side by side in the same
+passes.
+
+The averaged weights of every epoch are scored on all training and test rows in the pass that trains
+the next one, and are then appended, with their losses, to the run's checkpoints while training goes on.
 
 Spark sorts a shard into each epoch's order and streams it to the task, so memory does not grow with
 the shard. The driver receives weights and sums only: ``shards * epochs_per_round`` sets a round.
@@ -14,8 +17,10 @@ the shard. The driver receives weights and sums only: ``shards * epochs_per_roun
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +32,11 @@ from tessera.operators import networks as N
 from tessera.session import checkpointed, ship_package
 
 HISTORY_SCHEMA = "epoch int, split string, n bigint, loss double, accuracy double"
-CHECKPOINT_SCHEMA = ("run int, epoch int, config string, params array<double>, opt_m array<double>, "
+CHECKPOINT_SCHEMA = ("run int, epoch int, model int, config string, params array<double>, opt_m array<double>, "
                      "opt_v array<double>, t bigint, "
                      "history array<struct<split: string, n: bigint, loss: double, accuracy: double>>")
+#: Stand for an epoch in the visits of rows that are only scored.
+SCORED = {"train": -2, "test": -1}
 
 
 @dataclass
@@ -38,6 +45,8 @@ class TrainConfig:
 
     ``shards`` is the number of tasks that train side by side. It is the same for every table, so
     that a run does not change its course with the table's size; raise it for more parallel work.
+    With ``averages`` above 1, the weights of the shards meet that often within each epoch; otherwise
+    they meet after ``epochs_per_round`` epochs.
     """
 
     arch: N.Architecture
@@ -49,6 +58,7 @@ class TrainConfig:
     seed: int = 42
     reset_moments_each_epoch: bool = False
     shards: int = 4
+    averages: int = 1
     epochs_per_round: int = 1
     eval_batch: int = 1024
     dtype: str = "float64"  # arithmetic inside tasks; weights travel and are stored as float64
@@ -72,50 +82,66 @@ class _State:
     t: int = 0
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], part: str, size: int, dtype: str):
-    """``(part value, x, y)`` for blocks of ``size`` consecutive rows that share the part value."""
+def _blocks(batches: Iterator[pa.RecordBatch], size: Callable[[int], int], dtype: str):
+    """``(visit, x, y)`` for blocks of ``size(visit)`` consecutive rows of the same visit."""
     held = None
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        parts = batch.column(part).to_numpy(zero_copy_only=False)
+        visits = batch.column("visit").to_numpy(zero_copy_only=False)
         y = batch.column("y").to_numpy(zero_copy_only=False).astype(dtype)
         x = batch.column("x").flatten().to_numpy(zero_copy_only=False).astype(dtype).reshape(len(y), -1)
-        cuts = [0, *(np.flatnonzero(parts[1:] != parts[:-1]) + 1), len(y)]
+        cuts = [0, *(np.flatnonzero(visits[1:] != visits[:-1]) + 1), len(y)]
         for lo, hi in zip(cuts, cuts[1:]):
-            rows = parts[lo], x[lo:hi], y[lo:hi]
+            rows = int(visits[lo]), x[lo:hi], y[lo:hi]
             if held is not None and held[0] == rows[0]:
                 rows = rows[0], np.concatenate([held[1], rows[1]]), np.concatenate([held[2], rows[2]])
             elif held is not None:
                 yield held
-            whole = len(rows[2]) // size * size
-            for i in range(0, whole, size):
-                yield rows[0], rows[1][i:i + size], rows[2][i:i + size]
+            step = size(rows[0])
+            whole = len(rows[2]) // step * step
+            for i in range(0, whole, step):
+                yield rows[0], rows[1][i:i + step], rows[2][i:i + step]
             held = (rows[0], rows[1][whole:], rows[2][whole:]) if whole < len(rows[2]) else None
     if held is not None:
         yield held
 
 
-def _fit_epochs(cfg: TrainConfig, start: _State, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Train on one shard's rows, sorted by epoch; its weights and moments after each epoch."""
+def _visits(cfg: TrainConfig, start: _State, scored: list[np.ndarray], fresh: bool,
+            batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Score a shard's rows with earlier weights, then train on them, sorted by epoch.
+
+    Gives loss and hits for each of ``scored`` and split, then weights and moments after each epoch.
+    ``fresh`` says that the first epoch begins here, and does not go on from an earlier part.
+    """
     arch = cfg.arch
     params, m, v = ({k: a.astype(cfg.dtype) for k, a in N.unflatten(flat, arch).items()}
                     for flat in (start.params, start.opt_m, start.opt_v))
     state: dict = {"t": start.t} | {"m_" + k: a for k, a in m.items()} | {"v_" + k: a for k, a in v.items()}
+    earlier = [{k: a.astype(cfg.dtype) for k, a in N.unflatten(w, arch).items()} for w in scored]
+    sums: dict[tuple[int, int], list] = {}
 
     def after(epoch, n):
         moments = [{k: state.get(kind + k, np.zeros_like(a)) for k, a in params.items()} for kind in ("m_", "v_")]
         flat = np.concatenate([N.flatten(p, arch) for p in (params, *moments)]).astype(np.float64)
-        return {"epoch": int(epoch), "n": n, "state": flat.tobytes(), "t": int(state.get("t", 0))}
+        return {"visit": epoch, "n": n, "state": flat.tobytes(), "t": int(state.get("t", 0))}
 
     current, n = None, 0
-    for epoch, x, y in _blocks(batches, "epoch", max(1, cfg.batch_size // cfg.shards), cfg.dtype):
-        if epoch != current:
+    share = max(1, cfg.batch_size // cfg.shards)
+    for visit, x, y in _blocks(batches, lambda visit: share if visit > 0 else cfg.eval_batch, cfg.dtype):
+        if visit < 0:
+            for at, weights in enumerate(earlier):
+                scores = N.forward(arch, weights, x)
+                right = N.row_correct(cfg.loss, scores, y)
+                s = sums.setdefault((visit, at), [0, 0.0, 0])
+                s[0] += len(y)
+                s[1] += float(N.row_losses(cfg.loss, scores, y).sum())
+                s[2] += int(right.sum()) if right is not None else 0
+            continue
+        if visit != current:
             if current is not None:
                 yield after(current, n)
-            current, n = epoch, 0
-            if cfg.reset_moments_each_epoch:
+            if cfg.reset_moments_each_epoch and (current is not None or fresh):
                 state = {"t": 0}
+            current, n = visit, 0
         scores, cache = N.forward(arch, params, x, keep=True)
         _, dout = N.loss_and_grad(cfg.loss, scores, y)
         # The weight penalty is per row of the whole mini-batch, of which this is one shard's part.
@@ -123,78 +149,87 @@ def _fit_epochs(cfg: TrainConfig, start: _State, batches: Iterator[pa.RecordBatc
         n += len(y)
     if current is not None:
         yield after(current, n)
+    yield from ({"visit": visit, "at": at, "n": s[0], "loss": s[1], "correct": s[2]} for (visit, at), s in sums.items())
 
 
-def _as_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    for row in rows:
-        yield pa.RecordBatch.from_pylist([row], schema=schema)
+def _of_model(values: Sequence[int]) -> F.Column:
+    """The value of a row's model."""
+    return F.lit(values[0]) if len(values) == 1 else F.element_at(F.array(*map(F.lit, values)), F.col("model") + 1)
 
 
-def deal_shards(rows: DataFrame, cfg: TrainConfig) -> DataFrame:
-    """Rows dealt into ``cfg.shards`` partitions by a hash of their key, split by split, and checkpointed."""
-    shard = F.pmod(F.xxhash64(F.lit(cfg.seed), "key"), F.lit(cfg.shards)).cast("int")
-    return checkpointed(rows.repartitionById(cfg.shards, shard).sortWithinPartitions("split"))
+def deal_shards(rows: DataFrame, *cfgs: TrainConfig) -> DataFrame:
+    """Rows dealt into the shards of their model by a hash of their key, split by split, and checkpointed."""
+    first = np.cumsum([0, *(c.shards for c in cfgs)]).tolist()
+    place = F.pmod(F.xxhash64(_of_model([c.seed for c in cfgs]), "key"), _of_model([c.shards for c in cfgs]))
+    return checkpointed(rows.repartitionById(first[-1], (_of_model(first[:-1]) + place).cast("int"))
+                        .sortWithinPartitions("split"))
 
 
-def epoch_order(seed: int, epoch) -> F.Column:
+def epoch_order(seed: int | F.Column, epoch) -> F.Column:
     """Sort key that puts rows into the order in which an epoch visits them."""
-    return F.xxhash64(F.lit(seed), F.lit(epoch) if isinstance(epoch, int) else epoch, "key")
-
+    return F.xxhash64(seed if isinstance(seed, F.Column) else F.lit(seed),
+                      F.lit(epoch) if isinstance(epoch, int) else epoch, "key")
 
-def _fit_round(shards: DataFrame, cfg: TrainConfig, start: _State, first: int, last: int) -> list[_State]:
-    """Train the epochs ``first .. last`` on every shard; the averaged state after each of them."""
-    known = shards.sparkSession.sparkContext.broadcast((cfg, start))
-    schema = pa.schema({"epoch": pa.int32(), "n": pa.int64(), "state": pa.binary(), "t": pa.int64()})
 
-    def fit(batches):
-        return _as_batches(_fit_epochs(*known.value, batches), schema)
+def _pass(shards: DataFrame, cfgs: Sequence[TrainConfig], start: list[_State], scored: list[list[_State]],
+          epochs: Sequence[int], part: int = 0) -> tuple[list[list[_State]], list[list[list[dict]]]]:
+    """One pass over the shards: score the states of earlier epochs, then train the given epochs.
 
-    ordered = (shards.filter(F.col("split") == "train").withColumn("epoch", F.explode(F.sequence(F.lit(first), F.lit(last))))
-               .sortWithinPartitions("epoch", epoch_order(cfg.seed, F.col("epoch")), "key").select("epoch", "x", "y"))
-    rows = ordered.mapInArrow(fit, "epoch int, n long, state binary, t long").collect()
+    Returns, for each epoch, the averaged state of every model, and for each of ``scored`` the history
+    of every model.
+    """
+    sc = shards.sparkSession.sparkContext
+    known = sc.broadcast([(c, s, [states[i].params for states in scored], part == 0)
+                          for i, (c, s) in enumerate(zip(cfgs, start))])
+    schema = pa.schema({"model": pa.int32(), "visit": pa.int32(), "at": pa.int32(), "n": pa.int64(), "state": pa.binary(),
+                        "t": pa.int64(), "loss": pa.float64(), "correct": pa.int64()})
+
+    def work(batches):
+        batches = (b for b in batches if b.num_rows)
+        for first in batches:  # a shard holds the rows of one model
+            model = first.column("model")[0].as_py()
+            for row in _visits(*known.value[model], chain([first], batches)):
+                yield pa.RecordBatch.from_pylist([row | {"model": model}], schema=schema)
+
+    seed, averages = _of_model([c.seed for c in cfgs]), cfgs[0].averages
+    trained = F.array(*map(F.lit, epochs)) if epochs else F.array().cast("array<int>")
+    if averages > 1 and epochs:
+        here = F.pmod(F.xxhash64(seed, F.lit("part"), F.lit(epochs[0]), "key"), F.lit(averages)) == part
+        trained = F.when(here, trained).otherwise(F.array().cast("array<int>"))
+    visits = F.when(F.col("split") == "train", trained).otherwise(F.array().cast("array<int>"))
+    if scored:
+        visits = F.concat(F.array(F.when(F.col("split") == "train", SCORED["train"]).otherwise(SCORED["test"])), visits)
+    order = F.when(F.col("visit") > 0, epoch_order(seed, F.col("visit")))
+    rows = (shards.withColumn("visit", F.explode(visits)).sortWithinPartitions("visit", order, "key")
+            .select("model", "visit", "x", "y").mapInArrow(
+                work, "model int, visit int, at int, n long, state binary, t long, loss double, correct long").collect())
     known.unpersist()
+
+    fitted = []
+    for epoch in epochs:
+        start = list(start)
+        for model in range(len(cfgs)):
+            here = [r for r in rows if r["visit"] == epoch and r["model"] == model]
+            if here:
+                mean = np.average([np.frombuffer(r["state"]) for r in here], axis=0, weights=[r["n"] for r in here])
+                start[model] = _State(*np.split(mean, 3), t=max(r["t"] for r in here))
+        fitted.append(start)
+    return fitted, [[_history(cfg, [r for r in rows if r["at"] == at and r["model"] == model])
+                     for model, cfg in enumerate(cfgs)] for at in range(len(scored))]
+
+
+def _history(cfg: TrainConfig, sums: list[Row]) -> list[dict]:
+    """Loss and accuracy of one state on each split, from the shards' sums."""
     out = []
-    for epoch in range(first, last + 1):
-        here = [r for r in rows if r["epoch"] == epoch]
-        if here:
-            mean = np.average([np.frombuffer(r["state"]) for r in here], axis=0, weights=[r["n"] for r in here])
-            start = _State(*np.split(mean, 3), t=max(r["t"] for r in here))
-        out.append(start)
+    for split, visit in SCORED.items():
+        here = [r for r in sums if r["visit"] == visit]
+        n = sum(r["n"] for r in here)
+        if n:
+            hits = sum(r["correct"] for r in here) / n if cfg.loss in ("bce", "softmax_ce") else None
+            out.append({"split": split, "n": n, "loss": sum(r["loss"] for r in here) / n, "accuracy": hits})
     return out
 
 
-def _evaluate(shards: DataFrame, cfg: TrainConfig, states: list[_State]) -> list[list[dict]]:
-    """Loss and accuracy on all rows of each split for each of the states, in one pass over the rows."""
-    known = shards.sparkSession.sparkContext.broadcast((cfg, [s.params for s in states]))
-    schema = pa.schema({"at": pa.int32(), "split": pa.string(), "n": pa.int64(), "loss": pa.float64(),
-                        "correct": pa.int64()})
-
-    def score(batches):
-        c, weights = known.value
-        nets = [{k: a.astype(c.dtype) for k, a in N.unflatten(w, c.arch).items()} for w in weights]
-        sums: dict[tuple[int, str], list] = {}
-        for split, x, y in _blocks(batches, "split", c.eval_batch, c.dtype):
-            for at, params in enumerate(nets):
-                scores = N.forward(c.arch, params, x)
-                right = N.row_correct(c.loss, scores, y)
-                s = sums.setdefault((at, split), [0, 0.0, 0])
-                s[0] += len(y)
-                s[1] += float(N.row_losses(c.loss, scores, y).sum())
-                s[2] += int(right.sum()) if right is not None else 0
-        return _as_batches(({"at": at, "split": split, "n": s[0], "loss": s[1], "correct": s[2]}
-                            for (at, split), s in sums.items()), schema)
-
-    sums = shards.select("split", "x", "y").mapInArrow(
-        score, "at int, split string, n long, loss double, correct long").toPandas()
-    known.unpersist()
-    classify = cfg.loss in ("bce", "softmax_ce")
-    history: list[list[dict]] = [[] for _ in states]
-    for (at, split), s in sums.groupby(["at", "split"])[["n", "loss", "correct"]].sum().iterrows():
-        history[at].append({"split": split, "n": int(s["n"]), "loss": float(s["loss"] / s["n"]),
-                            "accuracy": float(s["correct"] / s["n"]) if classify else None})
-    return history
-
-
 def _checkpoints(spark: SparkSession, run_dir: str) -> DataFrame | None:
     try:
         return spark.read.schema(CHECKPOINT_SCHEMA).parquet(f"{run_dir}/checkpoints")
@@ -202,9 +237,12 @@ def _checkpoints(spark: SparkSession, run_dir: str) -> DataFrame | None:
         return None
 
 
-def _latest(spark: SparkSession, run_dir: str) -> Row | None:
+def _latest(spark: SparkSession, run_dir: str) -> list[Row]:
+    """The newest checkpoint of the newest run, a row for each model."""
     saved = _checkpoints(spark, run_dir)
-    return None if saved is None else saved.orderBy(F.desc("run"), F.desc("epoch")).first()
+    last = None if saved is None else saved.select("run", "epoch").orderBy(F.desc("run"), F.desc("epoch")).first()
+    return [] if last is None else saved.filter(
+        (F.col("run") == last["run"]) & (F.col("epoch") == last["epoch"])).orderBy("model").collect()
 
 
 def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
@@ -216,34 +254,63 @@ def train(spark: SparkSession, data: DataFrame, cfg: TrainConfig, run_dir: str,
     completed epoch; otherwise a new run starts. ``stop_after`` ends the run after that many epochs,
     as an interruption would.
     """
+    return train_side_by_side(spark, data.withColumn("model", F.lit(0)), [cfg], run_dir, stop_after)[0]
+
+
+def train_side_by_side(spark: SparkSession, data: DataFrame, cfgs: Sequence[TrainConfig], run_dir: str,
+                       stop_after: int | None = None) -> list[TrainResult]:
+    """Train several networks in the same passes, network ``i`` on the rows whose ``model`` is ``i``.
+
+    Works like :func:`train` for each of them. Their schedules (epochs, averages, epochs per round) agree.
+    """
+    if len({(c.epochs, c.averages, c.epochs_per_round) for c in cfgs}) != 1:
+        raise ValueError("networks that train side by side need the same schedule")
     ship_package(spark)
-    shards = deal_shards(data.select("key", "x", F.col("y").cast("double"), "split"), cfg)
-    start = N.flatten(N.initial_params(cfg.arch, cfg.init, cfg.seed), cfg.arch)
-    state, epoch, resumed = _State(start, np.zeros_like(start), np.zeros_like(start)), 0, None
+    cfg, configs = cfgs[0], [repr(c) for c in cfgs]
+    shards = deal_shards(data.select(F.col("model").cast("int").alias("model"), "key", "x", F.col("y").cast("double").alias("y"),
+                                     "split"), *cfgs)
+    states, epoch, resumed = [], 0, None
+    for c in cfgs:
+        start = N.flatten(N.initial_params(c.arch, c.init, c.seed), c.arch)
+        states.append(_State(start, np.zeros_like(start), np.zeros_like(start)))
     last = _latest(spark, run_dir)
-    run = 1 if last is None else last["run"] + 1
-    if last is not None and last["epoch"] < cfg.epochs and last["config"] == repr(cfg):
-        state = _State(*(np.array(last[c]) for c in ("params", "opt_m", "opt_v")), t=last["t"])
-        run, epoch, resumed = last["run"], last["epoch"], last["epoch"]
+    run = last[0]["run"] + 1 if last else 1
+    if last and last[0]["epoch"] < cfg.epochs and [r["config"] for r in last] == configs:
+        states = [_State(*(np.array(r[c]) for c in ("params", "opt_m", "opt_v")), t=r["t"]) for r in last]
+        run, epoch, resumed = last[0]["run"], last[0]["epoch"], last[0]["epoch"]
     end = cfg.epochs if stop_after is None else min(cfg.epochs, stop_after)
-    while epoch < end:
-        states = _fit_round(shards, cfg, state, epoch + 1, min(epoch + cfg.epochs_per_round, end))
-        scores = _evaluate(shards, cfg, states)
-        points = [(run, epoch + i, repr(cfg), s.params.tolist(), s.opt_m.tolist(), s.opt_v.tolist(), s.t, h)
-                  for i, (s, h) in enumerate(zip(states, scores), 1)]
-        spark.createDataFrame(points, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(
-            f"{run_dir}/checkpoints")
-        state, epoch = states[-1], epoch + len(states)
-    return TrainResult(N.unflatten(state.params, cfg.arch), read_history(spark, run_dir), epoch, resumed)
-
-
-def read_history(spark: SparkSession, run_dir: str) -> list[dict]:
+
+    def save(first: int, scored: list[list[_State]], histories: list[list[list[dict]]]) -> None:
+        points = [(run, first + i, model, configs[model], s.params.tolist(), s.opt_m.tolist(), s.opt_v.tolist(), s.t, h)
+                  for i, (at, history) in enumerate(zip(scored, histories)) for model, (s, h) in enumerate(zip(at, history))]
+        spark.createDataFrame(points, CHECKPOINT_SCHEMA).coalesce(1).write.mode("append").parquet(f"{run_dir}/checkpoints")
+
+    scored: list[list[_State]] = []
+    saving: Future | None = None
+    with ThreadPoolExecutor(1) as writer:
+        while epoch < end or scored:
+            epochs = range(epoch + 1, min(epoch + (cfg.epochs_per_round if cfg.averages == 1 else 1), end) + 1)
+            fitted, histories = _pass(shards, cfgs, states, scored, epochs)
+            if scored:
+                if saving is not None:
+                    saving.result()
+                saving = writer.submit(save, epoch - len(scored) + 1, scored, histories)
+            for part in range(1, cfg.averages if epochs else 1):
+                fitted, _ = _pass(shards, cfgs, fitted[-1], [], epochs, part)
+            scored, states, epoch = fitted, (fitted or [states])[-1], epoch + len(epochs)
+        if saving is not None:
+            saving.result()
+    return [TrainResult(N.unflatten(s.params, c.arch), read_history(spark, run_dir, model), epoch, resumed)
+            for model, (c, s) in enumerate(zip(cfgs, states))]
+
+
+def read_history(spark: SparkSession, run_dir: str, model: int = 0) -> list[dict]:
     """History rows of the latest run, one per completed epoch and split."""
     last = _latest(spark, run_dir)
-    if last is None:
+    if not last:
         return []
-    rows = _checkpoints(spark, run_dir).filter(F.col("run") == last["run"]).select("epoch", F.inline("history"))
-    return [r.asDict() for r in rows.orderBy("epoch", "split").collect()]
+    rows = _checkpoints(spark, run_dir).filter((F.col("run") == last[0]["run"]) & (F.col("model") == model))
+    return [r.asDict() for r in rows.select("epoch", F.inline("history")).orderBy("epoch", "split").collect()]
 
 
 def history_frame(spark: SparkSession, history: list[dict]) -> DataFrame:

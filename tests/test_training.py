@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import networks as N
-from tessera.operators.training import TrainConfig, deal_shards, epoch_order, read_history, train
+from tessera.operators.training import TrainConfig, deal_shards, epoch_order, read_history, train, train_side_by_side
 
 
 def _rows(spark, n=600, seed=0):
@@ -93,7 +93,7 @@ def test_another_configuration_does_not_resume(spark, tmp_path):
 
 def test_every_shard_has_a_partition_of_its_own(spark):
     df, *_ = _rows(spark, 2000, 4)
-    sizes = deal_shards(df, _cfg(shards=16)).groupBy(F.spark_partition_id()).count().collect()
+    sizes = deal_shards(df.withColumn("model", F.lit(0)), _cfg(shards=16)).groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) == 16 and max(r["count"] for r in sizes) < 200
 
 
@@ -101,3 +101,30 @@ def test_more_shards_than_rows(spark, tmp_path):
     df, *_ = _rows(spark, 6, 5)
     result = train(spark, df, _cfg(shards=8), str(tmp_path / "run"))
     assert [h["epoch"] for h in result.history if h["split"] == "train"] == [1, 2, 3]
+
+
+def test_parts_of_an_epoch_cover_its_rows_once(spark, tmp_path):
+    """With one shard, averaging within the epoch is sequential training in another order."""
+    df, x, y, split = _rows(spark, 300, 6)
+    cfg = _cfg(shards=1, averages=3, epochs=1, batch_size=1000, optimizer=N.Optimizer("sgd", 0.1))
+    result = train(spark, df, cfg, str(tmp_path / "run"))
+    parts = df.filter("split = 'train'").select("key", F.pmod(F.xxhash64(F.lit(1), F.lit("part"), F.lit(1), "key"), F.lit(3)).alias("p"))
+    keys = {p: [r.key for r in parts.filter(F.col("p") == p).collect()] for p in range(3)}
+    params = N.initial_params(cfg.arch, cfg.init, cfg.seed)
+    for p in range(3):
+        s, c = N.forward(cfg.arch, params, x[keys[p]], keep=True)
+        _, d = N.loss_and_grad("bce", s, y[keys[p]])
+        cfg.optimizer.step(params, N.backward(cfg.arch, params, c, d), {}, len(keys[p]))
+    assert sum(map(len, keys.values())) == 240 and all(np.allclose(params[k], result.params[k]) for k in params)
+
+
+def test_networks_side_by_side_train_as_they_do_alone(spark, tmp_path):
+    (one, *_), (two, *_) = _rows(spark, 300, 7), _rows(spark, 200, 8)
+    cfgs = [_cfg(shards=2), _cfg(shards=3, optimizer=N.Optimizer("adam", 0.01), reset_moments_each_epoch=True, seed=4)]
+    both = one.withColumn("model", F.lit(0)).unionByName(two.withColumn("model", F.lit(1)))
+    together = train_side_by_side(spark, both, cfgs, str(tmp_path / "both"))
+    for i, (df, cfg, result) in enumerate(zip((one, two), cfgs, together)):
+        alone = train(spark, df, cfg, str(tmp_path / f"alone{i}"))
+        assert all(np.allclose(alone.params[k], result.params[k]) for k in alone.params)
+        assert [h["n"] for h in alone.history] == [h["n"] for h in result.history]
+        assert np.allclose([h["loss"] for h in alone.history], [h["loss"] for h in result.history])
