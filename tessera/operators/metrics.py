@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.session import checkpointed
+from tessera.operators.ranking import sums_before
+from tessera.session import checkpointed, stored
 
 PROB_CLIP = 1e-12
 LOG_EPSILON = 1e-12
@@ -159,3 +160,41 @@ def predicted_vs_actual(df: DataFrame, groups: Sequence[str], label: str, predic
                                      F.greatest(F.max(y), F.max(p)).alias("hi"))
     rows = df.select(*groups, key, y.alias("truth"), p.alias("prediction"))
     return rows.join(ranges, list(groups)).select(*groups, key, "truth", "prediction", "lo", "hi")
+
+
+def calibration(df: DataFrame, groups: Sequence[str], label: str, prob: str, bins: int = 10) -> DataFrame:
+    """Mean probability and observed rate of class 1 in each of ``bins`` equal-width bins that holds rows.
+
+    Probability 1 belongs to the last bin.
+    """
+    p = F.col(prob).cast("double")
+    place = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return df.groupBy(*groups, place.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(p).alias("mean_score"),
+        F.avg((F.col(label) == 1).cast("double")).alias("observed_rate"))
+
+
+def discrimination(df: DataFrame, groups: Sequence[str], label: str, score: str) -> DataFrame:
+    """How well a score separates class 1 from class 0: area under the ROC curve and largest gap of shares.
+
+    ``auc`` is the share of pairs of a class-1 and a class-0 row in which the first scores higher, equal
+    scores counting half. ``ks`` is the largest difference between the shares of both classes that reach a
+    threshold, and ``ks_threshold`` the largest such threshold. All three are null without both classes.
+
+    Rows with equal scores are counted together first, and the counts are summed along the score by
+    partitions of its order. Gaps are compared as whole numbers, so ties are exact.
+    """
+    wide = "decimal(38,0)"
+    counts = stored(df.groupBy(*groups, F.col(score).cast("double").alias("_score")).agg(
+        F.count_if(F.col(label) == 1).alias("_pos"), F.count_if(F.col(label) == 0).alias("_neg")), "score-counts")
+    totals = counts.groupBy(*groups).agg(F.sum("_pos").alias("n_pos"), F.sum("_neg").alias("n_neg"))
+    summed = sums_before(counts, groups, "_score", ["_pos", "_neg"]).join(totals, list(groups))
+    reach = [(F.col(n) - F.col(f"{c}_before")).cast(wide) for n, c in (("n_pos", "_pos"), ("n_neg", "_neg"))]
+    gap = (reach[0] * F.col("n_neg").cast("decimal(19,0)") - reach[1] * F.col("n_pos").cast("decimal(19,0)")).cast(wide)
+    found = summed.groupBy(*groups, "n_pos", "n_neg").agg(
+        F.sum(F.col("_pos").cast("double") * (F.col("_neg_before") + F.col("_neg") / 2)).alias("_wins"),
+        F.max(F.struct(gap.alias("gap"), F.col("_score").alias("score"))).alias("_best"))
+    pairs = F.col("n_pos").cast("double") * F.col("n_neg")
+    return found.select(*groups, "n_pos", "n_neg", F.when(pairs > 0, F.col("_wins") / pairs).alias("auc"),
+                        F.when(pairs > 0, F.col("_best.gap").cast("double") / pairs).alias("ks"),
+                        F.when(pairs > 0, F.col("_best.score")).alias("ks_threshold"))

@@ -63,6 +63,25 @@ def global_rank(
     ).drop("_part", "_mono", "_pos", "_first", "_offset")
 
 
+def sums_before(df: DataFrame, groups: Sequence[str], order_col: str, values: Sequence[str],
+                partitions: int | None = None) -> DataFrame:
+    """Add ``<value>_before`` for each of ``values``: its sum over the group's rows that come earlier.
+
+    ``order_col`` tells the rows of a group apart. A group of any size is spread over the partitions of
+    the order; only the sums of each partition and group meet in one place.
+    """
+    spark = df.sparkSession
+    laid_out = stored(df.repartitionByRange(partitions or default_partitions(spark), *groups, order_col)
+                      .withColumn("_part", F.spark_partition_id()), "ordered")
+    earlier = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = laid_out.groupBy("_part", *groups).agg(*[F.sum(v).alias(f"_{v}") for v in values]).select(
+        "_part", *groups, *[F.coalesce(F.sum(f"_{v}").over(earlier), F.lit(0)).alias(f"_{v}") for v in values])
+    within = Window.partitionBy("_part", *groups).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    summed = laid_out.select("*", *[F.coalesce(F.sum(v).over(within), F.lit(0)).alias(f"{v}_before") for v in values])
+    return summed.join(offsets, ["_part", *groups]).withColumns(
+        {f"{v}_before": F.col(f"{v}_before") + F.col(f"_{v}") for v in values}).drop("_part", *[f"_{v}" for v in values])
+
+
 def rank_bin(rank: str, n: str, bins: int) -> F.Column:
     """Equal-frequency bin of a 1-based rank among ``n`` values: ``max(0, ceil((r-1)*bins/(n-1)) - 1)``.
 

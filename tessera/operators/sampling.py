@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.ranking import global_rank
@@ -48,6 +48,32 @@ def stratified_split(df: DataFrame, class_col: str, key_cols: Sequence[str],
                              ).drop("_h", "_r", "_n", "_quota", "_class")
 
 
+def proportional_split(df: DataFrame, class_col: str, key_cols: Sequence[str], parts: int,
+                       seed: int = 42, split_col: str = "split") -> DataFrame:
+    """Mark ``n / parts`` rows, rounded up, 'test'; every class gives that share of its rows, rounded up or down.
+
+    The classes with the largest remainders give the rows that rounding down leaves over, equal
+    remainders by class. The quotas are a table of one row per class.
+    """
+    counts = df.groupBy(class_col).agg(F.count(F.lit(1)).alias("_n"))
+    rest = F.col("_n") % parts
+    place = F.row_number().over(Window.orderBy(rest.desc(), F.col(class_col)))
+    left_over = F.ceil(F.sum(rest).over(Window.partitionBy()) / F.lit(parts))
+    quotas = counts.select(F.col(class_col).alias("_class"), (
+        F.floor(F.col("_n") / F.lit(parts)) + (place <= left_over).cast("long")).alias("_quota"))
+    ordered = global_rank(df.withColumn("_h", seeded_hash(seed, key_cols)), ["_h", *key_cols], [class_col], rank_col="_r")
+    joined = ordered.join(F.broadcast(quotas), ordered[class_col].eqNullSafe(quotas["_class"]), "left")
+    return joined.withColumn(split_col, F.when(F.col("_r") <= F.col("_quota"), "test").otherwise("train")
+                             ).drop("_h", "_r", "_quota", "_class")
+
+
+def class_folds(df: DataFrame, class_col: str, key_cols: Sequence[str], folds: int, seed: int = 42,
+                fold_col: str = "fold") -> DataFrame:
+    """Deal the rows of every class into folds ``1 .. folds`` whose sizes differ by at most one."""
+    ordered = global_rank(df.withColumn("_h", seeded_hash(seed, key_cols)), ["_h", *key_cols], [class_col], rank_col="_r")
+    return ordered.withColumn(fold_col, ((F.col("_r") - 1) % folds + 1).cast("int")).drop("_h", "_r")
+
+
 def sample_exact(df: DataFrame, k: int, key_cols: Sequence[str], seed: int = 42) -> DataFrame:
     """Exactly ``k`` distinct rows without replacement; an error when ``k`` exceeds the rows."""
     n = df.count()

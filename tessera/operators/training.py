@@ -5,7 +5,9 @@ trains on its own training rows, starting from the common weights; then the weig
 the shards by their row counts (local SGD with model averaging). A round is a part of an epoch where a
 configuration asks for several ``averages`` an epoch, or a few whole epochs. A shard takes its share of
 each mini-batch, so an epoch has as many steps as sequential training, and one shard is exactly
-sequential training. Several networks, each with rows of its own, can train side by side in the same
+sequential training. Adam divides a gradient by its own size, noise included, and the noise of a share
+is larger by the root of the number of shards; its rate grows by that factor, so that the average moves
+as far as sequential training does. Several networks, each with rows of its own, can train side by side in the same
 passes.
 
 The averaged weights of every epoch are scored on all training and test rows in the pass that trains
@@ -19,7 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from itertools import chain
 
 import numpy as np
@@ -124,6 +126,7 @@ def _visits(cfg: TrainConfig, start: _State, scored: list[np.ndarray], fresh: bo
         flat = np.concatenate([N.flatten(p, arch) for p in (params, *moments)]).astype(np.float64)
         return {"visit": epoch, "n": n, "state": flat.tobytes(), "t": int(state.get("t", 0))}
 
+    optimizer = cfg.optimizer if cfg.optimizer.name == "sgd" else replace(cfg.optimizer, lr=cfg.optimizer.lr * cfg.shards ** 0.5)
     current, n = None, 0
     share = max(1, cfg.batch_size // cfg.shards)
     for visit, x, y in _blocks(batches, lambda visit: share if visit > 0 else cfg.eval_batch, cfg.dtype):
@@ -145,7 +148,7 @@ def _visits(cfg: TrainConfig, start: _State, scored: list[np.ndarray], fresh: bo
         scores, cache = N.forward(arch, params, x, keep=True)
         _, dout = N.loss_and_grad(cfg.loss, scores, y)
         # The weight penalty is per row of the whole mini-batch, of which this is one shard's part.
-        cfg.optimizer.step(params, N.backward(arch, params, cache, dout), state, len(y) * cfg.shards)
+        optimizer.step(params, N.backward(arch, params, cache, dout), state, len(y) * cfg.shards)
         n += len(y)
     if current is not None:
         yield after(current, n)

@@ -302,9 +302,13 @@ def train_only_selection(spark: SparkSession, data_dir: str, top_k: int = CREDIT
     """
     split = stratified_split(cleaned_credit(spark, data_dir), CREDIT_TARGET, ["source_order"],
                              CREDIT_TEST_FRACTION, SEED)
-    train = checkpointed(split.filter(F.col("split") == "train").drop("split"))
-    decisions = prune_decisions(correlation_matrix(train, CREDIT_FEATURES), CREDIT_FEATURES,
+    return rank_features(checkpointed(split.filter(F.col("split") == "train").drop("split")), top_k)
+
+
+def rank_features(rows: DataFrame, top_k: int = CREDIT_TOP_K) -> DataFrame:
+    """Prune, bin and rank the features on the given cleaned rows: ``(feature, gain_ratio, rank, selected)``."""
+    decisions = prune_decisions(correlation_matrix(rows, CREDIT_FEATURES), CREDIT_FEATURES,
                                 CREDIT_PRUNE_THRESHOLD).collect()
     kept = [r["column_name"] for r in decisions if not r["dropped"]]
     order = {c: i for i, c in enumerate(CREDIT_FEATURES)}
-    return rank_scores(_scores(train, kept), order, top_k=top_k).select("feature", "gain_ratio", "rank", "selected")
+    return rank_scores(_scores(rows, kept), order, top_k=top_k).select("feature", "gain_ratio", "rank", "selected")

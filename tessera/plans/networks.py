@@ -9,72 +9,80 @@ history and its reports under its output folder.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.pixels import PIXEL_MEAN, PIXEL_STD
 from tessera.operators import metrics as M
 from tessera.operators import networks as N
 from tessera.operators.ranking import global_rank
-from tessera.operators.sampling import random_split, sample_exact, stratified_split
+from tessera.operators.sampling import class_folds, proportional_split, random_split, stratified_split
 from tessera.operators.scaling import fit_scaler, scaler_values, standardize
 from tessera.operators.scoring import feature_maps, mlp_architecture, score_images, score_mlp
-from tessera.operators.training import TrainConfig, TrainResult, history_frame, train
+from tessera.operators.training import HISTORY_SCHEMA, TrainConfig, TrainResult, history_frame, train, train_side_by_side
 from tessera.operators.vectors import tree_sum
 from tessera.plans import credit, wine
-from tessera.session import output_dir, scratch_dir, ship_package
+from tessera.session import output_dir, scratch_dir, ship_package, stored
 from tessera.sources.credit import CREDIT_TARGET
 from tessera.sources.digits import flat_digit_ingest, idx_digit_ingest, shape_flat_images
 from tessera.sources.models import load_models, save_models, tensors_frame
 
 SEED = 42
+#: Tasks that train a network side by side, unless a job is told otherwise.
+SHARDS = 4
 WINE_REGRESSION_FEATURES = 7
-DIGIT_TEST_FRACTION = 1.0 / 7.0
-SMALL_CNN_TRAIN, SMALL_CNN_TEST = 15_000, 2_500
+#: One digit image of so many is held out.
+DIGIT_PARTS = 7
+SAMPLE_PREDICTIONS = 16
+SUMMARY_SCHEMA = ("optimizer string, epochs int, batch_size int, learning_rate double, n_train bigint, n_test bigint, "
+                  "train_loss double, test_loss double, train_accuracy double, test_accuracy double")
 REPORT_SCHEMA = "row_label string, precision double, recall double, f1 double, support bigint, run_id string"
 
 
-def credit_sgd(d: int) -> TrainConfig:
+def credit_sgd(d: int, shards: int = SHARDS) -> TrainConfig:
     """d -> 32 ReLU -> 16 ReLU -> 1 sigmoid; He-normal weights; cross-entropy; SGD 0.01, batch 128, 50 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "relu", "sigmoid"), "bce", "he_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=128, epochs=50, seed=SEED)
+                       N.Optimizer("sgd", 0.01), batch_size=128, epochs=50, seed=SEED, shards=shards, epochs_per_round=5)
 
 
-def credit_adam(d: int) -> TrainConfig:
+def credit_adam(d: int, shards: int = SHARDS) -> TrainConfig:
     """Same shape; Glorot-uniform; log loss with L2 1e-4; Adam 0.001, batch 200, 50 epochs,
     moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "relu", "sigmoid"), "bce", "glorot_uniform",
-                       N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=50, seed=SEED,
-                       reset_moments_each_epoch=True)
+                       N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=50, seed=SEED, shards=shards,
+                       reset_moments_each_epoch=True, epochs_per_round=5)
 
 
-def wine_sgd(d: int) -> TrainConfig:
+def wine_sgd(d: int, shards: int = SHARDS) -> TrainConfig:
     """d -> 32 tanh -> 16 tanh -> 1; Glorot-normal; MSE on the standardised target; SGD 0.01, batch 64, 500 epochs."""
     return TrainConfig(N.Architecture("mlp", (d, 32, 16, 1), "tanh", "linear"), "mse", "glorot_normal",
-                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, epochs_per_round=20)
+                       N.Optimizer("sgd", 0.01), batch_size=64, epochs=500, seed=SEED, shards=shards, epochs_per_round=20)
 
 
-def wine_adam(d: int) -> TrainConfig:
+def wine_adam(d: int, shards: int = SHARDS) -> TrainConfig:
     """d -> 16 ReLU -> 8 ReLU -> 1; Glorot-uniform; half MSE with L2 1e-4 on the raw target;
     Adam 0.001, batch 200, 500 epochs, moments restarted every epoch."""
     return TrainConfig(N.Architecture("mlp", (d, 16, 8, 1), "relu", "linear"), "half_mse", "glorot_uniform",
-                       N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=500, seed=SEED,
+                       N.Optimizer("adam", 0.001, l2=1e-4), batch_size=200, epochs=500, seed=SEED, shards=shards,
                        reset_moments_each_epoch=True, epochs_per_round=20)
 
 
-def small_cnn() -> TrainConfig:
+def small_cnn(shards: int = SHARDS) -> TrainConfig:
     """Conv 1->4 3x3, ReLU, pool, 676 -> 32 ReLU -> 10; normal(0.05); softmax CE; SGD 0.001, batch 32, 5 epochs."""
     return TrainConfig(N.Architecture("small_cnn"), "softmax_ce", "normal_0.05", N.Optimizer("sgd", 0.001),
-                       batch_size=32, epochs=5, seed=SEED, dtype="float32")
+                       batch_size=32, epochs=5, seed=SEED, shards=shards, dtype="float32")
 
 
-def lenet5() -> TrainConfig:
+def lenet5(shards: int = SHARDS) -> TrainConfig:
     """LeNet-5 (tanh, average pooling); fan-in uniform; cross-entropy; Adam 0.001, batch 64, 5 epochs;
     float32 arithmetic, as image networks are usually trained."""
     return TrainConfig(N.Architecture("lenet5"), "softmax_ce", "fan_in_uniform", N.Optimizer("adam", 0.001),
-                       batch_size=64, epochs=5, seed=SEED, dtype="float32")
+                       batch_size=64, epochs=5, seed=SEED, shards=shards, dtype="float32")
 
 
 def _tensor_rows(spark: SparkSession, result: TrainResult, extra: dict | None = None) -> DataFrame:
@@ -99,10 +107,10 @@ def credit_training_rows(spark: SparkSession, data_dir: str, out: str):
 
 
 def fit_credit_network(spark: SparkSession, data_dir: str, preset, job: str, out_dir: str | None = None,
-                       run_dir: str | None = None, stop_after: int | None = None):
+                       run_dir: str | None = None, stop_after: int | None = None, shards: int = SHARDS):
     out = output_dir(spark, job, out_dir, data_dir)
     features, stats, rows = credit_training_rows(spark, data_dir, out)
-    cfg = preset(len(features))
+    cfg = preset(len(features), shards)
     result = train(spark, rows, cfg, run_dir or f"{out}/run", stop_after=stop_after)
     extra = {"input_mean": np.array([stats[f][0] for f in features]),
              "input_std": np.array([stats[f][1] for f in features])}
@@ -112,21 +120,21 @@ def fit_credit_network(spark: SparkSession, data_dir: str, preset, job: str, out
     return result, rows, features
 
 
-def fit_classifier_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_classifier_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Weights of the credit default network trained with plain mini-batch gradient descent."""
-    result, _, _ = fit_credit_network(spark, data_dir, credit_sgd, "fit_mlp_classifier_sgd", out_dir)
+    result, _, _ = fit_credit_network(spark, data_dir, credit_sgd, "fit_mlp_classifier_sgd", out_dir, shards=shards)
     return _tensor_rows(spark, result)
 
 
-def fit_classifier_adam(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_classifier_adam(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Weights of the credit default network trained with Adam and weight decay."""
-    result, _, _ = fit_credit_network(spark, data_dir, credit_adam, "fit_mlp_classifier_adam", out_dir)
+    result, _, _ = fit_credit_network(spark, data_dir, credit_adam, "fit_mlp_classifier_adam", out_dir, shards=shards)
     return _tensor_rows(spark, result)
 
 
-def classifier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def classifier_history(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Train and test loss and accuracy after every epoch of the SGD credit network."""
-    result, _, _ = fit_credit_network(spark, data_dir, credit_sgd, "training_history", out_dir)
+    result, _, _ = fit_credit_network(spark, data_dir, credit_sgd, "training_history", out_dir, shards=shards)
     return history_frame(spark, result.history)
 
 
@@ -150,10 +158,10 @@ def _binary_test_report(spark: SparkSession, rows: DataFrame, result: TrainResul
         "split", "tn", "fp", "fn", "tp", "accuracy", "precision", "recall", "f1", "log_loss")
 
 
-def credit_default_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def credit_default_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Train the SGD default network on the selected credit features; held-out metrics."""
     out = output_dir(spark, "credit_default_job", out_dir, data_dir)
-    result, rows, features = fit_credit_network(spark, data_dir, credit_sgd, "credit_default_job", out)
+    result, rows, features = fit_credit_network(spark, data_dir, credit_sgd, "credit_default_job", out, shards=shards)
     report = _binary_test_report(spark, rows, result, credit_sgd(len(features)).arch)
     report.write.mode("overwrite").parquet(f"{out}/test_report")
     return spark.read.parquet(f"{out}/test_report")
@@ -173,6 +181,61 @@ def resume_training_run(spark: SparkSession, data_dir: str, out_dir: str | None
         "interrupted_at", F.lit(first.epochs_done))
 
 
+def credit_cross_validation(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 5,
+                            shards: int = SHARDS) -> DataFrame:
+    """Compare both default networks by cross-validation: held-out figures of every network and fold.
+
+    Features are selected and scaled on each fold's training rows alone and written to ``features``. All
+    networks of all folds then train in the same passes over the rows.
+    """
+    out = output_dir(spark, "credit_cross_validation", out_dir, data_dir)
+    clean = stored(class_folds(credit.cleaned_credit(spark, data_dir), CREDIT_TARGET, ["source_order"], folds, SEED),
+                   "credit-folds")
+
+    def prepare(fold: int):
+        rows = clean.filter(F.col("fold") != fold)
+        ranked = credit.rank_features(rows).filter("selected").orderBy("rank").collect()
+        features = [r["feature"] for r in ranked]
+        return features, scaler_values(fit_scaler(rows, features)), rows.agg(F.avg(CREDIT_TARGET)).first()[0]
+
+    with ThreadPoolExecutor(folds) as pool:  # the folds' small jobs run beside each other
+        prepared = list(pool.map(prepare, range(1, folds + 1)))
+    spark.createDataFrame([(fold, rank, name) for fold, (features, *_) in enumerate(prepared, 1)
+                           for rank, name in enumerate(features, 1)],
+                          "fold int, rank int, feature string").write.mode("overwrite").parquet(f"{out}/features")
+
+    presets = {"sgd": credit_sgd, "adam": credit_adam}
+    models = [(name, fold, preset(len(features), shards)) for fold, (features, *_) in enumerate(prepared, 1)
+              for name, preset in presets.items()]
+    parts = [standardize(clean, stats, features).select(
+        F.explode(F.array(*[F.lit(i) for i, m in enumerate(models) if m[1] == fold])).alias("model"),
+        F.col("source_order").alias("key"), F.array(*features).alias("x"), F.col(CREDIT_TARGET).alias("y"),
+        F.when(F.col("fold") == fold, "test").otherwise("train").alias("split"))
+        for fold, (features, stats, _) in enumerate(prepared, 1)]
+    rows = reduce(DataFrame.unionByName, parts)
+    results = train_side_by_side(spark, rows, [cfg for *_, cfg in models], f"{out}/run")
+
+    known = spark.sparkContext.broadcast([(name, fold, cfg.arch, r.params) for (name, fold, cfg), r in zip(models, results)])
+
+    def score(batches):
+        for pdf in batches:
+            for model, part in pdf.groupby("model"):
+                name, fold, arch, params = known.value[model]
+                yield pd.DataFrame({"network": name, "fold": fold, "y": part["y"].to_numpy(),
+                                    "prob": N.sigmoid(N.forward(arch, params, np.stack(part["x"].to_numpy())))})
+
+    scored = stored(rows.filter(F.col("split") == "test").select("model", "x", F.col("y").cast("double").alias("y")).mapInPandas(
+        score, "network string, fold int, y double, prob double"), "fold-scores")
+    share = F.element_at(F.array(*[F.lit(float(share)) for *_, share in prepared]), F.col("fold"))
+    scored = scored.withColumn("prediction", (F.col("prob") >= 0.5).cast("int")).withColumn("share", share)
+    groups = ["network", "fold"]
+    return (M.binary_log_loss(scored, groups, "y", "prob")
+            .join(M.binary_log_loss(scored, groups, "y", "share").select(
+                *groups, F.col("log_loss").alias("baseline_log_loss")), groups)
+            .join(M.accuracy(scored, groups, "y", "prediction").select(*groups, "accuracy"), groups)
+            .join(M.precision_recall_f1(scored, groups, "y", "prediction").select(*groups, "f1"), groups))
+
+
 # ------------------------------------------------------------------ wine regressors
 
 def wine_training_rows(spark: SparkSession, data_dir: str, out: str, scale_target: bool):
@@ -194,10 +257,10 @@ def wine_training_rows(spark: SparkSession, data_dir: str, out: str, scale_targe
 
 
 def fit_wine_network(spark: SparkSession, data_dir: str, preset, scale_target: bool, kind: str, job: str,
-                     out_dir: str | None = None):
+                     out_dir: str | None = None, shards: int = SHARDS):
     out = output_dir(spark, job, out_dir, data_dir)
     features, stats, data = wine_training_rows(spark, data_dir, out, scale_target)
-    cfg = preset(len(features))
+    cfg = preset(len(features), shards)
     result = train(spark, data.select("key", "x", "y", "split"), cfg, f"{out}/run")
     extra = {"input_mean": np.array([stats[f][0] for f in features]),
              "input_std": np.array([stats[f][1] for f in features])}
@@ -208,27 +271,27 @@ def fit_wine_network(spark: SparkSession, data_dir: str, preset, scale_target: b
     return result, data, features, stats, cfg
 
 
-def fit_regressor_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_regressor_sgd(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Weights of the tanh wine regressor (plain gradient descent) with the target scaler."""
     result, _, _, stats, _ = fit_wine_network(spark, data_dir, wine_sgd, True, "mlp_regression_tanh",
-                                              "fit_mlp_regressor_sgd", out_dir)
+                                              "fit_mlp_regressor_sgd", out_dir, shards)
     extra = {"target_mean": np.array([stats["quality"][0]]), "target_std": np.array([stats["quality"][1]])}
     rows = _tensor_rows(spark, result)
     return rows.unionByName(tensors_frame(spark, "fit", "fit", extra).select("tensor", "shape", "vals"))
 
 
-def fit_regressor_adam(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_regressor_adam(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Weights of the ReLU wine regressor trained with Adam on the raw target."""
     result, *_ = fit_wine_network(spark, data_dir, wine_adam, False, "mlp_regression_relu",
-                                  "fit_mlp_regressor_adam", out_dir)
+                                  "fit_mlp_regressor_adam", out_dir, shards)
     return _tensor_rows(spark, result)
 
 
-def wine_quality_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def wine_quality_regression_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Train the tanh regressor on the seven best-ranked wine columns; held-out error in quality units."""
     out = output_dir(spark, "wine_quality_regression_job", out_dir, data_dir)
     result, data, features, stats, cfg = fit_wine_network(spark, data_dir, wine_sgd, True, "mlp_regression_tanh",
-                                                          "wine_quality_regression_job", out)
+                                                          "wine_quality_regression_job", out, shards)
     ship_package(spark)
     bc = spark.sparkContext.broadcast(result.params)
     mean, std = stats["quality"]
@@ -269,87 +332,126 @@ def _normalised(images: DataFrame) -> F.Column:
     return F.transform("pixels", lambda p: (p.cast("double") / 255.0 - PIXEL_MEAN) / PIXEL_STD)
 
 
-def _test_predictions(spark: SparkSession, rows: DataFrame, result: TrainResult, arch) -> DataFrame:
-    """Predicted class of every held-out image with the trained weights."""
+def _image_predictions(spark: SparkSession, rows: DataFrame, names: list[str], results: list[TrainResult],
+                       presets: list[TrainConfig]) -> DataFrame:
+    """Predicted class of every held-out image by each trained network: ``(run_id, key, label, prediction)``."""
     ship_package(spark)
-    bc = spark.sparkContext.broadcast(result.params)
+    bc = spark.sparkContext.broadcast([(name, p.arch, r.params) for name, r, p in zip(names, results, presets)])
 
     def apply(batches):
-        params = bc.value
         for pdf in batches:
             if pdf.empty:
                 continue
             x = np.stack(pdf["x"].to_numpy())
-            z = np.concatenate([N.forward(arch, params, x[i:i + 512]) for i in range(0, len(x), 512)])
-            yield pd.DataFrame({"key": pdf["key"].to_numpy(), "y": pdf["y"].to_numpy(),
-                                "prediction": N.first_argmax(z).astype(np.int32)})
+            for name, arch, params in bc.value:
+                z = np.concatenate([N.forward(arch, params, x[i:i + 512]) for i in range(0, len(x), 512)])
+                yield pd.DataFrame({"run_id": name, "key": pdf["key"].to_numpy(), "label": pdf["y"].to_numpy(dtype=np.int32),
+                                    "prediction": N.first_argmax(z).astype(np.int32)})
 
-    preds = rows.filter(F.col("split") == "test").mapInPandas(apply, "key long, y double, prediction int")
-    return preds.withColumn("label", F.col("y").cast("int"))
+    return rows.filter(F.col("split") == "test").mapInPandas(apply, "run_id string, key long, label int, prediction int")
 
 
-def _digit_rows(images: DataFrame, split: DataFrame) -> DataFrame:
-    # Floats suffice: image networks train in float32, and the shards are half the size.
-    return split.select(F.col("image_id").alias("key"), _normalised(images).cast("array<float>").alias("x"),
-                        F.col("label").cast("double").alias("y"), "split")
+def _by_run(df: DataFrame, path: str) -> None:
+    """Write a table partitioned by run; only the runs at hand are replaced."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(path)
+
+
+def random_digits(images: DataFrame) -> DataFrame:
+    """Hold out a seventh of all images, rounded down."""
+    return random_split(images, ["image_id"], 1.0 / DIGIT_PARTS, SEED)
+
+
+def digits_by_class(images: DataFrame) -> DataFrame:
+    """Hold out a seventh of the images of each digit, rounded down."""
+    return stratified_split(images, "label", ["image_id"], 1.0 / DIGIT_PARTS, SEED)
+
+
+def proportional_digits(images: DataFrame) -> DataFrame:
+    """Hold out a seventh of all images, rounded up, with a seventh of each digit."""
+    return proportional_split(images, "label", ["image_id"], DIGIT_PARTS, SEED)
 
 
-def fit_image_network(spark: SparkSession, data_dir: str, preset: TrainConfig, kind: str, job: str,
-                      out_dir: str | None = None, source: str = "flat", exact_samples: bool = False):
-    """Train on six of seven images of each digit, or on ``SMALL_CNN_TRAIN`` images and test on
-    ``SMALL_CNN_TEST`` others with ``exact_samples``; save weights, history and held-out reports."""
+def fit_image_networks(spark: SparkSession, data_dir: str, networks: dict[str, tuple[str, TrainConfig]], job: str,
+                       out_dir: str | None = None, source: str = "flat", split=digits_by_class) -> tuple[list[TrainResult], str]:
+    """Train networks, named with their kind and preset, side by side on the images that ``split`` leaves them.
+
+    Writes, by network: the weights (``model_store``), loss and accuracy after every epoch (``history``),
+    settings and final figures (``summary``), the ``confusion`` matrix and class ``report`` of the held-out
+    images, and sixteen of them with their prediction and display pixels (``samples``).
+    """
     out = output_dir(spark, job, out_dir, data_dir)
     images = digit_images(spark, data_dir, out, source)
-    if not exact_samples:
-        split = stratified_split(images, "label", ["image_id"], DIGIT_TEST_FRACTION, SEED)
-    else:
-        n = images.count()
-        n_train = min(SMALL_CNN_TRAIN, n)
-        n_test = min(SMALL_CNN_TEST, n - n_train)
-        train_ids = sample_exact(images, n_train, ["image_id"], SEED).select("image_id")
-        rest = images.join(train_ids, "image_id", "left_anti")
-        test_ids = sample_exact(rest, n_test, ["image_id"], SEED + 1).select("image_id") if n_test else None
-        split = images.join(train_ids.withColumn("split", F.lit("train")), "image_id", "left")
-        if test_ids is not None:
-            split = split.join(test_ids.withColumn("_t", F.lit("test")), "image_id", "left").withColumn(
-                "split", F.coalesce("split", "_t")).drop("_t")
-        split = split.filter(F.col("split").isNotNull())
-    rows = _digit_rows(images, split)
-    rows = rows.cache()
-    result = train(spark, rows, preset, f"{out}/run")
-    save_models(tensors_frame(spark, job, kind, result.params), f"{out}/model_store")
-    history_frame(spark, result.history).write.mode("overwrite").parquet(f"{out}/history")
-    report = _test_predictions(spark, rows, result, preset.arch)
-    confusion = M.confusion_matrix(report.withColumn("run_id", F.lit(job)), ["run_id"], "label", "prediction",
-                                   spark.createDataFrame([(job, 10)], "run_id string, n_classes int"))
-    confusion.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-        f"{out}/confusion")
-    class_report = M.report_from_pairs(confusion, ["run_id"])
-    class_report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
-        f"{out}/report")
-    return result, out, job
-
-
-def fit_small_cnn_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Weights of the one-convolution digit network (SGD on exact-size samples)."""
-    result, _, _ = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "fit_small_cnn", out_dir,
-                                     exact_samples=True)
+    names, presets = list(networks), [preset for _, preset in networks.values()]
+    # Only ids and labels are ranked; the pixels follow once.
+    parts = split(images.select("image_id", "label")).select("image_id", "split")
+    # Floats suffice: image networks train in float32, and the shards are half the size.
+    rows = images.join(parts, "image_id").select(
+        F.col("image_id").alias("key"), _normalised(images).cast("array<float>").alias("x"),
+        F.col("label").cast("double").alias("y"), "split").cache()
+    models = F.explode(F.sequence(F.lit(0), F.lit(len(names) - 1)))
+    results = train_side_by_side(spark, rows.withColumn("model", models), presets, f"{out}/run")
+
+    histories = []
+    for (name, (kind, preset)), result in zip(networks.items(), results):
+        save_models(tensors_frame(spark, name, kind, result.params), f"{out}/model_store")
+        histories += [{"run_id": name} | h for h in result.history]
+    history = spark.createDataFrame(histories, f"run_id string, {HISTORY_SCHEMA}")
+    _by_run(history, f"{out}/history")
+    final = {(h["run_id"], h["split"]): h for h in histories if h["epoch"] == presets[0].epochs}
+    figure = lambda name, part, value: final.get((name, part), {}).get(value)
+    _by_run(spark.createDataFrame(
+        [(name, p.optimizer.name, p.epochs, p.batch_size, float(p.optimizer.lr),
+          *[figure(name, part, "n") or 0 for part in ("train", "test")],
+          *[figure(name, part, value) for value in ("loss", "accuracy") for part in ("train", "test")])
+         for name, p in zip(names, presets)], f"run_id string, {SUMMARY_SCHEMA}"), f"{out}/summary")
+
+    predictions = stored(_image_predictions(spark, rows, names, results, presets), "digit-predictions")
+    classes = spark.createDataFrame([(name, 10) for name in names], "run_id string, n_classes int")
+    confusion = M.confusion_matrix(predictions, ["run_id"], "label", "prediction", classes)
+    _by_run(confusion, f"{out}/confusion")
+    _by_run(M.report_from_pairs(confusion, ["run_id"]), f"{out}/report")
+    place = F.row_number().over(Window.partitionBy("run_id").orderBy("key"))
+    samples = predictions.withColumn("_r", place).filter(F.col("_r") <= SAMPLE_PREDICTIONS).drop("_r")
+    _by_run(images.select("image_id", F.transform("pixels", lambda p: p.cast("double") / 255.0).alias("pixels")).join(
+        F.broadcast(samples.withColumnRenamed("key", "image_id")), "image_id"), f"{out}/samples")
+    rows.unpersist()
+    return results, out
+
+
+def fit_small_cnn_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
+    """Weights of the one-convolution digit network trained with plain gradient descent on six sevenths of the images."""
+    (result,), _ = fit_image_networks(spark, data_dir, {"fit_small_cnn": ("cnn_small", small_cnn(shards))}, "fit_small_cnn",
+                                      out_dir, split=random_digits)
     return _tensor_rows(spark, result)
 
 
-def fit_lenet5_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_lenet5_weights(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Weights of LeNet-5 trained with Adam on a stratified 6/7 of the labelled digits."""
-    result, _, _ = fit_image_network(spark, data_dir, lenet5(), "lenet5", "fit_lenet5", out_dir)
+    (result,), _ = fit_image_networks(spark, data_dir, {"fit_lenet5": ("lenet5", lenet5(shards))}, "fit_lenet5", out_dir)
     return _tensor_rows(spark, result)
 
 
-def digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train LeNet-5 and report held-out precision, recall and F1 per digit."""
-    _, out, job = fit_image_network(spark, data_dir, lenet5(), "lenet5", "digit_classifier_job", out_dir)
+def _class_report(spark: SparkSession, data_dir: str, kind: str, preset: TrainConfig, job: str, out_dir: str | None,
+                  source: str = "flat") -> DataFrame:
+    """Train one network and return its held-out report per digit."""
+    _, out = fit_image_networks(spark, data_dir, {job: (kind, preset)}, job, out_dir, source)
     return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
         "row_label", "precision", "recall", "f1", "support")
 
 
+def digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
+    """Train LeNet-5 and report held-out precision, recall and F1 per digit."""
+    return _class_report(spark, data_dir, "lenet5", lenet5(shards), "digit_classifier_job", out_dir)
+
+
+def digit_network_comparison(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
+    """Train both digit networks on the same images; settings, final losses and accuracies side by side."""
+    networks = {"cnn_small": ("cnn_small", small_cnn(shards)), "lenet5": ("lenet5", lenet5(shards))}
+    _, out = fit_image_networks(spark, data_dir, networks, "digit_network_comparison", out_dir, split=proportional_digits)
+    summary = spark.read.schema(f"{SUMMARY_SCHEMA}, run_id string").parquet(f"{out}/summary")
+    return summary.filter(F.col("run_id").isin(list(networks))).select(F.col("run_id").alias("network"), *summary.columns[:-1])
+
+
 # ------------------------------------------------------------------ scoring with saved networks
 
 def model_tensors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -446,20 +548,21 @@ def full_batch_steps(spark: SparkSession, data_dir: str, model_id: str = "cr-mlp
 
 # ------------------------------------------------------------------ library-variant jobs
 
-def credit_default_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def credit_default_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """The credit default job with the Adam preset (L2 penalty, batch 200); held-out metrics."""
     out = output_dir(spark, "credit_default_adam_job", out_dir, data_dir)
-    result, rows, features = fit_credit_network(spark, data_dir, credit_adam, "credit_default_adam_job", out)
+    result, rows, features = fit_credit_network(spark, data_dir, credit_adam, "credit_default_adam_job", out, shards=shards)
     report = _binary_test_report(spark, rows, result, credit_adam(len(features)).arch)
     report.write.mode("overwrite").parquet(f"{out}/test_report")
     return spark.read.parquet(f"{out}/test_report")
 
 
-def wine_quality_regression_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def wine_quality_regression_adam_job(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                                     shards: int = SHARDS) -> DataFrame:
     """The wine regression job with the ReLU/Adam preset trained on the raw score; held-out error."""
     out = output_dir(spark, "wine_quality_regression_adam_job", out_dir, data_dir)
     result, data, _, _, cfg = fit_wine_network(spark, data_dir, wine_adam, False, "mlp_regression_relu",
-                                               "wine_quality_regression_adam_job", out)
+                                               "wine_quality_regression_adam_job", out, shards)
     ship_package(spark)
     bc = spark.sparkContext.broadcast(result.params)
     arch = cfg.arch
@@ -479,17 +582,12 @@ def wine_quality_regression_adam_job(spark: SparkSession, data_dir: str, out_dir
         "split", F.col("n").cast("long"), "mse", "rmse", "mae", "r2")
 
 
-def small_cnn_digit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def small_cnn_digit_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """Train the one-convolution network on six of seven images of each digit; held-out report per digit."""
-    _, out, job = fit_image_network(spark, data_dir, small_cnn(), "cnn_small", "small_cnn_digit_job", out_dir)
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
-        "row_label", "precision", "recall", "f1", "support")
+    return _class_report(spark, data_dir, "cnn_small", small_cnn(shards), "small_cnn_digit_job", out_dir)
 
 
-def idx_digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def idx_digit_classifier_job(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = SHARDS) -> DataFrame:
     """LeNet-5 trained on images decoded from the raw IDX files (labels paired by position);
     held-out report per digit."""
-    _, out, job = fit_image_network(spark, data_dir, lenet5(), "lenet5", "idx_digit_classifier_job", out_dir,
-                                    source="idx")
-    return spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report").filter(F.col("run_id") == job).select(
-        "row_label", "precision", "recall", "f1", "support")
+    return _class_report(spark, data_dir, "lenet5", lenet5(shards), "idx_digit_classifier_job", out_dir, source="idx")

@@ -151,6 +151,22 @@ def run_sample_predictions(spark: SparkSession, data_dir: str, k: int = 16) -> D
     return first.select("run_id", "row_id", "truth", argmax_index("logits").alias("prediction"))
 
 
+def _binary_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Binary rows with a truth and a score, repeated deliveries included."""
+    return scored_rows(spark, data_dir).filter(
+        (F.col("task") == "binary") & F.col("truth").isNotNull() & F.col("score").isNotNull() & ~F.isnan("score"))
+
+
+def run_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted default probability against the observed default rate, in ten bins per run and split."""
+    return M.calibration(_binary_scores(spark, data_dir).filter(F.col("score").between(0, 1)), RUN_GROUPS, "truth", "score")
+
+
+def run_discrimination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each binary run separates defaulters from other clients, and the threshold that does it best."""
+    return M.discrimination(_binary_scores(spark, data_dir).filter(F.col("truth").isin(0, 1)), RUN_GROUPS, "truth", "score")
+
+
 def run_report_write(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each run's confusion matrix, class report and accuracy summary partitioned by run.
 
@@ -187,6 +203,30 @@ WHERE prediction IS NOT NULL
 GROUP BY run_id, split
 """
 
+RUN_CALIBRATION_SQL = """
+SELECT run_id, split, CAST(least(floor(10 * score), 9) AS INT) AS bin, CAST(count(*) AS BIGINT) AS n,
+       avg(score) AS mean_score, avg(CASE WHEN truth = 1 THEN 1.0 ELSE 0.0 END) AS observed_rate
+FROM scored_rows
+WHERE task = 'binary' AND truth IS NOT NULL AND score IS NOT NULL AND NOT isnan(score) AND score BETWEEN 0 AND 1
+GROUP BY ALL
+"""
+
+RUN_DISCRIMINATION_SQL = """
+WITH c AS (SELECT run_id, split, score, count(*) FILTER (WHERE truth = 1) AS pos, count(*) FILTER (WHERE truth = 0) AS neg
+           FROM scored_rows
+           WHERE task = 'binary' AND truth IN (0, 1) AND score IS NOT NULL AND NOT isnan(score) GROUP BY ALL),
+s AS (SELECT *, sum(pos) OVER g AS n_pos, sum(neg) OVER g AS n_neg,
+             sum(pos) OVER (PARTITION BY run_id, split ORDER BY score DESC) AS pos_reach,
+             sum(neg) OVER (PARTITION BY run_id, split ORDER BY score DESC) AS neg_reach
+      FROM c WINDOW g AS (PARTITION BY run_id, split))
+SELECT run_id, split, CAST(n_pos AS BIGINT) AS n_pos, CAST(n_neg AS BIGINT) AS n_neg,
+       CASE WHEN n_pos * n_neg > 0 THEN sum(pos * (n_neg - neg_reach + neg / 2)) / (n_pos * n_neg) END AS auc,
+       CASE WHEN n_pos * n_neg > 0 THEN max(pos_reach * n_neg - neg_reach * n_pos) / (n_pos * n_neg) END AS ks,
+       CASE WHEN n_pos * n_neg > 0 THEN first(score ORDER BY pos_reach * n_neg - neg_reach * n_pos DESC, score DESC) END
+         AS ks_threshold
+FROM s GROUP BY run_id, split, n_pos, n_neg
+"""
+
 RUN_BINARY_LOG_LOSS_SQL = """
 SELECT run_id, split, CAST(count(*) AS BIGINT) AS n,
        -avg(truth * ln(least(greatest(score, 1e-12), 1 - 1e-12))

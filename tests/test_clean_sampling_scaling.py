@@ -1,8 +1,11 @@
 """Cleaning, exact splits and samples, and standardisation."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.operators import sampling
 from tessera.operators.clean import drop_duplicate_rows, drop_null_rows, fold_invalid_codes, impute_invalid_with_mode
 from tessera.operators.sampling import assign_batches, random_split, sample_exact, stratified_split
 from tessera.operators.scaling import fit_scaler, scaler_values, standardize, unstandardize
@@ -84,3 +87,20 @@ def test_stratified_split_treats_null_as_a_class(spark):
     assert got.count() == 30
     tests = {r.c: r["count"] for r in got.filter("split = 'test'").groupBy("c").count().collect()}
     assert tests == {None: 2, 1: 4}
+
+
+def test_proportional_split_and_folds(spark):
+    """Both follow the keys alone; sizes are exact in total and within every class, a null class included."""
+    sizes = {0: 10, 1: 13, 2: 1, None: 6, 3: 20}
+    rows = [(i, c) for i, c in enumerate(c for c, n in sizes.items() for _ in range(n))]
+    df = spark.createDataFrame(rows, "id int, c int")
+    split = sampling.proportional_split(df, "c", ["id"], 7, 3).collect()
+    tested = Counter(r.c for r in split if r.split == "test")
+    assert len(split) == 50 and sum(tested.values()) == 8
+    assert all(n // 7 <= tested[c] <= -(-n // 7) for c, n in sizes.items())
+    folds = Counter((r.c, r.fold) for r in sampling.class_folds(df, "c", ["id"], 5, 3).collect())
+    for c, n in sizes.items():
+        here = [folds[c, f] for f in range(1, 6)]
+        assert sum(here) == n and max(here) - min(here) <= 1
+    again = sampling.proportional_split(df.repartition(7), "c", ["id"], 7, 3).collect()
+    assert {r.id for r in again if r.split == "test"} == {r.id for r in split if r.split == "test"}

@@ -1,5 +1,6 @@
 """Evaluation operators, including two saved confusion matrices and their reports."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -105,3 +106,19 @@ def test_confusion_matrix_fills_zeros(spark):
     classes = spark.createDataFrame([("g", 3)], "g string, n_classes int")
     got = M.confusion_matrix(df, ["g"], "y", "pred", classes)
     assert got.count() == 9 and got.agg(F.sum("n")).first()[0] == 2
+
+
+def test_discrimination_with_ties_and_missing_classes(spark):
+    rng = np.random.RandomState(4)
+    groups = {"example": [(1, .9), (1, .5), (1, .2), (0, .6), (0, .1)], "no positives": [(0, .3)], "one score": [(1, .5), (0, .5)],
+              "many": [(int(rng.rand() < s), s) for s in rng.randint(0, 40, 3000) / 40]}
+    df = spark.createDataFrame([(g, y, float(s)) for g, rows in groups.items() for y, s in rows], "g string, y int, s double")
+    got = {r.g: r for r in M.discrimination(df, ["g"], "y", "s").collect()}
+    assert (round(got["example"].auc, 6), got["example"].ks, got["example"].ks_threshold) == (0.666667, 0.5, 0.2)
+    assert got["no positives"].auc is None and got["no positives"].ks_threshold is None and got["no positives"].n_neg == 1
+    assert (got["one score"].auc, got["one score"].ks, got["one score"].ks_threshold) == (0.5, 0.0, 0.5)
+    pos, neg = (np.array([s for y, s in groups["many"] if y == c]) for c in (1, 0))
+    wins = (pos[:, None] > neg).sum() + (pos[:, None] == neg).sum() / 2
+    gaps = {t: (pos >= t).sum() * len(neg) - (neg >= t).sum() * len(pos) for t in {*pos, *neg}}
+    assert np.isclose(got["many"].auc, wins / len(pos) / len(neg))
+    assert got["many"].ks_threshold == max(t for t, gap in gaps.items() if gap == max(gaps.values()))

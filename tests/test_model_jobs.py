@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators.training import train
-from tessera.plans import networks, trees
+from tessera.plans import credit, networks, trees
 
 TOTALS = ["accuracy", "macro avg", "weighted avg"]
 
@@ -35,6 +35,43 @@ def test_wine_regression_beats_the_mean(spark, mid_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/history").count() == 1000
 
 
+def test_cross_validation_scores_every_client_once(spark, mid_dir, tmp_path):
+    rows = networks.credit_cross_validation(spark, mid_dir, str(tmp_path)).collect()
+    assert sorted((r.network, r.fold) for r in rows) == [(n, f) for n in ("adam", "sgd") for f in range(1, 6)]
+    cleaned = credit.cleaned_credit(spark, mid_dir).count()
+    for name in ("adam", "sgd"):
+        here = [r for r in rows if r.network == name]
+        assert sum(r.n for r in here) == cleaned
+        assert sum(r.log_loss for r in here) < sum(r.baseline_log_loss for r in here)
+    chosen = spark.read.parquet(f"{tmp_path}/features").groupBy("fold").count().collect()
+    assert len(chosen) == 5 and all(r["count"] == 15 for r in chosen)
+
+
+def test_digit_networks_compared_on_one_test_set(spark, mid_dir, tmp_path):
+    rows = {r.network: r for r in networks.digit_network_comparison(spark, mid_dir, str(tmp_path)).collect()}
+    lenet, small = rows["lenet5"], rows["cnn_small"]
+    n = lenet.n_train + lenet.n_test
+    assert (small.n_train, small.n_test) == (lenet.n_train, lenet.n_test) and lenet.n_test == -(-n // 7)
+    assert (lenet.optimizer, lenet.batch_size, small.optimizer, small.batch_size) == ("adam", 64, "sgd", 32)
+    assert lenet.test_accuracy >= 0.90 and lenet.test_loss < small.test_loss
+    samples = spark.read.parquet(f"{tmp_path}/samples")
+    assert {r.run_id: r["count"] for r in samples.groupBy("run_id").count().collect()} == {"lenet5": 16, "cnn_small": 16}
+    assert all(len(r.pixels) == 784 and 0 <= min(r.pixels) <= max(r.pixels) <= 1 for r in samples.collect())
+    report = spark.read.parquet(f"{tmp_path}/report").filter("row_label = 'accuracy' and run_id = 'lenet5'").first()
+    assert report.f1 == pytest.approx(lenet.test_accuracy)
+    assert spark.read.parquet(f"{tmp_path}/history").count() == 20
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "mid_dir"])
+def test_small_network_holds_out_a_seventh(spark, request, folder, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    shapes = {r.tensor: r.shape for r in networks.fit_small_cnn_weights(spark, data_dir, str(tmp_path)).collect()}
+    assert shapes["conv1_w"] == [4, 1, 3, 3] and shapes["fc1_w"] == [676, 32] and shapes["fc2_b"] == [10]
+    last = {r.split: r.n for r in spark.read.parquet(f"{tmp_path}/history").filter("epoch = 5").collect()}
+    assert last["test"] == (last["test"] + last["train"]) // 7
+    assert sum(r.n for r in spark.read.parquet(f"{tmp_path}/confusion").collect()) == last["test"]
+
+
 @pytest.mark.parametrize("job", [networks.digit_classifier_job, networks.small_cnn_digit_job])
 def test_digit_reports_list_every_digit(spark, small_dir, tmp_path, job):
     report = {r.row_label: r for r in job(spark, small_dir, str(tmp_path)).collect()}
@@ -43,8 +80,9 @@ def test_digit_reports_list_every_digit(spark, small_dir, tmp_path, job):
     assert sum(report[str(d)].support for d in range(10)) == tested > 0
 
 
-def test_digit_network_learns(spark, data_root, tmp_path):
-    job = networks.digit_classifier_job(spark, f"{data_root}/sf0.1", str(tmp_path))
+@pytest.mark.parametrize("shards", [1, 4])
+def test_digit_network_learns(spark, mid_dir, tmp_path, shards):
+    job = networks.digit_classifier_job(spark, mid_dir, str(tmp_path), shards)
     report = {r.row_label: r for r in job.collect()}
     assert report["accuracy"].f1 >= 0.90
 

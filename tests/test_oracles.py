@@ -31,6 +31,8 @@ CASES = [
     (credit.modes, credit.COLUMN_MODE_SQL),
     (runs.run_class_report, runs.RUN_CLASS_REPORT_SQL),
     (runs.run_leaderboard, runs.RUN_LEADERBOARD_SQL),
+    (runs.run_calibration, runs.RUN_CALIBRATION_SQL),
+    (runs.run_discrimination, runs.RUN_DISCRIMINATION_SQL),
     (runs.run_sample_predictions, runs.RUN_SAMPLE_PREDICTIONS_SQL),
     (runs.run_probabilities, runs.RUN_PROBABILITIES_SQL),
     (wine.correlations, wine.CORRELATION_MATRIX_SQL),
