@@ -152,13 +152,15 @@ def stored_order_rank(df: DataFrame, file_col: str, start_col: str, rank_col: st
     every segment its offset. ``start_col`` is any column that increases along the file (a row
     index, or a split's byte offset). Must be applied directly on a scan, before any shuffle.
     """
-    tagged = df.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id())
+    # Stored once: the scan is not read again, and the rows stay where they are when the offsets join.
+    tagged = stored(df.withColumn("_part", F.spark_partition_id()).withColumn("_mono", F.monotonically_increasing_id()),
+                    "scanned")
     segments = tagged.groupBy("_part", file_col).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"), F.min(start_col).alias("_start"))
     before = Window.orderBy(file_col, "_start", "_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = segments.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n", "_start")
-    # One row per (partition, file) pair, i.e. per file split; adaptive execution broadcasts it
-    # when its measured size is small.
+    # One row per (partition, file) pair, i.e. per file split; its size is known once it is stored.
+    offsets = stored(offsets, "scan-offsets")
     ranked = tagged.join(offsets, ["_part", file_col], "inner")
     return ranked.withColumn(rank_col, (F.col("_offset") + F.col("_mono") - F.col("_first") + 1).cast("long")).drop(
         "_part", "_mono", "_first", "_offset")

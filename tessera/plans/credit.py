@@ -23,7 +23,7 @@ from tessera.operators.profile import (
 )
 from tessera.operators.ranking import adaptive_bins_long, long_format
 from tessera.operators.sampling import stratified_split
-from tessera.session import checkpointed, output_dir
+from tessera.session import checkpointed, output_dir, stored
 from tessera.sources.credit import (
     CREDIT_COLUMNS,
     CREDIT_FEATURES,
@@ -32,6 +32,7 @@ from tessera.sources.credit import (
     parse_cells,
     read_credit,
 )
+from tessera.sources.delimited import read_delimited
 
 # Allowed category codes and the code that absorbs everything else.
 SEX_CODES = (1.0, 2.0)
@@ -185,8 +186,24 @@ def clean_and_select(spark: SparkSession, data_dir: str, out_dir: str | None = N
     Writes ``<out>/cleaned`` (the cleaned table with ``source_order``) and
     ``<out>/dropped_columns``. Returns ``(feature, gain_ratio, rank, selected)``.
     """
-    out = output_dir(spark, "credit_clean_and_select", out_dir, data_dir)
-    cleaned_credit(spark, data_dir).write.mode("overwrite").parquet(f"{out}/cleaned")
+    return _select(cleaned_credit(spark, data_dir), output_dir(spark, "credit_clean_and_select", out_dir, data_dir), top_k)
+
+
+def file_selection(spark: SparkSession, files: str, out_dir: str | None = None, top_k: int = CREDIT_TOP_K) -> DataFrame:
+    """The same as :func:`clean_and_select` for an export in ``,``-separated text files with a header.
+
+    Files count in the order of their names. Cells may hold quotes, separators and line breaks.
+    """
+    raw = read_delimited(spark, files, infer_types=False, order_col="_row", line_breaks=True)
+    parsed = parse_cells(raw).withColumnRenamed("_row", "source_order")
+    out = output_dir(spark, "credit_file_selection", out_dir, files)
+    # Stored, since cleaning would otherwise repeat the parsing of every cell in its own expressions.
+    return _select(clean_credit(stored(parsed, "parsed-export")), out, top_k)
+
+
+def _select(cleaned: DataFrame, out: str, top_k: int) -> DataFrame:
+    spark = cleaned.sparkSession
+    cleaned.write.mode("overwrite").parquet(f"{out}/cleaned")
     clean = spark.read.parquet(f"{out}/cleaned")
     decisions = prune_decisions(correlation_matrix(clean, CREDIT_FEATURES), CREDIT_FEATURES,
                                 CREDIT_PRUNE_THRESHOLD).collect()

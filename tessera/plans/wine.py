@@ -16,7 +16,8 @@ from tessera.operators.ranking import long_format, quantile_bins_long, rank_valu
 from tessera.operators.sampling import random_split
 from tessera.operators.scaling import fit_scaler, scaler_values, standardize
 from tessera.session import output_dir
-from tessera.sources.wine import WINE_COLUMNS, WINE_MEASUREMENTS, read_wine, union_wine, wine_ingest
+from tessera.sources.delimited import read_delimited
+from tessera.sources.wine import WINE_COLUMNS, WINE_MEASUREMENTS, read_wine, union_wine, wine_ingest, with_row_order
 
 # Candidate columns for pruning and ranking, in order; the order settles which of two
 # correlated columns survives.
@@ -135,9 +136,21 @@ def feature_ranking(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Writes the dropped columns to ``<out>/dropped_columns``. Returns
     ``(feature, gain_ratio, rank, selected)``.
     """
-    prepared = prepared_wine(spark, data_dir).cache()
+    return _ranking(prepared_wine(spark, data_dir), output_dir(spark, "wine_feature_ranking", out_dir, data_dir), top_k)
+
+
+def file_ranking(spark: SparkSession, red_files: str, white_files: str, out_dir: str | None = None,
+                 top_k: int = WINE_TOP_K) -> DataFrame:
+    """The same as :func:`feature_ranking` for ``;``-separated laboratory files with a header, one set per colour."""
+    schema = ", ".join(f"{c} double" for c in WINE_MEASUREMENTS) + ", quality int"
+    red, white = (read_delimited(spark, files, sep=";", schema=schema, order_col="line_no") for files in (red_files, white_files))
+    rows = distinct_wine_rows(with_row_order(union_wine(red, white))).withColumn("quality_class", bucket_label("quality"))
+    return _ranking(rows, output_dir(spark, "wine_file_ranking", out_dir, red_files), top_k)
+
+
+def _ranking(rows: DataFrame, out: str, top_k: int) -> DataFrame:
+    spark, prepared = rows.sparkSession, rows.cache()
     kept, dropped = pruned_candidates(prepared)
-    out = output_dir(spark, "wine_feature_ranking", out_dir, data_dir)
     spark.createDataFrame([(c,) for c in dropped], "column_name string").write.mode(
         "overwrite").parquet(f"{out}/dropped_columns")
     binned = [c for c in kept if c != "quality"]

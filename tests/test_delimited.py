@@ -4,7 +4,7 @@ import pytest
 
 from tessera.operators.clean import assemble_features, project_columns
 from tessera.sources.credit import CREDIT_COLUMNS, parse_cells
-from tessera.sources.delimited import read_delimited
+from tessera.sources.delimited import read_delimited, write_delimited
 from tessera.sources.digits import attach_labels
 
 
@@ -47,3 +47,17 @@ def test_projection_assembly_and_label_pairing(spark):
     assert sorted((r.position, r.label) for r in attach_labels(images, labels).collect()) == [(0, 7), (1, 8)]
     with pytest.raises(ValueError, match="differ"):
         attach_labels(images, labels.filter("position = 0"))
+
+
+def test_cells_come_back_as_they_were(spark, tmp_path):
+    """Made-up cells with everything that delimited text could trip over."""
+    cells = [None, "", " ", "a,b", ";", '"', '""', 'say "so"', "\\", "\\\"", 'x\\",', "two\nlines", "\n", "win\r\ndows", "\r", "\ttab ", "NaN",
+             "null", "#", "１２", "end\\"]
+    rows = [(i, a, cells[(7 * i + 3) % len(cells)]) for i, a in enumerate(cells * 3)]
+    df = spark.createDataFrame(rows, "place int, `` string, b string").repartition(5)
+    for sep in ",;":
+        path = str(tmp_path / f"files{ord(sep)}")
+        write_delimited(df, path, ["place"], sep)
+        back = read_delimited(spark, path, sep=sep, infer_types=False, line_breaks=True)
+        assert back.columns == ["_c0", "b", "row_id"]
+        assert [tuple(r) for r in back.orderBy("row_id").collect()] == [(a, b, i + 1) for i, a, b in rows]
