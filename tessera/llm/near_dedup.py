@@ -8,9 +8,10 @@ parts merge by taking the larger register, and equal registers are as likely as
 2. Bands of registers deal classes into buckets. Buckets are compared inside tasks, as blocks of
    bounded size, so that a bucket of any size is compared whole and no pair is written that a
    likelihood estimate over both sketches and set sizes rules out.
-3. Each bucket proposes the strongest links that would hold it together; they are confirmed on
-   the full sets and joined into components. Every pair that still lies between two components
-   of a bucket is then confirmed as well, so no link between groups is lost.
+3. In each bucket, the class in the middle is compared with all others and takes in those that are
+   likely similar, then the middle of the rest, and so on: many copies of one text cost one comparison
+   each. These links are confirmed on the full sets and joined into components. Every pair that still
+   lies between two components of a bucket is then confirmed as well, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -37,6 +38,8 @@ SLACK = 4.0
 #: Classes of one bucket that are compared with each other in one block.
 BLOCK = 2_048
 
+#: Rows of buckets for each cell, on average (about 10 MB).
+CELL_ROWS = 20_000
 
 #: Up to so many classes (about 50 MB), their texts are picked out of the corpus without moving it.
 BROADCAST_ROWS = 1_000_000
@@ -123,22 +126,6 @@ def _buckets(classes: DataFrame, registers: int, band: int) -> DataFrame:
         "set_key", "band", F.xxhash64("bucket", F.least("own", "other"), F.greatest("own", "other")).alias("bucket"))
 
 
-def _forest(strength: np.ndarray) -> list[tuple[int, int]]:
-    """Edges of a maximum spanning forest over a symmetric matrix of strengths (0: no link)."""
-    n = len(strength)
-    best, source = np.zeros(n), np.full(n, -1)
-    outside = np.ones(n, bool)
-    edges = []
-    for _ in range(n):
-        at = int(np.argmax(np.where(outside, best, -1.0)))
-        if best[at] > 0:
-            edges.append((int(source[at]), at))
-        outside[at] = False
-        better = strength[at] > best
-        best[better], source[better] = strength[at][better], at
-    return edges
-
-
 class _Cell:
     """The buckets of one task's cell, with their classes' sketches side by side."""
 
@@ -160,41 +147,52 @@ class _Cell:
             if (self.part[begin:end] != self.part[begin]).any():
                 yield begin, end
 
-    def likely(self, begin: int, end: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """For each class of a bucket: later classes of other components that may be similar enough,
-        and their estimated similarity."""
-        for at in range(begin, end - 1):
-            other = np.arange(at + 1, end)
-            # Sets whose sizes differ too much cannot reach the threshold.
-            low, high = np.minimum(self.size[other], self.size[at]), np.maximum(self.size[other], self.size[at])
-            other = other[(self.part[other] != self.part[at]) & (100 * low >= self.percent * high)]
-            equal = (self.sketch[other] == self.sketch[at]).sum(1)
-            close = equal >= self.registers * (self.least - 0.1)
-            other, equal = other[close], equal[close]
-            if len(other):
-                less = (self.sketch[at] < self.sketch[other]).sum(1)
-                like = estimate_similarity(self.registers - equal - less, less, equal,
-                                           np.full(len(other), self.size[at]), self.size[other])
-                if (like >= self.least).any():
-                    yield at, other[like >= self.least], like[like >= self.least]
-
-    def strongest(self) -> pd.DataFrame:
-        """``a, b``: for each bucket, the strongest likely links that hold it together; and ``a`` alone
-        for every class that has a likely partner."""
-        found, live = [], set()
+    def partners(self, at: int, other: np.ndarray) -> np.ndarray:
+        """Those of ``other`` classes, of other components, that may be similar enough to class ``at``."""
+        # Sets whose sizes differ too much cannot reach the threshold.
+        low, high = np.minimum(self.size[other], self.size[at]), np.maximum(self.size[other], self.size[at])
+        other = other[(self.part[other] != self.part[at]) & (100 * low >= self.percent * high)]
+        equal = (self.sketch[other] == self.sketch[at]).sum(1)
+        close = equal >= self.registers * (self.least - 0.1)
+        other, equal = other[close], equal[close]
+        if not len(other):
+            return other
+        less = (self.sketch[at] < self.sketch[other]).sum(1)
+        like = estimate_similarity(self.registers - equal - less, less, equal,
+                                   np.full(len(other), self.size[at]), self.size[other])
+        return other[like >= self.least]
+
+    def middle(self, members: np.ndarray) -> int:
+        """The class that agrees with the registers' medians most often: of many copies, the one they stem from."""
+        if len(members) < 3:
+            return members[0]
+        median = np.partition(self.sketch[members], len(members) // 2, axis=0)[len(members) // 2]
+        return members[(self.sketch[members] == median).sum(1).argmax()]
+
+    def proposed(self) -> pd.DataFrame:
+        """``a, b``: for each bucket, likely links between a class in the middle and those around it; and
+        ``a`` alone for every class that has a likely partner."""
+        found, live = set(), set()
         for begin, end in self.buckets():
-            strength = np.zeros((end - begin, end - begin), np.float32)
-            for at, other, like in self.likely(begin, end):
-                strength[at - begin, other - begin] = strength[other - begin, at - begin] = like
-            if strength.any():
-                live.update(self.keys[begin + np.flatnonzero(strength.any(0))])
-                found += [sorted((self.keys[begin + i], self.keys[begin + j])) for i, j in _forest(strength)]
+            everyone = np.arange(begin, end)
+            rest = np.ones(end - begin, bool)
+            while rest.any():
+                at = self.middle(everyone[rest])
+                rest[at - begin] = False
+                other = self.partners(at, everyone)
+                if len(other):
+                    live.update(self.keys[other], [self.keys[at]])
+                    found.update(tuple(sorted((self.keys[at], self.keys[j]))) for j in other[rest[other - begin]])
+                    rest[other - begin] = False
         return pd.DataFrame([*found, *((key, None) for key in live)], columns=["a", "b"])
 
     def first_met(self, begin: int, end: int) -> Iterator[tuple[int, np.ndarray]]:
         """The likely pairs of a bucket that share no earlier band, so that each pair comes up once."""
         number = self.rows["band"].to_numpy()
-        for at, other, _ in self.likely(begin, end):
+        for at in range(begin, end - 1):
+            other = self.partners(at, np.arange(at + 1, end))
+            if not len(other):
+                continue
             same = (self.sketch[other] == self.sketch[at]).reshape(len(other), -1, self.band).all(2)
             yield at, other[same.argmax(1) == number[at]]
 
@@ -224,9 +222,8 @@ def _similar(x: np.ndarray, y: np.ndarray, percent: int) -> bool:
     return 100 * both >= percent * (x.size + y.size - both)
 
 
-def _cells(rows: DataFrame, *more: str) -> DataFrame:
-    """Bucket rows grouped into cells of many buckets; a cell is what one call compares."""
-    count = 8 * default_partitions(rows.sparkSession)
+def _cells(rows: DataFrame, count: int, *more: str) -> DataFrame:
+    """Bucket rows grouped into ``count`` cells of many buckets; a cell is what one call compares."""
     return rows.select("bucket", "band", "set_key", "n_shingles", "sketch", "part", *more,
                        F.pmod(F.xxhash64("bucket"), F.lit(count)).alias("cell")).groupBy("cell")
 
@@ -305,10 +302,12 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     classes = stored(sketched.filter("set_key is not null").groupBy("set_key").agg(
         F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
         F.first("sketch").alias("sketch")), "near-classes")
-    members = stored(_buckets(classes, registers, band), "near-buckets").join(classes.drop("id"), "set_key")
+    buckets = stored(_buckets(classes, registers, band), "near-buckets")
+    cells = max(8 * default_partitions(docs.sparkSession), buckets.count() // CELL_ROWS)
+    members = buckets.join(classes.drop("id"), "set_key")
 
-    likely = stored(_cells(members.withColumn("part", F.col("set_key"))).applyInPandas(
-        lambda rows: _Cell(rows, percent, registers, band).strongest(), "a binary, b binary").distinct(), "near-pairs")
+    likely = stored(_cells(members.withColumn("part", F.col("set_key")), cells).applyInPandas(
+        lambda rows: _Cell(rows, percent, registers, band).proposed(), "a binary, b binary").distinct(), "near-pairs")
     # The full sets of all classes that any later step compares, from one pass over the texts.
     sets = _shingle_table(likely.filter("b is null").select(F.col("a").alias("set_key")), classes, docs, words)
     links = stored(_confirmed(likely.filter("b is not null"), sets, percent), "near-links")
@@ -316,9 +315,9 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
 
     # What is left to compare: classes with a likely partner outside their own component.
     members = members.join(parts, "set_key", "left").withColumn("part", F.coalesce("part", "set_key"))
-    still_open = stored(_cells(members).applyInPandas(
+    still_open = stored(_cells(members, cells).applyInPandas(
         lambda rows: _Cell(rows, percent, registers, band).open_members(), "bucket bigint, set_key binary"), "near-open")
-    more = stored(_cells(members.join(still_open, ["bucket", "set_key"], "left_semi").join(sets, "set_key"), "shingles")
+    more = stored(_cells(members.join(still_open, ["bucket", "set_key"], "left_semi").join(sets, "set_key"), cells, "shingles")
                   .applyInPandas(lambda rows: _Cell(rows, percent, registers, band).confirmed(), "a binary, b binary"),
                   "near-links")
     if not more.isEmpty():
