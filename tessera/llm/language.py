@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from tessera.session import ship_package, stored
 
-#: Longest piece and longest run of letters scored as one word; longer runs are cut.
-PIECE_LETTERS, WORD_LETTERS = 12, 32
+#: Runs of more letters are cut where pieces are learned. Texts are scored with their whole runs.
+LEARNED_LETTERS = 32
+#: Words and letters in one pass over words of similar length.
+PASS_WORDS, PASS_LETTERS = 16_384, 1 << 19
 UNDETERMINED = "und"
 _START = "▁"
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_POWERS = np.cumprod(np.array([1, *[int(_BASE)] * (PIECE_LETTERS - 1)], np.uint64))
 _RARE = 1e-7
 
 
@@ -30,10 +31,13 @@ class PieceLookup:
     """Numbers the vocabulary's pieces and finds them inside many words at once."""
 
     def __init__(self, pieces: list[str]) -> None:
-        pieces = sorted({p.lower() for p in pieces if p and len(p) <= PIECE_LETTERS and p.lstrip(_START).isalpha()})
+        pieces = sorted({p.lower() for p in pieces if p and p.lstrip(_START).isalpha()})
         hashes = np.array([self._hash(p) for p in pieces], np.uint64)
         self.hashes = np.sort(hashes)
         self.size = len(pieces)
+        #: Letters of the longest piece, its start mark included.
+        self.longest = max(map(len, pieces), default=1)
+        self.powers = np.cumprod(np.array([1, *[int(_BASE)] * (self.longest - 1)], np.uint64))
 
     @staticmethod
     def _hash(piece: str) -> int:
@@ -48,37 +52,50 @@ class PieceLookup:
         width = marked.dtype.itemsize // 4
         letters = marked.view(np.uint32).reshape(len(words), width).astype(np.uint64)
         lengths = (letters != 0).sum(1)
-        found = np.full((width + 1, PIECE_LETTERS + 1, len(words)), -1, np.int32)
+        found = np.full((width + 1, self.longest + 1, len(words)), -1, np.int32)
         for end in range(1, width + 1):
             value = np.zeros(len(words), np.uint64)
-            for size in range(1, min(end, PIECE_LETTERS) + 1):
-                value = value + letters[:, end - size] * _POWERS[size - 1]
+            for size in range(1, min(end, self.longest) + 1):
+                value = value + letters[:, end - size] * self.powers[size - 1]
                 at = np.minimum(np.searchsorted(self.hashes, value), self.size - 1)
                 found[end, size] = np.where((self.hashes[at] == value) & (end <= lengths), at, -1)
         return lengths, found
 
 
-def _forward(found: np.ndarray, lengths: np.ndarray, prob: np.ndarray) -> np.ndarray:
+def _forward(found: np.ndarray, lengths: np.ndarray, prob: np.ndarray, scale: np.ndarray | None = None) -> np.ndarray:
     """``sums[end, word, language]``: probability of a word's first ``end`` letters, over all segmentations.
 
-    ``prob`` has a last row for a single letter that the vocabulary lacks.
+    ``prob`` has a last row for a single letter that the vocabulary lacks. With ``scale``, sums that later
+    letters build on are enlarged along the way, so that long words do not vanish; it takes the logarithm
+    by which a word's last sum is to be corrected.
     """
+    longest = found.shape[1] - 1
     sums = np.zeros((len(found), len(lengths), prob.shape[1]))
     sums[0] = 1.0
     for end in range(1, len(found)):
         live = np.flatnonzero(lengths >= end)
         single = found[end, 1, live]
         sums[end, live] = sums[end - 1, live] * prob[single]
-        for size in range(2, min(end, PIECE_LETTERS) + 1):
+        for size in range(2, min(end, longest) + 1):
             hit = live[found[end, size, live] >= 0]
             sums[end, hit] += sums[end - size, hit] * prob[found[end, size, hit]]
+        if scale is not None and end % 16 == 0:
+            ongoing = np.flatnonzero(lengths > end)
+            top = np.maximum(sums[end, ongoing].max(1), 1e-300)
+            sums[max(0, end - longest):end + 1, ongoing] /= top[:, None]
+            scale[ongoing] += np.log(top)
     return sums
 
 
-def _by_length(words: list[str], most: int = 16_384) -> Iterator[np.ndarray]:
+def _by_length(words: list[str]) -> Iterator[np.ndarray]:
     """Positions of the words in groups of similar length, which bounds the tables of a pass."""
-    order = np.argsort([len(w) for w in words], kind="stable")
-    return (order[i:i + most] for i in range(0, len(order), most))
+    order, at = np.argsort([len(w) for w in words], kind="stable"), 0
+    while at < len(order):
+        count = min(PASS_WORDS, len(order) - at)
+        while count > 1 and count * len(words[order[at + count - 1]]) > PASS_LETTERS:
+            count //= 2
+        yield order[at:at + count]
+        at += count
 
 
 def word_scores(words: list[str], lookup: PieceLookup, prob: np.ndarray) -> np.ndarray:
@@ -86,7 +103,9 @@ def word_scores(words: list[str], lookup: PieceLookup, prob: np.ndarray) -> np.n
     scores = np.zeros((len(words), prob.shape[1]))
     for own in _by_length(words):
         lengths, found = lookup.find([words[i] for i in own])
-        scores[own] = np.log(np.maximum(_forward(found, lengths, prob)[lengths, np.arange(len(own))], 1e-300))
+        scale = np.zeros(len(own))
+        last = _forward(found, lengths, prob, scale)[lengths, np.arange(len(own))]
+        scores[own] = np.log(np.maximum(last, 1e-300)) + scale[:, None]
     return scores
 
 
@@ -101,7 +120,7 @@ def expected_pieces(words: list[str], counts: np.ndarray, lookup: PieceLookup, p
         behind[lengths, each] = 1.0
         for end in range(len(found) - 1, 0, -1):
             live = np.flatnonzero(lengths >= end)
-            for size in range(1, min(end, PIECE_LETTERS) + 1):
+            for size in range(1, min(end, lookup.longest) + 1):
                 hit = live if size == 1 else live[found[end, size, live] >= 0]
                 part = prob[found[end, size, hit]] * behind[end, hit]
                 expected += np.bincount(found[end, size, hit] % (lookup.size + 1),
@@ -110,10 +129,11 @@ def expected_pieces(words: list[str], counts: np.ndarray, lookup: PieceLookup, p
     return expected
 
 
-def _words(column: pa.Array) -> pa.Array:
-    """Lower-case runs of letters of every text, as lists; runs above the limit are cut."""
+def _words(column: pa.Array, most: int | None = None) -> pa.Array:
+    """Lower-case runs of letters of every text, as lists; runs of over ``most`` letters are cut."""
     text = pc.replace_substring_regex(pc.utf8_lower(column), r"[^\pL]+", " ")
-    text = pc.replace_substring_regex(text, rf"(\pL{{{WORD_LETTERS}}})", r"\1 ")
+    if most:
+        text = pc.replace_substring_regex(text, rf"(\pL{{{most}}})", r"\1 ")
     return pc.split_pattern(text, " ")
 
 
@@ -176,7 +196,7 @@ def fit_language_model(labelled: DataFrame, pieces: list[str], id_col: str = "do
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row, texts in _blocks(batch.column("text")):
-                words = _words(texts)
+                words = _words(texts, LEARNED_LETTERS)
                 lang = batch.column("lang").slice(row, len(texts)).take(pc.list_parent_indices(words))
                 table = pa.table({"lang": lang, "word": pc.list_flatten(words)}).group_by(["lang", "word"]).aggregate(
                     [([], "count_all")]).rename_columns(["lang", "word", "n"])

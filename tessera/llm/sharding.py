@@ -100,7 +100,8 @@ def assign_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sizes = np.zeros(CELLS, np.int64)
     sizes[measured["cell"]] = measured["size"]
     plan = docs.sparkSession.createDataFrame(
-        pd.DataFrame({"cell": np.arange(CELLS, dtype=np.int32), "shard": cut_cells(sizes, shards).astype(np.int32)}))
+        pd.DataFrame({"cell": np.arange(CELLS, dtype=np.int32), "shard": cut_cells(sizes, shards).astype(np.int32)}),
+        "cell int, shard int")
     placed = rows.join(F.broadcast(plan), "cell").drop("cell")
     ranked = global_rank(placed, ["id", "text_crc32"], ["shard"])
     return ranked.select(F.col("id").alias(id_col), "size", "text_crc32", "shard", (F.col("rank") - 1).alias("slot"))

@@ -1,6 +1,8 @@
 """Learned scores on held-out rows, vector search against brute force, page texts and the pipeline."""
 
+import math
 import os
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -170,3 +172,51 @@ def test_copies_go_when_scans_split_anew(spark, tmp_path):
         assert sorted(r.doc_id for r in kept.collect()) == list(range(20, 40))
     finally:
         spark.conf.unset(setting)
+
+
+def test_long_words_and_long_pieces_count_whole():
+    """A run of hundreds of letters has the exact sum over its segmentations, far below the smallest double."""
+    pieces = ["▁", "a", "b", "ab", "▁abababababababab", "babababababababababa"]
+    lookup = PieceLookup(pieces)
+    assert lookup.size == len(pieces) - 1 and lookup.longest == 20  # the bare start mark has no letter
+    table = {int(lookup._hash(p)): p for p in pieces}
+    prob = np.array([[0.01, 0.02], *[[0.001 * (i + 1), 0.002] for i in range(lookup.size - 1)], [1e-7, 1e-7]])
+    word = "ab" * 300 + "c"
+    text = "▁" + word
+    share = {table[int(h)]: [Fraction(float(p)) for p in row] for h, row in zip(lookup.hashes, prob)}
+    sums = [(Fraction(1), Fraction(1))]
+    for end in range(1, len(text) + 1):
+        total = [Fraction(0), Fraction(0)]
+        for size in range(1, min(end, lookup.longest) + 1):
+            known = share.get(text[end - size:end]) or ([Fraction(1e-7)] * 2 if size == 1 else None)
+            if known:
+                total = [t + s * k for t, s, k in zip(total, sums[end - size], known)]
+        sums.append(tuple(total))
+    want = [math.log(s.numerator) - math.log(s.denominator) for s in sums[-1]]
+    assert np.allclose(word_scores([word, "ab"], lookup, prob)[0], want)
+
+
+SCHEMAS = {
+    queries.quality_scores: "doc_id bigint, held_out boolean, score double, predicted int",
+    queries.packed_documents: "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, sequence_id bigint, offset bigint",
+    queries.document_shards: "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+    queries.page_texts: "page_id bigint, url string, text string, n_chars bigint",
+    queries.exact_duplicates: "doc_id bigint, keep_id bigint, group_size bigint, kept boolean, text_sha256 string",
+    queries.vector_neighbours: "query_id bigint, rank int, vec_id bigint, score double",
+    queries.near_duplicates: "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
+    queries.source_mix: "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
+    queries.token_file_digests: "doc_id bigint, start bigint, n_tokens bigint, ids_crc32 bigint",
+    queries.source_divergence: "lang string, source string, part string, item string, value bigint, rank int",
+    queries.repeated_passages: "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string",
+    queries.tokenizer_alignment: "doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, n_best bigint, "
+                                 "count_sum bigint, groups_sha256 string",
+}
+
+
+@pytest.mark.parametrize("query", SCHEMAS, ids=lambda q: q.__name__)
+def test_query_columns_and_types(spark, small_dir, query):
+    found = query(spark, small_dir)
+    types = dict(found.dtypes)
+    assert {name: types.get(name) for name in dict(c.split(" ") for c in SCHEMAS[query].split(", "))} == dict(
+        c.split(" ") for c in SCHEMAS[query].split(", "))
+    assert found.limit(1).count() == 1
