@@ -44,6 +44,9 @@ _ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr",
 _SCOPE = frozenset("html body table ul ol dl div article section main td th".split())
 #: Share of a block's text that links hold at most when it is part of an article.
 LINKED = 1 / 3
+#: Share of the path's threshold that a further part of an article reaches. Densities grow with the logarithm
+#: of a block's size, and the threshold comes from blocks as large as the page.
+PART = 1 / 2
 _WITHIN_LINE = _INLINE | {"button"}
 _NAME = re.compile(r"[a-z]+")
 
@@ -262,9 +265,9 @@ def main_text(html: str | None) -> str:
     while path is not None:
         whole = path if path.tag in ("article", "main") else whole
         path = path.parent
-    # Enter the blocks on the way to it, all that it holds, and what is dense enough beside it. An
-    # article may come in several parts, some with shorter paragraphs than others: a part is known by
-    # its few links. The page's title may stand outside, before the text.
+    # Enter the blocks on the way to it and all that it holds. An article may come in several parts: beside
+    # the densest one, a part is known by few links and by blocks of its own whose densities add up to the
+    # path's threshold, which a lone notice or advert has not. The page's title may stand before the text.
     kept, inside, path = {id(page.root)}, {id(whole)}, whole
     while path is not None:
         kept.add(id(path))
@@ -274,11 +277,12 @@ def main_text(html: str | None) -> str:
         before &= block is not whole
         if block.aside:
             continue
-        part = block.chars and block.link_chars <= LINKED * block.chars and (block.articles or not marked)
+        part = block.link_chars <= LINKED * block.chars and (
+            block.articles if marked else block.total >= PART * bar > 0)
         if id(block.parent) in inside or id(block.parent) in kept and part:
             inside.add(id(block))
             kept.add(id(block))
-        elif id(block.parent) in kept and (block.density >= bar > 0 or before and block.tag == "h1"):
+        elif id(block.parent) in kept and before and block.tag == "h1":
             kept.add(id(block))
     lines = (" ".join(text.split()) for text in _texts(page.root, kept))
     return "\n".join(line for line in lines if line)

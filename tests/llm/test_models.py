@@ -2,14 +2,16 @@
 
 import math
 import os
+import re
 from fractions import Fraction
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tessera.llm import queries
+from tessera.llm import html_text, queries
 from tessera.llm.html_text import extract_main_text, main_text
 from tessera.llm.language import PieceLookup, fit_language_model, predict_language, vocabulary_pieces, word_scores
 from tessera.llm.neighbours import nearest_vectors
@@ -220,3 +222,23 @@ def test_query_columns_and_types(spark, small_dir, query):
     assert {name: types.get(name) for name in dict(c.split(" ") for c in SCHEMAS[query].split(", "))} == dict(
         c.split(" ") for c in SCHEMAS[query].split(", "))
     assert found.limit(1).count() == 1
+
+
+@pytest.mark.parametrize("table", ["sf0.01", "odd"])
+def test_density_finds_the_article_without_names(data_root, monkeypatch, table):
+    """Pages that lose every class, id, role and article element keep their text, and only through density."""
+    pages = pq.read_table(f"{data_root}/{table}/pages.parquet", columns=["html"])["html"].to_pylist()
+    pages = [html for html in pages if html]
+    bare = [re.sub(r"<(/?)(article|main)\b", r"<\1div", re.sub(r'\s(class|id|role)="[^"]*"', "", html)) for html in pages]
+    want = [main_text(html) for html in pages]
+    assert sum(main_text(html) == text for html, text in zip(bare, want)) >= 0.95 * len(pages)
+
+    measure = html_text._measure
+
+    def without_density(page):
+        measure(page)
+        for block in page.blocks:
+            block.density = block.total = 0.0
+
+    monkeypatch.setattr(html_text, "_measure", without_density)
+    assert sum(main_text(html) == text for html, text in zip(bare, want)) <= 0.05 * len(pages)
