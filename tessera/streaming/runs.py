@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.dates import utc_day
 from tessera.plans.runs import with_prediction
 from tessera.streaming.common import file_stream, run_until_caught_up
 
@@ -58,9 +59,7 @@ def stream_run_metrics(spark: SparkSession, landing_dir: str, table_path: str, c
 
 def daily_volume(rows: DataFrame) -> DataFrame:
     """Rows per run and UTC day of scoring; a late row counts in the day it was scored."""
-    # Days since the epoch from the instant itself, so the session time zone plays no part.
-    day = F.expr("date_from_unix_date(CAST(floor(unix_micros(scored_at) / 86400000000) AS INT))")
-    return rows.groupBy("run_id", day.alias("day")).agg(
+    return rows.groupBy("run_id", utc_day("scored_at").alias("day")).agg(
         F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("truth").isNotNull()).alias("n_labelled"),
         F.max("scored_at").alias("last_scored_at"))
 

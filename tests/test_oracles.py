@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from tessera.plans import credit, digits, inventory, runs, trees, wine
+from tessera.plans import credit, digits, drift, inventory, runs, trees, wine
 
 CASES = [
     (runs.run_accuracy, runs.RUN_ACCURACY_SQL),
@@ -33,6 +33,7 @@ CASES = [
     (runs.run_leaderboard, runs.RUN_LEADERBOARD_SQL),
     (runs.run_calibration, runs.RUN_CALIBRATION_SQL),
     (runs.run_discrimination, runs.RUN_DISCRIMINATION_SQL),
+    (drift.run_drift, drift.RUN_DRIFT_SQL),
     (runs.run_sample_predictions, runs.RUN_SAMPLE_PREDICTIONS_SQL),
     (runs.run_probabilities, runs.RUN_PROBABILITIES_SQL),
     (wine.correlations, wine.CORRELATION_MATRIX_SQL),
