@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.session import scratch_dir
+from tessera.sources.models import load_models
 from tessera.sources.wine import typed_wine
 from tessera.streaming import credit as sc
 from tessera.streaming import digits as sd
@@ -26,6 +27,14 @@ def credit_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return sc.stream_credit_ingest(spark, data_dir, f"{out}/credit", f"{out}/checkpoint")
 
 
+def credit_scores_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Default probability of every landed client row under each saved binary network, exactly once."""
+    out = _folders(spark, "stream_credit_scoring", out_dir)
+    tensors = spark.read.parquet(f"{data_dir.rstrip('/')}/model_tensors.parquet")
+    return sc.stream_credit_scores(spark, data_dir, load_models(tensors, ["mlp_binary"]), f"{out}/scores",
+                                   f"{out}/checkpoint")
+
+
 def run_metrics_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Running accuracy or MSE per model run and split over streamed prediction rows."""
     out = _folders(spark, "stream_run_metrics", out_dir)
