@@ -64,6 +64,32 @@ def tree_expression(nodes: dict[int, dict], missing: str = "null") -> Column:
     return build(0).cast("int")
 
 
+def leaf_expression(nodes: dict[int, dict], missing: str = "null") -> Column:
+    """The node at which a row's path ends, as one column expression."""
+    return tree_expression({i: node | {"prediction": i} for i, node in nodes.items()}, missing)
+
+
+def predictions_by_depth(nodes: dict[int, dict], max_depth: int) -> list[tuple[int, int, int]]:
+    """``(leaf, depth, prediction)``: what each leaf's rows are told by the tree cut at depth 1 to ``max_depth``.
+
+    A split does not depend on how far the tree grows below it, so the cut tree is the tree that the
+    smaller depth limit gives.
+    """
+    out = []
+
+    def walk(node_id: int, path: list[int]) -> None:
+        node = nodes[node_id]
+        path = [*path, int(node["prediction"])]
+        if node["feature"] is None:
+            out.extend((node_id, d, path[min(d, len(path) - 1)]) for d in range(1, max_depth + 1))
+            return
+        walk(int(node["left_child"]), path)
+        walk(int(node["right_child"]), path)
+
+    walk(0, [])
+    return out
+
+
 def predict_trees(nodes: DataFrame, rows: DataFrame, key_cols: list[str], missing: str = "null") -> DataFrame:
     """One row per tree and input row: ``tree_id``, keys, ``prediction``.
 

@@ -7,22 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import metrics as M
-from tessera.operators.sampling import stratified_split
+from tessera.operators.sampling import class_folds, stratified_split
 from tessera.operators.trees import (
     feature_importance,
     fit_tree,
+    leaf_expression,
     predict_trees,
+    predictions_by_depth,
     tree_expression,
     tree_rules,
     with_impurity,
 )
 from tessera.plans import wine
-from tessera.session import output_dir, scratch_dir
+from tessera.session import output_dir, scratch_dir, stored
 
 SEED = 42
 TREE_TEST_FRACTION = 0.2
 MAX_DEPTH = 5
 MIN_SPLIT_ROWS = 50
+TUNED_DEPTHS = 10
 
 
 def tree_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,6 +94,50 @@ def wine_tree_job(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return spark.read.parquet(f"{out}/test_report")
 
 
+def wine_tree_tuning(spark: SparkSession, data_dir: str, out_dir: str | None = None, folds: int = 5,
+                     max_depth: int = TUNED_DEPTHS) -> DataFrame:
+    """Choose the depth of the wine quality tree by cross-validation, then fit that tree on all wines.
+
+    Returns accuracy on held-out and on training rows for every depth limit, and which one is selected: the
+    most accurate, the smallest on a tie. Writes ``<out>/depths`` (the returned table) and ``<out>/nodes``
+    (the final tree). Each fold needs one tree, which is read at every depth, and all folds are scored in
+    one pass. Missing values go right at a split, in fitting as in scoring.
+    """
+    out = output_dir(spark, "wine_tree_tuning", out_dir, data_dir)
+    prepared = wine.prepared_wine(spark, data_dir).cache()
+    kept, _ = wine.pruned_candidates(prepared)
+    features = [c for c in kept if c != "quality"]
+    rows = stored(class_folds(prepared, "quality_class", ["color", "line_no"], folds, SEED), "wine-folds")
+    prepared.unpersist()
+
+    def fit(train: DataFrame, depth: int) -> DataFrame:
+        return fit_tree(spark, train, features, "quality_class", 3, scratch_dir(spark, "tree_model"), depth,
+                        MIN_SPLIT_ROWS, seed=SEED)
+
+    leaves, predictions = [], []
+    for fold in range(1, folds + 1):
+        nodes = {int(r["node_id"]): r.asDict() for r in fit(rows.filter(F.col("fold") != fold), max_depth).collect()}
+        leaves.append(F.struct(F.lit(fold).alias("tree"), leaf_expression(nodes, "right").alias("leaf")))
+        predictions += [(fold, *p) for p in predictions_by_depth(nodes, max_depth)]
+    reached = rows.select("fold", "quality_class", F.inline(F.array(*leaves))).groupBy(
+        "tree", "leaf", "quality_class", (F.col("fold") == F.col("tree")).alias("held_out")).agg(
+        F.count(F.lit(1)).alias("rows"))
+    # One row per leaf and depth.
+    told = spark.createDataFrame(predictions, "tree int, leaf int, depth int, prediction int")
+    right = F.when(F.col("prediction") == F.col("quality_class"), F.col("rows")).otherwise(0)
+    held_out = F.col("held_out")
+    sums = reached.join(told, ["tree", "leaf"]).groupBy("depth").agg(
+        F.sum(F.when(held_out, F.col("rows"))).alias("n"), F.sum(F.when(held_out, right)).alias("right"),
+        F.sum(F.when(~held_out, F.col("rows"))).alias("n_train"), F.sum(F.when(~held_out, right)).alias("right_train"))
+    depths = sums.collect()
+    best = min(depths, key=lambda r: (-r["right"], r["depth"]))["depth"]
+    table = [(r["depth"], r["n"], r["right"] / r["n"], r["right_train"] / r["n_train"], r["depth"] == best) for r in depths]
+    spark.createDataFrame(table, "depth int, n bigint, accuracy double, train_accuracy double, selected boolean").coalesce(
+        1).write.mode("overwrite").parquet(f"{out}/depths")
+    fit(rows, best).write.mode("overwrite").parquet(f"{out}/nodes")
+    return spark.read.parquet(f"{out}/depths")
+
+
 # DuckDB statement for the importance of saved trees, over a view named tree_nodes.
 TREE_IMPORTANCE_SQL = """
 WITH n AS (SELECT DISTINCT ON (tree_id, node_id) * FROM tree_nodes),

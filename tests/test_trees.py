@@ -4,7 +4,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators.trees import feature_importance, fit_tree, predict_trees, tree_rules, with_impurity
+from tessera.operators.trees import (
+    feature_importance,
+    fit_tree,
+    leaf_expression,
+    predict_trees,
+    predictions_by_depth,
+    tree_expression,
+    tree_rules,
+    with_impurity,
+)
+from tessera.plans import trees, wine
 
 NODES = [  # tree_id, node_id, depth, feature, threshold, left, right, n_rows, impurity, counts, prediction
     ("t", 0, 0, "x", 0.5, 1, 2, 10, 1.0, [5, 5], 0),
@@ -58,3 +68,37 @@ def test_fit_obeys_depth_and_minimum_split(spark, tmp_path):
                            df.withColumn("k", F.monotonically_increasing_id()), ["k", "y"])
     acc = scored.filter(F.col("prediction") == F.col("y")).count() / 2000
     assert acc > 0.9
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0.01"])
+def test_tree_depth_is_chosen_on_held_out_rows(spark, data_root, folder, tmp_path):
+    data_dir = f"{data_root}/{folder}"
+    rows = {r.depth: r for r in trees.wine_tree_tuning(spark, data_dir, str(tmp_path)).collect()}
+    classes = [r["count"] for r in wine.prepared_wine(spark, data_dir).groupBy("quality_class").count().collect()]
+    assert sorted(rows) == list(range(1, 11)) and {r.n for r in rows.values()} == {sum(classes)}
+    fitted = [rows[d].train_accuracy for d in range(1, 11)]
+    assert fitted == sorted(fitted)
+    (best,) = [r for r in rows.values() if r.selected]
+    assert best.depth == min(d for d, r in rows.items() if r.accuracy == max(x.accuracy for x in rows.values()))
+    if sum(classes) >= 2000:
+        assert best.accuracy >= max(classes) / sum(classes) - 0.01
+    nodes = spark.read.parquet(f"{tmp_path}/nodes").collect()
+    assert max(r.depth for r in nodes) <= best.depth
+    assert all(r.n_rows >= 50 for r in nodes if r.feature is not None)
+    assert sum(r.n_rows for r in nodes if r.feature is None) == sum(classes)
+
+
+def test_cut_tree_equals_the_tree_of_that_depth(spark, small_dir, tmp_path):
+    rows = wine.prepared_wine(spark, small_dir).cache()
+    features = ["alcohol", "density", "ph", "sulphates", "chlorides"]
+
+    def fit(depth):
+        nodes = fit_tree(spark, rows, features, "quality_class", 3, str(tmp_path / f"d{depth}"), depth, 20)
+        return {r.node_id: r.asDict() for r in nodes.collect()}
+
+    deep = fit(6)
+    told = spark.createDataFrame(predictions_by_depth(deep, 6), "leaf int, depth int, cut int")
+    for depth in (1, 3, 5):
+        both = rows.select(leaf_expression(deep, "right").alias("leaf"), tree_expression(fit(depth), "right").alias("own"))
+        joined = both.join(told.filter(told.depth == depth), "leaf")
+        assert joined.count() == rows.count() and joined.filter("own <> cut").count() == 0
