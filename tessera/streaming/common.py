@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema, max_files: int | None = None) -> DataFrame:
-    """A stream of the Parquet files in ``folder`` whose names match ``pattern``."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    """A stream of the Parquet tables in ``folder`` whose names match ``pattern``: single files or folders of part files."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}")
 
 
 def run_until_caught_up(query) -> None:

@@ -36,6 +36,17 @@ def test_credit_stream_equals_batch_and_survives_restart(spark, data_root, tmp_p
     assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
 
 
+def test_credit_stream_reads_tables_of_several_part_files(spark, small_dir, tmp_path):
+    landing = tmp_path / "landing"
+    raw = pq.read_table(f"{small_dir}/credit_raw.parquet")
+    for part in range(2):
+        _land(landing / "credit_raw.parquet", f"part-{part}.parquet", raw.slice(part * 10, 10 if part == 0 else None))
+    got = sc.stream_credit_ingest(spark, str(landing), str(tmp_path / "table"), str(tmp_path / "ck"))
+    want = credit_plan.parsed_credit(spark, small_dir).select(*CREDIT_COLUMNS)
+    assert got.count() == want.count() > 10
+    assert got.exceptAll(want).count() == 0
+
+
 def test_idx_stream_holds_a_shard_until_its_partner_lands(spark, tmp_path):
     rng = np.random.default_rng(0)
     img = rng.integers(0, 256, size=(3, 28, 28), dtype=np.uint8)
