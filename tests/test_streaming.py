@@ -98,6 +98,19 @@ def test_run_metrics_and_volume_count_every_row(spark, data_root, tmp_path):
     assert got == {k: v for k, v in want.items()}
 
 
+def _land_in_parts(landing, small_dir):
+    rows = pq.read_table(f"{small_dir}/scored_rows.parquet")
+    _land(landing / "scored_rows.parquet", "part-0.parquet", rows.slice(0, 700))
+    _land(landing / "scored_rows.parquet", "part-1.parquet", rows.slice(700))
+    return rows.num_rows
+
+
+def test_daily_volume_reads_tables_of_several_part_files(spark, small_dir, tmp_path):
+    n = _land_in_parts(tmp_path / "landing", small_dir)
+    volume = sr.stream_daily_run_volume(spark, str(tmp_path / "landing"), str(tmp_path / "v"), str(tmp_path / "ck"))
+    assert volume.agg(F.sum("n_rows")).first()[0] == n
+
+
 def test_wine_merge_counts_copies_once(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     out = str(tmp_path / "merge")
