@@ -111,6 +111,12 @@ def test_daily_volume_reads_tables_of_several_part_files(spark, small_dir, tmp_p
     assert volume.agg(F.sum("n_rows")).first()[0] == n
 
 
+def test_run_metrics_read_tables_of_several_part_files(spark, small_dir, tmp_path):
+    n = _land_in_parts(tmp_path / "landing", small_dir)
+    metrics = sr.stream_run_metrics(spark, str(tmp_path / "landing"), str(tmp_path / "m"), str(tmp_path / "ck"))
+    assert metrics.agg(F.sum("n_rows")).first()[0] == n
+
+
 def test_wine_merge_counts_copies_once(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
     out = str(tmp_path / "merge")
