@@ -58,13 +58,14 @@ def current_samples(spark: SparkSession, out: str) -> DataFrame:
 
 
 def stream_wine_merge(spark: SparkSession, landing_dir: str, out: str, checkpoint: str,
-                      pattern: str = "wine_*.parquet") -> DataFrame:
-    """Merge every landed wine file, one file per batch; the colour comes from the file name
-    (``wine_red...`` is 0, ``wine_white...`` is 1). Returns the distinct-sample table."""
+                      pattern: str = "wine_*.parquet", max_files: int | None = None) -> DataFrame:
+    """Merge every landed wine table; the colour comes from the name of its file or folder (``wine_red...``
+    is 0, ``wine_white...`` is 1). Every batch rewrites the sample table, so one batch takes all that has
+    landed unless ``max_files`` bounds it. Returns the distinct-sample table."""
     schema = spark.read.parquet(f"{landing_dir.rstrip('/')}/{pattern}").schema
-    stream = file_stream(spark, landing_dir, pattern, schema, max_files=1)
-    name = F.col("_metadata.file_name")
-    code = F.when(name.startswith("wine_white"), 1).when(name.startswith("wine_red"), 0)
+    stream = file_stream(spark, landing_dir, pattern, schema, max_files)
+    name = F.regexp_extract("_metadata.file_path", "^.*/wine_(red|white)", 1)
+    code = F.when(name == "white", 1).when(name == "red", 0)
     tagged = stream.withColumn("color", code)
 
     def process(batch: DataFrame, batch_id: int) -> None:

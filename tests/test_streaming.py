@@ -135,6 +135,23 @@ def test_wine_merge_counts_copies_once(spark, data_root, tmp_path):
     assert again.join(distinct.select("color", "line_no"), ["color", "line_no"], "left_anti").count() == 0
 
 
+def test_wine_merge_reads_tables_of_several_part_files(spark, small_dir, tmp_path):
+    """The part files of both colours have the same names and arrive one by one, or all at once."""
+    landing = tmp_path / "wine_red_landing"
+    for name in ("wine_red.parquet", "wine_white.parquet"):
+        rows = pq.read_table(f"{small_dir}/{name}")
+        for part in range(2):
+            _land(landing / name, f"part-{part}.parquet", rows.slice(part * 10, 10 if part == 0 else None))
+    distinct = wine_plan.drop_duplicates(spark, small_dir)
+    keys = sorted((r.color, r.line_no) for r in distinct.collect())
+    total = wine_plan.wine_rows(spark, small_dir).count()
+    for max_files in (1, None):
+        out = f"{tmp_path}/{max_files}"
+        got = sw.stream_wine_merge(spark, str(landing), f"{out}/merge", f"{out}/ck", max_files=max_files).collect()
+        assert sorted((r.color, r.line_no) for r in got) == keys
+        assert sum(r.copies for r in got) == total
+
+
 def test_stateful_streams_resume_without_double_counting(spark, data_root, tmp_path):
     data_dir = f"{data_root}/sf0.001"
     rows = pq.read_table(f"{data_dir}/scored_rows.parquet")
