@@ -4,6 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.operators import networks as N
+from tessera.operators import training
 from tessera.operators.training import TrainConfig, deal_shards, epoch_order, read_history, train, train_side_by_side
 
 
@@ -103,6 +104,25 @@ def test_more_shards_than_rows(spark, tmp_path):
     assert [h["epoch"] for h in result.history if h["split"] == "train"] == [1, 2, 3]
 
 
+def test_a_large_table_gets_shards_of_bounded_size(spark, tmp_path, monkeypatch):
+    """More rows make more shards, not larger ones; their merged results are those of all rows."""
+    df, *_ = _rows(spark, 2000, 1)
+    monkeypatch.setattr(training, "SHARD_ROWS", 100)
+    sizes = []
+    deal = training.deal_shards
+    monkeypatch.setattr(training, "deal_shards", lambda *a: (dealt := deal(*a), sizes.extend(
+        r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()))[0])
+    cfg = _cfg(shards=2, epochs=4, epochs_per_round=2, optimizer=N.Optimizer("adam", 0.1))
+    merged = train(spark, df, cfg, str(tmp_path / "merged"))
+    assert len(sizes) == 20 and max(sizes) < 200
+    assert [h["n"] for h in merged.history] == [400, 1600] * 4
+    assert merged.history[-2]["accuracy"] > 0.85
+    monkeypatch.setattr(training, "MERGED_SHARDS", 100)
+    collected = train(spark, df, cfg, str(tmp_path / "collected"))
+    assert all(np.allclose(merged.params[k], collected.params[k]) for k in merged.params)
+    assert np.allclose([h["loss"] for h in merged.history], [h["loss"] for h in collected.history])
+
+
 def test_parts_of_an_epoch_cover_its_rows_once(spark, tmp_path):
     """With one shard, averaging within the epoch is sequential training in another order."""
     df, x, y, split = _rows(spark, 300, 6)
