@@ -1,9 +1,12 @@
 """Network maths: gradients against finite differences, layer examples, optimiser steps."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tessera.functions.pixels import PIXEL_MEAN, PIXEL_STD
 from tessera.operators import networks as N
+from tessera.operators.scoring import feature_maps
 
 
 def _numeric_grad(arch, params, x, y, loss, name, idx):
@@ -77,3 +80,19 @@ def test_first_argmax_and_softmax_loss_of_equal_scores():
     z = np.zeros((1, 10))
     assert N.first_argmax(z)[0] == 0
     assert N.softmax_loss_rows(z, np.array([3]))[0] == pytest.approx(2.302585, abs=1e-6)
+
+
+def test_feature_maps_hold_few_images_at_a_time(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    pixels = rng.integers(0, 256, (70, 784)).astype(np.int16)
+    w, b = rng.normal(size=(4, 1, 3, 3)), rng.normal(size=4)
+    images = spark.createDataFrame([(0, [0])], "image_id long, pixels array<smallint>")
+    tasks = []
+    monkeypatch.setattr(type(images), "mapInArrow", lambda self, task, schema: tasks.append(task))
+    feature_maps(images, w, b, batch=32)
+    whole = pa.RecordBatch.from_pydict({"image_id": list(range(70)), "pixels": pixels.tolist()})
+    parts = list(tasks[0](iter([whole])))
+    assert [p.num_rows for p in parts] == [32, 32, 6]
+    x = ((pixels / 255.0 - PIXEL_MEAN) / PIXEL_STD).reshape(-1, 1, 28, 28)
+    want = N.avgpool2(N.relu(N.conv2d(x, w, b)[0])).reshape(70, -1)
+    assert np.allclose([f for p in parts for f in p.column("features").to_pylist()], want)
