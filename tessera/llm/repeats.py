@@ -12,11 +12,15 @@ strings of ``length - PERIOD + 1`` bytes at covered positions, and only suffixes
 Both steps first settle what a task sees in its own texts and send on one text for each string, so a
 passage that stands in a third of all texts does not fill a bucket. Of equal texts only the first is
 sorted at all.
+
+Either step deals its strings in several rounds, each a share of all digests, so that only that share lies
+on disk at once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 from itertools import groupby
 
 import numpy as np
@@ -26,14 +30,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.llm.words import mix, text_blocks
-from tessera.session import default_partitions, ship_package, stored
+from tessera.session import default_partitions, ship_package, short_lived_shuffles, stored
 
 #: A perfect difference cover: every difference modulo 31 is that of two of these six.
 PERIOD, COVER = 31, np.array([1, 5, 11, 24, 25, 27])
 #: Suffixes that a task holds before it deals them to buckets (about 100 MB).
 HELD_SUFFIXES = 1 << 20
-#: Buckets for each task; a task sorts one of its buckets at a time.
-TASK_BUCKETS = 4
+#: Shares of all digests that are dealt and sorted one after the other.
+ROUNDS = 3
+#: Buckets for each task in a round; a task sorts one of its buckets at a time.
+TASK_BUCKETS = 2
 #: Bytes of a digest that tell the strings of a bucket apart. A false tie costs a little work, a false
 #: repetition would cost text.
 TIE_BYTES, REPEAT_BYTES = 5, 8
@@ -100,15 +106,16 @@ def _settled(digests: np.ndarray, documents: np.ndarray, earlier: bool) -> tuple
 def _by_text(texts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
     if not len(texts):
         return
-    order = np.lexsort((places, texts))
+    order = np.argsort(texts)
     texts, places = texts[order], places[order]
     first = np.flatnonzero(np.concatenate([[True], texts[1:] != texts[:-1]]))
     lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(places, pa.int32()))
     yield pa.RecordBatch.from_arrays([pa.array(texts[first], pa.int64()), lists], schema=_PLACES)
 
 
-def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) -> Iterator[pa.RecordBatch]:
-    """Deal ``(digests, documents, texts, places)`` to buckets; what is settled here travels without a digest.
+def _dealt(suffixes: Iterator[tuple], turn: int, buckets: int, earlier: bool, held: int) -> Iterator[pa.RecordBatch]:
+    """Deal ``(digests, documents, texts, places)`` whose digest has its turn to buckets; what is settled here
+    travels without a digest.
 
     A text's places in a bucket follow each other, so texts are sent as runs and places as steps.
     """
@@ -118,9 +125,9 @@ def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) ->
         digests, documents, texts, places = (np.concatenate(c) for c in zip(*parts))
         known, asked = _settled(digests, documents, earlier)
         width = REPEAT_BYTES if earlier else TIE_BYTES
-        for rows, bucket, settled in ((asked, digests[asked] % np.uint64(buckets), False), (known, documents[known] % buckets, True)):
-            order = np.lexsort((rows, bucket))
-            rows, bucket = rows[order], bucket[order].astype(np.int64)
+        for rows, bucket, settled in ((asked, digests[asked] // np.uint64(ROUNDS) % np.uint64(buckets), False), (known, documents[known] % buckets, True)):
+            both = np.sort(bucket.astype(np.int64) << 32 | rows)  # far faster than sorting by two keys
+            rows, bucket = both & 0xFFFFFFFF, both >> 32
             limits = np.searchsorted(bucket, np.arange(buckets + 1)).tolist()
             for at, (lo, hi) in enumerate(zip(limits, limits[1:])):
                 if lo < hi:
@@ -134,8 +141,9 @@ def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) ->
                          "places": [_packed(np.diff(places[r], prepend=0), 4)]}, schema=_DEALT)
 
     for part in suffixes:
-        parts.append(part)
-        size += len(part[0])
+        due = part[0] % np.uint64(ROUNDS) == turn
+        parts.append(tuple(column[due] for column in part))
+        size += len(parts[-1][0])
         if size >= held:
             yield from deal()
             parts, size = [], 0
@@ -144,7 +152,7 @@ def _dealt(suffixes: Iterator[tuple], buckets: int, earlier: bool, held: int) ->
 
 
 def _sorted_buckets(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.RecordBatch]:
-    """Places whose string counts, by text, of the buckets of a task; rows come bucket by bucket."""
+    """Places whose string counts, by text and in any order, of the buckets of a task; rows come bucket by bucket."""
     width = REPEAT_BYTES if earlier else TIE_BYTES
     rows = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
     for _, bucket in groupby(rows, key=lambda row: row.column("bucket")[0].as_py()):
@@ -236,20 +244,23 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("number"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
 
-    def equal(suffixes: DataFrame, earlier: bool, job: str) -> DataFrame:
+    def equal(texts: DataFrame, strings: Callable[..., Iterator[tuple]], earlier: bool, job: str) -> DataFrame:
         """One row for each text with the places found in any bucket."""
-        found = suffixes.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
-            lambda batches: _sorted_buckets(batches, earlier), _PLACES_SQL)
-        return stored(found, job).groupBy("same").agg(F.flatten(F.collect_list("places")).alias("places"))
-
-    # Ties are sought between different texts, repetitions between the first rows that hold them.
-    ties = equal(rows.select("same", "text").mapInArrow(
-        lambda batches: _dealt(_covered(batches, length), buckets, False, held), _DEALT_SQL), False, "cover-ties")
-    first = stored(rows.groupBy("same").agg(F.min("number").alias("first")), "first-texts")
-    near = rows.join(ties.join(first, "same").withColumnRenamed("first", "number"),
-                     ["same", "number"])
-    found = equal(near.select("number", "same", "text", "places").mapInArrow(
-        lambda batches: _dealt(_near_ties(batches, length), buckets, True, held), _DEALT_SQL), True, "repeated-strings")
+        def found(turn: int) -> DataFrame:
+            dealt = texts.mapInArrow(lambda batches: _dealt(strings(batches, length), turn, buckets, earlier, held), _DEALT_SQL)
+            return stored(dealt.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
+                lambda batches: _sorted_buckets(batches, earlier), _PLACES_SQL), job)
+
+        return reduce(DataFrame.union, map(found, range(ROUNDS))).groupBy("same").agg(
+            F.flatten(F.collect_list("places")).alias("places"))
+
+    with short_lived_shuffles(docs.sparkSession):
+        # Ties are sought between different texts, repetitions between the first rows that hold them.
+        ties = equal(rows.select("same", "text"), _covered, False, "cover-ties")
+        first = stored(rows.groupBy("same").agg(F.min("number").alias("first")), "first-texts")
+        near = rows.join(ties.join(first, "same").withColumnRenamed("first", "number"),
+                         ["same", "number"])
+        found = equal(near.select("number", "same", "text", "places"), _near_ties, True, "repeated-strings")
     known = first.join(found, "same", "left")
     return rows.join(known, "same").select(
         "id", "text", (F.col("number") > F.col("first")).alias("copy"), F.sort_array("places").alias("places")).mapInArrow(

@@ -3,7 +3,9 @@
 import numpy as np
 import pytest
 
+from tessera.llm import repeats
 from tessera.llm.repeats import COVER, PERIOD, remove_repeats, string_digests
+from tessera.session import stored
 
 
 def test_cover_meets_every_difference():
@@ -56,3 +58,25 @@ def test_remove_repeats(spark, held):
     found = sorted(repr((r.id, r.n_bytes, r.n_removed, [tuple(s) for s in r.spans], bytes(r.kept))) for r in got.collect())
     assert found == sorted(_removed([(i, (t or "").encode()) for i, t in rows], 50))
     assert remove_repeats(docs.limit(0)).collect() == []
+
+
+def test_no_round_deals_all_strings(spark, monkeypatch):
+    """Each table that is stored on the way comes from a shuffle of a part of the strings, whose files go with it."""
+    jobs, cleaned = [], []
+
+    def watch(df, job):
+        jobs.append(job)
+        cleaned.append(spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled"))
+        return stored(df, job)
+
+    monkeypatch.setattr(repeats, "stored", watch)
+    before = spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
+    remove_repeats(spark.createDataFrame([(1, "invented " * 20)], "doc_id long, text string"))
+    assert jobs.count("cover-ties") == jobs.count("repeated-strings") == repeats.ROUNDS > 1
+    assert set(cleaned) == {"true"}
+    assert spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled") == before
+    digests = np.random.RandomState(3).randint(0, 2**62, 900).astype(np.uint64)
+    strings = digests, np.arange(900), np.arange(900), np.arange(900)
+    sent = [sum(len(b.column("places")[0].as_py()) // 4 for b in repeats._dealt(iter([strings]), turn, 8, False, 100))
+            for turn in range(repeats.ROUNDS)]
+    assert sum(sent) == 900 and max(sent) < 400
