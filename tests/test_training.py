@@ -148,3 +148,24 @@ def test_networks_side_by_side_train_as_they_do_alone(spark, tmp_path):
         assert all(np.allclose(alone.params[k], result.params[k]) for k in alone.params)
         assert [h["n"] for h in alone.history] == [h["n"] for h in result.history]
         assert np.allclose([h["loss"] for h in alone.history], [h["loss"] for h in result.history])
+
+
+def test_optimiser_steps_all_tensors_at_once(monkeypatch):
+    """A step updates one array of weights and one of biases, as it would each tensor by itself."""
+    rng = np.random.default_rng(4)
+    optimizer = N.Optimizer("adam", 0.01, l2=0.1)
+    cfg = training.TrainConfig(N.Architecture("mlp", (3, 5, 4, 1), "tanh"), "mse", "glorot_normal", optimizer, batch_size=8, epochs=1, shards=1)
+    x, y, order = rng.normal(size=(300, 3)), rng.normal(size=300), rng.permutation(300)
+    params = N.initial_params(cfg.arch, cfg.init, 1)
+    start, state = N.flatten(params, cfg.arch), {}
+    for i in range(0, 300, 8):
+        at = np.argsort(order)[i:i + 8]
+        scores, cache = N.forward(cfg.arch, params, x[at], keep=True)
+        optimizer.step(params, N.backward(cfg.arch, params, cache, N.loss_and_grad("mse", scores, y[at])[1]), state, len(at))
+    step, arrays = N.Optimizer.step, []
+    monkeypatch.setattr(N.Optimizer, "step", lambda self, p, *rest: (arrays.append(len(p)), step(self, p, *rest)))
+    every = np.ones(300, bool)
+    zeros = np.zeros_like(start)
+    (visit,) = training._visits(cfg, training._State(start, zeros, zeros), [], True, [1], training._Shard(x, y, every, every, order[:, None]))
+    assert set(arrays) == {2}
+    np.testing.assert_array_equal(np.split(np.frombuffer(visit["state"]), 3)[0], N.flatten(params, cfg.arch))
