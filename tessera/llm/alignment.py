@@ -37,6 +37,9 @@ PIECE_STEPS = 64
 KEPT_PIECES = 120_000
 #: Pieces encoded at once; encodings take far more memory than ids.
 ENCODED_PIECES = 10_000
+#: A row of the stored blocks takes megabytes. Tasks that write or read them hold one row group at a time, whose
+#: size is otherwise looked at only after a hundred rows.
+WIDE_ROWS = {"parquet.block.size": str(1 << 24), "parquet.page.size.row.check.min": "1"}
 
 _PIECE_START = re.compile(r"(?<=\S)(?= )")
 _DOUBLE_SPACE = r"[\s\v\x1c-\x1f\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]{2}"
@@ -249,7 +252,7 @@ def align_tokenizers(docs: DataFrame, path_a: str, path_b: str, id_col: str = "d
     blocks = stored(rows.mapInArrow(
         lambda batches: _aligned_blocks(batches, path_a, path_b),
         f"block bigint, ids array<{kind}>, {figures}, digests array<string>, links array<int>, pairs array<bigint>, "
-        "holders array<bigint>"), "aligned-blocks")
+        "holders array<bigint>"), "aligned-blocks", **WIDE_ROWS)
     held = blocks.select("block", F.inline(F.arrays_zip(F.col("pairs").alias("pair"), F.col("holders").alias("held"))))
     counts = stored(held.groupBy("pair").agg(F.sum("held").alias("count")), "pair-counts")
     best = counts.groupBy(F.shiftright("pair", 32).alias("a")).agg(F.max("count").alias("most"))

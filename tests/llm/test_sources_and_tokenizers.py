@@ -6,12 +6,16 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from tessera.llm import alignment
 from tessera.llm.alignment import align_tokenizers, merge_ends
 from tessera.llm.divergence import audit_sources, shares
+from tessera.session import stored
 
 SCHEMA = "doc_id long, text string, lang string, source string, value long, rank int, block string"
 TERM = re.compile("[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
@@ -127,3 +131,17 @@ def test_align_tokenizers(spark):
     paths = f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
     assert sorted(map(tuple, align_tokenizers(docs, *paths).collect())) == expected
     assert align_tokenizers(docs.limit(0), *paths).collect() == []
+
+
+def test_blocks_are_stored_in_small_row_groups(spark, monkeypatch):
+    """Tasks hold few of the wide rows at a time, however many a file has. The wide rows are made up for the test."""
+    options = {}
+    monkeypatch.setattr(alignment, "stored", lambda df, job, **o: (options.update({job: o}), stored(df, job, **o))[1])
+    folder = _byte_tokens()[0]
+    align_tokenizers(spark.createDataFrame([(1, "one text")], "doc_id long, text string"),
+                     f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    wide = spark.range(0, 60, 1, 1).select(F.transform(F.sequence(F.lit(1), F.lit(125_000)), lambda i: F.xxhash64("id", i)).alias("x"))
+    (path,) = stored(wide, "wide-rows", **options["aligned-blocks"]).inputFiles()
+    file = pq.ParquetFile(path.removeprefix("file://")).metadata
+    sizes = [file.row_group(i).total_byte_size for i in range(file.num_row_groups)]
+    assert file.num_rows == 60 and max(sizes) < 40_000_000 < sum(sizes)
