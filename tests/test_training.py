@@ -169,3 +169,34 @@ def test_optimiser_steps_all_tensors_at_once(monkeypatch):
     (visit,) = training._visits(cfg, training._State(start, zeros, zeros), [], True, [1], training._Shard(x, y, every, every, order[:, None]))
     assert set(arrays) == {2}
     np.testing.assert_array_equal(np.split(np.frombuffer(visit["state"]), 3)[0], N.flatten(params, cfg.arch))
+
+
+def test_replicas_step_at_once_as_they_would_alone(spark):
+    """Replicas of a large shard take mini-batches in turn; their average is that of networks trained one by one."""
+    rng = np.random.default_rng(5)
+    for optimizer in (N.Optimizer("sgd", 0.1), N.Optimizer("adam", 0.01, l2=0.1)):
+        cfg = _cfg(optimizer=optimizer, batch_size=8, replicas=3, whole_batches=True)
+        n = 3 * 8 * 4 + 13  # the last round has one whole mini-batch, a short one, and none for the third replica
+        x, y, order = rng.normal(size=(n, 4)), (rng.random(n) > 0.5).astype(float), rng.permutation(n)
+        nets, states = [N.initial_params(cfg.arch, cfg.init, i) for i in (1, 1, 1)], [{"t": 0} for _ in range(3)]
+        start = N.flatten(nets[0], cfg.arch)
+        for batch in range(-(-n // 8)):
+            at, net = np.argsort(order)[batch * 8:batch * 8 + 8], nets[batch % 3]
+            scores, cache = N.forward(cfg.arch, net, x[at], keep=True)
+            optimizer.step(net, N.backward(cfg.arch, net, cache, N.score_gradient("bce", scores, y[at])), states[batch % 3], len(at))
+        every, zeros = np.ones(n, bool), np.zeros_like(start)
+        (visit,) = training._visits(cfg, training._State(start, zeros, zeros), [], True, [1], training._Shard(x, y, every, every, order[:, None]))
+        found = np.split(np.frombuffer(visit["state"]), 3)[0]
+        assert visit["n"] == n and np.allclose(found, np.mean([N.flatten(net, cfg.arch) for net in nets], axis=0))
+
+
+def test_a_large_table_gets_replicas(spark, tmp_path, monkeypatch):
+    """Replicas learn as one network does, and every row still counts in the history."""
+    df, *_ = _rows(spark, 2000, 1)
+    monkeypatch.setattr(training, "REPLICA_ROWS", 200)
+    used = []
+    visits = training._sized
+    monkeypatch.setattr(training, "_sized", lambda *a: (out := visits(*a), used.extend(out))[0])
+    result = train(spark, df, _cfg(shards=2, epochs=6, epochs_per_round=3), str(tmp_path / "run"))
+    assert [(c.shards, c.replicas) for c in used] == [(2, 5)]
+    assert [h["n"] for h in result.history] == [400, 1600] * 6 and result.history[-2]["accuracy"] > 0.85
