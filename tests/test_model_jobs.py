@@ -98,3 +98,21 @@ def test_tree_counts_every_training_row(spark, data_root, table, tmp_path):
     report = trees.wine_tree_job(spark, data_dir, str(tmp_path / "job")).collect()
     assert sorted(r.row_label for r in report) == ["0", "1", "2", *TOTALS]
     assert sum(r.support for r in report if r.row_label in "012") == split.filter(F.col("split") == "test").count()
+
+
+def test_split_images_are_not_joined_by_their_pixels(spark, tmp_path, monkeypatch):
+    """Only the cuts of the split meet the images, so no task sorts pixels."""
+    spark.range(3000).select(F.col("id").alias("image_id"), (F.col("id") % 10).cast("int").alias("label"), F.transform(
+        F.sequence(F.lit(1), F.lit(784)), lambda i: F.pmod(F.xxhash64("id", i), F.lit(256)).cast("float")).alias("pixels")
+    ).write.parquet(f"{tmp_path}/images")
+    images = spark.read.parquet(f"{tmp_path}/images")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # holds the cuts, but not the ids of all images
+    try:
+        for split in (networks.random_digits, networks.digits_by_class, networks.proportional_digits):
+            rows = networks.image_training_rows(images, split)
+            plan = rows._jdf.queryExecution().executedPlan().toString()
+            assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+            assert rows.filter("split = 'test'").count() in (428, 420, 429) and rows.count() == 3000
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
