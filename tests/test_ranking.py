@@ -120,3 +120,18 @@ def test_rank_offsets_join_without_broadcast(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     for _, grp in got.groupby("g"):
         assert grp.sort_values(["v", "k"]).r.tolist() == list(range(1, len(grp) + 1))
+
+
+def test_group_sizes_come_from_stored_ranks(spark, tmp_path):
+    """The input is read again for its nulls only, not to count each group."""
+    spark.range(50).select(F.col("id").alias("row_order"), (F.col("id") % 3).cast("string").alias("column_name"), F.when(
+        F.col("id") % 7 > 0, F.col("id") % 5).cast("double").alias("value")).write.parquet(f"{tmp_path}/values-of-rows")
+    before = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    try:
+        ranked = rank_values(spark.read.parquet(f"{tmp_path}/values-of-rows"), "row_order")
+        assert ranked._jdf.queryExecution().executedPlan().toString().count("values-of-rows") == 1
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", before)
+    sizes = {r.column_name: r.n for r in ranked.select("column_name", "n").distinct().collect()}
+    assert sizes == {str(g): sum(i % 7 > 0 for i in range(g, 50, 3)) for g in range(3)}
