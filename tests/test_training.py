@@ -200,3 +200,32 @@ def test_a_large_table_gets_replicas(spark, tmp_path, monkeypatch):
     result = train(spark, df, _cfg(shards=2, epochs=6, epochs_per_round=3), str(tmp_path / "run"))
     assert [(c.shards, c.replicas) for c in used] == [(2, 5)]
     assert [h["n"] for h in result.history] == [400, 1600] * 6 and result.history[-2]["accuracy"] > 0.85
+
+
+def test_shards_of_a_large_table_fill_the_cores_evenly(spark):
+    """The busiest of a dozen cores visits few rows more than its share."""
+    n = 3_200_000
+    data = spark.range(n).select(F.lit(0).alias("model"), F.array(*[F.lit(0.0)] * 7).alias("x"))
+    (cfg,) = training._sized(data, [_cfg()])
+    for cores in (4, 8, 12):
+        assert -(-cfg.shards // cores) * n / cfg.shards < 1.25 * n / cores
+
+
+def test_a_shard_without_sort_keys_draws_the_order_of_each_epoch(spark):
+    """Every row is visited once an epoch, in another order each time, and the same one when run again."""
+    cfg = _cfg(batch_size=1, whole_batches=True, optimizer=N.Optimizer("sgd", 0.1))
+    rng = np.random.default_rng(6)
+    x, y, every = rng.normal(size=(40, 4)), np.ones(40), np.ones(40, bool)
+    start = N.flatten(N.initial_params(cfg.arch, cfg.init, 1), cfg.arch)
+    shard = training._Shard(x, y, every, every, np.zeros((40, 0), np.int64))
+    state = training._State(start, np.zeros_like(start), np.zeros_like(start))
+    ends = [next(training._visits(cfg, state, [], True, [epoch], shard))["state"] for epoch in (1, 2, 1)]
+    assert ends[0] == ends[2] != ends[1]
+    seen, take = [], N.forward
+    with_rows = lambda arch, p, rows, keep=False: (seen.extend(rows[:, 0].tolist()), take(arch, p, rows, keep))[1]
+    try:
+        N.forward = with_rows
+        list(training._visits(cfg, state, [], True, [1, 2], shard))
+    finally:
+        N.forward = take
+    assert sorted(seen[:40]) == sorted(seen[40:]) == sorted(x[:, 0].tolist()) and seen[:40] != seen[40:]
