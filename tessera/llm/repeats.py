@@ -14,7 +14,9 @@ passage that stands in a third of all texts does not fill a bucket. Of equal tex
 sorted at all.
 
 Either step deals its strings in several rounds, each a share of all digests, so that only that share lies
-on disk at once.
+on disk at once. A bucket sends what it found to the places where texts are put together again, in one row
+for each of them. The size of all texts sets the number of buckets, so that rows are few however the input
+is split into files and tasks.
 """
 
 from __future__ import annotations
@@ -36,10 +38,12 @@ from tessera.session import default_partitions, ship_package, short_lived_shuffl
 PERIOD, COVER = 31, np.array([1, 5, 11, 24, 25, 27])
 #: Suffixes that a task holds before it deals them to buckets (about 100 MB).
 HELD_SUFFIXES = 1 << 20
+#: Places whose digests are computed at once, so that a processor's cache holds them.
+CACHED_PLACES = 1 << 14
 #: Shares of all digests that are dealt and sorted one after the other.
 ROUNDS = 3
-#: Buckets for each task in a round; a task sorts one of its buckets at a time.
-TASK_BUCKETS = 2
+#: Bytes of text for each bucket; a task sorts one of its buckets at a time.
+BUCKET_BYTES = 8 << 20
 #: Bytes of a digest that tell the strings of a bucket apart. A false tie costs a little work, a false
 #: repetition would cost text.
 TIE_BYTES, REPEAT_BYTES = 5, 8
@@ -49,15 +53,23 @@ _BASE = 0x9E3779B97F4A7C15
 _DEALT = pa.schema({"bucket": pa.int32(), "digests": pa.binary(), "documents": pa.binary(), "texts": pa.binary(),
                     "runs": pa.binary(), "places": pa.binary()})
 _DEALT_SQL = "bucket int, digests binary, documents binary, texts binary, runs binary, places binary"
+_FOUND = pa.schema({"part": pa.int32(), "texts": pa.binary(), "runs": pa.binary(), "places": pa.binary()})
+_FOUND_SQL = "part int, texts binary, runs binary, places binary"
 _PLACES = pa.schema({"same": pa.int64(), "places": pa.list_(pa.int32())})
 _PLACES_SQL = "same bigint, places array<int>"
 
 
 def string_digests(data: np.ndarray, length: int) -> np.ndarray:
-    """64-bit digest of the ``length`` bytes from every place on, put together from powers of two."""
+    """64-bit digest of the ``length`` bytes from every place on."""
+    out = np.zeros(max(0, len(data) - length + 1), np.uint64)
+    for at in range(0, len(out), CACHED_PLACES):
+        out[at:at + CACHED_PLACES] = _digests(data[at:at + CACHED_PLACES + length - 1], length)
+    return out
+
+
+def _digests(data: np.ndarray, length: int) -> np.ndarray:
+    """Digests put together from those of shorter strings, whose lengths are powers of two."""
     n = len(data) - length + 1
-    if n <= 0:
-        return np.zeros(0, np.uint64)
     part, out, size, base, done = _BYTE_VALUE[data], np.zeros(n, np.uint64), 1, _BASE, 0
     while size <= length:
         if length & size:
@@ -103,14 +115,19 @@ def _settled(digests: np.ndarray, documents: np.ndarray, earlier: bool) -> tuple
     return order[common], order[speaks]
 
 
-def _by_text(texts: np.ndarray, places: np.ndarray) -> Iterator[pa.RecordBatch]:
-    if not len(texts):
-        return
+def _distinct(texts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair of text and place once, by text and then by place."""
     order = np.argsort(texts)
-    texts, places = texts[order], places[order]
-    first = np.flatnonzero(np.concatenate([[True], texts[1:] != texts[:-1]]))
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(order)), pa.int32()), pa.array(places, pa.int32()))
-    yield pa.RecordBatch.from_arrays([pa.array(texts[first], pa.int64()), lists], schema=_PLACES)
+    texts = texts[order]
+    first = np.concatenate([[True], texts[1:] != texts[:-1]])[:len(order)]
+    pairs = np.sort((np.cumsum(first) - 1) << 32 | places[order])  # far faster than sorting by two keys
+    pairs = pairs[np.concatenate([[True], pairs[1:] != pairs[:-1]])[:len(pairs)]]
+    return texts[first][pairs >> 32], pairs & 0xFFFFFFFF
+
+
+def _limits(texts: np.ndarray) -> np.ndarray:
+    """Limits of the runs of equal texts."""
+    return np.concatenate([[0], np.flatnonzero(texts[1:] != texts[:-1]) + 1, [len(texts)]])
 
 
 def _dealt(suffixes: Iterator[tuple], turn: int, buckets: int, earlier: bool, held: int) -> Iterator[pa.RecordBatch]:
@@ -151,25 +168,51 @@ def _dealt(suffixes: Iterator[tuple], turn: int, buckets: int, earlier: bool, he
         yield from deal()
 
 
-def _sorted_buckets(batches: Iterator[pa.RecordBatch], earlier: bool) -> Iterator[pa.RecordBatch]:
-    """Places whose string counts, by text and in any order, of the buckets of a task; rows come bucket by bucket."""
-    width = REPEAT_BYTES if earlier else TIE_BYTES
+def _by_number(batches: Iterator[pa.RecordBatch], name: str) -> Iterator[list[pa.RecordBatch]]:
+    """The rows of each number in a column; rows with the same number follow each other."""
     rows = (batch.slice(at, 1) for batch in batches for at in range(batch.num_rows))
-    for _, bucket in groupby(rows, key=lambda row: row.column("bucket")[0].as_py()):
-        asked: list[tuple] = []
+    return (list(group) for _, group in groupby(rows, key=lambda row: row.column(name)[0].as_py()))
+
+
+def _sorted_buckets(batches: Iterator[pa.RecordBatch], parts: int, earlier: bool) -> Iterator[pa.RecordBatch]:
+    """Places whose string counts, of the buckets of a task; a row for each bucket and part of the texts."""
+    width = REPEAT_BYTES if earlier else TIE_BYTES
+    for bucket in _by_number(batches, "bucket"):
+        asked, found = [], []
         for row in bucket:
             runs = _unpacked(row.column("runs"), 4)
             texts = np.repeat(_unpacked(row.column("texts"), 8), runs)
             places = np.cumsum(_unpacked(row.column("places"), 4)) & 0xFFFFFFFF  # steps back count modulo 2^32
             if row.column("digests").null_count:
-                yield from _by_text(texts, places)
+                found.append((texts, places))
             else:
                 documents = np.repeat(_unpacked(row.column("documents"), 8), runs) if earlier else texts
                 asked.append((_unpacked(row.column("digests"), width), documents, texts, places))
         if asked:
             digests, documents, texts, places = (np.concatenate(c) for c in zip(*asked))
             known, _ = _settled(digests, documents, earlier)
-            yield from _by_text(texts[known], places[known])
+            found.append((texts[known], places[known]))
+        texts, places = _distinct(*(np.concatenate(c) for c in zip(*found)))
+        # Parts are ranges of the texts' hashes, so they follow each other.
+        limits = np.searchsorted(((texts >> 32) + 2**31) * parts >> 32, np.arange(parts + 1)).tolist()
+        rows = []
+        for part, (lo, hi) in enumerate(zip(limits, limits[1:])):
+            if lo < hi:
+                runs = _limits(texts[lo:hi])
+                rows.append((part, _packed(texts[lo:hi][runs[:-1]], 8), _packed(np.diff(runs), 4), _packed(places[lo:hi], 4)))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(zip(*rows), _FOUND.types)], schema=_FOUND)
+
+
+def _by_text(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text with its places in order."""
+    for part in _by_number(batches, "part"):
+        texts = np.concatenate([np.repeat(_unpacked(row.column("texts"), 8), _unpacked(row.column("runs"), 4)) for row in part])
+        places = np.concatenate([_unpacked(row.column("places"), 4) for row in part])
+        texts, places = _distinct(texts, places)
+        limits = _limits(texts)
+        yield pa.RecordBatch.from_arrays([pa.array(texts[limits[:-1]], pa.int64()), pa.ListArray.from_arrays(
+            pa.array(limits, pa.int32()), pa.array(places, pa.int32()))], schema=_PLACES)
 
 
 def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
@@ -181,7 +224,9 @@ def _covered(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[tuple]:
             places = (np.arange(0, len(data), PERIOD)[:, None] + COVER).ravel()
             places = places[places <= len(data) - short]
             owner = np.searchsorted(starts, places, "right") - 1
-            inside = (places + short <= starts[owner + 1]) & (starts[owner + 1] - starts[owner] >= length)
+            once = np.zeros(len(starts) - 1, bool)  # copies of a text have the same ties
+            once[np.unique(same[row:row + len(once)], return_index=True)[1]] = True
+            inside = (places + short <= starts[owner + 1]) & (starts[owner + 1] - starts[owner] >= length) & once[owner]
             places, owner = places[inside], owner[inside]
             yield string_digests(data, short)[places], same[row + owner], same[row + owner], places - starts[owner]
 
@@ -239,7 +284,6 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         raise ValueError(f"length must exceed {PERIOD}")
     ship_package(docs.sparkSession)
     tasks = default_partitions(docs.sparkSession)
-    buckets = TASK_BUCKETS * tasks
     kind = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1)).alias("number"),
                        F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).withColumn("same", F.xxhash64("text"))
@@ -249,20 +293,23 @@ def remove_repeats(docs: DataFrame, length: int = 50, id_col: str = "doc_id", te
         def found(turn: int) -> DataFrame:
             dealt = texts.mapInArrow(lambda batches: _dealt(strings(batches, length), turn, buckets, earlier, held), _DEALT_SQL)
             return stored(dealt.repartition(tasks, "bucket").sortWithinPartitions("bucket").mapInArrow(
-                lambda batches: _sorted_buckets(batches, earlier), _PLACES_SQL), job)
+                lambda batches: _sorted_buckets(batches, buckets, earlier), _FOUND_SQL), job)
 
-        return reduce(DataFrame.union, map(found, range(ROUNDS))).groupBy("same").agg(
-            F.flatten(F.collect_list("places")).alias("places"))
+        return reduce(DataFrame.union, map(found, range(ROUNDS))).repartition(tasks, "part").sortWithinPartitions(
+            "part").mapInArrow(_by_text, _PLACES_SQL)
 
     with short_lived_shuffles(docs.sparkSession):
+        first = stored(rows.groupBy("same").agg(
+            F.min("number").alias("first"), F.sum(F.octet_length("text")).alias("size")), "first-texts")
+        buckets = 1 + (first.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES
+        first = first.drop("size")
         # Ties are sought between different texts, repetitions between the first rows that hold them.
         ties = equal(rows.select("same", "text"), _covered, False, "cover-ties")
-        first = stored(rows.groupBy("same").agg(F.min("number").alias("first")), "first-texts")
         near = rows.join(ties.join(first, "same").withColumnRenamed("first", "number"),
                          ["same", "number"])
         found = equal(near.select("number", "same", "text", "places"), _near_ties, True, "repeated-strings")
     known = first.join(found, "same", "left")
     return rows.join(known, "same").select(
-        "id", "text", (F.col("number") > F.col("first")).alias("copy"), F.sort_array("places").alias("places")).mapInArrow(
+        "id", "text", (F.col("number") > F.col("first")).alias("copy"), "places").mapInArrow(
         lambda batches: _cut(batches, length),
         f"id {kind}, n_bytes bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>, kept binary")

@@ -80,3 +80,24 @@ def test_no_round_deals_all_strings(spark, monkeypatch):
     sent = [sum(len(b.column("places")[0].as_py()) // 4 for b in repeats._dealt(iter([strings]), turn, 8, False, 100))
             for turn in range(repeats.ROUNDS)]
     assert sum(sent) == 900 and max(sent) < 400
+
+
+def test_rows_between_steps_do_not_grow_with_tasks(spark, monkeypatch):
+    """Few texts make few rows between the steps, whatever the number of files, tasks and copies."""
+    found = []
+    monkeypatch.setattr(repeats, "stored", lambda df, job: (out := stored(df, job), job == "repeated-strings" and found.append(out.count()))[0])
+    docs = spark.createDataFrame([(i, "invented passage number %d " % (i // 2) * 9) for i in range(40)], "doc_id long, text string")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 40)
+    try:
+        rows = remove_repeats(docs.repartition(20)).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len(rows) == 40 and sum(found) <= repeats.ROUNDS
+
+
+def test_digests_do_not_depend_on_where_data_is_cut(monkeypatch):
+    data = np.random.RandomState(4).randint(0, 255, 1000).astype(np.uint8)
+    whole = string_digests(data, 50)
+    monkeypatch.setattr(repeats, "CACHED_PLACES", 7)
+    assert (string_digests(data, 50) == whole).all()
