@@ -24,6 +24,8 @@ _PIECE_START = re.compile(r"(?<=\S)(?= )")
 
 #: Pieces that a worker keeps (about 80 MB); a full table starts anew.
 KEPT_PIECES = 400_000
+#: New pieces that are encoded at once; the tokenizer's own records of a piece take far more memory than its ids.
+ENCODED_PIECES = 4096
 
 
 def _gather(values: np.ndarray, first: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -57,12 +59,15 @@ class PieceEncoder:
         found = list(map(self._numbers.get, pieces))
         fresh = [piece for piece, number in zip(pieces, found) if number is None]
         if fresh:
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(fresh, add_special_tokens=False)]
+            lengths, coded = [], [self._ids]
+            for at in range(0, len(fresh), ENCODED_PIECES):
+                ids = [e.ids for e in self._tokenizer.encode_batch_fast(fresh[at:at + ENCODED_PIECES], add_special_tokens=False)]
+                lengths += map(len, ids)
+                coded.append(np.array([i for one in ids for i in one], np.uint32))
             first = len(self._numbers)
             self._numbers.update(zip(fresh, range(first, first + len(fresh))))
-            lengths = np.fromiter(map(len, ids), np.int32, len(ids))
             self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int32)])
-            self._ids = np.concatenate([self._ids, np.array([i for one in ids for i in one], np.uint32)])
+            self._ids = np.concatenate(coded)
             later = iter(range(first, first + len(fresh)))
             found = [next(later) if number is None else number for number in found]
         return np.array(found, np.int32)
@@ -103,7 +108,7 @@ _ENCODERS: dict[str, PieceEncoder] = {}
 
 
 def encoded_blocks(column: pa.Array, path: str, end_id: int,
-                   limit: int = 1 << 22, kept: int = KEPT_PIECES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+                   limit: int = 1 << 20, kept: int = KEPT_PIECES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Yield ``(first row, ids, limits)`` for blocks of a text column; a null text is empty."""
     if path not in _ENCODERS:
         _ENCODERS[path] = PieceEncoder(path, kept)

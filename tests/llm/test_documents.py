@@ -7,11 +7,12 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tessera.llm import exact_dedup, mixing, near_dedup, packing, sharding, token_files
+from tessera.llm import exact_dedup, mixing, near_dedup, packing, queries, sharding, token_files, tokens
 from tessera.llm.near_dedup import near_duplicate_groups
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, id string, size int, rank int"
@@ -234,3 +235,23 @@ def test_empty_tables(empty):
     for result in (exact_dedup.exact_groups(empty), near_duplicate_groups(empty), mixing.mix_sources(empty),
                    sharding.assign_shards(empty), packing.pack_pieces(packing.token_pieces(empty, path, 2, 256), 256)):
         assert result.count() == 0
+
+
+def test_new_pieces_are_encoded_a_few_at_a_time(monkeypatch):
+    """The ids are those of whole texts, and the tokenizer never sees more new pieces at once than allowed."""
+    monkeypatch.setattr(tokens, "ENCODED_PIECES", 5)
+    path, sizes = queries.tokenizer_file("byte_bpe_50k.json"), []
+    encoder = tokens.PieceEncoder(path)
+    tokenizer = encoder._tokenizer
+
+    class Watched:
+        def encode_batch_fast(self, pieces, **options):
+            sizes.append(len(pieces))
+            return tokenizer.encode_batch_fast(pieces, **options)
+
+    encoder._tokenizer = Watched()
+    texts = ["invented words, some of them new: " + " ".join(f"word{i * k}" for k in range(9)) for i in range(7)]
+    ids, limits = encoder.encode(pa.array(texts), 2)
+    assert [ids[a:b].tolist() for a, b in zip(limits, limits[1:])] == [
+        tokenizer.encode(t, add_special_tokens=False).ids + [2] for t in texts]
+    assert max(sizes) == 5 and len(sizes) > 5
