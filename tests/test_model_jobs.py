@@ -116,3 +116,13 @@ def test_split_images_are_not_joined_by_their_pixels(spark, tmp_path, monkeypatc
             assert rows.filter("split = 'test'").count() in (428, 420, 429) and rows.count() == 3000
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_resumed_run_prepares_its_rows_once(spark, tmp_path, monkeypatch):
+    rows = spark.range(60).select(F.col("id").alias("key"), F.array(F.randn(1), F.randn(2)).alias("x"), (F.col("id") % 2).alias("y"),
+                                  F.when(F.col("id") % 5 == 0, "test").otherwise("train").alias("split"))
+    calls = []
+    monkeypatch.setattr(networks, "credit_training_rows", lambda *a: (calls.append(a), (["a", "b"], {"a": (0.0, 1.0), "b": (0.0, 1.0)}, rows))[1])
+    history = networks.resume_training_run(spark, "unused", str(tmp_path), stop_at=45).collect()
+    assert len(calls) == 1 and len(history) == 100
+    assert {(r.interrupted_at, r.resumed_from) for r in history} == {(45, None), (45, 45)}
